@@ -1,0 +1,37 @@
+"""The few file system calls that jobs need, on any storage that Spark can reach. Nothing here deletes."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists. Failing to find out is an error, not a no."""
+    storage, location = _resolve(spark, path)
+    return storage.exists(location)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of a file; None for a folder."""
+    storage, location = _resolve(spark, path)
+    status = storage.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    storage, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new file. An existing one is an error."""
+    storage, location = _resolve(spark, path)
+    stream = storage.create(location, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

@@ -1,0 +1,73 @@
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+
+What is written there outlives any executor. Lazy results keep reading it, so nothing is removed here:
+give the folder an expiry rule.
+"""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+@functools.cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="marquee-")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _single_machine_root()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_root(spark)}/marquee/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame and read it back. That cuts its lineage and tells the optimizer its true size."""
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and take the named aggregates in the same pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and count the rows in the same pass."""
+    stored, measured = materialize_measured(df, rows=F.count("*"))
+    return stored, measured["rows"]
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the actions inside the block. Lost blocks are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions together, wait for all, and return their results or the first error."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
