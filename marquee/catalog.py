@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("plans.queries", "quality.queries", "maintenance.queries")
+_MODULES = ("plans.queries", "quality.queries", "maintenance.queries", "analytics.queries")
 
 
 def queries() -> dict[str, Query]:

@@ -1,0 +1,150 @@
+"""Exact questions about overlapping sets, answered without comparing every set with every other.
+
+A set is an array of distinct non-null items in ascending order, as ``functions.arrays.as_set`` makes it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marquee.functions.arrays import masked, subset_masks
+from marquee.operators.keys import salted_join, top_per_key
+from marquee.sources.workspace import materialize
+
+# A set with more items than this has too many subsets to list, and is matched item by item instead.
+NARROW = 10
+
+# The holders of an item are paired directly if there are at most this many.
+RARE = 32
+
+
+def _subsets(df: DataFrame) -> DataFrame:
+    return df.withColumn("mask", F.explode(subset_masks("items"))).withColumn("subset", masked("items", "mask"))
+
+
+def overlap_totals(
+    probes: DataFrame, sets: DataFrame, within: str, measures: Sequence[str], narrow: int = NARROW
+) -> DataFrame:
+    """For each distinct (``within``, ``items``) of ``probes``, sum ``measures`` over the sets that meet it.
+
+    Totals are kept per subset and combined by inclusion and exclusion, so the work grows with the number of
+    distinct sets and not with their pairs. Sets must not be empty, and both frames are read several times.
+    """
+    sums = [F.sum(name).alias(name) for name in measures]
+    is_narrow = F.size("items") <= narrow
+    probes = probes.select(within, "items").distinct()
+    sets = sets.groupBy(within, "items").agg(*sums)
+    per_subset = _subsets(sets.where(is_narrow)).groupBy(within, "subset").agg(*sums)
+    terms = (
+        _subsets(probes.where(is_narrow))
+        .join(per_subset, [within, "subset"])
+        .selectExpr(within, "items", *[f"if(bit_count(mask) % 2 = 1, {name}, -{name}) AS {name}" for name in measures])
+    )
+    for askers, others in ((probes.where(~is_narrow), sets), (probes.where(is_narrow), sets.where(~is_narrow))):
+        postings = others.selectExpr(within, *measures, "items AS other_items", "explode(items) AS item")
+        terms = terms.unionByName(
+            askers.withColumn("item", F.explode("items"))
+            .join(postings, [within, "item"])
+            .where("item = array_min(array_intersect(items, other_items))")
+            .select(within, "items", *measures)
+        )
+    return terms.groupBy(within, "items").agg(*sums)
+
+
+def _by_rarity(sets: DataFrame, rare: int) -> DataFrame:
+    """Each set's ``items`` from rarest to commonest, its ``size``, and how many are ``unique`` or ``rare``."""
+    postings = materialize(sets.selectExpr("id", "explode(items) AS item"))
+    holders = postings.groupBy("item").agg(F.count("*").alias("holders"))
+    return (
+        salted_join(postings, holders, ["item"], "id")
+        .groupBy("id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(holders, item))).item AS items"),
+            F.expr("int(count(*)) AS size"),
+            F.expr("int(count_if(holders = 1)) AS unique"),
+            F.expr(f"int(count_if(holders <= {rare})) AS rare"),
+        )
+    )
+
+
+def _through_subsets(sets: DataFrame, partners: int, threshold: float, narrow: int) -> DataFrame:
+    """Pairs that share only common items, and equal sets, each with a lower bound of its similarity.
+
+    Of all sets that contain a subset, the smallest are the most similar to any other holder. So each subset
+    needs only its ``partners + 1`` smallest holders, however many it has. The bound is the true similarity
+    for every pair that ends up among a set's best.
+    """
+    common = sets.where(f"size - rare BETWEEN {threshold} * size AND {narrow}").selectExpr(
+        "id", "size", "slice(items, rare + 1, size) AS items"
+    )
+    subsets = _subsets(common).where(f"bit_count(mask) >= {threshold} * size")
+    held = subsets.selectExpr("id", "size", "xxhash64(subset) AS subset", "bit_count(mask) AS shared").union(
+        sets.where(f"size - rare > {narrow}").selectExpr("id", "size", "xxhash64(items)", "size")
+    )
+    held = materialize(held)
+    smallest = (
+        top_per_key(held, ["subset"], ["size", "id"], partners + 1)
+        .groupBy("subset")
+        .agg(F.expr("collect_list(struct(id AS other_id, size AS other_size)) AS holders"))
+        .where("size(holders) > 1")
+    )
+    # Both sides are stored, which lets Spark split the join for a subset that very many sets hold.
+    pairs = held.join(materialize(smallest), "subset").selectExpr("id", "size", "shared", "inline(holders)")
+    return pairs.selectExpr("id", "other_id", "shared / (size + other_size - shared) AS similarity")
+
+
+def _through_items(sets: DataFrame, partners: int, threshold: float, narrow: int) -> DataFrame:
+    """Pairs that share a rare item or involve a wide set, with their similarity.
+
+    Two similar sets must meet early in their rarity order (prefix and position filters; Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection"). Of many equal sets, a few stand for all.
+    """
+
+    def prefixes(df: DataFrame) -> DataFrame:
+        placed = df.selectExpr("id", "size", "unique", "rare", "posexplode(items) AS (position, item)")
+        return placed.where(f"position >= unique AND size - position >= {threshold} * size")
+
+    def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+        others = right.selectExpr("item", "id AS other_id", "size AS other_size", "position AS other_position")
+        reachable = "least(size - position, other_size - other_position)"
+        return (
+            left.join(others, "item")
+            .where(f"id <> other_id AND {reachable} * (1 + {threshold}) >= {threshold} * (size + other_size)")
+            .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
+        )
+
+    on_rare = prefixes(sets).where("position < rare")
+    large = sets.where(f"size - rare > {threshold} * {narrow}")
+    on_common = prefixes(top_per_key(large, [F.xxhash64("items")], ["id"], partners + 1)).where("position >= rare")
+    pairs = meetings(on_rare, on_rare).union(meetings(on_common.where(f"size - rare > {narrow}"), on_common))
+    return (
+        pairs.distinct()
+        .join(sets.select("id", "items"), "id")
+        .join(sets.selectExpr("id AS other_id", "items AS other_items"), "other_id")
+        .withColumn("shared", F.expr("size(array_intersect(items, other_items))"))
+        .selectExpr(
+            "stack(2, id, other_id, other_id, id) AS (id, other_id)",
+            "shared / (size(items) + size(other_items) - shared) AS similarity",
+        )
+    )
+
+
+def most_similar(
+    sets: DataFrame, partners: int, threshold: float, rare: int = RARE, narrow: int = NARROW
+) -> DataFrame:
+    """For rows of (``id``, ``items``), each set's best ``partners`` by Jaccard similarity, down to ``threshold``.
+
+    Returns ``id``, ``other_id``, ``place`` and ``similarity``. No better partner is missed; which of several
+    equally similar ones fills the last places is not specified.
+    """
+    ordered = materialize(_by_rarity(sets, rare))
+    candidates = (
+        _through_subsets(ordered, partners, threshold, narrow)
+        .union(_through_items(ordered, partners, threshold, narrow))
+        .where(f"id <> other_id AND similarity >= {threshold}D")
+        .groupBy("id", "other_id")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    best = top_per_key(candidates, ["id"], [F.desc("similarity"), "other_id"], partners)
+    return best.select("id", "other_id", "place", "similarity")
