@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("plans.queries", "quality.queries", "maintenance.queries", "analytics.queries")
+_MODULES = (
+    "plans.queries",
+    "quality.queries",
+    "maintenance.queries",
+    "analytics.queries",
+    "models.queries",
+    "streaming.queries",
+    "steps.storage",
+    "steps.rows",
+    "steps.columns",
+)
 
 
 def queries() -> dict[str, Query]:

@@ -51,7 +51,7 @@ def name_languages(movies: DataFrame, language_codes: Source) -> DataFrame:
 def film_genres(movies: DataFrame) -> DataFrame:
     """One row per non-null element of ``genres``, with its ``genre_id`` and ``genre_name``."""
     genres = movies.withColumn("genre", F.explode("genres")).where("genre IS NOT NULL")
-    return genres.selectExpr(*movies.columns, "genre.id AS genre_id", "genre.name AS genre_name")
+    return genres.selectExpr("*", "genre.id AS genre_id", "genre.name AS genre_name")
 
 
 def update_countries(lake: Lake, movies: DataFrame, ledger: Source, country_codes: Source) -> int:

@@ -1,0 +1 @@
+SELECT load_seq, movie_id, title, load_date::VARCHAR AS date FROM bronze_movies
