@@ -1,4 +1,7 @@
-"""Typed access to parsed JSON without coercion: the text "7" is no number, and 7 is no text."""
+"""Typed access to parsed JSON without coercion: the text "7" is no number, and 7 is no text.
+
+Values are named by SQL text, such as ``payload.id``, and a nested conversion is built as one expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,20 +10,17 @@ from pyspark.sql import types as T
 from marquee.schemas import BOOLEAN, DOUBLE, LONG, STRING
 
 # Per Spark type, the variant types that it accepts, by their first three letters.
-_ACCEPTED = {LONG: ["BIG"], DOUBLE: ["BIG", "DEC", "DOU"], STRING: ["STR"], BOOLEAN: ["BOO"]}
-
-# The JSON type behind each variant type that is no number.
-_JSON_TYPES = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object"}
-
+_ACCEPTED = {LONG: "'BIG'", DOUBLE: "'BIG', 'DEC', 'DOU'", STRING: "'STR'", BOOLEAN: "'BOO'"}
 
-def _variant_type(value: Column | str) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3)
 
-
-def json_type(value: Column | str) -> Column:
+def json_type(value: str) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    names = F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])
-    return F.coalesce(F.try_element_at(names, _variant_type(value)), F.lit("number"))
+    return F.expr(
+        f"""coalesce(
+            map('VOI', 'null', 'BOO', 'boolean', 'STR', 'string', 'ARR', 'array', 'OBJ', 'object')
+                [left(schema_of_variant({value}), 3)],
+            'number')"""
+    )
 
 
 def outline(schema: T.DataType) -> T.DataType:
@@ -34,19 +34,25 @@ def outline(schema: T.DataType) -> T.DataType:
     return T.VariantType()
 
 
-def typed(value: Column, schema: T.DataType) -> Column:
+def _typed(value: str, schema: T.DataType) -> str:
+    if isinstance(schema, T.StructType):
+        members = ", ".join(f"{_typed(f'{value}.`{f.name}`', f.dataType)} AS `{f.name}`" for f in schema)
+        return f"if({value} IS NULL, NULL, struct({members}))"
+    if isinstance(schema, T.ArrayType):
+        return f"transform({value}, element -> {_typed('element', schema.elementType)})"
+    accepted = f"left(schema_of_variant({value}), 3) IN ({_ACCEPTED[schema]})"
+    return f"if({accepted}, try_cast({value} AS {schema.simpleString()}), NULL)"
+
+
+def typed(value: str, schema: T.DataType) -> Column:
     """Turn a value of type ``outline(schema)`` into ``schema``. A mistyped leaf becomes null.
 
     An integer is a number that is written without fraction or exponent and fits 64 bits.
     """
-    if isinstance(schema, T.StructType):
-        members = [typed(value[field.name], field.dataType).alias(field.name) for field in schema]
-        return F.when(value.isNotNull(), F.struct(*members))
-    if isinstance(schema, T.ArrayType):
-        return F.transform(value, lambda element: typed(element, schema.elementType))
-    return F.when(_variant_type(value).isin(_ACCEPTED[schema]), value.try_cast(schema))
+    return F.expr(_typed(value, schema))
 
 
-def absent_members(record: Column, schema: T.StructType) -> Column:
+def absent_members(record: str, schema: T.StructType) -> Column:
     """The members of ``schema`` that an outlined record lacks; all of them if it is no object."""
-    return F.array_compact(F.array(*[F.when(record[name].isNull(), name) for name in schema.names]))
+    checks = ", ".join(f"if({record}.`{name}` IS NULL, '{name}', NULL)" for name in schema.names)
+    return F.expr(f"array_compact(array({checks}))")

@@ -22,7 +22,7 @@ BACKFILLED = struct(revenue=LONG, tagline=STRING)
 def _objects(df: DataFrame, text: str, members: T.StructType) -> DataFrame:
     """The rows whose text is a JSON object, with the text replaced by its typed ``document``."""
     parsed = with_json(df, text, members).where("payload IS NOT NULL")
-    return parsed.select(*df.drop(text).columns, typed(F.col("payload"), members).alias("document"))
+    return parsed.select(*df.drop(text).columns, typed("payload", members).alias("document"))
 
 
 def upsert_details(table: VersionedTable, files: DataFrame) -> None:

@@ -1,18 +1,11 @@
 """Strict JSON parsing of a text column."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.json_values import outline
-
-
-def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row.
-
-    Catalyst copies a plain column's expression into every filter on it; a generator's output it does not.
-    """
-    return df.withColumn(name, F.explode(F.array(costly)))
+from marquee.operators.columns import with_column_once
 
 
 def with_json(df: DataFrame, text: str, schema: T.DataType) -> DataFrame:

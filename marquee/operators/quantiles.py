@@ -9,11 +9,11 @@ The cuts are approximate, but they only balance the work: the results are exact.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.calendar import numbered_days
+from marquee.operators.columns import with_cuts_below
 from marquee.sources.workspace import materialize, materialize_counted
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -32,8 +32,7 @@ def _sliced(histogram: DataFrame, slices: int) -> DataFrame:
     """Add ``slice``, which rises with ``value``. The cuts are fixed here, so every retry finds the same."""
     shares = [index / slices for index in range(1, slices)]
     cuts = histogram.approxQuantile("value", shares, 0.1 / slices) if shares else []
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    return Bucketizer(splits=splits, inputCol="value", outputCol="slice").transform(histogram)
+    return with_cuts_below(histogram, "slice", "value", sorted(set(cuts)))
 
 
 def _stacked(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:

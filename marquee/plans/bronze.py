@@ -10,8 +10,9 @@ from marquee import schemas
 from marquee.functions.arrays import or_empty
 from marquee.functions.file_names import detail_file_id, listing_file_date
 from marquee.functions.json_values import absent_members, typed
+from marquee.operators.columns import with_column_once
 from marquee.operators.keys import continue_sequence, unseen
-from marquee.operators.parsing import with_column_once, with_json
+from marquee.operators.parsing import with_json
 from marquee.plans.lake import Lake
 from marquee.schemas import DOUBLE, LONG, STRING, struct
 from marquee.sources.raw_files import scan_detail_files, scan_listing_files
@@ -31,7 +32,7 @@ def _bronze_columns(record: str, schema: T.StructType) -> list:
     """The members of an outlined record as bronze columns. A list that is absent or no list is empty."""
     columns = []
     for member in schema:
-        value = typed(F.col(f"{record}.{member.name}"), member.dataType)
+        value = typed(f"{record}.{member.name}", member.dataType)
         if isinstance(member.dataType, T.ArrayType):
             value = or_empty(value)
         columns.append(value.alias(_COLUMN_OF.get(member.name, member.name)))
@@ -53,15 +54,15 @@ def check_listing_files(files: DataFrame) -> DataFrame:
                 WHEN payload IS NULL THEN 'not_array'
                 WHEN array_contains(faults, true) THEN 'bad_record' END"""
     )
-    bad_record = F.col("reason") == "bad_record"
-    first_bad = F.array_position("faults", True).cast("int")
+    first_bad = "int(array_position(faults, true))"
+    missing_keys = absent_members(f"get(payload, {first_bad} - 1)", LISTING_RECORD)
     return with_column_once(flagged, "reason", reason).select(
         *dated.columns,
         "payload",
         "reason",
-        F.when(bad_record, F.size(F.array_remove("faults", False))).alias("bad_records"),
-        F.when(bad_record, first_bad).alias("first_bad"),
-        F.when(bad_record, absent_members(F.get("payload", first_bad - 1), LISTING_RECORD)).alias("missing_keys"),
+        F.expr("if(reason = 'bad_record', size(array_remove(faults, false)), NULL) AS bad_records"),
+        F.expr(f"if(reason = 'bad_record', {first_bad}, NULL) AS first_bad"),
+        F.when(F.expr("reason = 'bad_record'"), missing_keys).alias("missing_keys"),
     )
 
 

@@ -13,6 +13,7 @@ from marquee.operators.keys import first_per_key, salted_join
 from marquee.operators.parsing import with_json
 from marquee.plans.lake import Lake
 from marquee.schemas import LISTING_KEY, LONG, STRING, struct
+from marquee.sources.fetch import Fetch, fetch_each
 from marquee.sources.workspace import materialize, side_by_side
 
 _PAGE = struct(results=STRING)
@@ -86,7 +87,7 @@ def land_listings(lake: Lake, pages: DataFrame, run_dates: list[dt.date] | None
 
 def with_listed_ids(files: DataFrame) -> DataFrame:
     """Add ``movie_ids``: each record's integer id or null, in order; null if the content is no JSON array."""
-    ids = F.transform("payload", lambda record: typed(record["id"], LONG))
+    ids = typed("payload.id", T.ArrayType(LONG))
     return with_json(files, "content", _LISTED_IDS).select(*files.columns, ids.alias("movie_ids"))
 
 
@@ -94,7 +95,7 @@ def sightings(files: DataFrame) -> DataFrame:
     """``movie_id`` and ``listed_date`` of every record with an integer id in a well-named listing file."""
     dated = files.select(listing_file_date("file_name").alias("listed_date"), "content").dropna()
     records = with_json(dated, "content", _LISTED_IDS).select("listed_date", F.explode("payload.id").alias("id"))
-    return records.select(typed(F.col("id"), LONG).alias("movie_id"), "listed_date").dropna()
+    return records.select(typed("id", LONG).alias("movie_id"), "listed_date").dropna()
 
 
 def fetch_worklist(listing_files: DataFrame, loaded: DataFrame, landed: DataFrame) -> DataFrame:
@@ -113,41 +114,47 @@ def fetch_worklist(listing_files: DataFrame, loaded: DataFrame, landed: DataFram
 def first_successes(wanted: DataFrame, responses: DataFrame) -> DataFrame:
     """Each wanted film with its ``outcome``, the ``content`` of its first 200 and the ``failed_tries`` before.
 
-    A film without a 200 is 'pending', and all its answers count as failed tries.
+    A film without a 200 is 'pending': all its answers are failed tries, the latest with ``last_status``.
     """
     successes = first_per_key(responses.where("http_status = 200"), ["movie_id"], ["response_id"])
-    films = wanted.join(
-        successes.selectExpr("movie_id", "response_id AS success_id", "body AS content"), "movie_id", "left"
-    )
-    failures = responses.where("http_status IS DISTINCT FROM 200").select("movie_id", "response_id").distinct()
-    first_ids = responses.groupBy("movie_id").agg(
-        F.expr("min(response_id) FILTER (WHERE http_status = 200) AS success_id")
-    )
+    failures = responses.where("http_status IS DISTINCT FROM 200").select("movie_id", "response_id", "http_status")
+    first_ids = responses.groupBy("movie_id").agg(F.expr("min(if(http_status = 200, response_id, NULL)) AS success_id"))
     tries = (
-        salted_join(failures, first_ids, ["movie_id"], "response_id")
+        salted_join(failures.distinct(), first_ids, ["movie_id"], "response_id")
         .where("success_id IS NULL OR response_id < success_id")
         .groupBy("movie_id")
-        .count()
+        .agg(F.expr("count(*) AS failed_tries"), F.expr("max_by(http_status, response_id) AS last_status"))
     )
+    films = wanted.join(successes.select("movie_id", "response_id", "body"), "movie_id", "left")
     return films.join(tries, "movie_id", "left").selectExpr(
         *wanted.columns,
-        "if(success_id IS NULL, 'pending', 'landed') AS outcome",
-        "coalesce(count, 0) AS failed_tries",
-        "content",
+        "if(response_id IS NULL, 'pending', 'landed') AS outcome",
+        "coalesce(failed_tries, 0) AS failed_tries",
+        "last_status",
+        "body AS content",
     )
 
 
+def _not_landed(lake: Lake, films: DataFrame) -> DataFrame:
+    return films.select("movie_id").dropna().distinct().join(lake.raw_details.read(), "movie_id", "left_anti")
+
+
 def land_details(lake: Lake, wanted: DataFrame, responses: DataFrame, run_date: dt.date) -> int:
     """Store the first successful answer of each wanted film, unchanged and once; return how many were new.
 
     Films without one are reported in ``lake.pending_films`` and stay wanted for a later run.
     """
-    fresh = wanted.select("movie_id").join(lake.raw_details.read(), "movie_id", "left_anti")
     stamps = {"file_name": detail_file_name("movie_id"), "run_date": F.lit(run_date)}
-    films = materialize(first_successes(fresh, responses)).withColumns(stamps)
+    films = materialize(first_successes(_not_landed(lake, wanted), responses)).withColumns(stamps)
     landed, _ = side_by_side(
         lake.spark,
         lambda: lake.raw_details.append(films.where("outcome = 'landed'")),
         lambda: lake.pending_films.insert_new(films.where("outcome = 'pending'"), ["movie_id", "run_date"]),
     )
     return landed
+
+
+def fetch_details(lake: Lake, films: DataFrame, fetch: Fetch, run_date: dt.date, connections: int | None = None) -> int:
+    """Call ``fetch(movie_id)`` once for each distinct film that has not landed, and land what succeeds."""
+    answers = fetch_each(_not_landed(lake, films), fetch, connections).withColumn("response_id", F.lit(0))
+    return land_details(lake, answers, answers, run_date)

@@ -20,7 +20,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        by_day = ["run_date"]
+        by_day, by_reason = ["run_date"], ["reason"]
 
         self.raw_listings = Table(spark, f"{root}/raw/listings", schemas.RAW_LISTINGS, by_day, format="json")
         self.raw_details = Table(spark, f"{root}/raw/details", schemas.RAW_DETAILS, by_day)
@@ -35,10 +35,10 @@ class Lake:
         self.dim_languages = Table(spark, f"{root}/silver/dim_languages", schemas.DIM_LANGUAGES)
         self.dim_genres = Table(spark, f"{root}/silver/dim_genres", schemas.DIM_GENRES)
 
-        self.rejected_listings = Table(spark, f"{root}/quarantine/listings", schemas.REJECTED_LISTING_FILES)
-        self.rejected_details = Table(spark, f"{root}/quarantine/details", schemas.REJECTED_DETAIL_FILES)
-        self.listing_problems = Table(spark, f"{root}/reports/listing_problems", schemas.LISTING_PROBLEMS)
-        self.pending_films = Table(spark, f"{root}/reports/pending_films", schemas.PENDING_FILMS)
+        self.rejected_listings = Table(spark, f"{root}/quarantine/listings", schemas.REJECTED_LISTING_FILES, by_reason)
+        self.rejected_details = Table(spark, f"{root}/quarantine/details", schemas.REJECTED_DETAIL_FILES, by_reason)
+        self.listing_problems = Table(spark, f"{root}/reports/listing_problems", schemas.LISTING_PROBLEMS, by_day)
+        self.pending_films = Table(spark, f"{root}/reports/pending_films", schemas.PENDING_FILMS, by_day)
         self.stage_log = Table(spark, f"{root}/reports/stages", schemas.STAGE_LOG, format="json")
 
     @classmethod

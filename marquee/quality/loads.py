@@ -16,15 +16,10 @@ def first_loads(rows: DataFrame) -> DataFrame:
     return rows.where("run_date IS NOT NULL").groupBy("run_date").agg(F.min("batch_seq").alias("batch_seq"))
 
 
-def load_list(first_loads: DataFrame) -> DataFrame:
-    """All of :func:`first_loads` in one row, as the array ``days``."""
-    return first_loads.agg(F.collect_list(F.struct("run_date", "batch_seq")).alias("days"))
-
-
-def overtaken(first_loads: DataFrame) -> DataFrame:
+def _overtaken(first_loads: DataFrame) -> DataFrame:
     """Per ``run_date``, ``overtaken_at``: the first load of any later day. Loads after it are late."""
-    days = load_list(first_loads).selectExpr("days", "explode(days.run_date) AS run_date")
-    return days.selectExpr(
+    days = first_loads.agg(F.collect_list(F.struct("run_date", "batch_seq")).alias("days"))
+    return days.selectExpr("days", "explode(days.run_date) AS run_date").selectExpr(
         "run_date", "array_min(filter(days, other -> other.run_date > run_date).batch_seq) AS overtaken_at"
     )
 
@@ -48,7 +43,7 @@ def load_calendar(listings: DataFrame) -> DataFrame:
     """Per calendar day, its rows and loads, and how many loads came late or repeat an earlier one."""
     loads = materialize(_fingerprinted_loads(listings))
     per_day = (
-        loads.join(F.broadcast(overtaken(first_loads(loads))), "run_date")
+        loads.join(F.broadcast(_overtaken(first_loads(loads))), "run_date")
         .groupBy("run_date")
         .agg(
             F.expr("sum(row_count) AS row_count"),

@@ -43,7 +43,7 @@ RAW_DETAILS = struct(movie_id=LONG, file_name=STRING, failed_tries=LONG, content
 LISTING_PROBLEMS = struct(
     feed_id=LONG, run_date=DATE, outcome=STRING, stopped_page=INT, stopped_status=INT, broken_page=INT
 )
-PENDING_FILMS = struct(movie_id=LONG, failed_tries=LONG, run_date=DATE)
+PENDING_FILMS = struct(movie_id=LONG, failed_tries=LONG, last_status=INT, run_date=DATE)
 REJECTED_LISTING_FILES = struct(
     LISTING_FILES,
     run_date=DATE,

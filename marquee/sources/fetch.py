@@ -1,5 +1,7 @@
 """Call a remote service once per key, from the executors."""
 
+import urllib.error
+import urllib.request
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,20 @@ from marquee.sources.workspace import materialize
 Fetch = Callable[..., tuple[int | None, str | None]]
 
 
+def http_get(url_template: str, timeout: float = 30.0) -> Fetch:
+    """A ``fetch`` that requests ``url_template`` with the key's values in place of ``{0}``, ``{1}`` and so on."""
+
+    def get(*key) -> tuple[int, str]:
+        try:
+            answer = urllib.request.urlopen(url_template.format(*key), timeout=timeout)
+        except urllib.error.HTTPError as refusal:
+            answer = refusal
+        with answer:
+            return answer.status or 200, answer.read().decode(errors="replace")
+
+    return get
+
+
 def fetch_each(keys: DataFrame, fetch: Fetch, connections: int | None = None) -> DataFrame:
     """Each distinct row of ``keys`` with the ``http_status`` and ``body`` that ``fetch`` gives for it.
 

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.cleaning import SchemaError, enforce_schema
 from marquee.operators.keys import unseen
 from marquee.sources import filesystem
-from marquee.sources.workspace import persisted
+from marquee.sources.workspace import NO_SUCCESS_FILE, persisted
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -58,16 +59,21 @@ class Table:
             check_stored_types(self.spark, self.path, self.schema, self.partition_by)
 
     def append(self, df: DataFrame) -> int:
-        """Add rows and return their number. An empty batch, or one that fails a cast, writes nothing.
-
-        Rebalancing splits large partitions and merges small ones, so file sizes follow the data.
-        """
-        with persisted(enforce_schema(df, self.schema)) as rows:
-            count = rows.count()
-            if count:
-                writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-                writer.format(self.format).options(**self.options).mode("append").save(self.path)
-        return count
+        """Add rows and return their number. An empty batch writes nothing."""
+        rows = enforce_schema(df, self.schema)
+        if self.partition_by:
+            # A partitioned write makes no file for an empty batch, but it would make the table's folder.
+            return self._write(rows) if self.exists() or not rows.isEmpty() else 0
+        with persisted(rows):
+            return 0 if rows.isEmpty() else self._write(rows)
+
+    def _write(self, rows: DataFrame) -> int:
+        # Rebalancing splits large partitions and merges small ones, so file sizes follow the data.
+        written = Observation()
+        balanced = rows.hint("rebalance", *self.partition_by).observe(written, F.expr("count(*) AS rows"))
+        writer = balanced.write.format(self.format).options(**self.options, **NO_SUCCESS_FILE)
+        writer.partitionBy(*self.partition_by).mode("append").save(self.path)
+        return written.get["rows"]
 
     def insert_new(self, df: DataFrame, keys: Sequence[str]) -> int:
         """Insert-only merge: add every row whose key is not stored yet, and return their number.

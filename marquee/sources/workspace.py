@@ -16,6 +16,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Writer options that leave out the _SUCCESS file, which nothing here reads.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @functools.cache
 def _single_machine_root() -> str:
@@ -40,7 +43,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame and read it back. That cuts its lineage and tells the optimizer its true size."""
     path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.options(**NO_SUCCESS_FILE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -68,6 +71,13 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, wait for all, and return their results or the first error."""
+
+    @inheritable_thread_target(spark)
+    def run(action: Callable[[], Any]) -> Any:
+        # A new thread has no active session, and Spark would fall back to its default settings there.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(run, action) for action in actions]
     return [future.result() for future in running]

@@ -28,8 +28,8 @@ def paged_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(*schemas.LISTING_KEY, F.posexplode("payload")).select(
         *schemas.LISTING_KEY,
         F.expr("pos + 1 AS place"),
-        typed(F.col("col.id"), schemas.LONG).alias("movie_id"),
-        typed(F.col("col.title"), schemas.STRING).alias("title"),
+        typed("col.id", schemas.LONG).alias("movie_id"),
+        typed("col.title", schemas.STRING).alias("title"),
     )
 
 
@@ -43,7 +43,7 @@ def land_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first successful answer of every film that was asked for, once."""
     lake, responses = Lake.scratch(spark), Dataset(spark, data_dir)["detail_responses"]
-    extract.land_details(lake, responses.select("movie_id").distinct(), responses, dt.date.today())
+    extract.land_details(lake, responses, responses, dt.date.today())
     return lake.raw_details.read().select("movie_id", "file_name", "content")
 
 

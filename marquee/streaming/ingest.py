@@ -71,7 +71,7 @@ class FilmDetails(StreamJob):
         return with_json(responses, "body", self.members).select(
             *self.unusable.schema.names,
             F.expr("http_status <=> 200 AND payload IS NOT NULL AS usable"),
-            *[typed(F.col(f"payload.{member.name}"), member.dataType).alias(member.name) for member in self.members],
+            *[typed(f"payload.{member.name}", member.dataType).alias(member.name) for member in self.members],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

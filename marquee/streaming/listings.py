@@ -1,6 +1,7 @@
 """Streaming jobs that pass listing rows on or raise alerts. They expect batches in load order."""
 
 from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from marquee import schemas, views
 from marquee.functions.dates import month_start
 from marquee.operators.calendar import distinct_days, on_days
+from marquee.operators.columns import literal_array, with_cuts_below
 from marquee.operators.keys import first_per_key
-from marquee.quality.loads import first_loads, load_list, overtaken
+from marquee.quality.loads import first_loads
 from marquee.schemas import DATE, INT, LOAD_ORDER, LONG, SNAPSHOT_KEY, STRING, struct
 from marquee.sources.versioned import BatchTable, VersionedTable
 from marquee.sources.workspace import persisted, side_by_side
@@ -69,18 +71,15 @@ class LateRouting(StreamJob):
         side_by_side(self.spark, *writes)
 
     def _routed(self, batch: DataFrame, days: DataFrame) -> DataFrame:
-        # One comparison settles a row that is on time; only late rows search the days for their delay.
-        begun_before = F.filter(F.col("days"), lambda day: day.batch_seq < F.col("batch_seq"))
-        delay = F.when(F.expr("batch_seq > overtaken_at"), F.datediff(F.array_max(begun_before.run_date), "run_date"))
-        valid = F.expr("movie_id IS NOT NULL AND run_date IS NOT NULL")
+        """Add ``delay`` and ``route``. The latest day only moves at a day's first load, so one row per day suffices."""
+        begun = sorted(days.select("batch_seq", "run_date").collect())
+        latest_days = literal_array(list(accumulate((day for _, day in begun), max)), "date")
+        placed = with_cuts_below(batch, "days_begun", "batch_seq", [batch_seq for batch_seq, _ in begun])
+        delay = F.greatest(F.datediff(F.get(latest_days, F.col("days_begun") - 1), "run_date"), F.lit(0))
         route = f"""CASE WHEN delay IS NULL THEN 'invalid' WHEN delay = 0 THEN 'on_time'
                          WHEN delay <= {self.open_days} THEN 'late' ELSE 'backfill' END"""
-        return (
-            batch.join(F.broadcast(overtaken(days)), "run_date", "left")
-            .withColumn("days", load_list(days).scalar())
-            .withColumn("delay", F.when(valid, delay.otherwise(0)))
-            .withColumn("route", F.expr(route))
-        )
+        valid = F.expr("movie_id IS NOT NULL AND run_date IS NOT NULL")
+        return placed.withColumn("delay", F.when(valid, delay)).withColumn("route", F.expr(route))
 
     def read(self) -> DataFrame:
         """Per day and route, the rows stored and their longest delay."""
