@@ -63,11 +63,10 @@ def segments(history: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
         views.track_records(history)
         .where("peak_popularity > 0 AND peak_votes > 0 AND last_rating > 0")
         .select("movie_id", "days_listed", *[value.alias(name) for name, value in measures.items()]),
-        films=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in measures},
         **{f"spread_{name}": F.stddev_pop(name) for name in measures},
     )
-    if not seen["films"]:
+    if not any(seen[f"spread_{name}"] for name in measures):
         return points.select("movie_id", "days_listed", F.lit(0).alias("segment"))
     scaled = {name: (F.col(name) - seen[f"mean_{name}"]) / (seen[f"spread_{name}"] or 1.0) for name in measures}
     vectors = VectorAssembler(inputCols=list(measures), outputCol="features").transform(points.withColumns(scaled))

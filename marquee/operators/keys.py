@@ -1,6 +1,7 @@
 """Deduplication, ranking and joins by key that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,11 +51,14 @@ def continue_sequence(df: DataFrame, name: str, order: Sequence[str], taken: Dat
 
 
 def ascending_parts(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Split rows into consecutive ranges of a never-null column, with about equally many values in each."""
-    shares = [part / parts for part in range(1, parts)]
-    cuts = df.select(column).distinct().agg(F.percentile_approx(column, shares)).first()[0] if shares else None
-    if not cuts:
+    """Split rows into consecutive ranges of a never-null integer column, with about equally many values in each."""
+    shares = [part / parts for part in range(1, parts + 1)]
+    values = df.select(column).distinct()
+    low, high, ends = values.agg(F.min(column), F.max(column), F.percentile_approx(column, shares)).first()
+    if ends is None:
         return [df]
-    value = F.col(column)
-    between = [(value > low) & (value <= high) for low, high in zip(cuts, cuts[1:])]
-    return [df.where(condition) for condition in (value <= cuts[0], *between, value > cuts[-1])]
+    edges = [low - 1, *ends[:-1], high]
+    if edges != sorted(set(edges)):
+        # Percentiles pass through doubles, which cannot tell very large neighbours apart.
+        edges = [low - 1 + (high - low + 1) * part // parts for part in range(parts + 1)]
+    return [df.where(f"{column} > {start} AND {column} <= {end}") for start, end in pairwise(edges)]

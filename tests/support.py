@@ -2,10 +2,15 @@
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from marquee.plain_sql import sql_for
 from marquee.sources.dataset import INPUT_TABLES
 
 
@@ -61,3 +66,21 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         result = connection.sql(sql)
         assert df.columns == result.columns
         assert_rows(df, result.fetchall())
+
+
+def frame(spark: SparkSession, rows, schema: T.StructType | str) -> DataFrame:
+    """A small frame that Spark holds itself, so that reading it starts no Python worker."""
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def sql_rows(name: str, data_dir: str, columns: str = "*") -> list[tuple]:
+    """The rows of one of the library's plain SQL statements."""
+    with duck(data_dir) as connection:
+        return connection.sql(f"SELECT {columns} FROM ({sql_for(name)})").fetchall()
+
+
+def files_under(folder: str) -> dict[Path, tuple[int, bytes]]:
+    """The time and bytes of every file, to show that a job left a folder untouched."""
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in Path(folder).rglob("*") if path.is_file()}
