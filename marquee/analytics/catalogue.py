@@ -17,7 +17,7 @@ from marquee.sources.workspace import materialize, materialize_measured
 
 def _with_days_listed(films: DataFrame, showings: DataFrame) -> DataFrame:
     """Add ``days_listed``, which is null for a film that was never listed."""
-    return films.join(showings.groupBy("movie_id").agg(F.count("*").alias("days_listed")), "movie_id", "left")
+    return films.join(views.spans(showings), "movie_id", "left")
 
 
 def film_mart(history: DataFrame, films: DataFrame, country_codes: DataFrame, language_codes: DataFrame) -> DataFrame:
@@ -146,7 +146,8 @@ def platform_comparison(showings: DataFrame, films: DataFrame) -> DataFrame:
     ties = materialize(
         _with_days_listed(films, showings)
         .withColumn("platforms", patterns_found("homepage", PLATFORMS))
-        .selectExpr("budget", "days_listed", "size(platforms) <= 1 AS exclusive", "explode_outer(platforms) AS platform")
+        .withColumn("platform", F.explode_outer("platforms"))
+        .selectExpr("platform", "budget", "days_listed", "size(platforms) <= 1 AS exclusive")
         .fillna({"platform": "none"})
     )
     medians = exact_quantiles(ties.where("budget > 0"), "budget", {"median_budget": 0.5}, group=["platform"])

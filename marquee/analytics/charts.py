@@ -40,7 +40,8 @@ def daily_chart(history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("previous_place"))
     )
     days_in_chart = F.count("*").over(Window.partitionBy("movie_id").orderBy("run_date"))
-    return chart.join(F.broadcast(previous_places), ["run_date", "place"], "left").withColumn("days_in_chart", days_in_chart)
+    placed = chart.join(F.broadcast(previous_places), ["run_date", "place"], "left")
+    return placed.withColumn("days_in_chart", days_in_chart)
 
 
 def best_rated(history: DataFrame, films: DataFrame, places: int = 20, prior_votes: int = 100) -> DataFrame:

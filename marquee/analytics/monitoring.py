@@ -9,8 +9,8 @@ from marquee import views
 from marquee.functions.dates import month_start
 from marquee.operators.quantiles import QUARTILES
 
-# A quartile's rank is off by at most one part in this many.
-QUARTILE_ACCURACY = 2000
+# A KLL sketch of this size places a quartile within about 0.1% of its rank. It skips nulls and NaN.
+QUARTILE_SKETCH_SIZE = 3000
 
 # A day's summary keeps at most 2 ** 14 hashes (128 KB), for a standard error below 1%.
 SUMMARY_LOG_SIZE = 14
@@ -18,17 +18,23 @@ SUMMARY_LOG_SIZE = 14
 
 def approximate_quartiles(listings: DataFrame) -> DataFrame:
     """Quartiles of rating and popularity per month and for 'all', from mergeable summaries in one scan."""
-    values = (
+    measures = ["vote_average", "popularity"]
+    months = (
         listings.where("run_date IS NOT NULL")
-        .unpivot([month_start("run_date").alias("month")], ["vote_average", "popularity"], "measure", "value")
-        .dropna(subset=["value"])
+        .groupBy(month_start("run_date").alias("month"))
+        .agg(*[F.kll_sketch_agg_double(name, QUARTILE_SKETCH_SIZE).alias(name) for name in measures])
+        .unpivot("month", measures, "measure", "sketch")
     )
-    summaries = values.groupingSets([["measure", "month"], ["measure"]], "measure", "month").agg(
-        F.count("*").alias("value_count"),
-        F.percentile_approx("value", list(QUARTILES.values()), QUARTILE_ACCURACY).alias("estimates"),
+    periods = (
+        months.withColumn("period", F.expr("explode(array(left(string(month), 7), 'all'))"))
+        .groupBy("period", "measure")
+        .agg(F.kll_merge_agg_double("sketch", QUARTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
     )
-    return summaries.select("*", F.posexplode("estimates").alias("position", "estimate")).selectExpr(
-        "coalesce(left(string(month), 7), 'all') AS period", "measure", "position + 1 AS quartile", "value_count", "estimate"
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUARTILES.values())))
+    return periods.select("*", F.posexplode(estimates).alias("position", "estimate")).selectExpr(
+        "period", "measure", "position + 1 AS quartile", "value_count", "estimate"
     )
 
 

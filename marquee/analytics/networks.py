@@ -46,6 +46,6 @@ def identity_clusters(films: DataFrame) -> DataFrame:
 
 def company_influence(films: DataFrame) -> DataFrame:
     """Each company's number of partners, and its PageRank in the network of co-productions."""
-    credits = materialize(films.select(F.col("movie_id").alias("group"), as_set("production_companies.id").alias("nodes")))
+    credits = materialize(films.select("movie_id", as_set("production_companies.id")).toDF("group", "nodes"))
     ranked = graph.partner_counts(credits).join(graph.page_rank(credits), "node")
     return ranked.selectExpr("node AS company_id", "partners", "rank AS influence")

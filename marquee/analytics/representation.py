@@ -72,7 +72,8 @@ def country_concentration(showings: DataFrame, films: DataFrame) -> DataFrame:
 def language_rating_bias(history: DataFrame, films: DataFrame) -> DataFrame:
     """The chi-square test of language against the band of a film's latest rating, cell by cell."""
     stored = materialize(history.select(*SNAPSHOT_KEY, "vote_average"))
-    latest = stored.where("vote_average > 0").groupBy("movie_id").agg(F.max_by("vote_average", "run_date").alias("rating"))
+    rated = stored.where("vote_average > 0")
+    latest = rated.groupBy("movie_id").agg(F.max_by("vote_average", "run_date").alias("rating"))
     table, band_totals = materialize_measured(
         _with_language(latest, films)
         .withColumn("band", band_index("rating", views.rating_cuts(stored)))

@@ -1,6 +1,7 @@
 -- uses: track_records, films
 WITH cases AS (
-    SELECT movie_id, unnest(genre_ids) AS genre_id, [budget, days_listed, peak_popularity, last_rating]::DOUBLE[] AS figures
+    SELECT movie_id, unnest(genre_ids) AS genre_id, [budget, days_listed, peak_popularity, last_rating]::DOUBLE[]
+           AS figures
     FROM films JOIN track_records USING (movie_id)
     WHERE budget > 0 AND last_rating > 0
 ), ranks AS (

@@ -10,7 +10,8 @@ WITH days AS (
            max(run_date) FILTER (popularity IS NOT NULL) OVER forward AS day_before,
            min(run_date) FILTER (popularity IS NOT NULL) OVER backward AS day_after
     FROM days LEFT JOIN observations USING (movie_id, run_date)
-    WINDOW forward AS (PARTITION BY movie_id ORDER BY run_date), backward AS (PARTITION BY movie_id ORDER BY run_date DESC)
+    WINDOW forward AS (PARTITION BY movie_id ORDER BY run_date),
+           backward AS (PARTITION BY movie_id ORDER BY run_date DESC)
 )
 SELECT movie_id, run_date, listed, vote_average, vote_count,
        coalesce(popularity, value_before + (value_after - value_before) * (run_date - day_before) / (day_after - day_before))

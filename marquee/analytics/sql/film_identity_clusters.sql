@@ -2,7 +2,8 @@
 WITH RECURSIVE links AS (
     SELECT movie_id, [imdb_id] AS link FROM films WHERE imdb_id NOT IN ('', 'unknown')
     UNION ALL
-    SELECT movie_id, [release_date, translate(trim(title, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')]
+    SELECT movie_id, [release_date,
+               translate(trim(title, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')]
     FROM films
     WHERE trim(title, ' ') <> '' AND try_cast(regexp_extract(release_date, '^\d{4}-\d{2}-\d{2}$') AS DATE) IS NOT NULL
 ), reached (movie_id, other_id) AS (

@@ -1,6 +1,7 @@
 -- uses: runs, films
 WITH members AS (
-    SELECT *, count(*) OVER (PARTITION BY genre_id) AS size FROM (SELECT movie_id, unnest(genre_ids) AS genre_id FROM films)
+    SELECT *, count(*) OVER (PARTITION BY genre_id) AS size
+    FROM (SELECT movie_id, unnest(genre_ids) AS genre_id FROM films)
 )
 SELECT a.genre_id AS genre_a, b.genre_id AS genre_b, count(*) AS films,
        count(*) * (SELECT count(DISTINCT movie_id) FROM members) / (a.size * b.size) AS lift,

@@ -10,7 +10,8 @@ WITH cases AS (
            sum(observed) OVER (PARTITION BY language_code) * sum(observed) OVER (PARTITION BY rating_category)
                / sum(observed) OVER () AS expected,
            pow(observed - expected, 2) / expected AS cell_chi2
-    FROM (SELECT DISTINCT language_code, unnest((SELECT list(DISTINCT rating_category) FROM cases)) AS rating_category FROM cases)
+    FROM (SELECT DISTINCT language_code,
+          unnest((SELECT list(DISTINCT rating_category) FROM cases)) AS rating_category FROM cases)
     LEFT JOIN cases USING (language_code, rating_category)
     GROUP BY language_code, rating_category
 )

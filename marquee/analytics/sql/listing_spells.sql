@@ -7,7 +7,8 @@ WITH linked AS (
                   OVER (PARTITION BY movie_id ORDER BY run_date) AS spell
     FROM linked
 )
-SELECT movie_id, spell::INT AS spell_no, min(run_date) AS start_date, max(run_date) AS end_date, count(*) AS days_listed,
+SELECT movie_id, spell::INT AS spell_no, min(run_date) AS start_date, max(run_date) AS end_date, count(*)
+       AS days_listed,
        first(run_date - shown_before - 1 ORDER BY run_date)::INT AS gap_days
 FROM numbered
 GROUP BY movie_id, spell

@@ -5,5 +5,6 @@ FROM history
 WHERE popularity > 0
 WINDOW week AS (PARTITION BY movie_id ORDER BY run_date RANGE INTERVAL 6 DAYS PRECEDING),
        prior_week AS (
-           PARTITION BY movie_id ORDER BY run_date RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING
+           PARTITION BY movie_id ORDER BY run_date
+               RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING
        )

@@ -5,7 +5,8 @@ WITH lengths AS (
     FROM runs LEFT JOIN films USING (movie_id)
     WHERE NOT from_start
 ), counts AS (
-    SELECT budget_tier, run_days, (sum(count(*)) OVER (PARTITION BY budget_tier ORDER BY run_days DESC))::BIGINT AS at_risk,
+    SELECT budget_tier, run_days, (sum(count(*)) OVER (PARTITION BY budget_tier ORDER BY run_days DESC))::BIGINT
+           AS at_risk,
            count(*) FILTER (NOT still_showing) AS ended, count(*) FILTER (still_showing) AS censored
     FROM lengths
     GROUP BY budget_tier, run_days

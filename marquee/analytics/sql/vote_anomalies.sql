@@ -4,7 +4,8 @@ WITH steps AS (
            later.vote_count - earlier.vote_count AS gain, median(gain) OVER (PARTITION BY later.movie_id) AS usual_gain,
            if(later.vote_average > 0 AND earlier.vote_average > 0, later.vote_average - earlier.vote_average, NULL)
                AS rating_change
-    FROM history AS later JOIN history AS earlier ON later.movie_id = earlier.movie_id AND later.run_date = earlier.run_date + 1
+    FROM history AS later JOIN history AS earlier
+        ON later.movie_id = earlier.movie_id AND later.run_date = earlier.run_date + 1
     WHERE later.vote_count > 0 AND earlier.vote_count > 0
 )
 SELECT movie_id, run_date,

@@ -20,17 +20,16 @@ def _on_loaded_days(showings: DataFrame) -> DataFrame:
 
 def time_in_cinemas(showings: DataFrame) -> DataFrame:
     """Per film, its span, the loaded days within it that it missed, and whether the history cuts it off."""
+    calendar = F.broadcast(numbered_days(showings, "run_date"))
+    spans = views.spans(showings)
     return (
-        _on_loaded_days(showings)
-        .groupBy("movie_id")
-        .agg(
-            F.expr("min(run_date) AS first_date"),
-            F.expr("max(run_date) AS last_date"),
-            F.expr("count(*) AS days_listed"),
-            F.expr("datediff(max(run_date), min(run_date)) + 1 AS span_days"),
-            F.expr("max(day_no) - min(day_no) + 1 - count(*) AS days_absent"),
-            F.expr("bool_or(previous_day IS NULL) AS from_start"),
-            F.expr("bool_or(next_day IS NULL) AS still_showing"),
+        spans.join(calendar.alias("opening"), F.expr("opening.run_date = first_date"))
+        .join(calendar.alias("closing"), F.expr("closing.run_date = last_date"))
+        .selectExpr(
+            *spans.columns,
+            "closing.day_no - opening.day_no + 1 - days_listed AS days_absent",
+            "opening.previous_day IS NULL AS from_start",
+            "closing.next_day IS NULL AS still_showing",
         )
     )
 
@@ -44,7 +43,11 @@ def spells(showings: DataFrame) -> DataFrame:
         _on_loaded_days(showings)
         .withColumn("days_missed", days_missed)
         .groupBy("movie_id", "days_missed")
-        .agg(F.min("run_date").alias("start_date"), F.max("run_date").alias("end_date"), F.count("*").alias("days_listed"))
+        .agg(
+            F.min("run_date").alias("start_date"),
+            F.max("run_date").alias("end_date"),
+            F.count("*").alias("days_listed"),
+        )
         .select(
             "movie_id",
             F.row_number().over(by_start).alias("spell_no"),
@@ -103,7 +106,7 @@ def by_genre(showings: DataFrame, films: DataFrame) -> DataFrame:
 
 def by_country(showings: DataFrame, films: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Mean days listed per country over complete runs; a co-production is shared equally."""
-    names = country_codes.groupBy(F.col("iso2").alias("country_code")).agg(F.min("country_common").alias("country_name"))
+    names = country_codes.groupBy("iso2").agg(F.min("country_common")).toDF("country_code", "country_name")
     totals = (
         views.complete_runs(showings)
         .join(films.select("movie_id", as_set("origin_countries").alias("codes")), "movie_id")

@@ -115,7 +115,8 @@ def attribute_periods(history: DataFrame) -> DataFrame:
         "days_before": F.row_number().over(_by_date()) - 1,
         "all_days": F.count("*").over(whole_film),
     }
-    starts = views.banded(history.select(*SNAPSHOT_KEY, "title", "vote_average")).withColumns(marks).where("NOT continues")
+    days = views.banded(history.select(*SNAPSHOT_KEY, "title", "vote_average"))
+    starts = days.withColumns(marks).where("NOT continues")
     return starts.select(
         "movie_id",
         F.col("run_date").alias("valid_from"),
@@ -160,10 +161,11 @@ def filled_series(observations: DataFrame) -> DataFrame:
     )
     days = stretches.withColumn("day_no", F.expr("explode(sequence(0, days - 1))"))
     progress = "datediff(run_date, before.day) / datediff(after.day, before.day)"
+    between = f"before.value + (after.value - before.value) * {progress}"
     return days.withColumn("run_date", F.date_add("listed_on", "day_no")).selectExpr(
         *SNAPSHOT_KEY,
         "day_no = 0 AS listed",
         "vote_average",
         "vote_count",
-        f"if(run_date = before.day, before.value, before.value + (after.value - before.value) * {progress}) AS popularity",
+        f"if(run_date = before.day, before.value, {between}) AS popularity",
     )

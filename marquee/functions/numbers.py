@@ -38,6 +38,13 @@ def band_label(value: str, cuts: Sequence[Column | float], labels: Sequence[str]
     return F.get(F.lit(list(labels)), band_index(value, cuts))
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """A 128-bit hash of a row's values, as the columns ``high`` and ``low``."""
+    # Spark's hash skips nulls, so which values are null is hashed as well.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return [F.expr(f"xxhash64({seed}, {content}) AS {half}") for seed, half in enumerate(("high", "low"))]
+
+
 def checked_cast(field: T.StructField, target: T.DataType) -> Column:
     """Cast a field, failing the job on overflow, a lost fraction or unreadable text, ANSI mode or not."""
     value = F.col(field.name)

@@ -35,7 +35,8 @@ def upsert_details(table: VersionedTable, files: DataFrame) -> None:
     newest = first_per_key(identified, ["movie_id"], [F.desc("landed_at"), F.desc("file_name")])
     edits = {name: F.coalesce(f"document.{name}", name) for name in EDITABLE.names}
     lists = {field.name: or_empty(field.name) for field in table.schema if isinstance(field.dataType, T.ArrayType)}
-    table.publish(table.read().join(newest.select("movie_id", "document"), "movie_id", "full").withColumns(edits | lists))
+    matched = table.read().join(newest.select("movie_id", "document"), "movie_id", "full")
+    table.publish(matched.withColumns(edits | lists))
 
 
 def edits_between(before: DataFrame, after: DataFrame) -> DataFrame:

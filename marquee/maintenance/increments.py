@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from marquee import views
 from marquee.functions.dates import month_start
+from marquee.functions.numbers import band_label
 from marquee.operators.calendar import distinct_days, on_days
-from marquee.rules import SNAPSHOT_DEFAULTS
-from marquee.schemas import BOOLEAN, DATE, DOUBLE, LOAD_ORDER, LONG, SNAPSHOT, SNAPSHOT_KEY, STRING, struct
+from marquee.rules import RATING_BANDS, SNAPSHOT_DEFAULTS
+from marquee.schemas import BOOLEAN, DATE, DOUBLE, INT, LOAD_ORDER, LONG, SNAPSHOT, SNAPSHOT_KEY, STRING, struct
 from marquee.sources.versioned import BatchTable, PartitionTable, VersionedTable
-from marquee.sources.workspace import materialize_measured
+from marquee.sources.workspace import materialize, materialize_measured, side_by_side
 
 CURRENT_LISTING = struct(
     movie_id=LONG,
@@ -59,7 +60,8 @@ class RatingChanges:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionTable(spark, path, struct(RATING_CHANGES, rated=BOOLEAN, month=DATE), ["month"])
+        layout = struct(RATING_CHANGES, rated=BOOLEAN, month=DATE)
+        self.table = PartitionTable(spark, path, layout, ["month"], rebalance=False)
 
     def apply(self, increment: DataFrame) -> None:
         """Add the increment's unseen days, and correct each stored row that now has a nearer predecessor."""
@@ -103,17 +105,24 @@ class LabelledHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self.versions = VersionedTable(spark, f"{path}/history", struct(SNAPSHOT, rating_category=STRING))
-        self.feed = BatchTable(spark, f"{path}/changes", struct(RELABELS, to_version=LONG))
-
-    def publish(self, listings: DataFrame, version: int) -> None:
-        """Build ``version`` from all of ``listings``. After a stop, the same call completes what is missing."""
-        self.versions.publish(views.banded(views.history(listings)), version)
-        if version == min(self.versions.versions()):
-            return
-        old = self.versions.read(version - 1).selectExpr(*SNAPSHOT_KEY, "rating_category AS old_category")
-        new = self.versions.read(version).withColumnRenamed("rating_category", "new_category")
-        moved = new.join(old, list(SNAPSHOT_KEY), "left").where("old_category IS DISTINCT FROM new_category")
-        self.feed.publish(moved.withColumn("to_version", F.lit(version).cast("bigint")), version)
+        self.feed = BatchTable(spark, f"{path}/changes", struct(RELABELS, to_version=INT))
+
+    def publish(self, increment: DataFrame, version: int) -> None:
+        """Build ``version`` from the one before and an increment. After a stop, the same call completes it.
+
+        Stored rows carry their old label along, so the feed takes no comparison of the two versions.
+        The first version has no feed.
+        """
+        previous = self.versions.read(version - 1).withColumnRenamed("rating_category", "old_category")
+        same_days = previous.where(on_days("run_date", distinct_days(increment, "run_date")))
+        added = materialize(views.history(increment).join(same_days, list(SNAPSHOT_KEY), "left_anti"))
+        rows = previous.unionByName(added, allowMissingColumns=True)
+        label = band_label("vote_average", views.rating_cuts(rows), RATING_BANDS)
+        rows = rows.withColumns({"rating_category": label, "new_category": label, "to_version": F.lit(version)})
+        writes = [lambda: self.versions.publish(rows, version)]
+        if any(number < version for number in self.versions.versions()):
+            writes.append(lambda: self.feed.publish(rows.where("old_category IS DISTINCT FROM new_category"), version))
+        side_by_side(rows.sparkSession, *writes)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that turn the labels of the version before into those of ``version``."""

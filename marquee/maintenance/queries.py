@@ -11,7 +11,7 @@ from marquee.maintenance.increments import CurrentListing, LabelledHistory, Rati
 from marquee.operators.keys import ascending_parts
 from marquee.sources.dataset import Dataset
 from marquee.sources.versioned import VersionedTable
-from marquee.sources.workspace import new_folder
+from marquee.sources.workspace import finer_splits, new_folder
 
 INCREMENTS = 3
 
@@ -20,8 +20,9 @@ RELABEL_DAY = dt.date(2024, 3, 1)
 
 
 def _applied_in_increments(table: CurrentListing | RatingChanges, listings: DataFrame) -> DataFrame:
-    for increment in ascending_parts(listings, "batch_seq", INCREMENTS):
-        table.apply(increment)
+    with finer_splits(listings.sparkSession, INCREMENTS):
+        for increment in ascending_parts(listings, "batch_seq", INCREMENTS):
+            table.apply(increment)
     return table.read()
 
 
@@ -42,8 +43,10 @@ def rating_relabels(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = Dataset(spark, data_dir)["bronze_listings"]
     cut = listings.where(F.col("run_date") >= RELABEL_DAY).agg(F.min("batch_seq")).first()[0]
     history = LabelledHistory(spark, new_folder(spark, "labelled_history"))
-    history.publish(listings if cut is None else listings.where(F.col("batch_seq") < cut), version=1)
-    history.publish(listings, version=2)
+    is_earlier = F.lit(True) if cut is None else F.col("batch_seq") < cut
+    history.publish(listings.where(is_earlier), version=1)
+    with finer_splits(spark, INCREMENTS):
+        history.publish(listings.where(~is_earlier), version=2)
     return history.changes(version=2)
 
 

@@ -45,7 +45,9 @@ def rating_effects(history: DataFrame, films: DataFrame, penalty: float = 10.0)
         "level_key", F.explode("keys")
     )
     equations = members.groupBy(*level).agg(
-        F.count("*").alias("groups"), F.sum(F.col("last_rating") - mean).alias("target"), F.lit(penalty).alias("diagonal")
+        F.count("*").alias("groups"),
+        F.sum(F.col("last_rating") - mean).alias("target"),
+        F.lit(penalty).alias("diagonal"),
     )
     solved = solve_membership_system(members, equations, level, scale=1.0)
     return solved.select(*level, F.col("groups").alias("films"), (mean + F.col("solution")).alias("adjusted_rating"))

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.sources.workspace import materialize_measured
 
-_STATISTICS = ("min", "avg", "max")
+_STATISTICS = ("count", "min", "avg", "max")
 
 
 def fit_and_score(cases: DataFrame, features: Sequence[str], keep: Sequence[str], binary: bool = False) -> DataFrame:
@@ -22,18 +22,19 @@ def fit_and_score(cases: DataFrame, features: Sequence[str], keep: Sequence[str]
     """
     numbers = [*features, "label"]
     finite = [f"if(abs({name}) < double('inf'), double({name}), NULL) AS {name}" for name in numbers]
-    marked = cases.selectExpr(*keep, "train", "score", *finite).withColumn("train", F.expr("train AND label IS NOT NULL"))
+    marked = cases.selectExpr(*keep, "train", "score", *finite)
     stored, seen = materialize_measured(
-        marked.where("train OR score"),
+        marked.withColumn("train", F.expr("train AND label IS NOT NULL")).where("train OR score"),
         cases=F.count_if("train"),
         **{f"{kind}_{name}": F.expr(f"{kind}(if(train, {name}, NULL))") for name in numbers for kind in _STATISTICS},
     )
 
     inputs = {}
     for name in features:
-        low, mean, high = (seen[f"{kind}_{name}"] for kind in _STATISTICS)
-        if mean is not None:
+        known, low, mean, high = (seen[f"{kind}_{name}"] for kind in _STATISTICS)
+        if low != high:
             inputs[f"{name}_value"] = f"least(greatest(coalesce({name}, {mean!r}D), {low!r}D), {high!r}D)"
+        if 0 < known < seen["cases"]:
             inputs[f"{name}_missing"] = f"double({name} IS NULL)"
     if not inputs or seen["min_label"] == seen["max_label"]:
         return stored.where("score").select(*keep, F.lit(seen["avg_label"]).cast("double").alias("prediction"))
@@ -41,7 +42,7 @@ def fit_and_score(cases: DataFrame, features: Sequence[str], keep: Sequence[str]
     training = stored.where("train").selectExpr("label", *[f"{value} AS {name}" for name, value in inputs.items()])
     # The penalty weighs as much as one case: it steadies small samples and fades on large ones.
     penalty = 1 / seen["cases"]
-    learner = LogisticRegression(regParam=penalty) if binary else LinearRegression(regParam=penalty, solver="normal")
+    learner = (LogisticRegression if binary else GeneralizedLinearRegression)(regParam=penalty)
     model = learner.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(training))
     terms = [f"{float(weight)!r}D * {value}" for weight, value in zip(model.coefficients.toArray(), inputs.values())]
     total = F.expr(" + ".join(terms)) + model.intercept

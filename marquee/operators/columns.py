@@ -26,5 +26,6 @@ def with_cuts_below(df: DataFrame, name: str, column: str, cuts: Sequence) -> Da
     found = df.withColumn(name, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         further = F.col(name) + (1 << power)
-        found = found.withColumn(name, F.when(F.get(ladder, further - 1) < F.col(column), further).otherwise(F.col(name)))
+        passed = F.get(ladder, further - 1) < F.col(column)
+        found = found.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
     return with_column_once(found, name, F.col(name))

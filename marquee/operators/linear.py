@@ -94,7 +94,6 @@ def solve_membership_system(
             alpha = found["rz"] / found["pq"]
             beta = max(1 + alpha * (alpha * found["qq"] - 2 * found["qz"]) / found["rz"], 0.0)
             r = f"(r - {alpha!r}D * q)"
-            state = state.selectExpr(
-                "unknown", "diagonal", "pivot", f"x + {alpha!r}D * p AS x", f"{r} AS r", f"{r} / pivot + {beta!r}D * p AS p"
-            )
+            step = [f"x + {alpha!r}D * p AS x", f"{r} AS r", f"{r} / pivot + {beta!r}D * p AS p"]
+            state = state.selectExpr("unknown", "diagonal", "pivot", *step)
     raise ArithmeticError(f"no solution after {_MAX_PASSES} passes; the system may not be positive definite")

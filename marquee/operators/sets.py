@@ -78,19 +78,19 @@ def _through_subsets(sets: DataFrame, partners: int, threshold: float, narrow: i
     common = sets.where(f"size - rare BETWEEN {threshold} * size AND {narrow}").selectExpr(
         "id", "size", "slice(items, rare + 1, size) AS items"
     )
-    subsets = _subsets(common).where(f"bit_count(mask) >= {threshold} * size")
-    held = subsets.selectExpr("id", "size", "xxhash64(subset) AS subset", "bit_count(mask) AS shared").union(
-        sets.where(f"size - rare > {narrow}").selectExpr("id", "size", "xxhash64(items)", "size")
+    subsets = common.withColumn("mask", F.explode(subset_masks("items")))
+    # The hash skips nulls, so it depends only on the items that the mask keeps.
+    kept = "".join(f", if(bit_get(mask, {bit}) = 1, get(items, {bit}), NULL)" for bit in range(narrow))
+    held = materialize(
+        subsets.where(f"bit_count(mask) >= {threshold}D * size")
+        .selectExpr("id", "size", f"xxhash64(0{kept}) AS subset", "bit_count(mask) AS shared")
+        .union(sets.where(f"size - rare > {narrow}").selectExpr("id", "size", "xxhash64(1, items)", "size"))
     )
-    held = materialize(held)
-    smallest = (
-        top_per_key(held, ["subset"], ["size", "id"], partners + 1)
-        .groupBy("subset")
-        .agg(F.expr("collect_list(struct(id AS other_id, size AS other_size)) AS holders"))
-        .where("size(holders) > 1")
-    )
-    # Both sides are stored, which lets Spark split the join for a subset that very many sets hold.
-    pairs = held.join(materialize(smallest), "subset").selectExpr("id", "size", "shared", "inline(holders)")
+    shared = held.groupBy("subset").count().where("count > 1")
+    # Both sides of these joins are stored, which lets Spark split a subset that very many sets hold.
+    held = materialize(held.join(materialize(shared), "subset", "left_semi"))
+    smallest = top_per_key(held, ["subset"], ["size", "id"], partners + 1)
+    pairs = held.join(materialize(smallest.selectExpr("subset", "id AS other_id", "size AS other_size")), "subset")
     return pairs.selectExpr("id", "other_id", "shared / (size + other_size - shared) AS similarity")
 
 

@@ -1,13 +1,14 @@
 """Build silver: the rated listing history, and clean film details with their ledger."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schemas, views
 from marquee.functions.arrays import or_empty, pluck, quoted_list
-from marquee.functions.dates import iso_date, iso_text
+from marquee.functions.dates import iso_date
 from marquee.functions.numbers import band_label
 from marquee.functions.text import blank_to_default, contains_any
 from marquee.operators.cleaning import cast_columns, enforce_schema
@@ -16,6 +17,10 @@ from marquee.plans.lake import Lake
 from marquee.rules import DETAIL_DEFAULTS, PLATFORMS, RATING_BANDS, UNKNOWN
 from marquee.sources.workspace import persisted
 
+# The declared schema as it is enforced on writing. ``date`` only names the folders and is read back as
+# text; until then it stays a date, which the writer sorts much faster.
+_AS_WRITTEN = schemas.struct(schemas.SILVER_SNAPSHOTS[:-1], date=schemas.DATE)
+
 
 class EqualQuartilesError(ValueError):
     """The ratings are too alike to be cut into four bands."""
@@ -33,8 +38,8 @@ def build_snapshots(lake: Lake, listings: DataFrame) -> int:
             raise EqualQuartilesError(f"the rating quartiles {cuts} are not distinct")
         if not cuts and not lake.silver_snapshots.versions():
             return 0
-        added = {"rating_category": band_label("vote_average", cuts, RATING_BANDS), "date": iso_text("run_date")}
-        return lake.silver_snapshots.publish(history.withColumns(added))
+        added = {"rating_category": band_label("vote_average", cuts, RATING_BANDS), "date": F.col("run_date")}
+        return replace(lake.silver_snapshots, schema=_AS_WRITTEN).publish(history.withColumns(added))
 
 
 def with_platform_flag(films: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 -- The *.json files with the id in their name and their content, if it is JSON.
 SELECT *, if(json_type(document, '$.id') LIKE '%BIGINT', try_cast(document ->> '$.id' AS BIGINT), NULL) AS movie_id,
        if(json_type(document, '$.title') = 'VARCHAR', document ->> '$.title', NULL) AS title,
-       if(json_type(document, '$.runtime') LIKE '%BIGINT', try_cast(document ->> '$.runtime' AS BIGINT), NULL) AS runtime,
+       if(json_type(document, '$.runtime') LIKE '%BIGINT', try_cast(document ->> '$.runtime' AS BIGINT), NULL)
+           AS runtime,
        if(json_type(document, '$.budget') LIKE '%BIGINT', try_cast(document ->> '$.budget' AS BIGINT), NULL) AS budget,
        if(json_type(document, '$.homepage') = 'VARCHAR', document ->> '$.homepage', NULL) AS homepage
 FROM (

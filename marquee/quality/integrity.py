@@ -46,8 +46,9 @@ def violations(
 ) -> DataFrame:
     """One row per ``rule`` and ``offender``, with the number of rows that hold the value. Nulls never offend."""
     countries = movies.select(F.explode(as_set("origin_countries")))
+    languages = movies.select("original_language")
     return (
         _unmatched_films(listings=listings, details=movies, ledger=ledger)
         .union(_unknown_codes("unknown_country", countries, country_codes.select("iso2")))
-        .union(_unknown_codes("unknown_language", movies.select("original_language"), language_codes.select("iso_code")))
+        .union(_unknown_codes("unknown_language", languages, language_codes.select("iso_code")))
     )

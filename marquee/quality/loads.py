@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import views
+from marquee.functions.numbers import fingerprint
 from marquee.operators.cleaning import nans_to_nulls
 from marquee.schemas import SNAPSHOT_KEY
 from marquee.sources.workspace import materialize
 
-_LOAD_CONTENT = ("ingest_seq", "movie_id", "title", "vote_average", "vote_count", "popularity")
+_VALUES = ("movie_id", "title", "vote_average", "vote_count", "popularity")
 
 
 def first_loads(rows: DataFrame) -> DataFrame:
@@ -27,15 +28,12 @@ def _overtaken(first_loads: DataFrame) -> DataFrame:
 def _fingerprinted_loads(listings: DataFrame) -> DataFrame:
     """Per load, its ``row_count`` and a 128-bit ``fingerprint`` of the set of its rows.
 
-    Row hashes are combined by XOR, so no load is ever gathered or compared row by row.
+    Row fingerprints are combined by XOR, so no load is ever gathered or compared row by row.
     """
-    # Spark's hash skips nulls, so which values are null is hashed as well.
-    content = [*_LOAD_CONTENT, *map(F.isnull, _LOAD_CONTENT)]
-    halves = [F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")]
-    distinct_rows = listings.where("run_date IS NOT NULL").groupBy("run_date", "batch_seq", *halves).count()
+    dated = listings.where("run_date IS NOT NULL")
+    distinct_rows = dated.groupBy("run_date", "batch_seq", *fingerprint(["ingest_seq", *_VALUES])).count()
     return distinct_rows.groupBy("run_date", "batch_seq").agg(
-        F.sum("count").alias("row_count"),
-        F.struct(F.bit_xor("high").alias("high"), F.bit_xor("low").alias("low")).alias("fingerprint"),
+        F.expr("sum(count) AS row_count"), F.expr("struct(bit_xor(high), bit_xor(low)) AS fingerprint")
     )
 
 
@@ -58,16 +56,14 @@ def load_calendar(listings: DataFrame) -> DataFrame:
 
 def snapshot_conflicts(listings: DataFrame) -> DataFrame:
     """Per day, what keeping the first row per film discards: disagreeing copies and later ratings."""
-    values = "struct(vote_average, vote_count, popularity, title)"
-    copies = (
-        nans_to_nulls(views.keyed(listings))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(
-            F.expr("count(*) > 1 AS repeated"),
-            F.expr(f"min({values}) <> max({values}) AS conflicting"),
-            F.expr("min_by(vote_average IS NULL, struct(batch_seq, ingest_seq)) AS first_unrated"),
-            F.expr("max(vote_average) - min(vote_average) AS spread"),
-        )
+    rows = nans_to_nulls(views.keyed(listings)).select("*", *fingerprint(_VALUES))
+    # The load order as one exact number, which keeps the aggregation from having to sort.
+    order = f"CAST(batch_seq AS DECIMAL(19)) * {10**19} + ingest_seq"
+    copies = rows.groupBy(*SNAPSHOT_KEY).agg(
+        F.expr("count(*) > 1 AS repeated"),
+        F.expr("min(high) < max(high) OR min(low) < max(low) AS conflicting"),
+        F.expr(f"min_by(vote_average IS NULL, {order}) AS first_unrated"),
+        F.expr("max(vote_average) - min(vote_average) AS spread"),
     )
     return copies.groupBy("run_date").agg(
         F.expr("count(*) AS films"),

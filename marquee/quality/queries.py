@@ -75,7 +75,8 @@ def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the last day of the bronze history."""
-    return profiling.value_range(Dataset(spark, data_dir)["bronze_listings"], "run_date").toDF("first_date", "last_date")
+    listings = Dataset(spark, data_dir)["bronze_listings"]
+    return profiling.value_range(listings, "run_date").toDF("first_date", "last_date")
 
 
 def category_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

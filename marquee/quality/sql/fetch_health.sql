@@ -8,7 +8,8 @@ WITH answers AS (
 )
 SELECT endpoint, run_date, count(*) AS responses, count(*) FILTER (good) AS usable,
        count(*) FILTER (http_status = 200 AND NOT good) AS broken, count(*) FILTER (http_status = 429) AS throttled,
-       count(*) FILTER (http_status IS NULL) AS timeouts, count(*) FILTER (http_status NOT IN (200, 429)) AS other_errors,
+       count(*) FILTER (http_status IS NULL) AS timeouts, count(*) FILTER (http_status NOT IN (200, 429))
+           AS other_errors,
        count(DISTINCT target) AS targets, targets - count(DISTINCT target) FILTER (good) AS unresolved
 FROM answers
 GROUP BY endpoint, run_date

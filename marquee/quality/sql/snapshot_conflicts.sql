@@ -1,5 +1,6 @@
 -- uses: listings
-SELECT run_date, count(*) AS films, count(*) FILTER (copies > 1) AS repeated, count(*) FILTER (variants > 1) AS conflicting,
+SELECT run_date, count(*) AS films, count(*) FILTER (copies > 1) AS repeated, count(*) FILTER (variants > 1)
+       AS conflicting,
        count(*) FILTER (first_rating IS NULL AND ratings > 0) AS lost_ratings, coalesce(max(spread), 0) AS max_spread
 FROM (
     SELECT movie_id, run_date, count(*) AS copies, count(vote_average) AS ratings,

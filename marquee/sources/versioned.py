@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from marquee.operators.cleaning import enforce_schema
 from marquee.sources import filesystem
 from marquee.sources.tables import check_stored_types, empty_frame
+from marquee.sources.workspace import NO_SUCCESS_FILE
 
 _MARKER = "_PUBLISHED"
 _PUBLISHED_FOLDER = re.compile(rf"(.*/version=(\d+)_\w+)/{_MARKER}")
@@ -24,12 +25,17 @@ _PUBLISHED_FOLDER = re.compile(rf"(.*/version=(\d+)_\w+)/{_MARKER}")
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that each write replaces whole. Earlier versions stay readable by their number."""
+    """A table that each write replaces whole. Earlier versions stay readable by their number.
+
+    Rows are shuffled by partition before a write, to get few large files. With partitions so coarse that a
+    write touches only a few, ``rebalance=False`` saves that shuffle.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def versions(self) -> dict[int, str]:
         """The folder of each published version, oldest first."""
@@ -46,10 +52,11 @@ class VersionedTable:
             version = max(published, default=-1) + 1
         folder = f"{self.path}/version={version:08d}_{uuid.uuid4().hex[:12]}"
         rows = enforce_schema(df, self.schema)
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by).parquet(folder)
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**NO_SUCCESS_FILE)
+        writer.partitionBy(*self.partition_by).parquet(folder)
         filesystem.create_file(self.spark, f"{folder}/{_MARKER}")
         return written.get["rows"]
 

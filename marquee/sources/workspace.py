@@ -69,6 +69,20 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def finer_splits(spark: SparkSession, factor: int) -> Iterator[None]:
+    """Cut files into ``factor`` splits per core, to keep all cores busy on a scan that skips most row groups."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, factor * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, wait for all, and return their results or the first error."""
 

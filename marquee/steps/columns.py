@@ -69,7 +69,9 @@ def id_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged page, the raw file and the partition that its day is stored under."""
     return Dataset(spark, data_dir)["listing_pages"].select(
-        "response_id", file_names.listing_file_name("run_date").alias("file_name"), dates.iso_text("run_date").alias("date")
+        "response_id",
+        file_names.listing_file_name("run_date").alias("file_name"),
+        dates.iso_text("run_date").alias("date"),
     )
 
 

@@ -56,11 +56,9 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film ids that bronze and a new store's silver know. The table that was never written has none."""
-    known = {
-        "bronze": Table(spark, Dataset(spark, data_dir).path("bronze_movies"), schemas.BRONZE_MOVIES),
-        "silver": Lake.scratch(spark).silver_details,
-    }
-    in_bronze, in_silver = (table.read().select(F.lit(layer).alias("layer"), "movie_id") for layer, table in known.items())
+    movies = Table(spark, Dataset(spark, data_dir).path("bronze_movies"), schemas.BRONZE_MOVIES)
+    in_bronze = movies.read().selectExpr("'bronze' AS layer", "movie_id")
+    in_silver = Lake.scratch(spark).silver_details.read().selectExpr("'silver' AS layer", "movie_id")
     return in_bronze.union(in_silver).distinct()
 
 

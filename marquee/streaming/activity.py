@@ -51,7 +51,7 @@ class WeeklyActivity(StreamJob):
         )
         self.figures = PartitionTable(spark, f"{path}/figures", figures, ["week_start"])
         counted = struct(batch_seq=LONG, ingest_seq=LONG, week_start=DATE)
-        self.counted = BatchTable(spark, f"{path}/counted", counted, ["week_start"])
+        self.counted = BatchTable(spark, f"{path}/counted", counted, ["week_start"], rebalance=False)
 
     def prepare(self, listings: DataFrame) -> DataFrame:
         rows = nans_to_nulls(views.keyed(listings).select(*self.inputs[0].names))
@@ -71,7 +71,8 @@ class WeeklyActivity(StreamJob):
                 "vote_count AS max_votes",
             )
             stored = self.figures.read(batch_id - 1).where(same_weeks)
-            weeks = _merged(stored, partial, ["movie_id", "week_start"], min_rating="min", max_rating="max", max_votes="max")
+            extremes = {"min_rating": "min", "max_rating": "max", "max_votes": "max"}
+            weeks = _merged(stored, partial, ["movie_id", "week_start"], **extremes)
             side_by_side(
                 self.spark, lambda: self.figures.publish(weeks, batch_id), lambda: self.counted.publish(fresh, batch_id)
             )
@@ -92,7 +93,9 @@ class GenreActivity(StreamJob):
     def __init__(self, spark: SparkSession, path: str, films: DataFrame):
         super().__init__(spark, path)
         self.genres = materialize(films.select("movie_id", as_set("genres.id").alias("genre_ids")))
-        figures = struct(run_date=DATE, genre_id=LONG, sightings=LONG, rated=LONG, rating_sum=DOUBLE, total_popularity=DOUBLE)
+        figures = struct(
+            run_date=DATE, genre_id=LONG, sightings=LONG, rated=LONG, rating_sum=DOUBLE, total_popularity=DOUBLE
+        )
         self.figures = VersionedTable(spark, f"{path}/figures", figures)
 
     def prepare(self, listings: DataFrame) -> DataFrame:

@@ -100,8 +100,10 @@ class FetchMatching(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         # Both sides as they arrive; a row without ``response_id`` is a sighting.
-        self.events = BatchTable(spark, f"{path}/events", struct(movie_id=LONG, response_id=LONG, batch_id=LONG, day=DATE), ["day"])
-        self.pairs = BatchTable(spark, f"{path}/pairs", struct(movie_id=LONG, listed_date=DATE, response_id=LONG, wait_days=INT))
+        event = struct(movie_id=LONG, response_id=LONG, batch_id=LONG, day=DATE)
+        self.events = BatchTable(spark, f"{path}/events", event, ["day"])
+        pair = struct(movie_id=LONG, listed_date=DATE, response_id=LONG, wait_days=INT)
+        self.pairs = BatchTable(spark, f"{path}/pairs", pair)
 
     def prepare(self, files: DataFrame, responses: DataFrame) -> DataFrame:
         answers = responses.where("http_status = 200").selectExpr("movie_id", "run_date AS day", "response_id")
@@ -115,12 +117,13 @@ class FetchMatching(StreamJob):
         self.events.publish(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
         events = self.events.read(batch_id).where(nearby)
-        sightings = events.where("response_id IS NULL").selectExpr("movie_id", "day AS listed_date", "batch_id AS seen_in")
+        sightings = events.where("response_id IS NULL")
+        key = ["movie_id", "listed_date"]
         pairs = (
             events.where("response_id IS NOT NULL")
             .withColumn("wait_days", F.explode(F.lit(list(range(self.longest_wait + 1)))))
             .withColumn("listed_date", F.date_sub("day", "wait_days"))
-            .join(sightings, ["movie_id", "listed_date"])
+            .join(sightings.selectExpr("movie_id", "day AS listed_date", "batch_id AS seen_in"), key)
         )
         # A pair belongs to the batch that brought its later half.
         self.pairs.publish(pairs.where(F.greatest("batch_id", "seen_in") == batch_id), batch_id)

@@ -2,12 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.sources.workspace import finer_splits
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under ``path``.
@@ -53,9 +54,9 @@ def replay(job: StreamJob, *deliveries: Sequence[DataFrame]) -> DataFrame:
     The job stops after each delivery and resumes from its saved progress for the next.
     """
     inboxes = [f"{job.path}/inbox_{number}" for number in range(len(deliveries))]
-    for arrivals in zip_longest(*deliveries):
-        for rows, schema, inbox in zip(arrivals, job.inputs, inboxes):
-            if rows is not None:
+    for arrivals in zip(*deliveries, strict=True):
+        with finer_splits(job.spark, len(deliveries[0])):
+            for rows, schema, inbox in zip(arrivals, job.inputs, inboxes):
                 rows.select(*schema.names).write.mode("append").parquet(inbox)
         job.catch_up(*inboxes)
     return job.read()

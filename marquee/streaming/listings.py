@@ -1,6 +1,5 @@
 """Streaming jobs that pass listing rows on or raise alerts. They expect batches in load order."""
 
-from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +24,8 @@ class FirstSnapshots(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", struct(schemas.SNAPSHOT, month=DATE), ["month"])
+        layout = struct(schemas.SNAPSHOT, month=DATE)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", layout, ["month"], rebalance=False)
 
     def prepare(self, listings: DataFrame) -> DataFrame:
         return views.keyed(listings).withColumn("month", month_start("run_date"))
@@ -44,17 +44,17 @@ class FirstSnapshots(StreamJob):
 class LateRouting(StreamJob):
     """Route each row by how many days it lags the latest day of any earlier load.
 
-    Rows up to a week late join the main table. Older ones, and rows without film or day, get their own folders.
+    Rows up to a week late are stored as 'current'. Older ones go to 'backfill' folders, and rows without a film
+    or a day to 'invalid' ones.
     """
 
     inputs = (schemas.BRONZE_LISTINGS,)
     open_days = 7
-    folders = {"current": ("on_time", "late"), "backfill": ("backfill",), "invalid": ("invalid",)}
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        routed = struct(schemas.BRONZE_LISTINGS, route=STRING, delay=INT)
-        self.tables = {name: BatchTable(spark, f"{path}/{name}", routed) for name in self.folders}
+        layout = struct(schemas.BRONZE_LISTINGS, route=STRING, delay=INT, folder=STRING)
+        self.routed = BatchTable(spark, f"{path}/routed", layout, ["folder"], rebalance=False)
         self.first_loads = VersionedTable(spark, f"{path}/first_loads", struct(run_date=DATE, batch_seq=LONG))
 
     def prepare(self, listings: DataFrame) -> DataFrame:
@@ -63,14 +63,11 @@ class LateRouting(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.first_loads.read(batch_id - 1)
         self.first_loads.publish(first_loads(earlier.union(batch.select(*earlier.columns))), batch_id)
-        routed = self._routed(batch, self.first_loads.read(batch_id))
-        writes = [
-            partial(self.tables[name].publish, routed.where(F.col("route").isin(*routes)), batch_id)
-            for name, routes in self.folders.items()
-        ]
-        side_by_side(self.spark, *writes)
-
-    def _routed(self, batch: DataFrame, days: DataFrame) -> DataFrame:
+        rows = self._with_route(batch, self.first_loads.read(batch_id))
+        folder = F.expr("if(route IN ('on_time', 'late'), 'current', route)")
+        self.routed.publish(rows.withColumn("folder", folder), batch_id)
+
+    def _with_route(self, batch: DataFrame, days: DataFrame) -> DataFrame:
         """Add ``delay`` and ``route``. The latest day only moves at a day's first load, so one row per day suffices."""
         begun = sorted(days.select("batch_seq", "run_date").collect())
         latest_days = literal_array(list(accumulate((day for _, day in begun), max)), "date")
@@ -81,10 +78,14 @@ class LateRouting(StreamJob):
         valid = F.expr("movie_id IS NOT NULL AND run_date IS NOT NULL")
         return placed.withColumn("delay", F.when(valid, delay)).withColumn("route", F.expr(route))
 
+    def rows(self, folder: str) -> DataFrame:
+        """The listing rows in the 'current', 'backfill' or 'invalid' folders."""
+        return self.routed.read().where(F.col("folder") == folder).select(*schemas.BRONZE_LISTINGS.names)
+
     def read(self) -> DataFrame:
         """Per day and route, the rows stored and their longest delay."""
-        rows = reduce(DataFrame.union, [table.read() for table in self.tables.values()])
-        return rows.groupBy("run_date", "route").agg(F.count("*").alias("row_count"), F.max("delay").alias("max_delay"))
+        per_route = self.routed.read().groupBy("run_date", "route")
+        return per_route.agg(F.count("*").alias("row_count"), F.max("delay").alias("max_delay"))
 
 
 class VoteMilestones(StreamJob):

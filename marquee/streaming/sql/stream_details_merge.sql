@@ -1,4 +1,5 @@
-SELECT movie_id, response_id, if(json_type(document, '$.title') = 'VARCHAR', document ->> '$.title', 'Sin título') AS title,
+SELECT movie_id, response_id, if(json_type(document, '$.title') = 'VARCHAR', document ->> '$.title', 'Sin título')
+       AS title,
        if(json_type(document, '$.runtime') LIKE '%BIGINT', try_cast(document ->> '$.runtime' AS BIGINT), 0) AS runtime,
        if(json_type(document, '$.budget') LIKE '%BIGINT', try_cast(document ->> '$.budget' AS BIGINT), 0) AS budget,
        if(json_type(document, '$.homepage') = 'VARCHAR' AND (document ->> '$.homepage') <> '',

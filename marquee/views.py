@@ -53,23 +53,29 @@ def banded(history: DataFrame) -> DataFrame:
     return stored.withColumn("rating_category", band_label("vote_average", rating_cuts(stored), RATING_BANDS))
 
 
-def runs(showings: DataFrame) -> DataFrame:
-    """Per film, its first and last date, its days listed, and whether an end of the history cuts it off."""
-    earliest, latest = day_bounds(showings, "run_date")
-    extents = showings.groupBy("movie_id").agg(
-        F.min("run_date").alias("first_date"),
-        F.max("run_date").alias("last_date"),
-        F.count("*").alias("days_listed"),
+def spans(showings: DataFrame) -> DataFrame:
+    """Per film, its ``first_date`` and ``last_date``, its ``days_listed``, and the calendar's ``span_days``."""
+    # Days are gathered as bits, 64 to a word. Repeats cannot change that, so Spark skips removing them first.
+    words = showings.groupBy("movie_id", F.expr("shiftright(unix_date(run_date), 6)")).agg(
+        F.expr("bit_or(shiftleft(1L, unix_date(run_date) & 63)) AS days"),
+        F.expr("min(run_date) AS first_date"),
+        F.expr("max(run_date) AS last_date"),
     )
-    return extents.withColumns(
-        {
-            "span_days": F.datediff("last_date", "first_date") + 1,
-            "from_start": F.col("first_date") == earliest,
-            "still_showing": F.col("last_date") == latest,
-        }
+    return words.groupBy("movie_id").agg(
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
+        F.expr("sum(bit_count(days)) AS days_listed"),
+        F.expr("datediff(max(last_date), min(first_date)) + 1 AS span_days"),
     )
 
 
+def runs(showings: DataFrame) -> DataFrame:
+    """:func:`spans`, and whether the start or the end of the history cuts each off."""
+    earliest, latest = day_bounds(showings, "run_date")
+    cut_off = {"from_start": F.col("first_date") == earliest, "still_showing": F.col("last_date") == latest}
+    return spans(showings).withColumns(cut_off)
+
+
 def complete_runs(showings: DataFrame) -> DataFrame:
     """``days_listed`` of the films whose whole run lies inside the history."""
     return runs(showings).where("NOT from_start AND NOT still_showing").select("movie_id", "days_listed")

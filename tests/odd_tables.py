@@ -148,7 +148,8 @@ def build() -> dict[str, list[tuple]]:
             for order, (feed, name) in enumerate(listing_files)
         ],
         "detail_files": [
-            (name, dt.datetime(2024, 4, rng.choice([1, 2])), _document(rng, film)) for name, film in detail_names.items()
+            (name, dt.datetime(2024, 4, rng.choice([1, 2])), _document(rng, film))
+            for name, film in detail_names.items()
         ],
         "country_codes": [
             *[("NA", "Námia")] * 2,

@@ -26,7 +26,8 @@ def check(spark):
 
 
 def test_only_real_dates_in_iso_form_are_read(check):
-    unreadable = ["2023-02-29", "2024-2-3", "2024", "", " 2024-02-03", "2024-02-03\n", "0000-01-01", "2024-02-03T00", None]
+    unreadable = ["2023-02-29", "2024-2-3", "2024", "", " 2024-02-03", "2024-02-03\n", None]
+    unreadable += ["0000-01-01", "2024-02-03T00"]
     check(dates.iso_date("v"), "string", [("2024-02-29", dt.date(2024, 2, 29)), *[(bad, None) for bad in unreadable]])
 
 

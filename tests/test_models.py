@@ -1,7 +1,6 @@
 """The models: their cases, their accuracy on held-out days, and that they never look ahead."""
 
 import datetime as dt
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -59,7 +58,8 @@ def test_opening_popularity_beats_the_training_mean(spark, large_dir):
 
 def test_settled_rating_beats_the_first_rating(spark, large_dir):
     scored = queries.predict_settled_rating(spark, large_dir).toPandas()
-    assert rmse(scored.predicted_rating - scored.settled_rating) <= 0.8 * rmse(scored.first_rating - scored.settled_rating)
+    unchanged = rmse(scored.first_rating - scored.settled_rating)
+    assert rmse(scored.predicted_rating - scored.settled_rating) <= 0.8 * unchanged
 
 
 def test_remaining_run_beats_the_mean(spark, large_dir):
@@ -91,7 +91,8 @@ def test_later_rows_do_not_change_a_forecast(odd):
 
 
 def test_without_training_cases_there_is_no_probability(odd):
-    history, films, start = views.history(odd["bronze_listings"]), views.films(odd["bronze_movies"]), dt.date(2000, 1, 1)
+    history, films = views.history(odd["bronze_listings"]), views.films(odd["bronze_movies"])
+    start = dt.date(2000, 1, 1)
     assert {row.probability for row in predictions.long_run(history, films, start, start).collect()} == {None}
 
 

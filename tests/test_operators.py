@@ -76,7 +76,8 @@ def test_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
 
 def test_ascending_parts_split_a_hot_value_range_without_loss(spark):
     values = [2**62 + 5] * 50 + [2**62 + n for n in range(9)]
-    parts = [[row.n for row in part.collect()] for part in keys.ascending_parts(frame(spark, zip(values), "n long"), "n", 3)]
+    df = frame(spark, zip(values), "n long")
+    parts = [[row.n for row in part.collect()] for part in keys.ascending_parts(df, "n", 3)]
     assert sorted(itertools.chain(*parts)) == sorted(values)
     assert max(parts[0]) < min(parts[1]) and max(parts[1]) < min(parts[2])
 
@@ -118,7 +119,7 @@ def test_quantiles_are_exact_however_they_are_sliced(spark, samples, slice_value
 
 @pytest.mark.parametrize("slice_values", [10, quantiles.SLICE_VALUES])
 def test_ties_share_their_mean_rank(spark, samples, slice_values):
-    expected = {(name, value + 0.0, rank) for name, xs in samples.items() for value, rank in zip(xs, pd.Series(xs).rank())}
+    expected = {(name, x + 0.0, rank) for name, xs in samples.items() for x, rank in zip(xs, pd.Series(xs).rank())}
     assert_rows(quantiles.mean_ranks(_long_form(spark, samples), "x", ["g"], slice_values), expected, tolerance=0)
 
 
@@ -140,8 +141,9 @@ def test_spearman_is_null_for_a_constant_side(spark):
 
 def test_components_of_a_long_chain_a_hot_group_and_loners(spark, rng):
     nodes = rng.sample(range(-500, 500), 600)
-    groups = [*itertools.pairwise(nodes[:150]), nodes[150:400], *[rng.sample(nodes[400:], 2) for _ in range(90)], [9999]]
-    members = frame(spark, [(order, node) for order, group in enumerate(groups) for node in group], "group int, node long")
+    groups = [*itertools.pairwise(nodes[:150]), nodes[150:400], [9999]]
+    groups += [rng.sample(nodes[400:], 2) for _ in range(90)]
+    members = frame(spark, [(n, node) for n, group in enumerate(groups) for node in group], "group int, node long")
     assert_rows(graph.connected_components(members), brute_force.components(groups).items())
 
 

@@ -32,7 +32,8 @@ def test_a_failed_stage_stops_the_run_and_a_restart_ends_like_an_undisturbed_run
 
     with pytest.raises(StageError, match="bronze_details"):
         run(lake.root, before_stage=fail)
-    outcomes = [*[(stage, "completed", None) for stage in STAGES[:3]], ("bronze_details", "failed", "OSError: disk full")]
+    outcomes = [(stage, "completed", None) for stage in STAGES[:3]]
+    outcomes.append(("bronze_details", "failed", "OSError: disk full"))
     assert_rows(lake.stage_log.read().select("stage", "outcome", "error"), outcomes)
     assert not lake.silver_snapshots.versions()
 

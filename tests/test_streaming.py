@@ -19,7 +19,7 @@ JOBS = {
     "stream_details_merge": (ingest.FilmDetails, ["detail_responses"], "unusable"),
     "stream_fetch_matching": (ingest.FetchMatching, ["listing_files", "detail_responses"], "pairs"),
     "stream_snapshot_dedup": (listings.FirstSnapshots, ["bronze_listings"], "snapshots"),
-    "stream_late_routing": (listings.LateRouting, ["bronze_listings"], "backfill"),
+    "stream_late_routing": (listings.LateRouting, ["bronze_listings"], "routed"),
     "stream_vote_milestones": (listings.VoteMilestones, ["bronze_listings"], "alerts"),
     "stream_weekly_activity": (activity.WeeklyActivity, ["bronze_listings"], "figures"),
     "stream_genre_activity": (activity.GenreActivity, ["bronze_listings"], "figures"),
@@ -66,7 +66,7 @@ def test_deliveries_may_overlap_and_come_in_any_order(data, tmp_path, name):
 @pytest.mark.parametrize("name", ["stream_snapshot_dedup", "stream_late_routing", "stream_vote_milestones"])
 def test_a_delivery_may_end_in_the_middle_of_a_load(data, tmp_path, name):
     rows = sorted(data["bronze_listings"].collect(), key=lambda row: (row.batch_seq, row.ingest_seq))
-    cut = next(index for index in range(len(rows) // 2, len(rows)) if rows[index - 1].batch_seq == rows[index].batch_seq)
+    cut = next(n for n in range(len(rows) // 2, len(rows)) if rows[n - 1].batch_seq == rows[n].batch_seq)
     deliveries = [frame(data.spark, part, data["bronze_listings"].schema) for part in (rows[:cut], rows[cut:])]
     assert_rows(replay(make_job(name, data, tmp_path), deliveries), sql_rows(name, data.folder))
 
@@ -77,6 +77,15 @@ def test_a_pair_is_found_once_when_the_answers_come_first(data, tmp_path):
     assert_rows(pairs, sql_rows("stream_fetch_matching", data.folder))
 
 
+def test_rows_for_closed_days_and_invalid_rows_get_their_own_folders(spark, tmp_path):
+    job = listings.LateRouting(spark, str(tmp_path))
+    arrivals = [(None, 20), (1, 13), (2, 12), (3, 21)]
+    rows = [(film, "A", 5.0, 1, 1.0, day(number), load, 1) for load, (film, number) in enumerate(arrivals)]
+    replay(job, [frame(spark, rows, job.inputs[0])])
+    for folder, expected in (("invalid", rows[:1]), ("backfill", rows[2:3]), ("current", rows[1::2])):
+        assert_rows(job.rows(folder), expected)
+
+
 def test_a_late_row_joins_two_runs(spark, tmp_path):
     job = activity.ListingRuns(spark, str(tmp_path))
 
