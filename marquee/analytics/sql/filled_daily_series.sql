@@ -14,6 +14,7 @@ WITH days AS (
            backward AS (PARTITION BY movie_id ORDER BY run_date DESC)
 )
 SELECT movie_id, run_date, listed, vote_average, vote_count,
-       coalesce(popularity, value_before + (value_after - value_before) * (run_date - day_before) / (day_after - day_before))
+       coalesce(popularity,
+                value_before + (value_after - value_before) * (run_date - day_before) / (day_after - day_before))
            AS popularity
 FROM carried

@@ -22,6 +22,12 @@ def distinct_days(df: DataFrame, day: Column | str) -> list[dt.date]:
     return sorted(value for (value,) in df.select(day).distinct().collect() if value is not None)
 
 
+def days_around(days: list[dt.date], reach: int) -> list[dt.date]:
+    """Every date at most ``reach`` days from one of ``days``, ascending."""
+    numbers = {day.toordinal() + shift for day in days for shift in range(-reach, reach + 1)}
+    return [dt.date.fromordinal(number) for number in sorted(numbers) if 1 <= number <= dt.date.max.toordinal()]
+
+
 def day_bounds(df: DataFrame, day: str) -> tuple[Column, Column]:
     """The earliest and the latest date as scalar subqueries, which Spark answers with one scan."""
     return df.agg(F.min(day)).scalar(), df.agg(F.max(day)).scalar()

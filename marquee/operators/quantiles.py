@@ -19,7 +19,10 @@ from marquee.sources.workspace import materialize, materialize_counted
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 # How many distinct values one task is asked to sort.
-SLICE_VALUES = 500_000
+SLICE_VALUES = 250_000
+
+# Once a histogram is cut at all, this many slices let a quantile skip nearly all of it.
+_MIN_SLICES = 64
 
 
 def _histogram(df: DataFrame, value: str, group: Sequence[str]) -> tuple[DataFrame, int]:
@@ -87,7 +90,7 @@ def _positions(df: DataFrame, value: str, group: Sequence[str], wanted: str, sli
     histogram, size = _histogram(df, value, group)
     if size <= slice_values:
         return _stacked(histogram, group, "value")
-    histogram = _sliced(histogram, min(math.ceil(size / slice_values), math.isqrt(size)))
+    histogram = _sliced(histogram, min(max(size // slice_values, _MIN_SLICES), math.isqrt(size)))
     totals = histogram.groupBy(*group, "slice").agg(F.sum("weight").alias("weight"))
     return _stacked_in_slices(histogram, materialize(_stacked(totals, group, "slice").where(wanted)), group)
 

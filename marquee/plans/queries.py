@@ -52,7 +52,8 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the document of each listed film that is neither loaded nor landed; report the rest as pending."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    data = Dataset(spark, data_dir, optional=("listing_files", "bronze_movies", "detail_files"))
+    lake = Lake.scratch(spark)
     wanted = materialize(
         extract.fetch_worklist(data.for_parsing("listing_files"), data["bronze_movies"], data["detail_files"])
     )
@@ -71,7 +72,7 @@ def bronze_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw film documents into the existing bronze films; return the rows that went in."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    data, lake = Dataset(spark, data_dir, optional=("bronze_movies", "detail_files")), Lake.scratch(spark)
     data["bronze_movies"].write.parquet(lake.bronze_movies.path)
     bronze.load_detail_files(lake, data.for_parsing("detail_files"), dt.date.today())
     return lake.bronze_movies.read().where("file_name IS NOT NULL").select("file_name", *schemas.FILM_DETAILS.names)

@@ -9,7 +9,7 @@ from marquee.operators.cleaning import nans_to_nulls
 from marquee.operators.quantiles import QUARTILES, exact_quantiles
 from marquee.plans import bronze, silver
 from marquee.plans.lake import Lake
-from marquee.quality import integrity, loads, payloads, profiles
+from marquee.quality import freshness, integrity, loads, payloads, profiles
 from marquee.sources.dataset import Dataset
 from marquee.sources.workspace import side_by_side
 
@@ -134,6 +134,17 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.snapshot_conflicts(Dataset(spark, data_dir)["bronze_listings"])
 
 
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the days on which it delivered a loadable file, a bad one or none, and its longest outage."""
+    return freshness.feed_coverage(Dataset(spark, data_dir).for_parsing("listing_files"))
+
+
+def details_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of debut, how long listed films waited for their details to reach bronze."""
+    data = Dataset(spark, data_dir)
+    return freshness.details_lag(views.showings(data["bronze_listings"]), data["bronze_movies"])
+
+
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and day, how the requests ended."""
     data = Dataset(spark, data_dir)

@@ -1,11 +1,13 @@
 """A folder of input tables, each stored as ``<name>.parquet``."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.sources import filesystem
+from marquee.sources.tables import Table
 
 INPUT_TABLES = {
     "listing_pages": schemas.LISTING_PAGES,
@@ -25,12 +27,15 @@ _WORTH_SPREADING_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the input tables with their declared schemas."""
+    """Reads the input tables with their declared schemas. Those named in ``optional`` are empty if missing."""
 
     spark: SparkSession
     folder: str
+    optional: Collection[str] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.optional:
+            return Table(self.spark, self.path(name), INPUT_TABLES[name]).read()
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
@@ -41,7 +46,6 @@ class Dataset:
         """A table of raw JSON, spread over all cores if it is one file with too few row groups for them."""
         table = self[name]
         cores = self.spark.sparkContext.defaultParallelism
-        size = filesystem.file_size(self.spark, self.path(name))
-        if size is not None and _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES:
+        if _WORTH_SPREADING_BYTES < filesystem.file_size(self.spark, self.path(name)) < cores * _ROW_GROUP_BYTES:
             return table.repartition(cores, table.columns[0])
         return table

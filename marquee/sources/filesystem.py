@@ -1,9 +1,12 @@
-"""The few file system calls that jobs need, on any storage that Spark can reach. Nothing here deletes."""
+"""The few file system calls that jobs need, on any storage that Spark can reach."""
 
+import uuid
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession | SparkContext, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -14,11 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of a file; None for a folder."""
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of a file; 0 for a folder and for a missing path."""
     storage, location = _resolve(spark, path)
-    status = storage.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    return storage.getFileStatus(location).getLen() if storage.isFile(location) else 0
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -27,6 +29,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
 
 
+def temporary_folder(spark: SparkContext, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent``. That folder alone is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    storage, location = _resolve(spark, path)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+    return path
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. An existing one is an error."""
     storage, location = _resolve(spark, path)

@@ -10,19 +10,28 @@ from marquee.sources.tables import empty_frame
 _SCANNED = schemas.struct(schemas.DETAIL_FILES, folder_name=schemas.STRING)
 
 
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file in a scan's file index, which Spark already holds."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def _scan(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Whole files as text. A missing folder has none, and Spark does not list files of zero bytes."""
+    """Whole files as text. A missing folder has none."""
     if not filesystem.exists(spark, folder):
         return empty_frame(spark, _SCANNED)
-    return (
-        spark.read.options(**options)
-        .text(folder, wholetext=True)
-        .selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at",
-            "value AS content",
-            "split_part(_metadata.file_path, '/', -2) AS folder_name",
-        )
+    scan = spark.read.format("binaryFile").options(**options).load(folder)
+    path = F.regexp_replace("path", "/+", "/")
+    read = scan.selectExpr("_metadata.file_path AS path", "modificationTime", "content").withColumn("path", path)
+    # A scan skips files of zero bytes, but they are failed downloads and must reach the quarantine.
+    empty = _listed_paths(scan).withColumn("path", path).join(read, "path", "left_anti")
+    return read.unionByName(empty, allowMissingColumns=True).selectExpr(
+        "url_decode(replace(split_part(path, '/', -1), '+', '%2B')) AS file_name",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
+        "coalesce(string(content), '') AS content",
+        "split_part(path, '/', -2) AS folder_name",
     )
 
 

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
 
-What is written there outlives any executor. Lazy results keep reading it, so nothing is removed here:
-give the folder an expiry rule.
+What is written there outlives any executor. Lazy results keep reading it, so it stays until the application ends.
 """
 
 import functools
@@ -12,10 +11,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sources import filesystem
+
 # Writer options that leave out the _SUCCESS file, which nothing here reads.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -36,15 +37,21 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """A path in the shared folder that nothing else uses. What is written there is kept."""
     return f"{shared_root(spark)}/marquee/{label}-{uuid.uuid4().hex}"
 
 
+@functools.cache
+def _steps_folder(context: SparkContext, root: str) -> str:
+    return filesystem.temporary_folder(context, f"{root}/marquee")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame and read it back. That cuts its lineage and tells the optimizer its true size."""
-    path = new_folder(df.sparkSession, "step")
+    spark = df.sparkSession
+    path = f"{_steps_folder(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
     df.write.options(**NO_SUCCESS_FILE).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

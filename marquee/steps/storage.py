@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas, views
-from marquee.functions.dates import iso_text
 from marquee.functions.json_values import typed
 from marquee.operators.keys import ascending_parts
 from marquee.operators.parsing import with_json
@@ -62,14 +61,6 @@ def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_bronze.union(in_silver).distinct()
 
 
-def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze films through a plain Parquet folder per load day, whose ``date`` comes back as text."""
-    layout = schemas.struct(load_seq=schemas.LONG, movie_id=schemas.LONG, title=schemas.STRING, date=schemas.STRING)
-    table = Table(spark, new_folder(spark, "films_by_day"), layout, ["date"])
-    table.append(Dataset(spark, data_dir)["bronze_movies"].withColumn("date", iso_text("load_date")))
-    return table.read()
-
-
 def snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze history, appended to its date partitions in two loads. Late rows join their own day."""
     lake = Lake.scratch(spark)

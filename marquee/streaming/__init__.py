@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Loads can be months late and none may be dropped, so no watermark could ever free Spark's own state, and its
-deduplication and joins would send all rows of a popular film to one task. These jobs therefore reduce each
-micro-batch first and keep their state in tables, reading only the partitions that the batch touches.
+deduplication and joins would send all rows of a popular film to one task. Jobs whose state grows with the
+data therefore reduce each micro-batch first and keep that state in tables, reading only what the batch touches.
 """

@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import views
+from marquee.analytics import monitoring
 from marquee.functions.arrays import as_set
 from marquee.functions.dates import week_start
 from marquee.functions.numbers import if_positive
 from marquee.operators.calendar import distinct_days, on_days
 from marquee.operators.cleaning import nans_to_nulls
-from marquee.schemas import DATE, DOUBLE, LOAD_ORDER, LONG, SNAPSHOT_KEY, struct
+from marquee.schemas import BINARY, DATE, DOUBLE, LOAD_ORDER, LONG, SNAPSHOT_KEY, struct
 from marquee.sources.versioned import BatchTable, PartitionTable, VersionedTable
 from marquee.sources.workspace import materialize, persisted, side_by_side
 from marquee.streaming.job import StreamJob
 
 
-def _merged(stored: DataFrame, partial: DataFrame, keys: list[str], **functions: str) -> DataFrame:
+def _merged(stored: DataFrame, added: DataFrame, keys: list[str], **functions: str) -> DataFrame:
     """Combine stored figures with those of a batch: by sum, unless ``functions`` names another aggregate."""
     figures = [F.expr(f"{functions.get(name, 'sum')}({name}) AS {name}") for name in stored.drop(*keys).columns]
-    return stored.unionByName(partial.select(*stored.columns)).groupBy(*keys).agg(*figures)
+    return stored.unionByName(added.select(*stored.columns)).groupBy(*keys).agg(*figures)
 
 
 class WeeklyActivity(StreamJob):
@@ -61,7 +62,7 @@ class WeeklyActivity(StreamJob):
         same_weeks = on_days("week_start", distinct_days(batch, "week_start"))
         counted = self.counted.read(batch_id - 1).where(same_weeks)
         with persisted(batch.dropDuplicates(list(LOAD_ORDER)).join(counted, list(LOAD_ORDER), "left_anti")) as fresh:
-            partial = fresh.selectExpr(
+            added = fresh.selectExpr(
                 "*",
                 "1L AS sightings",
                 "popularity AS popularity_sum",
@@ -72,7 +73,7 @@ class WeeklyActivity(StreamJob):
             )
             stored = self.figures.read(batch_id - 1).where(same_weeks)
             extremes = {"min_rating": "min", "max_rating": "max", "max_votes": "max"}
-            weeks = _merged(stored, partial, ["movie_id", "week_start"], **extremes)
+            weeks = _merged(stored, added, ["movie_id", "week_start"], **extremes)
             side_by_side(
                 self.spark, lambda: self.figures.publish(weeks, batch_id), lambda: self.counted.publish(fresh, batch_id)
             )
@@ -109,8 +110,8 @@ class GenreActivity(StreamJob):
             F.sum(if_positive("vote_average")).alias("rating_sum"),
             F.expr("coalesce(sum(popularity), 0) AS total_popularity"),
         )
-        partial = per_film.join(self.genres, "movie_id", "left").withColumn("genre_id", F.explode_outer("genre_ids"))
-        self.figures.publish(_merged(self.figures.read(batch_id - 1), partial, ["run_date", "genre_id"]), batch_id)
+        added = per_film.join(self.genres, "movie_id", "left").withColumn("genre_id", F.explode_outer("genre_ids"))
+        self.figures.publish(_merged(self.figures.read(batch_id - 1), added, ["run_date", "genre_id"]), batch_id)
 
     def read(self) -> DataFrame:
         """One row per day and genre; films without a genre count under a null ``genre_id``."""
@@ -118,6 +119,31 @@ class GenreActivity(StreamJob):
         return self.figures.read().selectExpr("run_date", "genre_id", "sightings", "rated", mean, "total_popularity")
 
 
+class DailyVolume(StreamJob):
+    """Per day, its rows and about how many films they name, to notice thin or doubled days as they load.
+
+    There is one summary of bounded size per day, so the state fits Spark's own store without a watermark.
+    """
+
+    inputs = (struct(movie_id=LONG, run_date=DATE),)
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.summaries = VersionedTable(spark, f"{path}/summaries", struct(run_date=DATE, row_count=LONG, films=BINARY))
+
+    def prepare(self, listings: DataFrame) -> DataFrame:
+        return monitoring.daily_summaries(listings)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark commits its state only if the batch is computed, also when its version is already published.
+        self.summaries.publish(materialize(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows and films of the last 1, 7 and 28 days, as of each day."""
+        return monitoring.films_in_spans(self.summaries.read())
+
+
 class ListingRuns(StreamJob):
     """Each film's runs of days at most three apart. A late row that closes a gap joins two runs."""
 

@@ -1,13 +1,11 @@
 """Streaming loads of raw files and service answers."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.json_values import typed
-from marquee.operators.calendar import on_days
+from marquee.operators.calendar import days_around, on_days
 from marquee.operators.keys import first_per_key, unseen
 from marquee.operators.parsing import with_json
 from marquee.plans import bronze, extract, silver
@@ -111,8 +109,7 @@ class FetchMatching(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals, found = materialize_measured(batch.distinct(), days=F.collect_set("day"))
-        reach = range(-self.longest_wait, self.longest_wait + 1)
-        nearby = on_days("day", sorted({day + dt.timedelta(shift) for day in found["days"] for shift in reach}))
+        nearby = on_days("day", days_around(found["days"], self.longest_wait))
         fresh = unseen(arrivals, self.events.read(batch_id - 1).where(nearby), arrivals.columns)
         self.events.publish(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 

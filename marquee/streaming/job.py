@@ -19,6 +19,7 @@ class StreamJob(ABC):
 
     # The declared columns of each input stream.
     inputs: Sequence[T.StructType]
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -26,7 +27,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The row-by-row part of the work, which runs inside the stream's scan."""
+        """The part of the work that runs as the streaming query itself."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +39,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Run ``every`` interval, or else until the input is used up."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.process)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.path}/progress").start()
 

@@ -67,6 +67,11 @@ def stream_genre_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, _loads(data))
 
 
+def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the rows and the estimated distinct films of the last 1, 7 and 28 days as loads arrive."""
+    return replay(activity.DailyVolume(spark, new_folder(spark, "stream")), _loads(Dataset(spark, data_dir)))
+
+
 def stream_listing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each film's runs, joining two when a late row closes the gap."""
     return replay(activity.ListingRuns(spark, new_folder(spark, "stream")), _loads(Dataset(spark, data_dir)))

@@ -33,6 +33,7 @@ def test_a_listing_lands_once_with_all_members_and_its_problems_reported(spark,
     pages = [
         (1, 1, day(1), 1, 200, json.dumps({"results": first})),
         (2, 1, day(1), 2, 200, "{}"),
+        (8, 1, day(1), 3, 200, '{"results": [ ]}'),
         (3, 1, day(1), 10, 200, '{"results": [{"id": 2}]}'),
         (9, 1, day(1), 10, 200, '{"results": [{"id": 8}]}'),
         (4, 1, day(1), 11, 500, None),

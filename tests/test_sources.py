@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -12,6 +13,7 @@ from marquee.operators.cleaning import SchemaError
 from marquee.schemas import INT, STRING, struct
 from marquee.sources import workspace
 from marquee.sources.csv_files import read_csv
+from marquee.sources.dataset import Dataset
 from marquee.sources.fetch import fetch_each, http_get
 from marquee.sources.raw_files import scan_detail_files, scan_listing_files, write_files
 from marquee.sources.tables import Table, merge_insert
@@ -52,6 +54,13 @@ def test_an_unreadable_table_is_an_error_and_not_empty(spark, path):
         Table(spark, path, PAIRS).insert_new(frame(spark, [(1, "a")], PAIRS), ["n"])
 
 
+def test_only_optional_input_tables_may_be_missing(spark, path):
+    data = Dataset(spark, path, optional=["listing_files"])
+    assert data.for_parsing("listing_files").count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        data["bronze_movies"]
+
+
 def test_stored_types_are_checked(spark, path):
     VersionedTable(spark, path, PAIRS, ["part"]).publish(frame(spark, [(1, "a")], PAIRS))
     VersionedTable(spark, path, PAIRS, ["part"]).check_types()
@@ -91,10 +100,12 @@ def test_latin1_lookup_with_crlf_and_extra_columns(spark, tmp_path):
 
 def test_raw_files_come_back_unchanged(spark, path):
     files = [("listings/12/a.json", "[\r\n]\n"), ("listings/b.json", "é"), ("details/movie_1 (2)+%41.json", " {} ")]
+    files.append(("details/movie_3 é.json", ""))
     ignored = [("details/notes.txt", "x"), ("details/older/movie_2.json", "{}")]
-    assert write_files(frame(spark, files + ignored, "raw_path string, content string"), path) == 5
+    assert write_files(frame(spark, files + ignored, "raw_path string, content string"), path) == 6
     assert_rows(scan_listing_files(spark, f"{path}/listings"), [(12, "a.json", "[\r\n]\n"), (0, "b.json", "é")])
-    assert_rows(scan_detail_files(spark, f"{path}/details").drop("landed_at"), [("movie_1 (2)+%41.json", " {} ")])
+    details = [("movie_1 (2)+%41.json", " {} "), ("movie_3 é.json", "")]
+    assert_rows(scan_detail_files(spark, f"{path}/details").drop("landed_at"), details)
     assert scan_detail_files(spark, f"{path}/absent").count() == 0
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marquee import views
+from marquee.analytics import monitoring
 from marquee.operators.keys import ascending_parts
 from marquee.sources import filesystem
 from marquee.sources.dataset import Dataset
@@ -77,6 +78,21 @@ def test_a_pair_is_found_once_when_the_answers_come_first(data, tmp_path):
     assert_rows(pairs, sql_rows("stream_fetch_matching", data.folder))
 
 
+def test_streamed_summaries_equal_those_of_one_scan_also_after_a_repeated_batch(data, tmp_path, monkeypatch):
+    rows, job = data["bronze_listings"], activity.DailyVolume(data.spark, str(tmp_path))
+    first, second = ascending_parts(rows, "batch_seq", 2)
+    process = job.process
+
+    def crash_after_publishing(batch, batch_id):
+        process(batch, batch_id)
+        raise OSError("lost the machine")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the machine"):
+        patch.setattr(job, "process", crash_after_publishing)
+        replay(job, [first])
+    assert_rows(replay(job, [second]), monitoring.films_in_spans(monitoring.daily_summaries(rows)).collect())
+
+
 def test_rows_for_closed_days_and_invalid_rows_get_their_own_folders(spark, tmp_path):
     job = listings.LateRouting(spark, str(tmp_path))
     arrivals = [(None, 20), (1, 13), (2, 12), (3, 21)]
