@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
+BROADCAST_BYTES = 10 << 20
 
 
 def top_per_key(
@@ -33,15 +34,26 @@ def unseen(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(known_keys, same_key, "left_anti")
 
 
-def salted_join(df: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join with a frame that has one row per key and may be too large to broadcast.
+def salted_join(
+    df: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a frame that has few rows per key but may be too large to broadcast.
 
     The rows of a key are spread over up to ``SALTS`` tasks by the ``spread_by`` column. A ``per_key`` row
     is copied only for the salts that occur, so rare keys cost nothing extra.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     per_salt = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
-    return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
+    return salted.join(per_salt, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    df: DataFrame, lookup: DataFrame, key: str, spread_by: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Left join on a code that many rows share: a broadcast if the lookup is known to be small, else salted."""
+    if int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_bytes:
+        return df.join(F.broadcast(lookup), key, "left")
+    return salted_join(df, lookup, [key], spread_by, "left")
 
 
 def continue_sequence(df: DataFrame, name: str, order: Sequence[str], taken: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
+from marquee.operators.keys import look_up
 from marquee.plans.lake import Lake
 from marquee.sources.csv_files import read_csv
 
@@ -36,7 +37,7 @@ def film_countries(movies: DataFrame) -> DataFrame:
 def name_countries(movies: DataFrame, country_codes: Source) -> DataFrame:
     """Each film's country codes with every name that the lookup has for exactly that code, else null."""
     lookup = _frame(movies, country_codes, schemas.COUNTRY_CODES).withColumnRenamed("iso2", "origin_countries")
-    named = film_countries(movies).join(lookup.distinct(), "origin_countries", "left")
+    named = look_up(film_countries(movies), lookup.distinct(), "origin_countries", spread_by="movie_id")
     return named.select(*schemas.DIM_COUNTRIES.names)
 
 
@@ -45,7 +46,7 @@ def name_languages(movies: DataFrame, language_codes: Source) -> DataFrame:
     lookup = _frame(movies, language_codes, schemas.LANGUAGE_CODES).selectExpr(
         "iso_code AS original_language", "language_name AS language"
     )
-    return movies.join(lookup, "original_language", "left").select(*schemas.DIM_LANGUAGES.names)
+    return look_up(movies, lookup, "original_language", spread_by="movie_id").select(*schemas.DIM_LANGUAGES.names)
 
 
 def film_genres(movies: DataFrame) -> DataFrame:
@@ -56,13 +57,13 @@ def film_genres(movies: DataFrame) -> DataFrame:
 
 def update_countries(lake: Lake, movies: DataFrame, ledger: Source, country_codes: Source) -> int:
     """Insert the rows of unseen country codes; return how many."""
-    rows = name_countries(in_ledger(movies, ledger), country_codes).distinct()
+    rows = in_ledger(name_countries(movies, country_codes).distinct(), ledger)
     return lake.dim_countries.insert_new(rows, ["origin_countries"])
 
 
 def update_languages(lake: Lake, movies: DataFrame, ledger: Source, language_codes: Source) -> int:
     """Insert the rows of unseen language codes; return how many."""
-    rows = name_languages(in_ledger(movies, ledger), language_codes).distinct()
+    rows = in_ledger(name_languages(movies, language_codes).distinct(), ledger)
     return lake.dim_languages.insert_new(rows, ["original_language"])
 
 

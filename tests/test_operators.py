@@ -74,6 +74,14 @@ def test_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     assert max(Counter(row[2] for row in found).values()) < 1500
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, keys.BROADCAST_BYTES])
+def test_a_lookup_gives_the_same_rows_whether_or_not_it_is_broadcast(spark, broadcast_bytes):
+    rows = frame(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "code string, id int")
+    lookup = frame(spark, [("a", "one"), ("a", "two"), (None, "none")], "code string, name string")
+    expected = [("a", 1, "one"), ("a", 1, "two"), ("a", 2, "one"), ("a", 2, "two"), ("b", 3, None), (None, 4, None)]
+    assert_rows(keys.look_up(rows, lookup, "code", "id", broadcast_bytes), expected)
+
+
 def test_ascending_parts_split_a_hot_value_range_without_loss(spark):
     values = [2**62 + 5] * 50 + [2**62 + n for n in range(9)]
     df = frame(spark, zip(values), "n long")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from marquee import catalog, views
+from marquee.operators.keys import look_up
 from marquee.plans import bronze, extract
 from marquee.sources.dataset import Dataset
 
@@ -70,6 +71,12 @@ def test_no_cross_join_no_python_and_no_window_over_all_rows(plan, data, name):
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", text)
 
 
-@pytest.mark.parametrize("name", ["country_lookup", "language_lookup", "tenure_by_country", "company_scorecard"])
+@pytest.mark.parametrize("name", ["ledger_semi_join", "fetch_worklist", "tenure_by_country", "company_scorecard"])
 def test_tables_of_unknown_size_are_never_forced_into_a_broadcast(plan, data, name):
     assert "Broadcast" not in plan(QUERIES[name](data.spark, data.folder))
+
+
+def test_a_lookup_is_broadcast_only_within_the_size_limit(plan, data):
+    movies, codes = data["bronze_movies"], data["language_codes"].toDF("original_language", "name")
+    assert "BroadcastHashJoin" in plan(look_up(movies, codes, "original_language", "movie_id"))
+    assert "Broadcast" not in plan(look_up(movies, codes, "original_language", "movie_id", broadcast_bytes=100))
