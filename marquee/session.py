@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a later shuffle: one film can be in every listing.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Size the partitions of persisted frames by their data, as for any other shuffle.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for each expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run compiles several hundred classes, and the next day needs the same ones.

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -68,26 +68,34 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the actions inside the block. Lost blocks are computed again."""
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting inside the block. Other threads see it too, so it must affect speed only."""
+    before = spark.conf.get(name, None)
+    if before != value:
+        spark.conf.set(name, value)
     try:
-        yield df.persist()
+        yield
     finally:
-        df.unpersist()
+        if before is None:
+            spark.conf.unset(name)
+        elif before != value:
+            spark.conf.set(name, before)
 
 
 @contextmanager
-def finer_splits(spark: SparkSession, factor: int) -> Iterator[None]:
-    """Cut files into ``factor`` splits per core, to keep all cores busy on a scan that skips most row groups."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, factor * spark.sparkContext.defaultParallelism)
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame, in partitions sized by its data, for the actions inside the block."""
+    with setting(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        df.persist()
     try:
-        yield
+        yield df
     finally:
-        spark.conf.unset(setting)
+        df.unpersist()
+
+
+def finer_splits(spark: SparkSession, factor: int) -> AbstractContextManager[None]:
+    """Cut files into ``factor`` splits per core, to keep all cores busy on a scan that skips most row groups."""
+    return setting(spark, "spark.sql.files.minPartitionNum", str(factor * spark.sparkContext.defaultParallelism))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

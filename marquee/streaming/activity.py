@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from marquee import views
 from marquee.analytics import monitoring
@@ -13,7 +14,7 @@ from marquee.operators.calendar import distinct_days, on_days
 from marquee.operators.cleaning import nans_to_nulls
 from marquee.schemas import BINARY, DATE, DOUBLE, LOAD_ORDER, LONG, SNAPSHOT_KEY, struct
 from marquee.sources.versioned import BatchTable, PartitionTable, VersionedTable
-from marquee.sources.workspace import materialize, persisted, side_by_side
+from marquee.sources.workspace import materialize, persisted, setting, side_by_side
 from marquee.streaming.job import StreamJob
 
 
@@ -127,6 +128,7 @@ class DailyVolume(StreamJob):
 
     inputs = (struct(movie_id=LONG, run_date=DATE),)
     output_mode = "complete"
+    state_partitions = 8
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -135,6 +137,10 @@ class DailyVolume(StreamJob):
     def prepare(self, listings: DataFrame) -> DataFrame:
         return monitoring.daily_summaries(listings)
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        with setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_partitions)):
+            return super().start(*streams, every=every)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Spark commits its state only if the batch is computed, also when its version is already published.
         self.summaries.publish(materialize(batch), batch_id)
