@@ -8,7 +8,7 @@ from marquee.functions.dates import iso_date
 from marquee.functions.text import ascii_lower
 from marquee.operators import graph
 from marquee.operators.keys import salted_join
-from marquee.operators.sets import most_similar
+from marquee.operators.similarity import most_similar
 from marquee.rules import UNKNOWN
 from marquee.sources.workspace import materialize
 

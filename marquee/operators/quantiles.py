@@ -1,9 +1,9 @@
 """Exact quantiles and ranks of columns with any number of distinct values.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here rows are first counted per
-value, so ties cost nothing. If that histogram is large, it is cut into value ranges (slices) of about equal
-size. The slice totals tell how many rows precede each slice, and a task then only sorts within one slice.
-The cuts are approximate, but they only balance the work: the results are exact.
+value, so ties cost nothing, and only a histogram that proves small is left to one task per group. A large one
+is cut into value ranges (slices) of about equal size. The slice totals tell how many rows precede each slice,
+and a task then only sorts within one. The cuts are approximate, but they only balance the work.
 """
 
 import math
@@ -85,14 +85,11 @@ def _read_off(stacked: DataFrame, group: Sequence[str], shares: Mapping[str, flo
     )
 
 
-def _positions(df: DataFrame, value: str, group: Sequence[str], wanted: str, slice_values: int) -> DataFrame:
-    """The stacked histogram of ``value``, at least within the slices that meet the ``wanted`` condition."""
-    histogram, size = _histogram(df, value, group)
-    if size <= slice_values:
-        return _stacked(histogram, group, "value")
-    histogram = _sliced(histogram, min(max(size // slice_values, _MIN_SLICES), math.isqrt(size)))
-    totals = histogram.groupBy(*group, "slice").agg(F.sum("weight").alias("weight"))
-    return _stacked_in_slices(histogram, materialize(_stacked(totals, group, "slice").where(wanted)), group)
+def _positions(histogram: DataFrame, size: int, group: Sequence[str], wanted: str, slice_values: int) -> DataFrame:
+    """A large histogram stacked by value, within the slices that meet the ``wanted`` condition."""
+    sliced = _sliced(histogram, min(max(size // slice_values, _MIN_SLICES), math.isqrt(size)))
+    totals = sliced.groupBy(*group, "slice").agg(F.sum("weight").alias("weight"))
+    return _stacked_in_slices(sliced, materialize(_stacked(totals, group, "slice").where(wanted)), group)
 
 
 def exact_quantiles(
@@ -106,12 +103,23 @@ def exact_quantiles(
 
     The quantile for p is the value at zero-based position p * (n - 1), interpolated linearly.
     """
-    return _read_off(_positions(df, value, group, _covers_any(shares), slice_values), group, shares)
+    histogram, size = _histogram(df, value, group)
+    if size > slice_values:
+        return _read_off(_positions(histogram, size, group, _covers_any(shares), slice_values), group, shares)
+    found = histogram.groupBy(*group).agg(
+        F.expr("coalesce(sum(weight), 0) AS row_count"),
+        F.percentile("value", list(shares.values()), F.col("weight")).alias("quantiles"),
+    )
+    return found.selectExpr(*group, "row_count", *[f"quantiles[{n}] AS {name}" for n, name in enumerate(shares)])
 
 
 def mean_ranks(df: DataFrame, value: str, group: Sequence[str], slice_values: int = SLICE_VALUES) -> DataFrame:
     """Each distinct value of a group with its ``rank`` from 1. Tied rows share their mean rank."""
-    stacked = _positions(df, value, group, "true", slice_values)
+    histogram, size = _histogram(df, value, group)
+    if size > slice_values:
+        stacked = _positions(histogram, size, group, "true", slice_values)
+    else:
+        stacked = _stacked(histogram, group, "value")
     return stacked.select(*group, F.col("value").alias(value), F.expr("below + (weight + 1) / 2 AS rank"))
 
 

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +85,9 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame, in partitions sized by its data, for the actions inside the block."""
+    if df.storageLevel != StorageLevel.NONE:
+        yield df
+        return
     with setting(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
         df.persist()
     try:

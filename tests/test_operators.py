@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from marquee.operators import graph, keys, profiling, quantiles, sets
+from marquee.operators import graph, keys, overlap, profiling, quantiles, similarity
 from marquee.operators.cleaning import SchemaError, cast_columns, enforce_schema
 from marquee.operators.columns import with_cuts_below
 from marquee.operators.correlation import spearman
@@ -172,7 +172,7 @@ def test_least_squares_gives_no_estimates_that_the_data_do_not_fix(spark):
         assert least_squares(cases, terms, "y").coefficients is None
 
 
-@pytest.mark.parametrize("narrow", [0, 3, sets.NARROW])
+@pytest.mark.parametrize("narrow", [0, 3, overlap.NARROW])
 def test_overlap_totals_count_each_set_once(spark, rng, narrow):
     rows = [(n % 2, sorted(rng.sample(range(40), rng.choice([1, 2, 3, 5, 35]))), n) for n in range(120)]
     df = frame(spark, rows + rows[:10], "day int, items array<int>, worth long")
@@ -180,7 +180,7 @@ def test_overlap_totals_count_each_set_once(spark, rng, narrow):
         (on, tuple(items)): sum(worth for d, others, worth in rows + rows[:10] if d == on and set(items) & set(others))
         for on, items, _ in rows
     }
-    found = sets.overlap_totals(df, df, "day", ["worth"], narrow)
+    found = overlap.overlap_totals(df, df, "day", ["worth"], narrow)
     assert_rows(found, [(on, list(items), total) for (on, items), total in expected.items()])
 
 
@@ -190,6 +190,6 @@ def test_most_similar_misses_no_better_partner(spark, rng, rare, narrow):
     family += [set(range(14))] * 9 + [{0, 1}] * 9 + [{100, 101}, {100}, {102}]
     df = frame(spark, [(order, sorted(items)) for order, items in enumerate(family)], "id long, items array<long>")
     found = defaultdict(list)
-    for row in sets.most_similar(df, 3, 0.5, rare, narrow).collect():
+    for row in similarity.most_similar(df, 3, 0.5, rare, narrow).collect():
         found[row.id].append(row[1:])
     brute_force.assert_best_partners(found, dict(enumerate(family)), partners=3)
