@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import views
-from marquee.functions.dates import month_start
 from marquee.functions.numbers import band_label
 from marquee.operators.calendar import distinct_days, on_days
+from marquee.operators.keys import first_per_key
 from marquee.rules import RATING_BANDS, SNAPSHOT_DEFAULTS
 from marquee.schemas import BOOLEAN, DATE, DOUBLE, INT, LOAD_ORDER, LONG, SNAPSHOT, SNAPSHOT_KEY, STRING, struct
-from marquee.sources.versioned import BatchTable, PartitionTable, VersionedTable
-from marquee.sources.workspace import materialize, materialize_measured, side_by_side
+from marquee.sources.versioned import BatchTable, VersionedTable
+from marquee.sources.workspace import materialize, side_by_side
 
 CURRENT_LISTING = struct(
     movie_id=LONG,
@@ -55,49 +55,44 @@ class CurrentListing:
 class RatingChanges:
     """Each film's change in rating and votes since its previous rated day.
 
-    Unrated days are stored too, though not shown, because they must keep out later copies of that day.
-    An increment rewrites only the months in which a row is added or corrected.
+    An increment appends its new days, and a correction for each stored row that a late day now precedes.
+    Nothing is rewritten, so what it writes does not grow with the history. Unrated days are stored too,
+    though not shown, because they must keep out later copies of that day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = struct(RATING_CHANGES, rated=BOOLEAN, month=DATE)
-        self.table = PartitionTable(spark, path, layout, ["month"], rebalance=False)
-
-    def apply(self, increment: DataFrame) -> None:
-        """Add the increment's unseen days, and correct each stored row that now has a nearer predecessor."""
-        stored = self.table.read()
-        same_months = on_days("month", distinct_days(increment, month_start("run_date")))
-        arrivals = views.history(increment).join(stored.where(same_months), list(SNAPSHOT_KEY), "left_anti")
-        neighbours = stored.where("rated").join(increment.select("movie_id").distinct(), "movie_id", "left_semi")
-        timeline = arrivals.selectExpr(*RATING.names, "true AS is_new", "NULL AS stored_previous").union(
-            neighbours.selectExpr(*RATING.names, "false", "previous_date")
+        layout = struct(RATING_CHANGES, rated=BOOLEAN, is_correction=BOOLEAN)
+        self.table = BatchTable(spark, path, layout, ["is_correction"], rebalance=False)
+
+    def apply(self, increment: DataFrame) -> int:
+        """Store the increment's unseen days and the corrections that they cause; return how many rows that is."""
+        stored = self.table.read().where("NOT is_correction")
+        same_days = stored.where(on_days("run_date", distinct_days(increment, "run_date")))
+        arrivals = views.history(increment).join(same_days, list(SNAPSHOT_KEY), "left_anti")
+        same_films = stored.where("rated").join(increment.select("movie_id").distinct(), "movie_id", "left_semi")
+        timeline = arrivals.selectExpr(*RATING.names, "false AS is_correction").union(
+            same_films.selectExpr(*RATING.names, "true")
         )
-        changed, touched = materialize_measured(
-            self._with_changes(timeline).where("is_new OR previous_date IS DISTINCT FROM stored_previous"),
-            months=F.collect_set("month"),
-        )
-        if touched["months"]:
-            rewritten = stored.where(on_days("month", touched["months"]))
-            kept = rewritten.join(changed.where("NOT is_new"), list(SNAPSHOT_KEY), "left_anti")
-            self.table.publish(kept.unionByName(changed.select(*stored.columns)))
-
-    @staticmethod
-    def _with_changes(timeline: DataFrame) -> DataFrame:
         by_date = Window.partitionBy("movie_id", "rated").orderBy("run_date")
-        rated = timeline.withColumn("rated", F.expr("vote_average > 0 AND vote_count > 0"))
-        steps = rated.withColumns(
+        steps = timeline.withColumn("rated", F.expr("vote_average > 0 AND vote_count > 0")).withColumns(
             {
-                "month": month_start("run_date"),
+                "follows_arrival": ~F.lag("is_correction").over(by_date),
                 "previous_date": F.lag("run_date").over(by_date),
                 "rating_change": F.col("vote_average") - F.lag("vote_average").over(by_date),
                 "vote_change": F.try_subtract("vote_count", F.lag("vote_count").over(by_date)),
             }
         )
-        return steps.withColumn("votes_per_day", F.expr("vote_change / datediff(run_date, previous_date)"))
+        changed = steps.where("NOT is_correction OR follows_arrival")
+        votes_per_day = F.expr("vote_change / datediff(run_date, previous_date)")
+        return self.table.publish(changed.withColumn("votes_per_day", votes_per_day))
 
     def read(self) -> DataFrame:
-        """One row per film and day with a rating and votes."""
-        return self.table.read().where("rated").select(*RATING_CHANGES.names)
+        """One row per film and day with a rating and votes. Of its corrections, the nearest predecessor wins."""
+        rows = self.table.read().where("rated")
+        corrections = rows.where("is_correction")
+        untouched = rows.where("NOT is_correction").join(corrections, list(SNAPSHOT_KEY), "left_anti")
+        corrected = first_per_key(corrections, SNAPSHOT_KEY, [F.desc("previous_date")])
+        return untouched.unionByName(corrected).select(*RATING_CHANGES.names)
 
 
 class LabelledHistory:

@@ -10,7 +10,7 @@ from marquee.analytics import monitoring
 from marquee.functions.arrays import as_set
 from marquee.functions.dates import week_start
 from marquee.functions.numbers import if_positive
-from marquee.operators.calendar import distinct_days, on_days
+from marquee.operators.calendar import on_days
 from marquee.operators.cleaning import nans_to_nulls
 from marquee.schemas import BINARY, DATE, DOUBLE, LOAD_ORDER, LONG, SNAPSHOT_KEY, struct
 from marquee.sources.versioned import BatchTable, PartitionTable, VersionedTable
@@ -60,8 +60,9 @@ class WeeklyActivity(StreamJob):
         return rows.withColumn("week_start", week_start("run_date")).drop("run_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        same_weeks = on_days("week_start", distinct_days(batch, "week_start"))
-        counted = self.counted.read(batch_id - 1).where(same_weeks)
+        touched, low, high = batch.agg(F.collect_set("week_start"), F.min("batch_seq"), F.max("batch_seq")).first()
+        same_weeks = on_days("week_start", touched)
+        counted = self.counted.read(batch_id - 1).where(same_weeks & F.col("batch_seq").between(low, high))
         with persisted(batch.dropDuplicates(list(LOAD_ORDER)).join(counted, list(LOAD_ORDER), "left_anti")) as fresh:
             added = fresh.selectExpr(
                 "*",

@@ -13,7 +13,7 @@ from marquee.operators.keys import first_per_key
 from marquee.quality.loads import first_loads
 from marquee.schemas import DATE, INT, LOAD_ORDER, LONG, SNAPSHOT_KEY, STRING, struct
 from marquee.sources.versioned import BatchTable, VersionedTable
-from marquee.sources.workspace import persisted, side_by_side
+from marquee.sources.workspace import materialize
 from marquee.streaming.job import StreamJob
 
 
@@ -104,22 +104,25 @@ class VoteMilestones(StreamJob):
         return listings.select(*self.inputs[0].names).dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self.highs.read(batch_id - 1)
+        counts = earlier.union(batch.select(*earlier.columns))
+        self.highs.publish(counts.groupBy("movie_id").agg(F.max("vote_count").alias("vote_count")), batch_id)
+        # Only the films that passed a milestone in this batch have their rows put in order.
+        reached = self._reached(self.highs.read(batch_id))
+        passed = materialize(reached.join(self._reached(earlier), ["movie_id", "milestone"], "left_anti"))
         # Only the first report of a count can set a high, and beyond the last milestone only the first report
-        # at all. That bounds the rows per film before they are put in order.
+        # at all. That bounds the rows per film.
         level = F.least("vote_count", F.lit(max(self.milestones)))
-        reports = first_per_key(batch, ["movie_id", level], LOAD_ORDER)
+        reports = first_per_key(batch.join(passed, "movie_id", "left_semi"), ["movie_id", level], LOAD_ORDER)
         # A stored high has no load order, so it sorts before the batch.
-        timeline = reports.unionByName(self.highs.read(batch_id - 1), allowMissingColumns=True)
+        timeline = reports.unionByName(earlier.join(passed, "movie_id", "left_semi"), allowMissingColumns=True)
         before = Window.partitionBy("movie_id").orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-        records = timeline.withColumn("previous_high", F.max("vote_count").over(before))
-        with persisted(records.where("previous_high IS NULL OR vote_count > previous_high")) as highs:
-            alerts = highs.withColumn("milestone", F.explode(F.lit(list(self.milestones)))).where(
-                "batch_seq IS NOT NULL AND vote_count >= milestone AND coalesce(previous_high < milestone, true)"
-            )
-            latest = highs.groupBy("movie_id").agg(F.max("vote_count").alias("vote_count"))
-            side_by_side(
-                self.spark, lambda: self.alerts.publish(alerts, batch_id), lambda: self.highs.publish(latest, batch_id)
-            )
+        alerts = self._reached(timeline.withColumn("previous_high", F.max("vote_count").over(before)))
+        self.alerts.publish(alerts.where("batch_seq IS NOT NULL AND coalesce(previous_high, 0) < milestone"), batch_id)
+
+    def _reached(self, counts: DataFrame) -> DataFrame:
+        """Each row once per ``milestone`` that its vote count reaches."""
+        return counts.withColumn("milestone", F.explode(F.lit(list(self.milestones)))).where("vote_count >= milestone")
 
     def read(self) -> DataFrame:
         """The alerts raised."""

@@ -1,7 +1,5 @@
 """The laws of the maintenance jobs: repeats change nothing, and earlier tables stay readable."""
 
-from pathlib import Path
-
 import pytest
 
 from marquee import schemas, views
@@ -26,18 +24,19 @@ def test_repeated_increments_change_nothing(spark, data, tmp_path, kind, sql):
     assert_rows(kind(spark, str(tmp_path)).read(), sql_rows(sql, data.folder))
 
 
-def test_a_late_day_corrects_the_row_after_it_and_rewrites_only_those_months(spark, tmp_path):
+def test_a_late_day_corrects_the_row_after_it_and_writes_nothing_else(spark, tmp_path):
     def load(batch, *rows):
         listings = [(1, "A", rating, 10, 1.0, day(number), batch, number) for number, rating in rows]
         return frame(spark, listings, schemas.BRONZE_LISTINGS)
 
     changes = RatingChanges(spark, str(tmp_path))
     changes.apply(load(1, (1, 5.0), (41, 0.0), (70, 8.0)))
-    changes.apply(load(2, (40, 6.0), (41, 9.0)))
+    assert changes.apply(load(2, (40, 6.0), (41, 9.0))) == 2
     expected = [(day(1), None, None), (day(40), day(1), 1.0), (day(70), day(40), 2.0)]
     assert_rows(changes.read().select("run_date", "previous_date", "rating_change"), expected)
-    rewritten = sorted(path.name for path in Path(tmp_path).glob("version=00000001_*/month=*"))
-    assert rewritten == ["month=2024-02-01", "month=2024-03-01"]
+    assert [changes.apply(load(3, (50, 7.5))) for _ in range(2)] == [2, 0]
+    expected[2:] = [(day(50), day(40), 1.5), (day(70), day(50), 0.5)]
+    assert_rows(changes.read().select("run_date", "previous_date", "rating_change"), expected)
 
 
 def test_the_change_feed_turns_the_old_labels_into_the_new(spark, data, tmp_path):
