@@ -12,7 +12,7 @@ from marquee.operators.correlation import spearman
 from marquee.operators.keys import first_per_key
 from marquee.operators.quantiles import exact_quantiles
 from marquee.rules import PLATFORMS, UNTITLED
-from marquee.sources.workspace import materialize, materialize_measured
+from marquee.runtime.workspace import materialize, materialize_measured
 
 
 def _with_days_listed(films: DataFrame, showings: DataFrame) -> DataFrame:

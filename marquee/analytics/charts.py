@@ -8,8 +8,8 @@ from marquee.functions.arrays import as_set
 from marquee.operators.calendar import numbered_days
 from marquee.operators.keys import top_per_key
 from marquee.operators.overlap import overlap_totals
+from marquee.runtime.workspace import materialize, materialize_measured
 from marquee.schemas import SNAPSHOT_KEY
-from marquee.sources.workspace import materialize, materialize_measured
 
 CHART_PLACES = 10
 

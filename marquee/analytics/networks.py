@@ -10,7 +10,7 @@ from marquee.operators import graph
 from marquee.operators.keys import salted_join
 from marquee.operators.similarity import most_similar
 from marquee.rules import UNKNOWN
-from marquee.sources.workspace import materialize
+from marquee.runtime.workspace import materialize
 
 
 def _traits(kind: str, values: Column | str) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import views
 from marquee.analytics import catalogue, charts, monitoring, networks, representation, tenure, trends
+from marquee.runtime.workspace import new_folder
 from marquee.sources.dataset import Dataset
 from marquee.sources.versioned import replace_table
-from marquee.sources.workspace import new_folder
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from marquee.functions.arrays import as_set
 from marquee.functions.dates import month_start, week_start
 from marquee.functions.numbers import band_index
 from marquee.rules import RATING_BANDS, UNKNOWN
+from marquee.runtime.workspace import materialize, materialize_measured
 from marquee.schemas import SNAPSHOT_KEY
-from marquee.sources.workspace import materialize, materialize_measured
 
 
 def _with_language(per_film: DataFrame, films: DataFrame) -> DataFrame:

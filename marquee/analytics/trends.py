@@ -8,8 +8,8 @@ from marquee.functions.numbers import band_index, if_positive
 from marquee.operators.cleaning import nans_to_nulls
 from marquee.operators.quantiles import QUARTILES, exact_quantiles, running_quantiles
 from marquee.rules import RATING_BANDS
+from marquee.runtime.workspace import materialize_measured
 from marquee.schemas import SNAPSHOT_KEY
-from marquee.sources.workspace import materialize_measured
 
 # A surge gains this many votes in a day, and this many times the film's median gain.
 SURGE_VOTES, SURGE_FACTOR = 100, 5

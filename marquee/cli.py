@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, on_store=False)
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="see the list command")
-    query.add_argument("--data-dir", required=True, help="folder of input tables")
+    query.add_argument("--data-dir", required=True, help="folder of input tables, or of a store")
     query.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
     return parser
 

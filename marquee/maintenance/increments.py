@@ -12,9 +12,9 @@ from marquee.functions.numbers import band_label
 from marquee.operators.calendar import distinct_days, on_days
 from marquee.operators.keys import first_per_key
 from marquee.rules import RATING_BANDS, SNAPSHOT_DEFAULTS
+from marquee.runtime.workspace import materialize, side_by_side
 from marquee.schemas import BOOLEAN, DATE, DOUBLE, INT, LOAD_ORDER, LONG, SNAPSHOT, SNAPSHOT_KEY, STRING, struct
 from marquee.sources.versioned import BatchTable, VersionedTable
-from marquee.sources.workspace import materialize, side_by_side
 
 CURRENT_LISTING = struct(
     movie_id=LONG,

@@ -9,9 +9,9 @@ from marquee import schemas, views
 from marquee.maintenance import film_table, storage
 from marquee.maintenance.increments import CurrentListing, LabelledHistory, RatingChanges
 from marquee.operators.keys import ascending_parts
+from marquee.runtime.workspace import finer_splits, new_folder
 from marquee.sources.dataset import Dataset
 from marquee.sources.versioned import VersionedTable
-from marquee.sources.workspace import finer_splits, new_folder
 
 INCREMENTS = 3
 

@@ -9,7 +9,7 @@ from marquee import views
 from marquee.functions.arrays import as_set
 from marquee.models import features
 from marquee.operators.linear import least_squares, solve_membership_system
-from marquee.sources.workspace import materialize_measured
+from marquee.runtime.workspace import materialize_measured
 
 
 def tenure_regression(showings: DataFrame, films: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marquee import views
 from marquee.models import features
 from marquee.models.training import fit_and_score
+from marquee.runtime.workspace import materialize_measured
 from marquee.schemas import SNAPSHOT_KEY
-from marquee.sources.workspace import materialize_measured
 
 FOURTH_WEEK = (21, 27)
 SETTLING_DAYS = 14

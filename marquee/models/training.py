@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.workspace import materialize_measured
+from marquee.runtime.workspace import materialize_measured
 
 _STATISTICS = ("count", "min", "avg", "max")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.quantiles import mean_ranks
-from marquee.sources.workspace import materialize
+from marquee.runtime.workspace import materialize
 
 
 def spearman(df: DataFrame, group: str, case: str, base: str, others: Mapping[str, str]) -> DataFrame:

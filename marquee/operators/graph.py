@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.keys import salted_join
 from marquee.operators.linear import solve_membership_system
-from marquee.sources.workspace import materialize, materialize_measured
+from marquee.runtime.workspace import materialize, materialize_measured
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

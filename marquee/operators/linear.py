@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.sources.workspace import materialize, materialize_measured, persisted
+from marquee.runtime.workspace import materialize, materialize_measured, persisted
 
 _MAX_PASSES = 1000
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.calendar import numbered_days
 from marquee.operators.columns import with_cuts_below
-from marquee.sources.workspace import materialize, materialize_counted
+from marquee.runtime.workspace import materialize, materialize_counted
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 

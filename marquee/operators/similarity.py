@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import subset_masks
 from marquee.operators.keys import salted_join, top_per_key
-from marquee.sources.workspace import materialize
+from marquee.runtime.workspace import materialize
 
 # An item with at most this many holders is rare, and its holders are paired directly.
 RARE = 32

@@ -14,9 +14,9 @@ from marquee.operators.columns import with_column_once
 from marquee.operators.keys import continue_sequence, unseen
 from marquee.operators.parsing import with_json
 from marquee.plans.lake import Lake
+from marquee.runtime.workspace import materialize, persisted, side_by_side
 from marquee.schemas import DOUBLE, LONG, STRING, struct
 from marquee.sources.raw_files import scan_detail_files, scan_listing_files
-from marquee.sources.workspace import materialize, persisted, side_by_side
 
 # The members that every record of a listing must have.
 LISTING_RECORD = struct(id=LONG, title=STRING, vote_average=DOUBLE, vote_count=LONG, popularity=DOUBLE)

@@ -12,9 +12,9 @@ from marquee.operators.calendar import distinct_days, on_days
 from marquee.operators.keys import first_per_key, salted_join
 from marquee.operators.parsing import with_json
 from marquee.plans.lake import Lake
+from marquee.runtime.workspace import materialize, side_by_side
 from marquee.schemas import LISTING_KEY, LONG, STRING, struct
 from marquee.sources.fetch import Fetch, fetch_each
-from marquee.sources.workspace import materialize, side_by_side
 
 _PAGE = struct(results=STRING)
 _LISTED_IDS = T.ArrayType(struct(id=LONG))

@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 from marquee import schemas
-from marquee.sources import filesystem
+from marquee.runtime import filesystem
+from marquee.runtime.workspace import new_folder
 from marquee.sources.csv_files import ledger_table
 from marquee.sources.tables import Table
 from marquee.sources.versioned import VersionedTable
-from marquee.sources.workspace import new_folder
 
 
 class Lake:

@@ -14,11 +14,11 @@ from marquee.plans import bronze, dimensions, extract, silver
 from marquee.plans.lake import Lake
 from marquee.plans.refresh import StageError, refresh
 from marquee.plans.services import LoggedService
+from marquee.runtime.workspace import materialize, new_folder, side_by_side
 from marquee.schemas import INT, LISTING_KEY, LONG, STRING, struct
 from marquee.sources.csv_files import read_csv, write_csv
 from marquee.sources.dataset import Dataset
 from marquee.sources.tables import Table, merge_insert
-from marquee.sources.workspace import materialize, new_folder, side_by_side
 
 # Incremental jobs run twice: over the films loaded before this day, then over all of them.
 SECOND_RUN = dt.date(2024, 1, 1)

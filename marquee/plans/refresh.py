@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from marquee.plans import bronze, dimensions, extract, silver
 from marquee.plans.lake import Lake
 from marquee.plans.services import Service
+from marquee.runtime.workspace import side_by_side
 from marquee.sources.tables import Table
-from marquee.sources.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,12 @@ class Day:
         return bronze.load_listing_files(self.lake, self._landed(self.lake.raw_listings))
 
     def bronze_details(self) -> int:
-        return bronze.load_detail_files(self.lake, self._landed(self.lake.raw_details), self.run_date)
+        # Documents are never fetched twice, so those of an earlier day that stopped short must load now.
+        last_load = self.lake.bronze_movies.read().agg(F.max("load_date")).first()[0]
+        landed_on = F.col("run_date")
+        left_over = F.lit(True) if last_load is None else landed_on > last_load
+        due = (landed_on == self.run_date) | (left_over & (landed_on < self.run_date))
+        return bronze.load_detail_files(self.lake, self.lake.raw_details.read().where(due), self.run_date)
 
     def silver_snapshots(self) -> int:
         return silver.build_snapshots(self.lake, self.lake.bronze_listings.read())

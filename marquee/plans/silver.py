@@ -15,7 +15,7 @@ from marquee.operators.cleaning import cast_columns, enforce_schema
 from marquee.operators.keys import unseen
 from marquee.plans.lake import Lake
 from marquee.rules import DETAIL_DEFAULTS, PLATFORMS, RATING_BANDS, UNKNOWN
-from marquee.sources.workspace import persisted
+from marquee.runtime.workspace import persisted
 
 # The declared schema as it is enforced on writing. ``date`` only names the folders and is read back as
 # text; until then it stays a date, which the writer sorts much faster.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marquee import views
 from marquee.functions.dates import week_start
 from marquee.plans import bronze
-from marquee.sources.workspace import materialize_measured
+from marquee.runtime.workspace import materialize_measured
 
 
 def feed_coverage(listing_files: DataFrame) -> DataFrame:

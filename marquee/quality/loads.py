@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marquee import views
 from marquee.functions.numbers import fingerprint
 from marquee.operators.cleaning import nans_to_nulls
+from marquee.runtime.workspace import materialize
 from marquee.schemas import SNAPSHOT_KEY
-from marquee.sources.workspace import materialize
 
 _VALUES = ("movie_id", "title", "vote_average", "vote_count", "popularity")
 

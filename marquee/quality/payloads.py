@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 from marquee.functions.file_names import listing_file_date
 from marquee.functions.json_values import json_type
 from marquee.operators.parsing import with_json
+from marquee.runtime.workspace import materialize_measured
 from marquee.schemas import LONG, STRING, struct
-from marquee.sources.workspace import materialize_measured
 
 _ANY_OBJECT = struct(id=LONG)
 _ALL_MEMBERS = T.MapType(STRING, T.VariantType())

@@ -10,8 +10,8 @@ from marquee.operators.quantiles import QUARTILES, exact_quantiles
 from marquee.plans import bronze, silver
 from marquee.plans.lake import Lake
 from marquee.quality import freshness, integrity, loads, payloads, profiles
+from marquee.runtime.workspace import side_by_side
 from marquee.sources.dataset import Dataset
-from marquee.sources.workspace import side_by_side
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:

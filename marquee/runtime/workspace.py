@@ -15,7 +15,7 @@ from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources import filesystem
+from marquee.runtime import filesystem
 
 # Writer options that leave out the _SUCCESS file, which nothing here reads.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}

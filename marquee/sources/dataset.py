@@ -1,4 +1,4 @@
-"""A folder of input tables, each stored as ``<name>.parquet``."""
+"""A folder of input tables, each stored as ``<name>.parquet``, or the root of a store with its bronze tables."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
-from marquee.sources import filesystem
+from marquee.runtime import filesystem
 from marquee.sources.tables import Table
 
 INPUT_TABLES = {
@@ -21,6 +21,9 @@ INPUT_TABLES = {
     "language_codes": schemas.LANGUAGE_CODES,
 }
 
+# Where the daily run keeps the tables that are also input tables.
+STORE_FOLDERS = {"bronze_listings": "bronze/listings", "bronze_movies": "bronze/movies"}
+
 _ROW_GROUP_BYTES = 128 << 20
 _WORTH_SPREADING_BYTES = 1 << 20
 
@@ -34,12 +37,15 @@ class Dataset:
     optional: Collection[str] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
+        schema = INPUT_TABLES[name]
         if name in self.optional:
-            return Table(self.spark, self.path(name), INPUT_TABLES[name]).read()
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+            return Table(self.spark, self.path(name), schema).read()
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def path(self, name: str) -> str:
         """Where a table lies; a single file or a folder of files."""
+        if name in STORE_FOLDERS and filesystem.exists(self.spark, f"{self.folder}/{STORE_FOLDERS[name]}"):
+            return f"{self.folder}/{STORE_FOLDERS[name]}"
         return f"{self.folder}/{name}.parquet"
 
     def for_parsing(self, name: str) -> DataFrame:

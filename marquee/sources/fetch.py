@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from marquee import schemas
-from marquee.sources.workspace import materialize
+from marquee.runtime.workspace import materialize
 
 # Takes the values of one key and returns the HTTP status and the body.
 Fetch = Callable[..., tuple[int | None, str | None]]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.sources import filesystem
+from marquee.runtime import filesystem
 from marquee.sources.tables import empty_frame
 
 _SCANNED = schemas.struct(schemas.DETAIL_FILES, folder_name=schemas.STRING)

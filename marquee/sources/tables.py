@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from marquee.operators.cleaning import SchemaError, enforce_schema
 from marquee.operators.keys import unseen
-from marquee.sources import filesystem
-from marquee.sources.workspace import NO_SUCCESS_FILE, persisted
+from marquee.runtime import filesystem
+from marquee.runtime.workspace import NO_SUCCESS_FILE, persisted
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

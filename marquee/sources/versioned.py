@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.cleaning import enforce_schema
-from marquee.sources import filesystem
+from marquee.runtime import filesystem
+from marquee.runtime.workspace import NO_SUCCESS_FILE
 from marquee.sources.tables import check_stored_types, empty_frame
-from marquee.sources.workspace import NO_SUCCESS_FILE
 
 _MARKER = "_PUBLISHED"
 _PUBLISHED_FOLDER = re.compile(rf"(.*/version=(\d+)_\w+)/{_MARKER}")

@@ -13,11 +13,11 @@ from marquee.operators.parsing import with_json
 from marquee.plans import bronze, extract, silver
 from marquee.plans.lake import Lake
 from marquee.plans.queries import two_runs
+from marquee.runtime.workspace import new_folder
 from marquee.sources import tables
 from marquee.sources.dataset import Dataset
 from marquee.sources.tables import Table
 from marquee.sources.versioned import VersionedTable
-from marquee.sources.workspace import new_folder
 
 
 def paged_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from marquee.functions.dates import week_start
 from marquee.functions.numbers import if_positive
 from marquee.operators.calendar import on_days
 from marquee.operators.cleaning import nans_to_nulls
+from marquee.runtime.workspace import materialize, persisted, setting, side_by_side
 from marquee.schemas import BINARY, DATE, DOUBLE, LOAD_ORDER, LONG, SNAPSHOT_KEY, struct
 from marquee.sources.versioned import BatchTable, PartitionTable, VersionedTable
-from marquee.sources.workspace import materialize, persisted, setting, side_by_side
 from marquee.streaming.job import StreamJob
 
 
@@ -143,8 +143,11 @@ class DailyVolume(StreamJob):
             return super().start(*streams, every=every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only if the batch is computed, also when its version is already published.
-        self.summaries.publish(materialize(batch), batch_id)
+        if batch_id in self.summaries.versions():
+            # Nothing is left to store, but Spark commits its state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.summaries.publish(batch, batch_id)
 
     def read(self) -> DataFrame:
         """The rows and films of the last 1, 7 and 28 days, as of each day."""

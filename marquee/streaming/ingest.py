@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.json_values import typed
-from marquee.operators.calendar import days_around, on_days
+from marquee.operators.calendar import days_around, distinct_days, on_days
 from marquee.operators.keys import first_per_key, unseen
 from marquee.operators.parsing import with_json
 from marquee.plans import bronze, extract, silver
 from marquee.rules import DETAIL_DEFAULTS
+from marquee.runtime.workspace import persisted, side_by_side
 from marquee.schemas import BOOLEAN, DATE, INT, LONG, STRING, struct
 from marquee.sources.versioned import BatchTable
-from marquee.sources.workspace import materialize_measured, persisted, side_by_side
 from marquee.streaming.job import StreamJob
 
 
@@ -108,10 +108,10 @@ class FetchMatching(StreamJob):
         return answers.union(extract.sightings(files).selectExpr("movie_id", "listed_date", "NULL"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals, found = materialize_measured(batch.distinct(), days=F.collect_set("day"))
-        nearby = on_days("day", days_around(found["days"], self.longest_wait))
-        fresh = unseen(arrivals, self.events.read(batch_id - 1).where(nearby), arrivals.columns)
-        self.events.publish(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        with persisted(batch.distinct()) as arrivals:
+            nearby = on_days("day", days_around(distinct_days(arrivals, "day"), self.longest_wait))
+            fresh = unseen(arrivals, self.events.read(batch_id - 1).where(nearby), arrivals.columns)
+            self.events.publish(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
         events = self.events.read(batch_id).where(nearby)
         sightings = events.where("response_id IS NULL")

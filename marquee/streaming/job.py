@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.sources.workspace import finer_splits
+from marquee.runtime.workspace import finer_splits
 
 
 class StreamJob(ABC):

@@ -11,9 +11,9 @@ from marquee.operators.calendar import distinct_days, on_days
 from marquee.operators.columns import literal_array, with_cuts_below
 from marquee.operators.keys import first_per_key
 from marquee.quality.loads import first_loads
+from marquee.runtime.workspace import persisted
 from marquee.schemas import DATE, INT, LOAD_ORDER, LONG, SNAPSHOT_KEY, STRING, struct
 from marquee.sources.versioned import BatchTable, VersionedTable
-from marquee.sources.workspace import materialize
 from marquee.streaming.job import StreamJob
 
 
@@ -109,16 +109,20 @@ class VoteMilestones(StreamJob):
         self.highs.publish(counts.groupBy("movie_id").agg(F.max("vote_count").alias("vote_count")), batch_id)
         # Only the films that passed a milestone in this batch have their rows put in order.
         reached = self._reached(self.highs.read(batch_id))
-        passed = materialize(reached.join(self._reached(earlier), ["movie_id", "milestone"], "left_anti"))
+        newly_reached = reached.join(self._reached(earlier), ["movie_id", "milestone"], "left_anti")
+        with persisted(newly_reached.select("movie_id")) as films:
+            rows, highs = (frame.join(films, "movie_id", "left_semi") for frame in (batch, earlier))
+            self.alerts.publish(self._alerts(rows, highs), batch_id)
+
+    def _alerts(self, rows: DataFrame, highs: DataFrame) -> DataFrame:
         # Only the first report of a count can set a high, and beyond the last milestone only the first report
         # at all. That bounds the rows per film.
-        level = F.least("vote_count", F.lit(max(self.milestones)))
-        reports = first_per_key(batch.join(passed, "movie_id", "left_semi"), ["movie_id", level], LOAD_ORDER)
+        reports = first_per_key(rows, ["movie_id", F.least("vote_count", F.lit(max(self.milestones)))], LOAD_ORDER)
         # A stored high has no load order, so it sorts before the batch.
-        timeline = reports.unionByName(earlier.join(passed, "movie_id", "left_semi"), allowMissingColumns=True)
+        timeline = reports.unionByName(highs, allowMissingColumns=True)
         before = Window.partitionBy("movie_id").orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-        alerts = self._reached(timeline.withColumn("previous_high", F.max("vote_count").over(before)))
-        self.alerts.publish(alerts.where("batch_seq IS NOT NULL AND coalesce(previous_high, 0) < milestone"), batch_id)
+        reached = self._reached(timeline.withColumn("previous_high", F.max("vote_count").over(before)))
+        return reached.where("batch_seq IS NOT NULL AND coalesce(previous_high, 0) < milestone")
 
     def _reached(self, counts: DataFrame) -> DataFrame:
         """Each row once per ``milestone`` that its vote count reaches."""

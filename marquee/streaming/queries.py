@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import views
 from marquee.operators.keys import ascending_parts
+from marquee.runtime.workspace import new_folder
 from marquee.sources.dataset import Dataset
-from marquee.sources.workspace import new_folder
 from marquee.streaming import activity, ingest, listings
 from marquee.streaming.job import replay
 

@@ -12,8 +12,8 @@ from marquee.operators.calendar import day_bounds
 from marquee.operators.keys import first_per_key
 from marquee.operators.quantiles import QUARTILES, exact_quantiles
 from marquee.rules import RATING_BANDS, SNAPSHOT_DEFAULTS
+from marquee.runtime.workspace import materialize
 from marquee.schemas import LOAD_ORDER, SNAPSHOT_KEY
-from marquee.sources.workspace import materialize
 
 
 def keyed(listings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from marquee import catalog
 from marquee.plain_sql import has_sql, sql_for
-from marquee.sources.workspace import side_by_side
+from marquee.runtime.workspace import side_by_side
 from tests.support import assert_matches_sql
 
 QUERIES = catalog.queries()

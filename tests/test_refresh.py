@@ -19,8 +19,8 @@ def run(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     service = LoggedService(data["listing_pages"], data["detail_responses"])
 
-    def start(root, **options):
-        return refresh(spark, str(root), [day(100)], service, data["country_codes"], data["language_codes"], **options)
+    def start(root, on=day(100), **options):
+        return refresh(spark, str(root), [on], service, data["country_codes"], data["language_codes"], **options)
 
     return start
 
@@ -48,6 +48,13 @@ def test_a_failed_stage_stops_the_run_and_a_restart_ends_like_an_undisturbed_run
         assert_rows(getattr(lake, name).read(), expected)
 
 
+def test_documents_of_an_abandoned_day_load_with_the_next(run, lake):
+    run(lake.root, stages=STAGES[:2])
+    run(lake.root, on=day(101), stages=["bronze_details"])
+    loaded = lake.bronze_movies.read().count()
+    assert 0 < loaded == lake.raw_details.read().count() - lake.rejected_details.read().count()
+
+
 def test_an_unknown_stage_is_refused(run, lake):
     with pytest.raises(ValueError, match="gold"):
         run(lake.root, stages=["gold"])
@@ -75,6 +82,8 @@ def test_a_live_day_from_the_command_line(spark, tmp_path, capsys):
     assert_rows(lake.pending_films.read().select("movie_id"), [(2,), (3,)])
     cli.main(["profile", lake.root])
     assert "missing:vote_average" in capsys.readouterr().out
+    cli.main(["query", "details_lag", "--data-dir", lake.root, "--output", str(tmp_path / "lag")])
+    assert_rows(spark.read.parquet(str(tmp_path / "lag")), [(day(1), 3, 1, 0, 2, None, None)])
 
 
 def test_queries_can_be_listed_and_stored(spark, tiny_dir, tmp_path, capsys):

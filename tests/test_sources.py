@@ -1,6 +1,9 @@
 """Stored tables, files and fetching."""
 
+import io
 import os
+import urllib.error
+import urllib.request
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +13,8 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.cleaning import SchemaError
+from marquee.runtime import workspace
 from marquee.schemas import INT, STRING, struct
-from marquee.sources import workspace
 from marquee.sources.csv_files import read_csv
 from marquee.sources.dataset import Dataset
 from marquee.sources.fetch import fetch_each, http_get
@@ -136,6 +139,14 @@ def test_a_url_template_takes_the_values_of_the_key(tmp_path):
     assert http_get(tmp_path.as_uri() + "/{0}-{1}.json")(3, 1) == (200, "é")
 
 
+def test_a_refused_request_gives_its_status_and_body(monkeypatch):
+    def refuse(url, timeout):
+        raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert http_get("https://films.example/{0}")(1) == (429, "slow down")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[4]"])
 def test_only_a_single_machine_may_do_without_a_shared_folder(master):
     def session(folder):

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from marquee import views
 from marquee.analytics import monitoring
 from marquee.operators.keys import ascending_parts
-from marquee.sources import filesystem
+from marquee.runtime import filesystem
 from marquee.sources.dataset import Dataset
 from marquee.streaming import activity, ingest, listings
 from marquee.streaming.job import replay
