@@ -7,10 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.schemas import BOOLEAN, DOUBLE, LONG, STRING
+from marquee.schemas import DOUBLE, LONG, STRING
 
 # Per Spark type, the variant types that it accepts, by their first three letters.
-_ACCEPTED = {LONG: "'BIG'", DOUBLE: "'BIG', 'DEC', 'DOU'", STRING: "'STR'", BOOLEAN: "'BOO'"}
+_ACCEPTED = {LONG: "'BIG'", DOUBLE: "'BIG', 'DEC', 'DOU'", STRING: "'STR'"}
 
 
 def json_type(value: str) -> Column:

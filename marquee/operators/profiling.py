@@ -1,6 +1,6 @@
 """Missing values, repeats, value counts and previews of any table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,17 +62,23 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return counts.orderBy(F.desc("row_count"), column)
 
 
-def _placed(few: DataFrame, order: Sequence[str]) -> DataFrame:
+def _end_rows(df: DataFrame, order: Sequence[str], rows: int, direction: Callable[[str], Column]) -> DataFrame:
+    """The rows at one end. Only the leading order column is scanned; its values then select the row groups."""
+    leading = order[0]
+    at_the_end = F.lit(False)
+    for (value,) in set(df.select(leading).orderBy(direction(leading)).take(rows)):
+        at_the_end = at_the_end | F.col(leading).eqNullSafe(value)
+    few = df.where(at_the_end).orderBy(*map(direction, order)).limit(rows)
     entries = F.collect_list(F.struct(F.struct(*order).alias("key"), F.struct("*").alias("row")))
     listed = few.agg(F.sort_array(entries).alias("entries")).select(F.posexplode("entries.row"))
     return listed.select((F.col("pos") + 1).alias("place"), "col.*")
 
 
 def head(df: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
-    """The first rows in ``order``, numbered from 1 in ``place``. The table is not sorted for this."""
-    return _placed(df.orderBy(*order).limit(rows), order)
+    """The first few rows in ``order``, numbered from 1 in ``place``. The table is not sorted for this."""
+    return _end_rows(df, order, rows, F.asc)
 
 
 def tail(df: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
-    """The last rows in ``order``; the very last has the highest ``place``."""
-    return _placed(df.orderBy(*[F.desc(name) for name in order]).limit(rows), order)
+    """The last few rows in ``order``; the very last has the highest ``place``."""
+    return _end_rows(df, order, rows, F.desc)

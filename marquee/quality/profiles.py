@@ -1,47 +1,52 @@
 """What the bronze and silver tables look like: types, missing values, repeats and distributions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.functions.numbers import is_missing
 from marquee.operators import profiling
 from marquee.plans.lake import Lake
 
 
-def _stack(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+def _metric(name: str, amount: Column | None = None, on_date: Column | None = None, kind: str | None = None) -> Column:
+    return F.struct(
+        F.lit(name).alias("metric"),
+        F.lit(amount).cast("bigint").alias("amount"),
+        F.lit(on_date).cast("date").alias("on_date"),
+        F.lit(kind).cast("string").alias("column_type"),
+    )
 
 
-def _common_metrics(data: DataFrame, key: Sequence[str]) -> list[DataFrame]:
-    sizes = data.agg(
-        F.count("*").alias("rows"), F.count_if(profiling.any_missing(data, data.columns)).alias("rows_with_missing")
+def _profile(name: str, data: DataFrame, repeats: Mapping[str, Sequence[str]], *further: Column) -> DataFrame:
+    """A table's metrics: one scan for all that need no grouping, and one for each kind of repeat."""
+    metrics = F.array(
+        _metric("rows", F.count("*")),
+        _metric("rows_with_missing", F.count_if(profiling.any_missing(data, data.columns))),
+        *[_metric(f"missing:{f.name}", F.count_if(is_missing(f)), kind=f.dataType.simpleString()) for f in data.schema],
+        *further,
     )
-    missing = profiling.null_profile(data)
-    return [
-        sizes.unpivot([], sizes.columns, "metric", "amount"),
-        missing.selectExpr("'missing:' || column_name AS metric", "missing AS amount", "column_type"),
-        profiling.duplicate_count(data, key).selectExpr("'duplicate_keys' AS metric", "duplicates AS amount"),
-    ]
+    rows = data.agg(metrics.alias("metrics")).select(F.inline("metrics"))
+    for metric, columns in repeats.items():
+        count = profiling.duplicate_count(data, columns).selectExpr(f"'{metric}' AS metric", "duplicates AS amount")
+        rows = rows.unionByName(count, allowMissingColumns=True)
+    return rows.select(F.lit(name).alias("table_name"), "*")
 
 
 def bronze_profile(listings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per bronze table and metric. Columns that only record the load are left out."""
-    snapshots = listings.select(*schemas.SNAPSHOT.names)
-    dates = profiling.value_range(snapshots, "run_date").toDF("first_date", "last_date")
-    copies = profiling.duplicate_count(snapshots, snapshots.columns)
-    metrics = {
-        "bronze_listings": [
-            *_common_metrics(snapshots, schemas.SNAPSHOT_KEY),
-            copies.selectExpr("'duplicate_rows' AS metric", "duplicates AS amount"),
-            dates.unpivot([], dates.columns, "metric", "on_date"),
-        ],
-        "bronze_movies": _common_metrics(movies.select(*schemas.FILM_DETAILS.names), ["movie_id"]),
-    }
-    named = [_stack(frames).withColumn("table_name", F.lit(table)) for table, frames in metrics.items()]
-    return _stack(named).select("table_name", "metric", "amount", "on_date", "column_type")
+    history = _profile(
+        "bronze_listings",
+        listings.select(*schemas.SNAPSHOT.names),
+        {"duplicate_keys": schemas.SNAPSHOT_KEY, "duplicate_rows": schemas.SNAPSHOT.names},
+        _metric("first_date", on_date=F.min("run_date")),
+        _metric("last_date", on_date=F.max("run_date")),
+    )
+    details = _profile("bronze_movies", movies.select(*schemas.FILM_DETAILS.names), {"duplicate_keys": ["movie_id"]})
+    return history.unionByName(details)
 
 
 def silver_profile(lake: Lake) -> DataFrame:
@@ -55,4 +60,4 @@ def silver_profile(lake: Lake) -> DataFrame:
             )
         )
     by_size = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "label")
-    return _stack(counts).withColumn("place", F.row_number().over(by_size))
+    return reduce(DataFrame.union, counts).withColumn("place", F.row_number().over(by_size))

@@ -36,9 +36,9 @@ def odd(spark, odd_dir):
         (queries.forecast_popularity, "forecast_cases", "predicted_popularity > 0"),
     ],
 )
-def test_every_case_gets_a_prediction_in_range(spark, supplied_dir, query, cases, allowed):
-    result = query(spark, supplied_dir)
-    expected = [row[1:] for row in sql_rows(cases, supplied_dir) if row[0] == "score"]
+def test_every_case_gets_a_prediction_in_range(spark, data_dir, query, cases, allowed):
+    result = query(spark, data_dir)
+    expected = [row[1:] for row in sql_rows(cases, data_dir) if row[0] == "score"]
     assert_rows(result.where(allowed).drop(result.columns[-1]), expected)
 
 
@@ -96,9 +96,11 @@ def test_without_training_cases_there_is_no_probability(odd):
     assert {row.probability for row in predictions.long_run(history, films, start, start).collect()} == {None}
 
 
-def test_segments_are_compact_and_stable(spark, large_dir):
-    points = {film: features for film, *features in sql_rows("segment_features", large_dir)}
-    rows = queries.film_segments(spark, large_dir).collect()
+@pytest.mark.parametrize("folder", ["odd_dir", "large_dir"])
+def test_segments_are_compact_and_stable(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    points = {film: features for film, *features in sql_rows("segment_features", data_dir)}
+    rows = queries.film_segments(spark, data_dir).collect()
     assert sorted(row.movie_id for row in rows) == sorted(points)
     raw, segment = np.array([points[row.movie_id] for row in rows]), np.array([row.segment for row in rows])
     scaled = (raw - raw.mean(axis=0)) / raw.std(axis=0)
