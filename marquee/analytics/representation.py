@@ -53,11 +53,11 @@ def country_concentration(showings: DataFrame, films: DataFrame) -> DataFrame:
     """Per week, how strongly a few countries dominate: the sum of squared shares, and e to the entropy."""
     credits = (
         showings.groupBy("movie_id", week_start("run_date").alias("week_start"))
-        .count()
+        .agg(F.expr("bit_count(bit_or(shiftleft(1, weekday(run_date)))) AS days"))
         .join(films, "movie_id")
         .withColumn("country", F.explode(as_set("origin_countries")))
         .groupBy("week_start", "country")
-        .agg(F.sum("count").alias("own"))
+        .agg(F.sum("days").alias("own"))
     )
     return credits.groupBy("week_start").agg(
         F.expr("sum(own) AS credits"),

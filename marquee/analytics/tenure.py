@@ -15,7 +15,7 @@ HIGH_BUDGET = 5_000_000
 
 
 def _on_loaded_days(showings: DataFrame) -> DataFrame:
-    return showings.join(F.broadcast(numbered_days(showings, "run_date")), "run_date")
+    return views.gathered_by_film(showings).join(F.broadcast(numbered_days(showings, "run_date")), "run_date")
 
 
 def time_in_cinemas(showings: DataFrame) -> DataFrame:

@@ -53,15 +53,25 @@ def banded(history: DataFrame) -> DataFrame:
     return stored.withColumn("rating_category", band_label("vote_average", rating_cuts(stored), RATING_BANDS))
 
 
-def spans(showings: DataFrame) -> DataFrame:
-    """Per film, its ``first_date`` and ``last_date``, its ``days_listed``, and the calendar's ``span_days``."""
-    # Days are gathered as bits, 64 to a word. Repeats cannot change that, so Spark skips removing them first.
-    words = showings.groupBy("movie_id", F.expr("shiftright(unix_date(run_date), 6)")).agg(
+def _day_words(showings: DataFrame) -> DataFrame:
+    """Each film's ``days`` as bits, 64 to a word. Repeats cannot change them, so Spark skips removing any first."""
+    return showings.groupBy("movie_id", F.expr("shiftright(unix_date(run_date), 6)")).agg(
         F.expr("bit_or(shiftleft(1L, unix_date(run_date) & 63)) AS days"),
         F.expr("min(run_date) AS first_date"),
         F.expr("max(run_date) AS last_date"),
     )
-    return words.groupBy("movie_id").agg(
+
+
+def gathered_by_film(showings: DataFrame) -> DataFrame:
+    """The same rows partitioned for a window per film, having crossed the network as bits."""
+    words = _day_words(showings).repartition("movie_id")
+    days = words.withColumn("day", F.expr("explode(sequence(unix_date(first_date), unix_date(last_date)))"))
+    return days.where("bit_get(days, day & 63) = 1").selectExpr("movie_id", "date_from_unix_date(day) AS run_date")
+
+
+def spans(showings: DataFrame) -> DataFrame:
+    """Per film, its ``first_date`` and ``last_date``, its ``days_listed``, and the calendar's ``span_days``."""
+    return _day_words(showings).groupBy("movie_id").agg(
         F.expr("min(first_date) AS first_date"),
         F.expr("max(last_date) AS last_date"),
         F.expr("sum(bit_count(days)) AS days_listed"),

@@ -10,7 +10,8 @@ import pytest
 
 from marquee import schemas
 from marquee.plans import bronze, dimensions, extract, silver
-from tests.support import assert_rows, day, files_under, frame
+from marquee.sources.dataset import Dataset
+from tests.support import assert_rows, day, files_under, frame, sql_rows
 
 
 def record(movie_id, rating=5.0) -> dict:
@@ -111,6 +112,13 @@ def test_a_new_day_relabels_old_rows_and_a_rebuild_leaves_no_old_partition(spark
     assert labels() == ["Excelente", "Regular", "Mala", "Buena", "Mala"]
 
 
+def test_silver_does_not_depend_on_row_order_or_on_loads_appended_again(spark, lake, odd_dir):
+    listings = Dataset(spark, odd_dir)["bronze_listings"]
+    again = listings.withColumn("batch_seq", listings.batch_seq + 10_000)
+    silver.build_snapshots(lake, again.union(listings).repartition(7))
+    assert_rows(lake.silver_snapshots.read(), sql_rows("silver_snapshots", odd_dir))
+
+
 def test_equal_quartiles_and_huge_counts_leave_silver_untouched(spark, lake):
     silver.build_snapshots(lake, ratings(spark, 1.0, 2.0))
     before = files_under(lake.root)
