@@ -117,9 +117,10 @@ def genre_pairs(showings: DataFrame, films: DataFrame) -> DataFrame:
 def company_scorecard(history: DataFrame, films: DataFrame) -> DataFrame:
     """Per production company, its films, its share of their budgets, their days listed and their rating."""
     namings = (
-        films.selectExpr("production_companies.id AS id", "production_companies.name AS name")
-        .selectExpr("inline(array_distinct(arrays_zip(id, name))) AS (company_id, company_name)")
+        films.selectExpr("movie_id", "inline(production_companies)")
+        .selectExpr("movie_id", "id AS company_id", "name AS company_name")
         .dropna()
+        .distinct()
         .groupBy("company_id", "company_name")
         .count()
     )

@@ -90,7 +90,7 @@ def load_listing_files(lake: Lake, files: DataFrame | str, run_date: dt.date | N
     silver keeps the first copy.
     """
     if isinstance(files, str):
-        files = scan_listing_files(lake.spark, files)
+        files = scan_listing_files(lake.spark, files, f"*{run_date:%Y%m%d}*" if run_date else "*")
     if run_date is not None:
         files = files.where(listing_file_date("file_name") == run_date)
         if files.isEmpty():
@@ -121,7 +121,7 @@ def name_detail_files(files: DataFrame) -> DataFrame:
 
 def new_detail_files(named: DataFrame, movies: DataFrame) -> DataFrame:
     """Leave out the files named after a stored film, so that they need not be parsed."""
-    return named.join(movies.selectExpr("movie_id AS name_id").distinct(), "name_id", "left_anti")
+    return unseen(named, movies.selectExpr("movie_id AS name_id").dropna(), ["name_id"])
 
 
 def parse_detail_files(named: DataFrame) -> DataFrame:

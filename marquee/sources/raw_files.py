@@ -35,12 +35,12 @@ def _scan(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     )
 
 
-def scan_listing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``feed_id``, ``file_name`` and ``content`` of the files in ``<folder>/<feed_id>/``.
+def scan_listing_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """``feed_id``, ``file_name`` and ``content`` of the files in ``<folder>/<feed_id>/`` that match ``names``.
 
     Files in a folder that is not named by a number belong to feed 0, as for a store with a single feed.
     """
-    files = _scan(spark, folder, recursiveFileLookup="true")
+    files = _scan(spark, folder, recursiveFileLookup="true", pathGlobFilter=names)
     return files.selectExpr("coalesce(try_cast(folder_name AS BIGINT), 0) AS feed_id", "file_name", "content")
 
 
