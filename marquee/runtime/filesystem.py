@@ -23,6 +23,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return storage.getFileStatus(location).getLen() if storage.isFile(location) else 0
 
 
+def path_segments(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders that lead from the root of its storage to a path, and its own."""
+    storage, location = _resolve(spark, path)
+    return [name for name in storage.makeQualified(location).toUri().getPath().split("/") if name]
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     storage, location = _resolve(spark, pattern)
@@ -38,11 +44,11 @@ def temporary_folder(spark: SparkContext, parent: str) -> str:
     return path
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+def create_file(spark: SparkSession | SparkContext, path: str, content: str | bytes = "") -> None:
     """Write a small new file. An existing one is an error."""
     storage, location = _resolve(spark, path)
     stream = storage.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
