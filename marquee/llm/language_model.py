@@ -69,6 +69,15 @@ def _count_words(texts: DataFrame, groups: int) -> DataFrame:
     return partial.groupBy("word").agg(F.min("spelling").alias("spelling"), F.sum("count").alias("count"))
 
 
+def _most_frequent(vocabulary: DataFrame, tokens: int, limit: int) -> pa.Table:
+    """The end, and then up to ``limit`` short words by falling count."""
+    # At most 32 * limit words can pass, which bounds what the last task of the sort receives.
+    frequent = (F.col("count") * 32.0 * limit >= tokens) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    is_end = F.col("word") == _END_WORD
+    ranked = vocabulary.where(frequent | is_end).select("word", "count").orderBy(~is_end, F.desc("count"), "word")
+    return ranked.limit(limit).toArrow().combine_chunks()
+
+
 def _symbol_masses(vocabulary: DataFrame, common: pa.Table, alphabet: Alphabet, shape: Shape) -> np.ndarray:
     """The smoothed count of each symbol. A shared one also holds the mass of a word that was never seen."""
     masses = np.full(shape.symbols, SMOOTHING)
@@ -158,9 +167,7 @@ class LanguageModel:
         """
         texts, groups = texts_of(docs), shape.symbols // 2
         vocabulary, found = materialize_measured(_count_words(texts, groups), tokens=F.sum("count"), words=F.count("*"))
-        short = vocabulary.where(F.octet_length("word") <= _LONGEST_COMMON_WORD).select("word", "count")
-        leading = short.orderBy(F.col("word") != _END_WORD, F.desc("count"), "word")
-        common = leading.limit(max(common_words, shape.symbols)).toArrow().combine_chunks()
+        common = _most_frequent(vocabulary, found["tokens"] or 0, max(common_words, shape.symbols))
         own = [_END_WORD, *common["word"][1 : shape.symbols - groups].to_pylist()]
         alphabet = Alphabet(pa.array(own), groups)
         masses = _symbol_masses(vocabulary, common, alphabet, shape)

@@ -21,6 +21,9 @@ from marquee.runtime.workspace import materialize
 
 SCHEMA = "doc_id long, ids array<int>"
 
+# Spark names a file by the number of its task, and then by its number within that task.
+_FILE_NUMBERS = r"^part-(\d+)-.*c(\d+)\."
+
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
@@ -152,7 +155,7 @@ def write_tokens(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    map_slices(ordered, encoded, SCHEMA, size=8 << 20).write.options(**layout).orc(folder)
+    map_slices(ordered, encoded, SCHEMA).write.options(**layout).orc(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
@@ -171,11 +174,9 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
     The checksum is over the ids as little-endian unsigned 32-bit integers. Starts follow the order in the files.
     """
     ship_library(spark)
-    file_number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)-.*c(\d+)\.", 1).cast("long")
-    file_part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)-.*c(\d+)\.", 2).cast("long")
-    stored = read_tokens(spark, folder).select(
-        "doc_id", file_number.alias("file"), file_part.alias("file_part"), *split_position(), "ids"
-    )
+    file, part = (F.regexp_extract("_metadata.file_name", _FILE_NUMBERS, group).cast("long") for group in (1, 2))
+    place = file.alias("file"), part.alias("file_part"), *split_position()
+    stored = read_tokens(spark, folder).select("doc_id", *place, "ids")
     summed = stored.mapInArrow(
         lambda batches: map(_with_checksums, batches),
         "doc_id long, file long, file_part long, split long, seq long, n_tokens long, ids_crc32 long",
