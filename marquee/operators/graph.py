@@ -7,6 +7,11 @@ from marquee.operators.keys import salted_join
 from marquee.operators.linear import solve_membership_system
 from marquee.runtime.workspace import materialize, materialize_measured
 
+# A group of more nodes than this is wide: its pairs are not listed.
+NARROW = 32
+
+_SLICE = 64
+
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Per node, the ``smallest`` of itself and its neighbours, and whether it is a star's centre or leaf."""
@@ -37,25 +42,45 @@ def connected_components(members: DataFrame) -> DataFrame:
         stars = parents.union(siblings).toDF("high", "low")
 
 
-def partner_counts(groups: DataFrame) -> DataFrame:
+def _meetings(groups: DataFrame) -> DataFrame:
+    """The distinct ordered pairs (``kind``, ``other_kind``) within lists of ``kinds``, equal ones included.
+
+    A list is dealt out in slices, so that no task makes all its pairs.
+    """
+    sliced = groups.selectExpr("*", f"explode(sequence(1, size(kinds), {_SLICE})) AS start")
+    spread = sliced.repartition(groups.sparkSession.sparkContext.defaultParallelism, "group", "start")
+    firsts = spread.selectExpr(f"explode(slice(kinds, start, {_SLICE})) AS kind", "kinds")
+    return firsts.selectExpr("kind", "explode(kinds) AS other_kind").distinct()
+
+
+def partner_counts(groups: DataFrame, narrow: int = NARROW) -> DataFrame:
     """For rows of (``group``, ``nodes``), per ``node`` the number of other nodes that share a group with it.
 
-    A node's largest group counts by its size alone. Only its other groups are gone through for further
-    partners, so one very large group costs no more than its length.
+    Equal lists count once, and only those of up to ``narrow`` nodes are paired. Nodes that are in exactly the same
+    wider groups are of one kind and have the same partners there, so wide groups are gone through kind by kind.
     """
-    members = groups.selectExpr("group", "size(nodes) AS size", "explode(nodes) AS node")
-    largest = members.groupBy("node").agg(F.max(F.struct("size", "group")).alias("top"))
-    largest = materialize(largest.selectExpr("node", "top.group AS home", "top.size - 1L AS partners"))
-    further = (
-        salted_join(members, largest.select("node", "home"), ["node"], "group")
-        .where("group <> home")
-        .join(groups, "group")
-        .selectExpr("node", "home", "explode(nodes) AS partner")
+    lists = materialize(groups.select("nodes").distinct().withColumn("group", F.monotonically_increasing_id()))
+    wide = lists.where(f"size(nodes) > {narrow}").selectExpr("group", "explode(nodes) AS node")
+    fingerprint = F.expr("struct(bit_xor(xxhash64(group)), bit_xor(xxhash64(1, group))) AS kind")
+    kinds = materialize(wide.groupBy("node").agg(fingerprint))
+    per_group = wide.join(kinds, "node").groupBy("group").agg(F.collect_set("kind").alias("kinds"))
+    meetings = materialize(_meetings(per_group))
+    reach = meetings.join(kinds.groupBy(F.col("kind").alias("other_kind")).count(), "other_kind")
+    in_wide = kinds.join(reach.groupBy("kind").agg(F.expr("sum(count) - 1 AS partners")), "kind")
+
+    pairs = (
+        lists.where(f"size(nodes) <= {narrow}")
+        .selectExpr("explode(nodes) AS node", "nodes")
+        .selectExpr("node", "explode(nodes) AS partner")
         .distinct()
-        .join(members.selectExpr("group AS home", "node AS partner"), ["home", "partner"], "left_anti")
+        .join(kinds, "node", "left")
+        .join(kinds.toDF("partner", "other_kind"), "partner", "left")
     )
-    counted = largest.select("node", "partners").union(further.selectExpr("node", "1L"))
-    return counted.groupBy("node").agg(F.sum("partners").alias("partners"))
+    both_wide = F.expr("kind IS NOT NULL AND other_kind IS NOT NULL")
+    unmet = pairs.where(both_wide).join(meetings, ["kind", "other_kind"], "left_anti")
+    # A node's pair with itself adds nothing, but gives a row to one that has no partner.
+    in_narrow = pairs.where(~both_wide).unionByName(unmet).selectExpr("node", "if(node = partner, 0L, 1L) AS partners")
+    return in_narrow.union(in_wide.select("node", "partners")).groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
 def page_rank(groups: DataFrame, damping: float = 0.85) -> DataFrame:

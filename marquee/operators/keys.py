@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.runtime.workspace import materialize
+
 SALTS = 1024
 BROADCAST_BYTES = 10 << 20
 
@@ -47,19 +49,41 @@ def salted_join(
     return salted.join(per_salt, [*keys, "_salt"], how).drop("_salt")
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def look_up(
     df: DataFrame, lookup: DataFrame, key: str, spread_by: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Left join on a code that many rows share: a broadcast if the lookup is known to be small, else salted."""
-    if int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_bytes:
+    if _estimated_bytes(lookup) <= broadcast_bytes:
         return df.join(F.broadcast(lookup), key, "left")
     return salted_join(df, lookup, [key], spread_by, "left")
 
 
-def continue_sequence(df: DataFrame, name: str, order: Sequence[str], taken: DataFrame) -> DataFrame:
-    """Add a column that rises with ``order``, with gaps, and starts above the one-column frame ``taken``."""
-    highest = taken.agg(F.max(taken.columns[0])).first()[0] or 0
-    return df.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + F.lit(highest + 1))
+def without_codes(
+    df: DataFrame, known: DataFrame, spread_by: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """:func:`unseen` on all columns of ``known``, for codes that many rows share.
+
+    The distinct codes are stored to learn their size. If it is small they are broadcast, and ``df`` is filtered
+    where it lies. Otherwise the join is salted.
+    """
+    code = F.struct(*known.columns).alias("_code")
+    codes = materialize(known.distinct()).select(code, F.lit(True).alias("_known"))
+    marked = look_up(df.select("*", code), codes, "_code", spread_by, broadcast_bytes)
+    return marked.where("_known IS NULL").select(*df.columns)
+
+
+def highest(df: DataFrame, column: str) -> int:
+    """The highest value of an integer column; 0 if it has none."""
+    return df.agg(F.max(column)).first()[0] or 0
+
+
+def continue_sequence(df: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
+    """Add a column that rises with ``order``, with gaps, and starts above ``after``."""
+    return df.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + F.lit(after + 1))
 
 
 def ascending_parts(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
@@ -68,7 +92,7 @@ def ascending_parts(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     values = df.select(column).distinct()
     low, high, ends = values.agg(F.min(column), F.max(column), F.percentile_approx(column, shares)).first()
     if ends is None:
-        return [df]
+        return [df] * parts
     edges = [low - 1, *ends[:-1], high]
     if edges != sorted(set(edges)):
         # Percentiles pass through doubles, which cannot tell very large neighbours apart.

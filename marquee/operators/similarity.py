@@ -1,10 +1,10 @@
-"""Each set's most similar other sets, exactly, without comparing every set with every other.
+"""Each set's most similar other sets, with a bounded amount of work per set.
 
-Two sets are found in one of three ways: they are equal, they share only items that many sets hold, or they
-share an item that few hold. Each way does a bounded amount of work per set, except among very wide sets.
+Two sets are found for certain if they are equal, share an item that few sets hold, or are both narrow. The
+remaining pairs, in which a wide set shares only common items, are searched for by MinHash and may be missed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import subset_masks
@@ -15,7 +15,10 @@ from marquee.runtime.workspace import materialize
 RARE = 32
 
 # A set with more common items than this is wide: it has too many subsets to list.
-NARROW = 12
+NARROW = 10
+
+_ORDERINGS = 48
+_NEIGHBOURS = 5
 
 
 def _by_rarity(sets: DataFrame, rare: int) -> DataFrame:
@@ -59,36 +62,52 @@ def _through_subsets(sets: DataFrame, partners: int, threshold: float, narrow: i
     return pairs.selectExpr("id", "other_id", "shared / (size + other_size - shared) AS similarity")
 
 
-def _through_items(sets: DataFrame, threshold: float, narrow: int) -> DataFrame:
-    """Pairs that share a rare item or involve a wide set, with their similarity.
+def _through_rare_items(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``id``, ``other_id``) that share a rare item and could be similar.
 
     Two similar sets must meet early in their rarity order (prefix and position filters; Xiao et al.,
     "Efficient Similarity Joins for Near Duplicate Detection").
     """
-
-    def could_match(reach: str, other_size: str) -> str:
-        return f"{reach} * (1 + {threshold}) >= {threshold} * (size + {other_size})"
-
-    def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-        others = right.selectExpr("item", "id AS other_id", "size AS other_size", "reach AS other_reach")
-        return (
-            left.join(others, "item")
-            .where(f"id <> other_id AND {could_match('least(reach, other_reach)', 'other_size')}")
-            .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
-        )
-
     # ``reach`` is the most that a set can share with another whose rarest shared item is this one.
     prefixes = (
-        sets.selectExpr("id", "size", "unique", "rare", "posexplode(items) AS (position, item)")
+        sets.selectExpr("id", "size", "unique", "posexplode(slice(items, 1, rare)) AS (position, item)")
         .withColumn("reach", F.expr("size - position"))
         .where(f"position >= unique AND reach >= {threshold} * size")
     )
-    on_rare, on_common = prefixes.where("position < rare"), prefixes.where("position >= rare")
-    wide = on_common.where(f"size - rare > {narrow}")
+    others = prefixes.selectExpr("item", "id AS other_id", "size AS other_size", "reach AS other_reach")
+    could_match = f"least(reach, other_reach) * (1 + {threshold}) >= {threshold} * (size + other_size)"
+    return prefixes.join(others, "item").where(f"id < other_id AND {could_match}").select("id", "other_id")
+
+
+def _through_orderings(sets: DataFrame, threshold: float, narrow: int) -> DataFrame:
+    """Likely pairs (``id``, ``other_id``) that involve a wide set: neighbours in several MinHash orderings.
+
+    Sorted by their smallest item hashes, sets lie the closer together the more they share (an LSH forest; Bawa,
+    Condie and Ganesan, 2005). Each set meets a fixed number of others, however crowded its neighbourhood is.
+    """
+    hashes = "sort_array(transform(slice(items, rare + 1, size), item -> hash(ordering, item)))"
+    signed = (
+        sets.where(f"size - rare >= {threshold} * greatest(size, {narrow + 1})")
+        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(_ORDERINGS))))
+        .selectExpr("id", f"size - rare > {narrow} AS wide", "ordering", f"slice({hashes}, 1, 16) AS signature")
+        .withColumn("opening", F.expr("xxhash64(ordering, slice(signature, 1, 2))"))
+    )
+    near_wide = signed.join(materialize(signed.where("wide").select("opening").distinct()), "opening", "left_semi")
+    lined_up = near_wide.orderBy("ordering", "signature", F.hash("ordering", "id"))
+    lined_up = materialize(lined_up.selectExpr("id", "wide", "monotonically_increasing_id() AS position"))
+    following = Window.partitionBy(F.expr("position div 4096")).orderBy("position").rowsBetween(1, _NEIGHBOURS)
+    return (
+        lined_up.withColumn("others", F.collect_list(F.struct("id", "wide")).over(following))
+        .withColumn("other", F.explode("others"))
+        .where("wide OR other.wide")
+        .selectExpr("least(id, other.id) AS id", "greatest(id, other.id) AS other_id")
+    )
+
+
+def _scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each distinct pair in both directions, with its exact similarity."""
     return (
-        meetings(on_rare, on_rare)
-        .union(meetings(wide, on_common.where(could_match("reach", str(narrow + 1)))))
-        .distinct()
+        pairs.distinct()
         .join(sets.select("id", "items"), "id")
         .join(sets.selectExpr("id AS other_id", "items AS other_items"), "other_id")
         .withColumn("shared", F.expr("size(array_intersect(items, other_items))"))
@@ -102,17 +121,18 @@ def most_similar(
 ) -> DataFrame:
     """For rows of (``id``, ``items``), each set's best ``partners`` by Jaccard similarity, down to ``threshold``.
 
-    ``items`` are distinct and ascending. Returns ``id``, ``other_id``, ``place`` and ``similarity``. No better
-    partner is missed; which of several equally similar ones fills the last places is not specified.
+    ``items`` are distinct and ascending. Returns ``id``, ``other_id``, ``place`` and ``similarity``, which is
+    exact. Which of several equally similar sets fills the last places is not specified.
     """
     keyed = materialize(sets.withColumn("key", F.xxhash64("items"))).where("size(items) > 0")
     # Of many equal sets, ``partners + 1`` are enough for anyone, the other copies included.
     deputies = materialize(top_per_key(keyed, ["key"], ["id"], partners + 1))
     equal = keyed.join(deputies.selectExpr("key", "id AS other_id"), "key").selectExpr("id", "other_id", "1D")
     ordered = materialize(_by_rarity(deputies, rare))
+    likely = _through_rare_items(ordered, threshold).union(_through_orderings(ordered, threshold, narrow))
     candidates = (
         _through_subsets(ordered, partners, threshold, narrow)
-        .union(_through_items(ordered, threshold, narrow))
+        .union(_scored(likely, ordered))
         .union(equal)
         .where(f"id <> other_id AND similarity >= {threshold}D")
         .groupBy("id", "other_id")

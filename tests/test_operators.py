@@ -160,7 +160,8 @@ def test_partners_and_page_rank_of_overlapping_groups(spark, rng):
     groups += [list(range(20, 70)), [80, 81], [80, 81], [90], []]
     df = frame(spark, enumerate(groups), "group int, nodes array<long>")
     expected = brute_force.page_rank(groups)
-    assert_rows(graph.partner_counts(df), [row[:2] for row in expected])
+    for narrow in (2, graph.NARROW):
+        assert_rows(graph.partner_counts(df, narrow), [row[:2] for row in expected])
     assert_rows(graph.page_rank(df), [(node, rank) for node, _, rank in expected])
 
 
@@ -184,6 +185,32 @@ def test_overlap_totals_count_each_set_once(spark, rng, narrow):
     assert_rows(found, [(on, list(items), total) for (on, items), total in expected.items()])
 
 
+def test_wide_sets_find_their_partners_with_work_in_proportion_to_their_number(spark, rng, monkeypatch):
+    family, compared, scored = [set(rng.sample(range(40), 14)) for _ in range(1500)], [], similarity._scored
+    monkeypatch.setattr(similarity, "_scored", lambda pairs, sets: compared.append(pairs.count()) or scored(pairs, sets))
+    df = frame(spark, [(order, sorted(items)) for order, items in enumerate(family)], "id long, items array<long>")
+    similarity.most_similar(df.where("id < 500"), 5, 0.5)
+    found = similarity.most_similar(df, 5, 0.5).collect()
+    assert compared[1] < 3.1 * compared[0]
+    assert all(value == len(family[a] & family[b]) / len(family[a] | family[b]) for a, b, _, value in found)
+    overlaps = (sorted(len(own & other) for other in family if other is not own)[-5:] for own in family)
+    assert sum(row.similarity for row in found) > 0.9 * sum(n / (28 - n) for top in overlaps for n in top if n >= 10)
+
+
+def test_wide_groups_are_counted_without_listing_their_pairs(spark):
+    size = 60_000
+    groups = [list(range(size)), list(range(size)), list(range(10, size + 10)), [0, size + 5], [1, 2], [3, -1]]
+    counts = graph.partner_counts(frame(spark, enumerate(groups), "group int, nodes array<long>"))
+    assert_rows(counts.groupBy("partners").count(), [(size + 9, size - 10), (size - 1, 17), (size, 3), (1, 1)])
+
+
+@pytest.mark.parametrize("limit", [keys.BROADCAST_BYTES, 0])
+def test_known_codes_are_dropped_with_and_without_a_broadcast(spark, limit):
+    rows = frame(spark, enumerate(["a", "b", None, "a", "c"]), "n int, code string")
+    known = frame(spark, zip(["a", "a", None]), "code string")
+    assert_rows(keys.without_codes(rows, known, "n", limit), [(1, "b"), (4, "c")])
+
+
 @pytest.mark.parametrize("rare, narrow", [(1, 10), (4, 3), (8, 0), (1000, 10)])
 def test_most_similar_misses_no_better_partner(spark, rng, rare, narrow):
     family = [{int(60 * rng.random() ** 3) for _ in range(rng.choice([0, 1, 3, 5, 8, 40]))} for _ in range(150)]
