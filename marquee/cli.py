@@ -1,4 +1,4 @@
-"""The command line: run the daily refresh, load raw folders, profile a store, or run a ready-made query."""
+"""The command line: run the daily refresh, load raw folders, maintain or profile a store, or run a ready-made query."""
 
 import argparse
 import datetime as dt
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import catalog
+from marquee.maintenance.film_table import edit_store
+from marquee.maintenance.storage import compact_store
 from marquee.operators.calendar import distinct_days
 from marquee.plans import bronze
 from marquee.plans.lake import Lake
@@ -18,6 +20,7 @@ from marquee.quality import profiles
 from marquee.session import build_session
 from marquee.sources.dataset import Dataset
 from marquee.sources.fetch import http_get
+from marquee.sources.raw_files import scan_detail_files
 
 
 def _emit(result: DataFrame, output: str | None) -> None:
@@ -52,10 +55,23 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Profile the bronze and silver tables of a store."""
+    """Profile the bronze and silver tables of a store, and preview silver and the dimensions."""
     lake = Lake(spark, args.root)
     _emit(profiles.bronze_profile(lake.bronze_listings.read(), lake.bronze_movies.read()), None)
     _emit(profiles.silver_profile(lake), None)
+    for name, preview in profiles.previews(lake).items():
+        print(name)
+        _emit(preview, None)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a store's bronze history into few files, without the rows that reruns appended again."""
+    _emit(compact_store(Lake(spark, args.root)), None)
+
+
+def _edit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply newer film documents to the films of a store."""
+    edit_store(Lake(spark, args.root), scan_detail_files(spark, args.details))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--countries", required=True, help="CSV lookup of country codes")
     live.add_argument("--languages", required=True, help="CSV lookup of language codes")
     live.add_argument("--feed", type=int, action="append", help="a feed to fetch; default: the single feed 0")
-    live.add_argument("--pages", type=int, default=5, help="pages per listing")
+    live.add_argument("--pages", type=int, help="most pages per listing; a cut is reported; default: all")
     live.add_argument("--connections", type=int, help="requests at a time; default: one per core")
     live.add_argument("--date", type=day, default=dt.date.today(), help="the day to store under; default: today")
 
@@ -99,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--date", type=day, help="load only this day's listings, and fail if there are none")
 
     command(_profile)
+    command(_compact)
+    command(_edit).add_argument("--details", required=True, help="folder of film documents")
 
     query = command(_query, on_store=False)
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="see the list command")

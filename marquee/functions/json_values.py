@@ -9,8 +9,12 @@ from pyspark.sql import types as T
 
 from marquee.schemas import DOUBLE, LONG, STRING
 
-# Per Spark type, the variant types that it accepts, by their first three letters.
-_ACCEPTED = {LONG: "'BIG'", DOUBLE: "'BIG', 'DEC', 'DOU'", STRING: "'STR'"}
+# Per Spark type, the values that it accepts. Their kind is the first three letters of their variant type.
+_ACCEPTED = {
+    LONG: "{kind} = 'BIG' OR ({kind} IN ('DEC', 'DOU') AND {number} = rint({number}) AND abs({number}) < 1e15)",
+    DOUBLE: "{kind} IN ('BIG', 'DEC', 'DOU')",
+    STRING: "{kind} = 'STR'",
+}
 
 
 def json_type(value: str) -> Column:
@@ -40,14 +44,16 @@ def _typed(value: str, schema: T.DataType) -> str:
         return f"if({value} IS NULL, NULL, struct({members}))"
     if isinstance(schema, T.ArrayType):
         return f"transform({value}, element -> {_typed('element', schema.elementType)})"
-    accepted = f"left(schema_of_variant({value}), 3) IN ({_ACCEPTED[schema]})"
+    accepted = _ACCEPTED[schema].format(
+        kind=f"left(schema_of_variant({value}), 3)", number=f"try_cast({value} AS double)"
+    )
     return f"if({accepted}, try_cast({value} AS {schema.simpleString()}), NULL)"
 
 
 def typed(value: str, schema: T.DataType) -> Column:
     """Turn a value of type ``outline(schema)`` into ``schema``. A mistyped leaf becomes null.
 
-    An integer is a number that is written without fraction or exponent and fits 64 bits.
+    An integer is a whole number that fits 64 bits. Written like 120.0 or 1e2, it may have up to 15 digits.
     """
     return F.expr(_typed(value, schema))
 

@@ -12,6 +12,8 @@ from marquee.functions.json_values import typed
 from marquee.functions.numbers import if_positive
 from marquee.operators.keys import first_per_key
 from marquee.operators.parsing import with_json
+from marquee.plans.lake import Lake
+from marquee.plans.silver import clean_details
 from marquee.schemas import DOUBLE, LONG, STRING, struct
 from marquee.sources.versioned import VersionedTable
 
@@ -25,18 +27,32 @@ def _objects(df: DataFrame, text: str, members: T.StructType) -> DataFrame:
     return parsed.select(*df.drop(text).columns, typed("payload", members).alias("document"))
 
 
+def _edited(films: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Join films with their newest documents. A member that is absent, null or mistyped changes nothing."""
+    documents = _objects(files.where(F.col("file_name").endswith(".json")), "content", struct(EDITABLE, id=LONG))
+    identified = documents.withColumn("movie_id", F.col("document.id")).where("movie_id IS NOT NULL")
+    newest = first_per_key(identified, ["movie_id"], [F.desc("landed_at"), F.desc("file_name")])
+    matched = films.join(newest.select("movie_id", "document"), "movie_id", how)
+    return matched.withColumns({name: F.coalesce(f"document.{name}", name) for name in EDITABLE.names})
+
+
 def upsert_details(table: VersionedTable, files: DataFrame) -> None:
     """Publish the films with the edits of each film's newest document, inserting unknown films.
 
     A member that is absent, null or mistyped leaves the stored value as it is.
     """
-    documents = _objects(files.where(F.col("file_name").endswith(".json")), "content", struct(EDITABLE, id=LONG))
-    identified = documents.withColumn("movie_id", F.col("document.id")).where("movie_id IS NOT NULL")
-    newest = first_per_key(identified, ["movie_id"], [F.desc("landed_at"), F.desc("file_name")])
-    edits = {name: F.coalesce(f"document.{name}", name) for name in EDITABLE.names}
     lists = {field.name: or_empty(field.name) for field in table.schema if isinstance(field.dataType, T.ArrayType)}
-    matched = table.read().join(newest.select("movie_id", "document"), "movie_id", "full")
-    table.publish(matched.withColumns(edits | lists))
+    table.publish(_edited(table.read(), files, "full").withColumns(lists))
+
+
+def edit_store(lake: Lake, files: DataFrame) -> None:
+    """Apply newer documents to the films that a store has, in bronze and silver. After a stop, repeat the call.
+
+    Unknown films are left to the bronze load, which takes all their members.
+    """
+    lake.bronze_movies.publish(_edited(lake.bronze_movies.read(), files, "left"))
+    cleaned_before = lake.bronze_movies.read().join(lake.silver_details.read(), "movie_id", "left_semi")
+    lake.silver_details.publish(clean_details(cleaned_before))
 
 
 def edits_between(before: DataFrame, after: DataFrame) -> DataFrame:

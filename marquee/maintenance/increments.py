@@ -14,7 +14,7 @@ from marquee.operators.keys import first_per_key
 from marquee.rules import RATING_BANDS, SNAPSHOT_DEFAULTS
 from marquee.runtime.workspace import materialize, side_by_side
 from marquee.schemas import BOOLEAN, DATE, DOUBLE, INT, LOAD_ORDER, LONG, SNAPSHOT, SNAPSHOT_KEY, STRING, struct
-from marquee.sources.versioned import BatchTable, VersionedTable
+from marquee.sources.versioned import BatchTable, KeyedTable, VersionedTable
 
 CURRENT_LISTING = struct(
     movie_id=LONG,
@@ -30,22 +30,29 @@ RATING_CHANGES = struct(RATING, previous_date=DATE, rating_change=DOUBLE, vote_c
 RELABELS = struct(movie_id=LONG, run_date=DATE, vote_average=DOUBLE, old_category=STRING, new_category=STRING)
 
 
+def _one_per_film(spans: DataFrame) -> DataFrame:
+    """Merge a film's spans: the earliest first day, and the first-loaded values of the latest day."""
+    values = F.struct(*spans.drop("movie_id", "first_date").columns)
+    latest = F.min_by(values, F.struct(-F.unix_date("last_date"), *LOAD_ORDER))
+    merged = spans.groupBy("movie_id").agg(F.min("first_date").alias("first_date"), latest.alias("latest"))
+    return merged.select("movie_id", "first_date", "latest.*")
+
+
 class CurrentListing:
     """Each film's first and last day, with its values of the last."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, struct(CURRENT_LISTING, batch_seq=LONG, ingest_seq=LONG))
+        self.table = KeyedTable(spark, path, struct(CURRENT_LISTING, batch_seq=LONG, ingest_seq=LONG), key="movie_id")
+
+    def apply(self, increment: DataFrame) -> int:
+        """Insert or update the films of an increment, and no others; return how many that is.
 
-    def apply(self, increment: DataFrame) -> None:
-        """Insert new films and update known ones. A stored row keeps its load order, so it beats later copies."""
+        A stored row keeps its load order, so it beats later copies.
+        """
         arrivals = views.keyed(increment).fillna(SNAPSHOT_DEFAULTS)
         spans = arrivals.withColumns({"first_date": F.col("run_date"), "last_date": F.col("run_date")})
-        rows = self.table.read().unionByName(spans.drop("run_date"))
-        latest = F.min_by(
-            F.struct(*rows.drop("movie_id", "first_date").columns), F.struct(-F.unix_date("last_date"), *LOAD_ORDER)
-        )
-        merged = rows.groupBy("movie_id").agg(F.min("first_date").alias("first_date"), latest.alias("latest"))
-        self.table.publish(merged.select("movie_id", "first_date", "latest.*"))
+        films = materialize(_one_per_film(spans.drop("run_date")))
+        return self.table.publish(_one_per_film(self.table.read_for(films).unionByName(films)))
 
     def read(self) -> DataFrame:
         """One row per film."""
@@ -115,7 +122,7 @@ class LabelledHistory:
         label = band_label("vote_average", views.rating_cuts(rows), RATING_BANDS)
         rows = rows.withColumns({"rating_category": label, "new_category": label, "to_version": F.lit(version)})
         writes = [lambda: self.versions.publish(rows, version)]
-        if any(number < version for number in self.versions.versions()):
+        if self.versions.folders(version - 1):
             writes.append(lambda: self.feed.publish(rows.where("old_category IS DISTINCT FROM new_category"), version))
         side_by_side(rows.sparkSession, *writes)
 

@@ -61,14 +61,14 @@ def details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = _stored_films(data)
     before = table.read()
-    film_table.upsert_details(table, data.for_parsing("detail_files"))
+    film_table.upsert_details(table, data["detail_files"])
     return film_table.edits_between(before, table.read())
 
 
 def details_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add revenue and tagline to the stored films from the kept raw documents."""
     data = Dataset(spark, data_dir)
-    files, responses = data.for_parsing("detail_files"), data.for_parsing("detail_responses")
+    files, responses = data["detail_files"], data["detail_responses"]
     widened = film_table.backfill_fields(_stored_films(data), files, responses)
     return widened.read().select("movie_id", "origin", "revenue", "tagline", "return_ratio")
 

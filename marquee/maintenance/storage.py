@@ -5,22 +5,34 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.keys import first_per_key
+from marquee.plans.lake import Lake
 from marquee.sources.raw_files import write_files
 from marquee.sources.tables import Table
 from marquee.sources.versioned import VersionedTable
 
 
+def _without_copies(listings: DataFrame) -> DataFrame:
+    content = [*schemas.SNAPSHOT_KEY, "popularity", "vote_count", "vote_average", "title"]
+    return first_per_key(listings, content, schemas.LOAD_ORDER)
+
+
 def compact_listings(listings: DataFrame, path: str) -> VersionedTable:
     """Publish the history at ``path`` with the first of each set of identical rows, in few files per day.
 
     Silver keeps the first row per film and day, so it is the same whether built from either table.
     """
     table = VersionedTable(listings.sparkSession, path, schemas.BRONZE_LISTINGS, ["run_date"])
-    content = [*schemas.SNAPSHOT_KEY, "popularity", "vote_count", "vote_average", "title"]
-    table.publish(first_per_key(listings, content, schemas.LOAD_ORDER))
+    table.publish(_without_copies(listings))
     return table
 
 
+def compact_store(lake: Lake) -> DataFrame:
+    """Compact a store's own history, so that later runs read and extend the result; return the report."""
+    before = lake.bronze_listings.read()
+    lake.bronze_listings.publish(_without_copies(before))
+    return compaction_report(before, lake.bronze_listings.read())
+
+
 def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per day, its rows before, and its rows, loads and files in ``after``, which must be a plain scan."""
     per_load = after.withColumn("file", F.input_file_name()).groupBy("run_date", "batch_seq", "file").count()

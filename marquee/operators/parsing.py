@@ -1,6 +1,8 @@
 """Strict JSON parsing of a text column."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -8,20 +10,42 @@ from marquee.functions.json_values import outline
 from marquee.operators.columns import with_column_once
 
 
-def with_json(df: DataFrame, text: str, schema: T.DataType) -> DataFrame:
+def _past_limits(text: str) -> Column:
+    """Whether text that Spark refuses may be valid all the same: its brackets balance, and it exceeds a limit.
+
+    The parser takes strings of 20 million characters, names of 50,000, numbers of 1,000, and 1,000 levels.
+    """
+    unescaped = F.regexp_replace(text, r"\\.", "_")
+    bare = F.regexp_replace(unescaped, '"[^"]*"', "")
+    brackets = F.translate(F.regexp_replace(bare, r"[^\[\]{}]+", ""), "{}", "[]")
+    balanced = F.length(brackets) == 2 * F.length(F.replace(brackets, F.lit("[")))
+    # Each replacement removes the innermost level, and ordinary documents have only a few.
+    outer = reduce(lambda rest, _: F.replace(rest, F.lit("[]")), range(10), brackets)
+    long = (F.octet_length(text) > 16_000_000) | unescaped.rlike(r'"[^"]{25000,}"\s*:') | bare.rlike("[0-9.eE+-]{1000}")
+    return balanced & (long | (F.length(outer) > 2 * 985))
+
+
+def with_json(df: DataFrame, text: str, schema: T.DataType, report_limits: bool = False) -> DataFrame:
     """Parse the ``text`` column once, and add ``is_json`` and ``payload``.
 
     ``is_json`` tells whether the whole text is one valid JSON value. ``payload`` has the type
     ``outline(schema)``; it is null unless the text is valid and is the object or array that the schema
     describes. A repeated member counts by its last value, which this switches on for the session.
+
+    A text past the parser's limits is never taken for invalid. It fails the job, unless the caller undertakes
+    to ``report_limits``; then its ``is_json`` is null.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Parsing "[text, hash of text]" and finding
     # the hash in second place proves that the text was exactly one value.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    complaint = F.concat(F.lit("JSON past the limits of the parser: "), F.left(text, F.lit(200)))
+    # What is parsed is always an array, so a bare truth value can stand for a text past the limits.
+    unparsed = F.lit(True).cast("variant") if report_limits else F.raise_error(complaint)
+    parsed = F.coalesce(F.try_parse_json(sealed), F.when(_past_limits(text), unparsed))
     is_json = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
     payload = F.when(is_json, F.try_variant_get("_sealed", "$[0]", outline(schema).simpleString()))
-    return with_column_once(df, "_sealed", F.try_parse_json(sealed)).select(
-        *df.columns, is_json.alias("is_json"), payload.alias("payload")
-    )
+    verdict = F.when(F.try_variant_get("_sealed", "$", "boolean").isNull(), is_json)
+    added = verdict.alias("is_json"), payload.alias("payload")
+    return with_column_once(df, "_sealed", parsed).select(*df.columns, *added)

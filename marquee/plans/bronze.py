@@ -1,6 +1,7 @@
 """Load raw files into bronze. A bad file goes to quarantine with its reason, and the others still load."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from marquee.functions.arrays import or_empty
 from marquee.functions.file_names import detail_file_id, listing_file_date
 from marquee.functions.json_values import absent_members, typed
 from marquee.operators.columns import with_column_once
-from marquee.operators.keys import continue_sequence, unseen
+from marquee.operators.keys import continue_sequence, highest, unseen
 from marquee.operators.parsing import with_json
 from marquee.plans.lake import Lake
-from marquee.runtime.workspace import materialize, persisted, side_by_side
+from marquee.runtime.workspace import materialize_measured, side_by_side
 from marquee.schemas import DOUBLE, LONG, STRING, struct
 from marquee.sources.raw_files import scan_detail_files, scan_listing_files
 
@@ -46,10 +47,11 @@ def check_listing_files(files: DataFrame) -> DataFrame:
     """
     dated = files.withColumn("run_date", listing_file_date("file_name"))
     lacks_key = " OR ".join(f"record.{name} IS NULL" for name in LISTING_RECORD.names)
-    parsed = with_json(dated, "content", T.ArrayType(LISTING_RECORD))
+    parsed = with_json(dated, "content", T.ArrayType(LISTING_RECORD), report_limits=True)
     flagged = parsed.withColumn("faults", F.expr(f"transform(payload, record -> {lacks_key})"))
     reason = F.expr(
         """CASE WHEN run_date IS NULL THEN 'bad_name'
+                WHEN is_json IS NULL THEN 'too_large'
                 WHEN NOT is_json THEN 'bad_json'
                 WHEN payload IS NULL THEN 'not_array'
                 WHEN array_contains(faults, true) THEN 'bad_record' END"""
@@ -95,16 +97,22 @@ def load_listing_files(lake: Lake, files: DataFrame | str, run_date: dt.date | N
         files = files.where(listing_file_date("file_name") == run_date)
         if files.isEmpty():
             raise FileNotFoundError(f"there is no listing file for {run_date}")
+    last_load = lake.listing_loads.highest()
+    if last_load is None:
+        last_load = highest(lake.bronze_listings.read(), "batch_seq") if lake.bronze_listings.exists() else 0
     if "file_id" not in files.columns:
-        loads = lake.bronze_listings.read().select("batch_seq")
-        files = continue_sequence(files, "file_id", ["file_name", "feed_id"], loads)
-    with persisted(parse_listing_files(files)) as rows:
-        loaded, _ = side_by_side(
-            lake.spark,
-            lambda: lake.bronze_listings.append(rows.where("ingest_seq IS NOT NULL")),
-            lambda: quarantine_listing_files(lake, rows),
-        )
-    return loaded
+        files = continue_sequence(files, "file_id", ["file_name", "feed_id"], last_load)
+    rows, found = materialize_measured(
+        parse_listing_files(files), records=F.count("ingest_seq"), rejected=F.count("reason"), last=F.max("batch_seq")
+    )
+    # Recorded first, so that the numbers of a load that stops midway are not given out again.
+    if found["records"] and found["last"] > last_load:
+        lake.listing_loads.add(found["last"])
+    records = rows.where("ingest_seq IS NOT NULL").hint("rebalance", "run_date")
+    writes = [lambda: lake.bronze_listings.append_counted(records, found["records"])]
+    if found["rejected"]:
+        writes.append(lambda: quarantine_listing_files(lake, rows))
+    return side_by_side(lake.spark, *writes)[0]
 
 
 def quarantine_listing_files(lake: Lake, checked: DataFrame) -> int:
@@ -128,10 +136,12 @@ def parse_detail_files(named: DataFrame) -> DataFrame:
     """Each file's film columns, or the first ``reason`` to refuse it. Only rejected files keep their content."""
     reason = F.expr(
         """CASE WHEN name_id IS NULL THEN 'bad_name'
+                WHEN is_json IS NULL THEN 'too_large'
                 WHEN NOT is_json THEN 'bad_json'
                 WHEN payload IS NULL THEN 'not_object' END"""
     )
-    return with_column_once(with_json(named, "content", FILM_DOCUMENT), "reason", reason).select(
+    parsed = with_json(named, "content", FILM_DOCUMENT, report_limits=True)
+    return with_column_once(parsed, "reason", reason).select(
         "file_name",
         "name_id",
         "reason",
@@ -154,16 +164,33 @@ def load_detail_files(lake: Lake, files: DataFrame | str, load_date: dt.date) ->
     if isinstance(files, str):
         files = scan_detail_files(lake.spark, files)
     stored = lake.bronze_movies.read()
+    parsed = parse_detail_files(new_detail_files(name_detail_files(files), stored))
+    stored_ids = stored.selectExpr("movie_id AS stored_id").distinct()
+    fresh = parsed.join(stored_ids, F.expr("movie_id <=> stored_id AND reason IS NULL"), "left_anti")
+    (checked, found), last_load = side_by_side(
+        lake.spark,
+        lambda: materialize_measured(fresh, accepted=F.expr("count_if(reason IS NULL)"), rejected=F.count("reason")),
+        lambda: highest(stored, "load_seq"),
+    )
+    accepted, rejected = split_detail_files(checked)
+    films = continue_sequence(accepted, "load_seq", ["file_name"], last_load).withColumn("load_date", F.lit(load_date))
+    writes = [lambda: lake.bronze_movies.append_counted(films, found["accepted"])]
+    if found["rejected"]:
+        writes.append(lambda: lake.rejected_details.insert_new(rejected, ["file_name"]))
+    return side_by_side(lake.spark, *writes)[0]
 
-    def insert(films: DataFrame) -> int:
-        fresh = unseen(films, stored, ["movie_id"]).withColumn("load_date", F.lit(load_date))
-        return lake.bronze_movies.append(continue_sequence(fresh, "load_seq", ["file_name"], stored.select("load_seq")))
 
-    # Stored rather than cached: Spark would recompute a cache that reads bronze as soon as bronze grows.
-    accepted, rejected = split_detail_files(
-        materialize(parse_detail_files(new_detail_files(name_detail_files(files), stored)))
-    )
-    inserted, _ = side_by_side(
-        lake.spark, lambda: insert(accepted), lambda: lake.rejected_details.insert_new(rejected, ["file_name"])
-    )
+def load_landed_details(lake: Lake, load_date: dt.date) -> int:
+    """Load the landed documents of every day that has gained any since the last load; return the rows added.
+
+    Documents are never fetched twice, so none may be passed over, in whatever order days are run or abandoned.
+    """
+    landed = {day.isoformat(): size for day, size in lake.raw_details.day_sizes().items()}
+    last = lake.detail_loads.highest()
+    loaded = {} if last is None else json.loads(lake.detail_loads[last])
+    due = [dt.date.fromisoformat(day) for day in landed if landed[day] != loaded.get(day)]
+    if not due:
+        return 0
+    inserted = load_detail_files(lake, lake.raw_details.read(due), load_date)
+    lake.detail_loads.add(0 if last is None else last + 1, json.dumps(landed))
     return inserted

@@ -5,13 +5,19 @@ of the run that first showed it, and none from later runs: take distinct codes a
 The ledger and the lookups may each be a frame or the path of CSV files.
 """
 
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
-from marquee.operators.keys import look_up
+from marquee.operators.keys import look_up, without_codes
 from marquee.plans.lake import Lake
+from marquee.runtime.workspace import materialize_measured
 from marquee.sources.csv_files import read_csv
 
 Source = DataFrame | str
@@ -20,6 +26,25 @@ Source = DataFrame | str
 _HEADER_ALIASES = {"ISO_code": "iso_code", "Language": "language_name"}
 
 
+class _Uses(NamedTuple):
+    """A dimension's ``key`` column, and SQL for the ``values`` that a film has for it and the ``entry`` of each."""
+
+    key: str
+    values: str
+    entry: str = "used AS code, string(NULL) AS name"
+
+
+_USES = {
+    "dim_countries": _Uses("origin_countries", "if(size(origin_countries) > 0, origin_countries, array(NULL))"),
+    "dim_languages": _Uses("original_language", "array(original_language)"),
+    "dim_genres": _Uses(
+        "genre_id",
+        "filter(coalesce(genres, array()), genre -> genre.id IS NOT NULL AND genre.name IS NOT NULL)",
+        "string(used.id) AS code, used.name AS name",
+    ),
+}
+
+
 def _frame(movies: DataFrame, source: Source, schema: T.StructType) -> DataFrame:
     return read_csv(movies.sparkSession, source, schema, _HEADER_ALIASES) if isinstance(source, str) else source
 
@@ -34,11 +59,15 @@ def film_countries(movies: DataFrame) -> DataFrame:
     return movies.withColumn("origin_countries", F.explode_outer("origin_countries"))
 
 
+def _with_country_names(codes: DataFrame, country_codes: Source) -> DataFrame:
+    lookup = _frame(codes, country_codes, schemas.COUNTRY_CODES).withColumnRenamed("iso2", "origin_countries")
+    named = look_up(codes, lookup.distinct(), "origin_countries", spread_by="movie_id")
+    return named.select(*schemas.DIM_COUNTRIES.names)
+
+
 def name_countries(movies: DataFrame, country_codes: Source) -> DataFrame:
     """Each film's country codes with every name that the lookup has for exactly that code, else null."""
-    lookup = _frame(movies, country_codes, schemas.COUNTRY_CODES).withColumnRenamed("iso2", "origin_countries")
-    named = look_up(film_countries(movies), lookup.distinct(), "origin_countries", spread_by="movie_id")
-    return named.select(*schemas.DIM_COUNTRIES.names)
+    return _with_country_names(film_countries(movies), country_codes)
 
 
 def name_languages(movies: DataFrame, language_codes: Source) -> DataFrame:
@@ -55,19 +84,70 @@ def film_genres(movies: DataFrame) -> DataFrame:
     return genres.selectExpr("*", "genre.id AS genre_id", "genre.name AS genre_name")
 
 
+def unseen_codes(lake: Lake, movies: DataFrame, ledger: Source, dimensions: Collection[str]) -> DataFrame:
+    """The distinct (``movie_id``, ``dimension``, ``code``, ``name``) of ledger films whose code its dimension lacks.
+
+    One scan of the films serves all ``dimensions``. Known codes are dropped in that scan, so on a day without
+    new ones no film row is shuffled.
+    """
+    entries = [
+        f"transform({_USES[name].values}, used -> struct('{name}' AS dimension, {_USES[name].entry}))"
+        for name in dimensions
+    ]
+    uses = movies.selectExpr("movie_id", f"inline(concat({', '.join(entries)}))")
+    stored = [
+        table.read().selectExpr(f"'{name}' AS dimension", f"string({_USES[name].key}) AS code")
+        for name in dimensions
+        if (table := getattr(lake, name)).exists()
+    ]
+    fresh = without_codes(uses, reduce(DataFrame.union, stored), spread_by="movie_id") if stored else uses
+    return in_ledger(fresh.distinct(), ledger)
+
+
+@dataclass(frozen=True)
+class NewCodes:
+    """The stored rows of :func:`unseen_codes`, and how many of them each dimension has."""
+
+    lake: Lake
+    rows: DataFrame
+    counts: Mapping[str, int]
+
+    @classmethod
+    def find(cls, lake: Lake, movies: DataFrame, ledger: Source, dimensions: Collection[str] = tuple(_USES)) -> Self:
+        """Look for new codes of some dimensions, by default of all."""
+        counts = {name: F.count_if(F.col("dimension") == name) for name in dimensions}
+        return cls(lake, *materialize_measured(unseen_codes(lake, movies, ledger, dimensions), **counts))
+
+    def _insert(self, dimension: str, finish: Callable[[DataFrame], DataFrame]) -> int:
+        if not self.counts[dimension]:
+            return 0
+        own = self.rows.where(F.col("dimension") == dimension).withColumnRenamed("code", _USES[dimension].key)
+        return getattr(self.lake, dimension).append_counted(finish(own), self.counts[dimension])
+
+    def insert_countries(self, country_codes: Source) -> int:
+        """Insert the rows of the unseen country codes; return how many."""
+        return self._insert("dim_countries", lambda codes: _with_country_names(codes, country_codes))
+
+    def insert_languages(self, language_codes: Source) -> int:
+        """Insert the rows of the unseen language codes; return how many."""
+        return self._insert("dim_languages", lambda codes: name_languages(codes, language_codes).distinct())
+
+    def insert_genres(self) -> int:
+        """Insert the names of the unseen genre ids; return how many. A later renaming is ignored."""
+        named = "bigint(genre_id) AS genre_id", "name AS genre_name"
+        return self._insert("dim_genres", lambda codes: codes.selectExpr(*named).distinct())
+
+
 def update_countries(lake: Lake, movies: DataFrame, ledger: Source, country_codes: Source) -> int:
-    """Insert the rows of unseen country codes; return how many."""
-    rows = in_ledger(name_countries(movies, country_codes).distinct(), ledger)
-    return lake.dim_countries.insert_new(rows, ["origin_countries"])
+    """Bring the country dimension alone up to date; return the rows inserted."""
+    return NewCodes.find(lake, movies, ledger, ["dim_countries"]).insert_countries(country_codes)
 
 
 def update_languages(lake: Lake, movies: DataFrame, ledger: Source, language_codes: Source) -> int:
-    """Insert the rows of unseen language codes; return how many."""
-    rows = in_ledger(name_languages(movies, language_codes).distinct(), ledger)
-    return lake.dim_languages.insert_new(rows, ["original_language"])
+    """Bring the language dimension alone up to date; return the rows inserted."""
+    return NewCodes.find(lake, movies, ledger, ["dim_languages"]).insert_languages(language_codes)
 
 
 def update_genres(lake: Lake, movies: DataFrame, ledger: Source) -> int:
-    """Insert the names of unseen genre ids; return how many. A later renaming is ignored."""
-    rows = film_genres(in_ledger(movies, ledger)).select(*schemas.DIM_GENRES.names).dropna().distinct()
-    return lake.dim_genres.insert_new(rows, ["genre_id"])
+    """Bring the genre dimension alone up to date; return the rows inserted."""
+    return NewCodes.find(lake, movies, ledger, ["dim_genres"]).insert_genres()

@@ -1,6 +1,7 @@
 """Land service answers in the raw layer: one listing per feed and day, one document per film."""
 
 import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from pyspark.sql import types as T
 from marquee.functions.file_names import detail_file_name, listing_file_date, listing_file_name
 from marquee.functions.json_values import typed
 from marquee.operators.calendar import distinct_days, on_days
-from marquee.operators.keys import first_per_key, salted_join
+from marquee.operators.keys import first_per_key
 from marquee.operators.parsing import with_json
 from marquee.plans.lake import Lake
-from marquee.runtime.workspace import materialize, side_by_side
-from marquee.schemas import LISTING_KEY, LONG, STRING, struct
+from marquee.runtime.workspace import materialize, materialize_measured, side_by_side
+from marquee.schemas import LISTING_KEY, LONG, SNAPSHOT_KEY, STRING, struct
 from marquee.sources.fetch import Fetch, fetch_each
 
 _PAGE = struct(results=STRING)
@@ -22,8 +23,11 @@ _LISTED_IDS = T.ArrayType(struct(id=LONG))
 
 def _page_records(pages: DataFrame) -> DataFrame:
     """Per page, its first answer's ``records`` as JSON text without brackets; null if the body is broken."""
-    answers = with_json(first_per_key(pages, [*LISTING_KEY, "page_no"], ["response_id"]), "body", _PAGE)
-    # The text is taken from the body, because a parsed value would reorder members and respell numbers.
+    # One shuffle by listing serves both the choice of answers and the joining of pages.
+    firsts = first_per_key(pages.repartition(*LISTING_KEY), [*LISTING_KEY, "page_no"], ["response_id"])
+    answers = with_json(firsts, "body", _PAGE, report_limits=True)
+    # The strict parse would reorder members and drop repeated ones, so the records are copied by a second, lenient
+    # one. That keeps them all in order, but drops white space and respells fractions as doubles.
     results = answers.withColumn(
         "results",
         F.when(F.isnull("payload"), None)
@@ -72,17 +76,18 @@ def land_listings(lake: Lake, pages: DataFrame, run_dates: list[dt.date] | None
     A stored feed and day is never rewritten, even if it is partial or empty. Listings that failed or were
     cut short are reported in ``lake.listing_problems``.
     """
-    wanted_days = on_days("run_date", run_dates or distinct_days(pages, "run_date"))
-    stored = lake.raw_listings.read().where(wanted_days)
-    fresh = pages.where(wanted_days).join(stored, list(LISTING_KEY), "left_anti")
-    listings = materialize(assemble_listings(fresh))
-    problems = listings.where("outcome = 'failed' OR stopped_page IS NOT NULL")
-    landed, _ = side_by_side(
-        lake.spark,
-        lambda: lake.raw_listings.append(listings.where("outcome = 'landed'")),
-        lambda: lake.listing_problems.insert_new(problems, [*LISTING_KEY, "outcome"]),
+    days = run_dates or distinct_days(pages, "run_date")
+    fresh = pages.where(on_days("run_date", days)).join(lake.raw_listings.read(days), list(LISTING_KEY), "left_anti")
+    is_landed, is_problem = F.expr("outcome = 'landed'"), F.expr("outcome = 'failed' OR stopped_page IS NOT NULL")
+    listings, found = materialize_measured(
+        assemble_listings(fresh), landed=F.count_if(is_landed), problems=F.count_if(is_problem)
     )
-    return landed
+    by_day = listings.hint("rebalance", "run_date") if len(days) > 1 else listings
+    writes = [lambda: lake.raw_listings.append_counted(by_day.where(is_landed), found["landed"])]
+    if found["problems"]:
+        key = [*LISTING_KEY, "outcome"]
+        writes.append(lambda: lake.listing_problems.insert_new(listings.where(is_problem), key, days))
+    return side_by_side(lake.spark, *writes)[0]
 
 
 def with_listed_ids(files: DataFrame) -> DataFrame:
@@ -112,49 +117,53 @@ def fetch_worklist(listing_files: DataFrame, loaded: DataFrame, landed: DataFram
 
 
 def first_successes(wanted: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each wanted film with its ``outcome``, the ``content`` of its first 200 and the ``failed_tries`` before.
+    """Each wanted ``movie_id`` with its ``outcome``, the ``content`` of its first 200 and the ``failed_tries`` before.
 
-    A film without a 200 is 'pending': all its answers are failed tries, the latest with ``last_status``.
+    A film without a 200 is 'pending': all its answers are failed tries, the latest with ``last_status``. Answers for
+    other films are dropped first, so the work follows the films wanted and not the length of the log.
     """
-    successes = first_per_key(responses.where("http_status = 200"), ["movie_id"], ["response_id"])
-    failures = responses.where("http_status IS DISTINCT FROM 200").select("movie_id", "response_id", "http_status")
-    first_ids = responses.groupBy("movie_id").agg(F.expr("min(if(http_status = 200, response_id, NULL)) AS success_id"))
-    tries = (
-        salted_join(failures.distinct(), first_ids, ["movie_id"], "response_id")
-        .where("success_id IS NULL OR response_id < success_id")
-        .groupBy("movie_id")
-        .agg(F.expr("count(*) AS failed_tries"), F.expr("max_by(http_status, response_id) AS last_status"))
+    answers = responses.join(wanted, "movie_id", "left_semi")
+    successes = answers.where("http_status = 200").selectExpr("movie_id", "response_id AS success_id", "body")
+    failed_tries = (
+        answers.where("http_status IS DISTINCT FROM 200")
+        .selectExpr("movie_id", "response_id AS failure_id", "http_status")
+        .distinct()
+        .join(successes.groupBy("movie_id").agg(F.min("success_id").alias("first_id")), "movie_id", "left")
+        .where("first_id IS NULL OR failure_id < first_id")
     )
-    films = wanted.join(successes.select("movie_id", "response_id", "body"), "movie_id", "left")
-    return films.join(tries, "movie_id", "left").selectExpr(
-        *wanted.columns,
-        "if(response_id IS NULL, 'pending', 'landed') AS outcome",
-        "coalesce(failed_tries, 0) AS failed_tries",
-        "last_status",
-        "body AS content",
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [wanted, successes, failed_tries])
+    return rows.groupBy("movie_id").agg(
+        F.expr("if(count(success_id) = 0, 'pending', 'landed') AS outcome"),
+        F.expr("count(failure_id) AS failed_tries"),
+        F.expr("max_by(http_status, failure_id) AS last_status"),
+        F.expr("min_by(body, success_id) AS content"),
     )
 
 
-def _not_landed(lake: Lake, films: DataFrame) -> DataFrame:
-    return films.select("movie_id").dropna().distinct().join(lake.raw_details.read(), "movie_id", "left_anti")
+def not_landed(lake: Lake, films: DataFrame) -> DataFrame:
+    """The distinct ``movie_id`` of the films whose document has not landed, stored."""
+    ids = films.select("movie_id").dropna().distinct()
+    return materialize(ids.join(lake.raw_details.read(), "movie_id", "left_anti"))
 
 
 def land_details(lake: Lake, wanted: DataFrame, responses: DataFrame, run_date: dt.date) -> int:
-    """Store the first successful answer of each wanted film, unchanged and once; return how many were new.
+    """Store the first successful answer of each wanted film, unchanged; return how many there were.
 
-    Films without one are reported in ``lake.pending_films`` and stay wanted for a later run.
+    ``wanted`` holds films that have not landed, as :func:`fetch_worklist` and :func:`not_landed` give them.
+    Those without a success are reported in ``lake.pending_films`` and stay wanted for a later run.
     """
-    stamps = {"file_name": detail_file_name("movie_id"), "run_date": F.lit(run_date)}
-    films = materialize(first_successes(_not_landed(lake, wanted), responses)).withColumns(stamps)
-    landed, _ = side_by_side(
-        lake.spark,
-        lambda: lake.raw_details.append(films.where("outcome = 'landed'")),
-        lambda: lake.pending_films.insert_new(films.where("outcome = 'pending'"), ["movie_id", "run_date"]),
-    )
-    return landed
+    is_landed = F.expr("outcome = 'landed'")
+    outcomes = first_successes(wanted.select("movie_id"), responses)
+    films, found = materialize_measured(outcomes, landed=F.count_if(is_landed), pending=F.count_if(~is_landed))
+    films = films.withColumns({"file_name": detail_file_name("movie_id"), "run_date": F.lit(run_date)})
+    writes = [lambda: lake.raw_details.append_counted(films.where(is_landed), found["landed"])]
+    if found["pending"]:
+        writes.append(lambda: lake.pending_films.insert_new(films.where(~is_landed), SNAPSHOT_KEY, [run_date]))
+    return side_by_side(lake.spark, *writes)[0]
 
 
 def fetch_details(lake: Lake, films: DataFrame, fetch: Fetch, run_date: dt.date, connections: int | None = None) -> int:
     """Call ``fetch(movie_id)`` once for each distinct film that has not landed, and land what succeeds."""
-    answers = fetch_each(_not_landed(lake, films), fetch, connections).withColumn("response_id", F.lit(0))
-    return land_details(lake, answers, answers, run_date)
+    wanted = not_landed(lake, films)
+    answers = fetch_each(wanted, fetch, connections).withColumn("response_id", F.lit(0))
+    return land_details(lake, wanted, answers, run_date)

@@ -10,8 +10,9 @@ from marquee import schemas
 from marquee.runtime import filesystem
 from marquee.runtime.workspace import new_folder
 from marquee.sources.csv_files import ledger_table
+from marquee.sources.markers import Markers
 from marquee.sources.tables import Table
-from marquee.sources.versioned import VersionedTable
+from marquee.sources.versioned import RewritableTable, VersionedTable
 
 
 class Lake:
@@ -25,11 +26,14 @@ class Lake:
         self.raw_listings = Table(spark, f"{root}/raw/listings", schemas.RAW_LISTINGS, by_day, format="json")
         self.raw_details = Table(spark, f"{root}/raw/details", schemas.RAW_DETAILS, by_day)
 
-        self.bronze_listings = Table(spark, f"{root}/bronze/listings", schemas.BRONZE_LISTINGS, by_day)
-        self.bronze_movies = Table(spark, f"{root}/bronze/movies", schemas.BRONZE_MOVIES_WITH_SOURCE)
+        self.bronze_listings = RewritableTable(spark, f"{root}/bronze/listings", schemas.BRONZE_LISTINGS, by_day)
+        self.bronze_movies = RewritableTable(spark, f"{root}/bronze/movies", schemas.BRONZE_MOVIES_WITH_SOURCE)
+        # The highest batch_seq of each load into the history, and the raw documents that each load of films saw.
+        self.listing_loads = Markers(spark, f"{root}/reports/listing_loads")
+        self.detail_loads = Markers(spark, f"{root}/reports/detail_loads")
 
         self.silver_snapshots = VersionedTable(spark, f"{root}/silver/snapshots", schemas.SILVER_SNAPSHOTS, ["date"])
-        self.silver_details = Table(spark, f"{root}/silver/details", schemas.SILVER_DETAILS)
+        self.silver_details = RewritableTable(spark, f"{root}/silver/details", schemas.SILVER_DETAILS)
         self.ledger = ledger_table(spark, f"{root}/silver/ledger")
         self.dim_countries = Table(spark, f"{root}/silver/dim_countries", schemas.DIM_COUNTRIES)
         self.dim_languages = Table(spark, f"{root}/silver/dim_languages", schemas.DIM_LANGUAGES)

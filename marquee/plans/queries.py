@@ -55,7 +55,7 @@ def extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir, optional=("listing_files", "bronze_movies", "detail_files"))
     lake = Lake.scratch(spark)
     wanted = materialize(
-        extract.fetch_worklist(data.for_parsing("listing_files"), data["bronze_movies"], data["detail_files"])
+        extract.fetch_worklist(data["listing_files"], data["bronze_movies"], data["detail_files"])
     )
     extract.land_details(lake, wanted, data["detail_responses"], dt.date.today())
     landed = lake.raw_details.read().selectExpr("movie_id", "'landed' AS outcome", "failed_tries", "content AS body")
@@ -66,7 +66,7 @@ def extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw listing files into a date-partitioned bronze history."""
     lake = Lake.scratch(spark)
-    bronze.load_listing_files(lake, Dataset(spark, data_dir).for_parsing("listing_files"))
+    bronze.load_listing_files(lake, Dataset(spark, data_dir)["listing_files"])
     return lake.bronze_listings.read()
 
 
@@ -74,7 +74,7 @@ def bronze_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw film documents into the existing bronze films; return the rows that went in."""
     data, lake = Dataset(spark, data_dir, optional=("bronze_movies", "detail_files")), Lake.scratch(spark)
     data["bronze_movies"].write.parquet(lake.bronze_movies.path)
-    bronze.load_detail_files(lake, data.for_parsing("detail_files"), dt.date.today())
+    bronze.load_detail_files(lake, data["detail_files"], dt.date.today())
     return lake.bronze_movies.read().where("file_name IS NOT NULL").select("file_name", *schemas.FILM_DETAILS.names)
 
 

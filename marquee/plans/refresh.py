@@ -7,17 +7,16 @@ already finished can simply be run again: only the bronze history grows, and sil
 import datetime as dt
 import logging
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.plans import bronze, dimensions, extract, silver
 from marquee.plans.lake import Lake
 from marquee.plans.services import Service
-from marquee.runtime.workspace import side_by_side
-from marquee.sources.tables import Table
+from marquee.runtime.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +35,7 @@ class StageError(RuntimeError):
     """A stage failed, and the run did not go on to the next layer."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class Day:
     """The stages of one day. Each returns the number of rows that it wrote."""
 
@@ -45,30 +44,35 @@ class Day:
     service: Service
     country_codes: dimensions.Source
     language_codes: dimensions.Source
+    _found: dimensions.NewCodes | None = field(default=None, init=False)
+    _finding: Lock = field(default_factory=Lock, init=False)
 
-    def _landed(self, raw: Table) -> DataFrame:
-        return raw.read().where(F.col("run_date") == self.run_date)
+    def _listings(self) -> DataFrame:
+        return self.lake.raw_listings.read([self.run_date])
+
+    def _new_codes(self) -> dimensions.NewCodes:
+        """The one pass over the films that the three dimension stages share."""
+        lake = self.lake
+        with self._finding:
+            if self._found is None:
+                self._found = dimensions.NewCodes.find(lake, lake.bronze_movies.read(), lake.ledger.read())
+            return self._found
 
     def extract_listings(self) -> int:
-        pages = self.service.listing_pages(self.run_date, self._landed(self.lake.raw_listings))
+        pages = self.service.listing_pages(self.run_date, self._listings())
         return extract.land_listings(self.lake, pages, [self.run_date])
 
     def extract_details(self) -> int:
         lake = self.lake
-        listed = self._landed(lake.raw_listings)
-        wanted = extract.fetch_worklist(listed, lake.bronze_movies.read(), lake.raw_details.read())
+        worklist = extract.fetch_worklist(self._listings(), lake.bronze_movies.read(), lake.raw_details.read())
+        wanted = materialize(worklist)
         return extract.land_details(lake, wanted, self.service.detail_responses(self.run_date, wanted), self.run_date)
 
     def bronze_snapshots(self) -> int:
-        return bronze.load_listing_files(self.lake, self._landed(self.lake.raw_listings))
+        return bronze.load_listing_files(self.lake, self._listings())
 
     def bronze_details(self) -> int:
-        # Documents are never fetched twice, so those of an earlier day that stopped short must load now.
-        last_load = self.lake.bronze_movies.read().agg(F.max("load_date")).first()[0]
-        landed_on = F.col("run_date")
-        left_over = F.lit(True) if last_load is None else landed_on > last_load
-        due = (landed_on == self.run_date) | (left_over & (landed_on < self.run_date))
-        return bronze.load_detail_files(self.lake, self.lake.raw_details.read().where(due), self.run_date)
+        return bronze.load_landed_details(self.lake, self.run_date)
 
     def silver_snapshots(self) -> int:
         return silver.build_snapshots(self.lake, self.lake.bronze_listings.read())
@@ -77,15 +81,13 @@ class Day:
         return silver.build_details(self.lake, self.lake.bronze_movies.read())
 
     def dim_countries(self) -> int:
-        lake = self.lake
-        return dimensions.update_countries(lake, lake.bronze_movies.read(), lake.ledger.read(), self.country_codes)
+        return self._new_codes().insert_countries(self.country_codes)
 
     def dim_languages(self) -> int:
-        lake = self.lake
-        return dimensions.update_languages(lake, lake.bronze_movies.read(), lake.ledger.read(), self.language_codes)
+        return self._new_codes().insert_languages(self.language_codes)
 
     def dim_genres(self) -> int:
-        return dimensions.update_genres(self.lake, self.lake.bronze_movies.read(), self.lake.ledger.read())
+        return self._new_codes().insert_genres()
 
 
 def refresh(

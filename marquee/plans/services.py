@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.fetch import Fetch, fetch_each
+from marquee.sources.fetch import Fetch, fetch_each, fetch_pages
 
 
 class Service(Protocol):
@@ -36,23 +36,25 @@ class LoggedService:
 
 @dataclass(frozen=True)
 class LiveService:
-    """Calls ``fetch_page(feed_id, page_no)`` and ``fetch_film(movie_id)`` from the executors."""
+    """Calls ``fetch_page(feed_id, page_no)`` and ``fetch_film(movie_id)`` from the executors.
+
+    Listings are fetched whole. With a ``page_limit``, those that it cuts short are reported.
+    """
 
     feeds: DataFrame
     fetch_page: Fetch
     fetch_film: Fetch
-    pages: int = 5
+    page_limit: int | None = None
     connections: int | None = None
 
     def listing_pages(self, run_date: dt.date, landed: DataFrame) -> DataFrame:
-        page_no = F.explode(F.sequence(F.lit(1), F.lit(self.pages))).alias("page_no")
-        requests = self.feeds.join(landed, "feed_id", "left_anti").select("feed_id", page_no)
-        return self._ask(requests, self.fetch_page, run_date)
+        feeds = self.feeds.join(landed, "feed_id", "left_anti").select("feed_id")
+        return _stamped(fetch_pages(feeds, self.fetch_page, self.page_limit, self.connections), run_date)
 
     def detail_responses(self, run_date: dt.date, wanted: DataFrame) -> DataFrame:
-        return self._ask(wanted.select("movie_id"), self.fetch_film, run_date)
+        return _stamped(fetch_each(wanted.select("movie_id"), self.fetch_film, self.connections), run_date)
+
 
-    def _ask(self, requests: DataFrame, fetch: Fetch, run_date: dt.date) -> DataFrame:
-        # Each request is made once per run, so there is no order among answers to record.
-        stamps = {"response_id": F.lit(0).cast("bigint"), "run_date": F.lit(run_date)}
-        return fetch_each(requests, fetch, self.connections).withColumns(stamps)
+def _stamped(answers: DataFrame, run_date: dt.date) -> DataFrame:
+    # Each request is made once per run, so there is no order among answers to record.
+    return answers.withColumns({"response_id": F.lit(0).cast("bigint"), "run_date": F.lit(run_date)})

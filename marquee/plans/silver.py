@@ -15,7 +15,7 @@ from marquee.operators.cleaning import cast_columns, enforce_schema
 from marquee.operators.keys import unseen
 from marquee.plans.lake import Lake
 from marquee.rules import DETAIL_DEFAULTS, PLATFORMS, RATING_BANDS, UNKNOWN
-from marquee.runtime.workspace import persisted
+from marquee.runtime.workspace import materialize_counted, persisted
 
 # The declared schema as it is enforced on writing. ``date`` only names the folders and is read back as
 # text; until then it stays a date, which the writer sorts much faster.
@@ -36,7 +36,7 @@ def build_snapshots(lake: Lake, listings: DataFrame) -> int:
         cuts = views.rating_cuts(history)
         if len(set(cuts)) < len(cuts):
             raise EqualQuartilesError(f"the rating quartiles {cuts} are not distinct")
-        if not cuts and not lake.silver_snapshots.versions():
+        if not cuts and not lake.silver_snapshots.folders():
             return 0
         added = {"rating_category": band_label("vote_average", cuts, RATING_BANDS), "date": F.col("run_date")}
         return replace(lake.silver_snapshots, schema=_AS_WRITTEN).publish(history.withColumns(added))
@@ -72,11 +72,12 @@ def build_details(lake: Lake, movies: DataFrame, between_writes: Callable[[], No
     that point, for recovery drills.
     """
     fresh = unseen(movies.where("movie_id IS NOT NULL"), lake.silver_details.read(), ["movie_id"])
-    with persisted(clean_details(fresh)) as films:
+    films, rows = materialize_counted(clean_details(fresh).hint("rebalance"))
+    if rows:
         record_ids(lake, films)
-        if between_writes:
-            between_writes()
-        return lake.silver_details.append(films)
+    if between_writes:
+        between_writes()
+    return lake.silver_details.append_counted(films, rows)
 
 
 def record_ids(lake: Lake, films: DataFrame) -> int:

@@ -61,3 +61,20 @@ def silver_profile(lake: Lake) -> DataFrame:
         )
     by_size = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "label")
     return reduce(DataFrame.union, counts).withColumn("place", F.row_number().over(by_size))
+
+
+def previews(lake: Lake, rows: int = 5) -> dict[str, DataFrame]:
+    """The first and the last few rows, by key, of both silver tables and the three dimensions."""
+    orders = {
+        "silver_snapshots": ("date", "movie_id"),
+        "silver_details": ("movie_id", "title"),
+        "dim_countries": ("movie_id", "origin_countries", "country_common"),
+        "dim_languages": ("movie_id", "original_language"),
+        "dim_genres": ("genre_id", "genre_name"),
+    }
+
+    def both_ends(table: DataFrame, order: Sequence[str]) -> DataFrame:
+        head = profiling.head(table, order, rows).select(F.lit("head").alias("side"), "*")
+        return head.union(profiling.tail(table, order, rows).select(F.lit("tail"), "*"))
+
+    return {name: both_ends(getattr(lake, name).read(), order) for name, order in orders.items()}

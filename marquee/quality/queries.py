@@ -103,7 +103,7 @@ def exact_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the listing files that the bronze load refuses, and say why."""
     lake = Lake.scratch(spark)
-    checked = bronze.check_listing_files(Dataset(spark, data_dir).for_parsing("listing_files"))
+    checked = bronze.check_listing_files(Dataset(spark, data_dir)["listing_files"])
     bronze.quarantine_listing_files(lake, checked)
     return lake.rejected_listings.read().drop("content", "run_date")
 
@@ -111,7 +111,7 @@ def listing_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the film documents that cannot be loaded, and say why."""
     lake = Lake.scratch(spark)
-    named = bronze.name_detail_files(Dataset(spark, data_dir).for_parsing("detail_files"))
+    named = bronze.name_detail_files(Dataset(spark, data_dir)["detail_files"])
     _, rejected = bronze.split_detail_files(bronze.parse_detail_files(named))
     lake.rejected_details.insert_new(rejected, ["file_name"])
     return lake.rejected_details.read().drop("content")
@@ -136,7 +136,7 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the days on which it delivered a loadable file, a bad one or none, and its longest outage."""
-    return freshness.feed_coverage(Dataset(spark, data_dir).for_parsing("listing_files"))
+    return freshness.feed_coverage(Dataset(spark, data_dir)["listing_files"])
 
 
 def details_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +148,10 @@ def details_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and day, how the requests ended."""
     data = Dataset(spark, data_dir)
-    return payloads.fetch_health(data.for_parsing("listing_pages"), data.for_parsing("detail_responses"))
+    return payloads.fetch_health(data["listing_pages"], data["detail_responses"])
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON types of the raw payloads, and since when they occur."""
     data = Dataset(spark, data_dir)
-    return payloads.schema_drift(data.for_parsing("listing_files"), data["detail_responses"])
+    return payloads.schema_drift(data["listing_files"], data["detail_responses"])

@@ -17,10 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size in bytes of a file; 0 for a folder and for a missing path."""
+def total_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of all files in a folder."""
     storage, location = _resolve(spark, path)
-    return storage.getFileStatus(location).getLen() if storage.isFile(location) else 0
+    return storage.getContentSummary(location).getLength()
 
 
 def path_segments(spark: SparkSession, path: str) -> list[str]:
@@ -29,10 +29,11 @@ def path_segments(spark: SparkSession, path: str) -> list[str]:
     return [name for name in storage.makeQualified(location).toUri().getPath().split("/") if name]
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    storage, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders, sorted. A missing folder has none."""
+    storage, location = _resolve(spark, folder)
+    listed = storage.listStatus(location) if storage.exists(location) else []
+    return sorted(status.getPath().getName() for status in listed)
 
 
 def temporary_folder(spark: SparkContext, parent: str) -> str:
@@ -52,3 +53,22 @@ def create_file(spark: SparkSession | SparkContext, path: str, content: str | by
         stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
+
+
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    storage, location = _resolve(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    create_file(spark, draft, text)
+    if storage.exists(location) or not storage.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    storage, location = _resolve(spark, path)
+    stream = storage.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import schemas
 from marquee.runtime import filesystem
 from marquee.sources.tables import Table
+from marquee.sources.versioned import RewritableTable
 
 INPUT_TABLES = {
     "listing_pages": schemas.LISTING_PAGES,
@@ -24,9 +25,6 @@ INPUT_TABLES = {
 # Where the daily run keeps the tables that are also input tables.
 STORE_FOLDERS = {"bronze_listings": "bronze/listings", "bronze_movies": "bronze/movies"}
 
-_ROW_GROUP_BYTES = 128 << 20
-_WORTH_SPREADING_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -44,14 +42,8 @@ class Dataset:
 
     def path(self, name: str) -> str:
         """Where a table lies; a single file or a folder of files."""
-        if name in STORE_FOLDERS and filesystem.exists(self.spark, f"{self.folder}/{STORE_FOLDERS[name]}"):
-            return f"{self.folder}/{STORE_FOLDERS[name]}"
+        if name in STORE_FOLDERS and filesystem.exists(self.spark, f"{self.folder}/bronze"):
+            stored = RewritableTable(self.spark, f"{self.folder}/{STORE_FOLDERS[name]}", INPUT_TABLES[name])
+            if stored.exists():
+                return stored.folder()
         return f"{self.folder}/{name}.parquet"
-
-    def for_parsing(self, name: str) -> DataFrame:
-        """A table of raw JSON, spread over all cores if it is one file with too few row groups for them."""
-        table = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        if _WORTH_SPREADING_BYTES < filesystem.file_size(self.spark, self.path(name)) < cores * _ROW_GROUP_BYTES:
-            return table.repartition(cores, table.columns[0])
-        return table

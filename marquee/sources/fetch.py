@@ -1,10 +1,16 @@
 """Call a remote service once per key, from the executors."""
 
+import json
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from http.client import HTTPException
+from itertools import batched, count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from marquee import schemas
 from marquee.runtime.workspace import materialize
@@ -12,6 +18,12 @@ from marquee.runtime.workspace import materialize
 # Takes the values of one key and returns the HTTP status and the body.
 Fetch = Callable[..., tuple[int | None, str | None]]
 
+# The status of a page that a limit set by the caller kept from being asked for.
+NOT_REQUESTED = 0
+
+_ANSWER = schemas.struct(http_status=schemas.INT, body=schemas.STRING)
+_ANSWERS_AT_ONCE = 500
+
 
 def http_get(url_template: str, timeout: float = 30.0) -> Fetch:
     """A ``fetch`` that requests ``url_template`` with the key's values in place of ``{0}``, ``{1}`` and so on."""
@@ -27,30 +39,69 @@ def http_get(url_template: str, timeout: float = 30.0) -> Fetch:
     return get
 
 
+def _tolerant(fetch: Fetch) -> Fetch:
+    """A failed connection or a cut-off answer is a try without a status, not a failed job."""
+
+    def attempt(*key) -> tuple[int | None, str | None]:
+        try:
+            return fetch(*key)
+        except (OSError, HTTPException):
+            return None, None
+
+    return attempt
+
+
+def _converse(keys: DataFrame, ask: Callable[..., Iterable], added: T.StructType, tasks: int | None) -> DataFrame:
+    """Each distinct row of ``keys`` with every row of the ``added`` columns that ``ask`` gives for it, stored."""
+    schema = schemas.struct(keys.schema, added)
+    layout = to_arrow_schema(schema)
+
+    def call(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = (key for batch in batches for key in zip(*(column.to_pylist() for column in batch.columns)))
+        for rows in batched(((*key, *answer) for key in asked for answer in ask(*key)), _ANSWERS_AT_ONCE):
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=layout)
+
+    spread = keys.distinct().repartition(tasks or keys.sparkSession.sparkContext.defaultParallelism, *keys.columns)
+    return materialize(spread.mapInArrow(call, schema))
+
+
 def fetch_each(keys: DataFrame, fetch: Fetch, connections: int | None = None) -> DataFrame:
     """Each distinct row of ``keys`` with the ``http_status`` and ``body`` that ``fetch`` gives for it.
 
-    At most ``connections`` calls run at a time, by default one per core. A call that raises ``OSError``,
-    as timeouts and refused connections do, gives a null status; any other error fails the job. The
+    At most ``connections`` calls run at a time, by default one per core. A call that raises ``OSError`` or
+    ``HTTPException``, as timeouts and cut-off answers do, gives a null status; any other error fails the job. The
     answers are stored before they are returned, so using them twice does not fetch twice. A retried
     task does repeat its calls, so ``fetch`` must be safe to repeat, and executors must be able to load it.
     """
+    attempt = _tolerant(fetch)
+    return _converse(keys, lambda *key: [attempt(*key)], _ANSWER, connections)
+
 
-    def call(batches):
-        import pyarrow
+def fetch_pages(keys: DataFrame, fetch: Fetch, limit: int | None = None, connections: int | None = None) -> DataFrame:
+    """As :func:`fetch_each`, for a paged listing per key: ``fetch`` also takes the ``page_no``, from 1.
 
-        def answer(key):
+    Pages are asked for in order until one is refused, has no ``results``, repeats the one before, or completes
+    the ``total_pages`` or ``total_results`` that it states. If a ``limit`` ends a listing before that, the next
+    page gets the status ``NOT_REQUESTED``, so that the listing is reported as cut short.
+    """
+    attempt = _tolerant(fetch)
+
+    def pages(*key) -> Iterator[tuple]:
+        received, previous = 0, None
+        for page_no in count(1) if limit is None else range(1, limit + 1):
+            status, body = attempt(*key, page_no)
+            if (status, body) == previous:
+                return
+            yield page_no, *(previous := (status, body))
             try:
-                return fetch(*key)
-            except OSError:
-                return None, None
-
-        for batch in batches:
-            answers = [answer(key) for key in zip(*(column.to_pylist() for column in batch.columns))]
-            statuses = pyarrow.array([status for status, _ in answers], pyarrow.int32())
-            bodies = pyarrow.array([body for _, body in answers], pyarrow.string())
-            yield batch.append_column("http_status", statuses).append_column("body", bodies)
-
-    tasks = connections or keys.sparkSession.sparkContext.defaultParallelism
-    schema = schemas.struct(keys.schema, http_status=schemas.INT, body=schemas.STRING)
-    return materialize(keys.distinct().repartition(tasks, *keys.columns).mapInArrow(call, schema))
+                page = json.loads(body) if status == 200 else None
+            except (TypeError, ValueError, RecursionError):
+                return
+            if not (isinstance(page, dict) and isinstance(page.get("results"), list) and page["results"]):
+                return
+            received += len(page["results"])
+            if page.get("total_pages") == page_no or page.get("total_results") == received:
+                return
+        yield limit + 1, NOT_REQUESTED, None
+
+    return _converse(keys, pages, schemas.struct(schemas.struct(page_no=schemas.INT), _ANSWER), connections)

@@ -1,5 +1,9 @@
 """Folders of raw JSON files, read and written as one row per file."""
 
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +14,24 @@ from marquee.sources.tables import empty_frame
 _SCANNED = schemas.struct(schemas.DETAIL_FILES, folder_name=schemas.STRING)
 
 
-def _listed_paths(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file in a scan's file index, which Spark already holds."""
-    spark = scan.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path")
+def _empty_files(scan: DataFrame) -> Iterator[tuple[str, str]]:
+    """The name and the folder's name of each file of zero bytes, which a scan lists but does not read.
+
+    Spark's file index has the files with and without those in the same order, so each is found by bisection.
+    """
+    index = scan._jdf.queryExecution().analyzed().relation().location()
+    listed = index.allFiles().toVector()
+    nothing = listed.take(0)
+    read = index.listFiles(nothing, nothing).head().files().toVector() if index.partitionSchema().isEmpty() else nothing
+
+    def differs(skipped: int, place: int) -> bool:
+        return not read.apply(place).fileStatus().equals(listed.apply(place + skipped))
+
+    place = 0
+    for skipped in range(listed.size() - read.size()):
+        place = bisect_left(range(read.size()), True, place, key=partial(differs, skipped))
+        if not (status := listed.apply(place + skipped)).getLen():
+            yield status.getPath().getName(), status.getPath().getParent().getName()
 
 
 def _scan(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -23,16 +39,16 @@ def _scan(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         return empty_frame(spark, _SCANNED)
     scan = spark.read.format("binaryFile").options(**options).load(folder)
-    path = F.regexp_replace("path", "/+", "/")
-    read = scan.selectExpr("_metadata.file_path AS path", "modificationTime", "content").withColumn("path", path)
-    # A scan skips files of zero bytes, but they are failed downloads and must reach the quarantine.
-    empty = _listed_paths(scan).withColumn("path", path).join(read, "path", "left_anti")
-    return read.unionByName(empty, allowMissingColumns=True).selectExpr(
-        "url_decode(replace(split_part(path, '/', -1), '+', '%2B')) AS file_name",
+    files = scan.selectExpr(
+        "url_decode(replace(split_part(_metadata.file_path, '/', -1), '+', '%2B')) AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
-        "coalesce(string(content), '') AS content",
-        "split_part(path, '/', -2) AS folder_name",
+        "string(content) AS content",
+        "split_part(_metadata.file_path, '/', -2) AS folder_name",
     )
+    # Files of zero bytes are failed downloads and must reach the quarantine.
+    if empty := [(name, None, "", parent) for name, parent in _empty_files(scan)]:
+        return files.union(spark.createDataFrame(empty, _SCANNED))
+    return files
 
 
 def scan_listing_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:

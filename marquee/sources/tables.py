@@ -1,8 +1,11 @@
 """Tables that only grow, kept as plain folders that any Spark reader can open."""
 
-from collections.abc import Mapping, Sequence
+import datetime as dt
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,17 +21,27 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select().to(schema).limit(0)
 
 
-def check_stored_types(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+def check_stored_types(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, partition_by: Sequence[str]
+) -> None:
     """Raise :class:`SchemaError` unless the Parquet files hold just the declared columns and types.
 
-    Partition columns live in folder names, which have no type.
+    The executors read the footer of every file. Partition columns live in folder names, which have no type.
     """
+    if not paths:
+        return
+    try:
+        merged = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaError(f"the files in {paths} disagree on the type of a column") from error
     stored, declared = (
         {column.name: column.dataType.simpleString() for column in columns if column.name not in partition_by}
-        for columns in (spark.read.parquet(path).schema, schema)
+        for columns in (merged, schema)
     )
     if stored != declared:
-        raise SchemaError(f"{path} holds {stored}, but {declared} is declared")
+        raise SchemaError(f"{paths} hold {stored}, but {declared} is declared")
 
 
 @dataclass(frozen=True)
@@ -42,45 +55,69 @@ class Table:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def folder(self) -> str:
+        """Where the rows lie now."""
+        return self.path
+
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return filesystem.exists(self.spark, self.path)
+        return filesystem.exists(self.spark, self.folder())
+
+    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        """The stored rows. A table that was never written is empty; any other read error is raised.
 
-    def read(self) -> DataFrame:
-        """The stored rows. A table that was never written is empty; any other read error is raised."""
-        if not self.exists():
+        Of a table that is partitioned by day, only some ``days`` can be read. The others are then not even listed.
+        """
+        folder = self.folder()
+        paths = [folder] if days is None else [f"{folder}/{self.partition_by[0]}={day}" for day in days]
+        paths = [path for path in paths if filesystem.exists(self.spark, path)]
+        if not paths:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.format).schema(self.schema)
-        return reader.options(mode="FAILFAST", **self.options).load(self.path).select(*self.schema.names)
+        reader = self.spark.read.format(self.format).schema(self.schema).options(mode="FAILFAST", **self.options)
+        return (reader if days is None else reader.option("basePath", folder)).load(paths).select(*self.schema.names)
+
+    def day_sizes(self) -> dict[dt.date, int]:
+        """The bytes stored for each day, of a table that is partitioned by a day that is never null."""
+        folder, prefix = self.folder(), f"{self.partition_by[0]}="
+        return {
+            dt.date.fromisoformat(name.removeprefix(prefix)): filesystem.total_size(self.spark, f"{folder}/{name}")
+            for name in filesystem.names_in(self.spark, folder)
+            if name.startswith(prefix)
+        }
 
     def check_types(self) -> None:
-        """Raise :class:`SchemaError` if the stored Parquet files differ from the declared schema."""
+        """Raise :class:`SchemaError` if any stored Parquet file differs from the declared schema."""
         if self.exists():
-            check_stored_types(self.spark, self.path, self.schema, self.partition_by)
+            check_stored_types(self.spark, [self.folder()], self.schema, self.partition_by)
 
     def append(self, df: DataFrame) -> int:
         """Add rows and return their number. An empty batch writes nothing."""
         rows = enforce_schema(df, self.schema)
+        # Rebalancing splits large partitions and merges small ones, so file sizes follow the data.
+        balanced = rows.hint("rebalance", *self.partition_by)
         if self.partition_by:
             # A partitioned write makes no file for an empty batch, but it would make the table's folder.
-            return self._write(rows) if self.exists() or not rows.isEmpty() else 0
+            return self._write(balanced) if self.exists() or not rows.isEmpty() else 0
         with persisted(rows):
-            return 0 if rows.isEmpty() else self._write(rows)
+            return 0 if rows.isEmpty() else self._write(balanced)
+
+    def append_counted(self, df: DataFrame, rows: int) -> int:
+        """Add a frame that was made of ``rows`` stored rows, as it lies: it is neither probed nor shuffled."""
+        return self._write(enforce_schema(df, self.schema)) if rows else 0
 
     def _write(self, rows: DataFrame) -> int:
-        # Rebalancing splits large partitions and merges small ones, so file sizes follow the data.
         written = Observation()
-        balanced = rows.hint("rebalance", *self.partition_by).observe(written, F.expr("count(*) AS rows"))
-        writer = balanced.write.format(self.format).options(**self.options, **NO_SUCCESS_FILE)
-        writer.partitionBy(*self.partition_by).mode("append").save(self.path)
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write.format(self.format).mode("append")
+        writer.options(**self.options, **NO_SUCCESS_FILE).partitionBy(*self.partition_by).save(self.folder())
         return written.get["rows"]
 
-    def insert_new(self, df: DataFrame, keys: Sequence[str]) -> int:
+    def insert_new(self, df: DataFrame, keys: Sequence[str], days: Collection[dt.date] | None = None) -> int:
         """Insert-only merge: add every row whose key is not stored yet, and return their number.
 
-        Null equals null, so a replay adds nothing. Repeats within ``df`` all go in.
+        Null equals null, so a replay adds nothing. Repeats within ``df`` all go in. If the key includes the day,
+        naming the ``days`` of ``df`` spares reading the others.
         """
-        return self.append(unseen(enforce_schema(df, self.schema), self.read(), keys))
+        return self.append(unseen(enforce_schema(df, self.schema), self.read(days), keys))
 
 
 def merge_insert(df: DataFrame, path: str, keys: Sequence[str], schema: T.StructType | None = None) -> int:

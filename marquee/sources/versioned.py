@@ -1,26 +1,28 @@
 """Parquet tables whose writes appear all at once.
 
-Each write goes to a new numbered folder and counts only once a marker file is put beside its data. So a
-stopped write is never read, a job may read the table that it replaces, and repeating a numbered write does
-nothing. No file is renamed or deleted, which suits object stores. A table takes one writer at a time.
+Each write goes to a new folder and counts only once a numbered marker names the folders that now make up the
+table. So a stopped write is never read, a job may read the table that it replaces, and repeating a numbered write
+does nothing. No data is renamed or deleted, which suits object stores. A table takes one writer at a time.
 """
 
-import re
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.cleaning import enforce_schema
 from marquee.runtime import filesystem
 from marquee.runtime.workspace import NO_SUCCESS_FILE
-from marquee.sources.tables import check_stored_types, empty_frame
+from marquee.schemas import STRING, struct
+from marquee.sources.markers import Markers
+from marquee.sources.tables import Table, check_stored_types, empty_frame
 
-_MARKER = "_PUBLISHED"
-_PUBLISHED_FOLDER = re.compile(rf"(.*/version=(\d+)_\w+)/{_MARKER}")
+# The folders that make up a version, within the table's own and oldest first, with how many writes each holds.
+Parts = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -37,69 +39,123 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     rebalance: bool = True
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each published version, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.path}/version=*/{_MARKER}")
-        matches = filter(None, map(_PUBLISHED_FOLDER.fullmatch, markers))
-        return dict(sorted((int(match[2]), match[1]) for match in matches))
+    @property
+    def versions(self) -> Markers:
+        """The markers of the published versions."""
+        return Markers(self.spark, f"{self.path}/_published")
+
+    def folders(self, version: int | None = None) -> list[str]:
+        """The folders that hold the table as of ``version``, by default the latest. It needs no others."""
+        return [f"{self.path}/{part}" for part in self._parts(version)]
 
     def publish(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``version``, by default the next, and return its rows; 0 if it was published before."""
-        published = self.versions()
-        if version in published:
-            return 0
+        latest = self.versions.highest()
         if version is None:
-            version = max(published, default=-1) + 1
-        folder = f"{self.path}/version={version:08d}_{uuid.uuid4().hex[:12]}"
+            version = 0 if latest is None else latest + 1
+        elif version in self.versions:
+            return 0
+        elif latest is not None and version < latest:
+            raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
+        name, rows = self._write(df, version)
+        self.versions.add(version, json.dumps(self._combined(self._parts(latest), name, version)))
+        return rows
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest. Before its first version it is empty."""
+        return self._valid(self._scan(self.folders(version)))
+
+    def check_types(self) -> None:
+        """Raise ``SchemaError`` if any current file differs from the declared schema."""
+        filled = [folder for folder in self.folders() if filesystem.names_in(self.spark, folder)]
+        check_stored_types(self.spark, filled, self.schema, self.partition_by)
+
+    def _parts(self, version: int | None) -> Parts:
+        number = self.versions.highest(version)
+        return {} if number is None else json.loads(self.versions[number])
+
+    def _write(self, df: DataFrame, version: int) -> tuple[str, int]:
+        name = f"version={version:012d}_{uuid.uuid4().hex[:12]}"
         rows = enforce_schema(df, self.schema)
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**NO_SUCCESS_FILE)
-        writer.partitionBy(*self.partition_by).parquet(folder)
-        filesystem.create_file(self.spark, f"{folder}/{_MARKER}")
-        return written.get["rows"]
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        return name, written.get["rows"]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the latest. Before its first version it is empty."""
-        folders = [path for number, path in self.versions().items() if version is None or number <= version]
-        current = self._current(folders)
-        if not current:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*current).select(*self.schema.names)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders, each with the ``version`` in its folder's name."""
+        layout = struct(self.schema, version=STRING)
+        if not folders:
+            return empty_frame(self.spark, layout)
+        return self.spark.read.schema(layout).option("basePath", self.path).parquet(*folders)
 
-    def check_types(self) -> None:
-        """Raise ``SchemaError`` if the newest files differ from the declared schema."""
-        for folder in list(self.versions().values())[-1:]:
-            leaves = filesystem.glob(self.spark, folder + "/*=*" * len(self.partition_by))
-            if leaves:
-                check_stored_types(self.spark, leaves[-1], self.schema, self.partition_by)
+    def _valid(self, scanned: DataFrame) -> DataFrame:
+        """The scanned rows that no later write has replaced."""
+        return scanned.select(*self.schema.names)
 
-    def _current(self, folders: list[str]) -> list[str]:
-        """The paths that make up the table, given its version folders from oldest to newest."""
-        return folders[-1:]
+    def _combined(self, earlier: Parts, name: str, version: int) -> Parts:
+        """What the table consists of once the folder ``name`` has been written."""
+        return {name: 1}
 
 
+@dataclass(frozen=True)
 class BatchTable(VersionedTable):
-    """A table that each write adds to. Numbering the writes makes an append safe to repeat."""
+    """A table that each write adds to. Numbering the writes makes an append safe to repeat.
 
-    def _current(self, folders: list[str]) -> list[str]:
-        return folders
+    Whenever ``merge_after`` folders hold equally many writes, they are merged into one. So a read after n writes
+    opens some ``merge_after`` * log(n) folders at most, and a row is rewritten log(n) times.
+    """
+
+    merge_after: int = 16
+
+    def _combined(self, earlier: Parts, name: str, version: int) -> Parts:
+        parts = earlier | {name: 1}
+        while len(peers := [part for part in parts if parts[part] == parts[name]]) >= self.merge_after:
+            rows = self._valid(self._scan([f"{self.path}/{part}" for part in peers]))
+            name, _ = self._write(rows, version)
+            parts[name] = sum(parts.pop(part) for part in peers)
+        return parts
+
+
+@dataclass(frozen=True)
+class KeyedTable(BatchTable):
+    """A table in which each write replaces all rows of the keys that it has, and stores nothing else."""
+
+    key: str = field(kw_only=True)
+
+    def read_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of the keys in another frame. If that is stored and small, no other row is shuffled."""
+        return self._valid(self._scan(self.folders(version)).join(keys.select(self.key), self.key, "left_semi"))
+
+    def _valid(self, scanned: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("version")))
+        return super()._valid(scanned.withColumn("_age", age).where("_age = 1"))
 
 
 class PartitionTable(VersionedTable):
-    """A table in which each write replaces the partitions that it has rows for, and keeps the others."""
-
-    def _current(self, folders: list[str]) -> list[str]:
-        depth = len(self.partition_by)
-        visible = set(folders)
-        newest = {}
-        for path in filesystem.glob(self.spark, f"{self.path}/version=*" + "/*=*" * depth):
-            folder, *partition = path.rsplit("/", depth)
-            if folder in visible:
-                newest[tuple(partition)] = path
-        return list(newest.values())
+    """A table in which each write replaces the top-level partitions that it has rows for, and keeps the others."""
+
+    def _combined(self, earlier: Parts, name: str, version: int) -> Parts:
+        written = [part for part in filesystem.names_in(self.spark, f"{self.path}/{name}") if "=" in part]
+        kept = [part for part in earlier if part.partition("/")[2] not in written]
+        return dict.fromkeys([*kept, *(f"{name}/{part}" for part in written)], 1)
+
+
+class RewritableTable(Table):
+    """A growing table that maintenance can replace whole. Reads and appends then go to the replacement."""
+
+    @property
+    def _rewrites(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}_rewritten", self.schema, self.partition_by)
+
+    def folder(self) -> str:
+        return next(iter(self._rewrites.folders()), self.path)
+
+    def publish(self, df: DataFrame) -> int:
+        """Replace all rows and return their number. Until that is complete, the earlier rows are read."""
+        return self._rewrites.publish(df)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

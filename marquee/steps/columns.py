@@ -16,7 +16,7 @@ def _per_film_row(data: Dataset, **derived: Column) -> DataFrame:
 
 
 def _listing_records(data: Dataset) -> DataFrame:
-    return bronze.parse_listing_files(data.for_parsing("listing_files")).where("ingest_seq IS NOT NULL")
+    return bronze.parse_listing_files(data["listing_files"]).where("ingest_seq IS NOT NULL")
 
 
 def project_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def project_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven members of each film document, with null for one that is absent or mistyped."""
-    named = bronze.name_detail_files(Dataset(spark, data_dir).for_parsing("detail_files"))
+    named = bronze.name_detail_files(Dataset(spark, data_dir)["detail_files"])
     accepted, _ = bronze.split_detail_files(bronze.parse_detail_files(named))
     return accepted
 

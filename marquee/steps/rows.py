@@ -22,7 +22,7 @@ def drop_null_any(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed films whose details are neither in bronze nor landed."""
     data = Dataset(spark, data_dir)
-    return extract.fetch_worklist(data.for_parsing("listing_files"), data["bronze_movies"], data["detail_files"])
+    return extract.fetch_worklist(data["listing_files"], data["bronze_movies"], data["detail_files"])
 
 
 def new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:

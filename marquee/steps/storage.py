@@ -42,7 +42,7 @@ def land_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first successful answer of every film that was asked for, once."""
     lake, responses = Lake.scratch(spark), Dataset(spark, data_dir)["detail_responses"]
-    extract.land_details(lake, responses, responses, dt.date.today())
+    extract.land_details(lake, extract.not_landed(lake, responses), responses, dt.date.today())
     return lake.raw_details.read().select("movie_id", "file_name", "content")
 
 

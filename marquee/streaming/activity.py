@@ -14,7 +14,7 @@ from marquee.operators.calendar import on_days
 from marquee.operators.cleaning import nans_to_nulls
 from marquee.runtime.workspace import materialize, persisted, setting, side_by_side
 from marquee.schemas import BINARY, DATE, DOUBLE, LOAD_ORDER, LONG, SNAPSHOT_KEY, struct
-from marquee.sources.versioned import BatchTable, PartitionTable, VersionedTable
+from marquee.sources.versioned import BatchTable, KeyedTable, PartitionTable, VersionedTable
 from marquee.streaming.job import StreamJob
 
 
@@ -143,7 +143,7 @@ class DailyVolume(StreamJob):
             return super().start(*streams, every=every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.summaries.versions():
+        if batch_id in self.summaries.versions:
             # Nothing is left to store, but Spark commits its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -163,18 +163,18 @@ class ListingRuns(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         run = struct(movie_id=LONG, start_date=DATE, end_date=DATE, days=T.ArrayType(DATE), peak_popularity=DOUBLE)
-        self.runs = VersionedTable(spark, f"{path}/runs", run)
+        self.runs = KeyedTable(spark, f"{path}/runs", run, key="movie_id")
 
     def prepare(self, listings: DataFrame) -> DataFrame:
         return nans_to_nulls(views.keyed(listings).select(*self.inputs[0].names))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy(*SNAPSHOT_KEY).agg(F.max("popularity").alias("peak_popularity"))
+        per_day = materialize(batch.groupBy(*SNAPSHOT_KEY).agg(F.max("popularity").alias("peak_popularity")))
         one_day_runs = per_day.selectExpr("movie_id", "run_date", "run_date", "array(run_date)", "peak_popularity")
         by_start = Window.partitionBy("movie_id").orderBy("start_date")
         reached = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         runs = (
-            self.runs.read(batch_id - 1)
+            self.runs.read_for(per_day, batch_id - 1)
             .union(one_day_runs)
             .withColumn("after_gap", F.datediff("start_date", reached) > self.longest_gap)
             .withColumn("run_no", F.count_if("after_gap").over(by_start))

@@ -11,9 +11,9 @@ from marquee.operators.calendar import distinct_days, on_days
 from marquee.operators.columns import literal_array, with_cuts_below
 from marquee.operators.keys import first_per_key
 from marquee.quality.loads import first_loads
-from marquee.runtime.workspace import persisted
+from marquee.runtime.workspace import materialize
 from marquee.schemas import DATE, INT, LOAD_ORDER, LONG, SNAPSHOT_KEY, STRING, struct
-from marquee.sources.versioned import BatchTable, VersionedTable
+from marquee.sources.versioned import BatchTable, KeyedTable, VersionedTable
 from marquee.streaming.job import StreamJob
 
 
@@ -98,21 +98,21 @@ class VoteMilestones(StreamJob):
         super().__init__(spark, path)
         alert = struct(movie_id=LONG, milestone=INT, run_date=DATE, vote_count=LONG, previous_high=LONG)
         self.alerts = BatchTable(spark, f"{path}/alerts", alert)
-        self.highs = VersionedTable(spark, f"{path}/highs", struct(movie_id=LONG, vote_count=LONG))
+        self.highs = KeyedTable(spark, f"{path}/highs", struct(movie_id=LONG, vote_count=LONG), key="movie_id")
 
     def prepare(self, listings: DataFrame) -> DataFrame:
         return listings.select(*self.inputs[0].names).dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.highs.read(batch_id - 1)
-        counts = earlier.union(batch.select(*earlier.columns))
-        self.highs.publish(counts.groupBy("movie_id").agg(F.max("vote_count").alias("vote_count")), batch_id)
+        reported = materialize(batch.groupBy("movie_id").agg(F.max("vote_count").alias("vote_count")))
+        earlier = self.highs.read_for(reported, batch_id - 1).withColumnRenamed("vote_count", "earlier")
+        risen = materialize(reported.join(earlier, "movie_id", "left").where("earlier IS NULL OR vote_count > earlier"))
+        self.highs.publish(risen, batch_id)
         # Only the films that passed a milestone in this batch have their rows put in order.
-        reached = self._reached(self.highs.read(batch_id))
-        newly_reached = reached.join(self._reached(earlier), ["movie_id", "milestone"], "left_anti")
-        with persisted(newly_reached.select("movie_id")) as films:
-            rows, highs = (frame.join(films, "movie_id", "left_semi") for frame in (batch, earlier))
-            self.alerts.publish(self._alerts(rows, highs), batch_id)
+        crossings = (f"{milestone} BETWEEN coalesce(earlier, 0) + 1 AND vote_count" for milestone in self.milestones)
+        passed = risen.where(" OR ".join(crossings))
+        highs = passed.selectExpr("movie_id", "earlier AS vote_count").dropna()
+        self.alerts.publish(self._alerts(batch.join(passed, "movie_id", "left_semi"), highs), batch_id)
 
     def _alerts(self, rows: DataFrame, highs: DataFrame) -> DataFrame:
         # Only the first report of a count can set a high, and beyond the last milestone only the first report

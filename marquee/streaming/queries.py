@@ -17,11 +17,11 @@ def _loads(data: Dataset) -> list[DataFrame]:
 
 
 def _files(data: Dataset) -> list[DataFrame]:
-    return ascending_parts(data.for_parsing("listing_files"), "file_id", DELIVERIES)
+    return ascending_parts(data["listing_files"], "file_id", DELIVERIES)
 
 
 def _answers(data: Dataset) -> list[DataFrame]:
-    return ascending_parts(data.for_parsing("detail_responses"), "response_id", DELIVERIES)
+    return ascending_parts(data["detail_responses"], "response_id", DELIVERIES)
 
 
 def stream_bronze_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

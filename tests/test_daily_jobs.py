@@ -1,6 +1,7 @@
 """What the daily jobs store, refuse and report. All films, documents and broken files here are made up."""
 
 import datetime as dt
+import http.client
 import json
 import math
 import os
@@ -63,6 +64,28 @@ def test_only_pending_films_are_fetched_again(spark, lake):
     assert_rows(lake.raw_details.read().select("file_name", "content"), landed)
 
 
+def test_a_cut_off_answer_leaves_one_film_pending_and_lands_the_rest(spark, lake):
+    def fetch(film):
+        if film == 3:
+            raise http.client.IncompleteRead(b"{")
+        return 200, "{}"
+
+    assert extract.fetch_details(lake, frame(spark, zip(range(10)), "movie_id long"), fetch, day(1), 2) == 9
+    assert_rows(lake.pending_films.read(), [(3, 1, None, day(1))])
+
+
+def test_valid_json_past_the_limits_of_the_parser_is_reported_as_such(spark, lake):
+    deep = '{"id": 1, "x": %s}' % ("[" * 1100 + "]" * 1100)
+    valid = [deep, '{"x": "%s"}' % ("a" * 21_000_000), '{"x": %s}' % ("1" * 1200), '{"%s": "]"}' % ("k" * 60_000)]
+    files = documents(spark, **{f"movie_{number}": text for number, text in enumerate([*valid, deep[:-1], "{}"])})
+    assert bronze.load_detail_files(lake, files, day(1)) == 1
+    assert_rows(lake.rejected_details.read().select("name_id", "reason"), enumerate(["too_large"] * 4 + ["bad_json"]))
+    listing = frame(spark, [(1, 1, "now_playing_20240101.json", f"[{deep}]")], schemas.LISTING_FILES)
+    assert_rows(bronze.check_listing_files(listing).select("reason"), [("too_large",)])
+    with pytest.raises(Exception, match="past the limits"):
+        extract.sightings(listing).collect()
+
+
 def test_one_day_of_a_folder_loads_in_feed_order_and_bad_files_are_quarantined(lake, tmp_path):
     contents = {"10": [record(1, 9.0)], "2": [record(1, 3.0), record(None)], "3": [record(4), {"id": 5}], "4": []}
     for feed, records in contents.items():

@@ -77,7 +77,8 @@ def test_text_is_json_only_if_it_is_exactly_one_value(check):
 @pytest.mark.parametrize(
     "kind, cases",
     [
-        (LONG, [("7", 7), ('"7"', None), ("7.5", None), ("7.0", None), ("true", None), (str(2**63), None)]),
+        (LONG, [("7", 7), ('"7"', None), ("7.5", None), ("true", None), (str(2**63), None)]),
+        (LONG, [("120.0", 120), ("-1e2", -100), ('"7.0"', None), ("1e-2", None), ("1e400", None)]),
         (DOUBLE, [("7", 7.0), ("0.1", 0.1), ("1e-3", 0.001), ('"7"', None), ('"NaN"', None), ("true", None)]),
         (STRING, [('"\\u00e9"', "é"), ('""', ""), ("7", None), ("[]", None), ("null", None)]),
         (T.ArrayType(struct(id=LONG)), [('[{"id": 1}, 2, null, {}]', [(1,), None, None, (None,)]), ('"[]"', None)]),

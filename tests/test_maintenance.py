@@ -24,6 +24,13 @@ def test_repeated_increments_change_nothing(spark, data, tmp_path, kind, sql):
     assert_rows(kind(spark, str(tmp_path)).read(), sql_rows(sql, data.folder))
 
 
+def test_an_upsert_writes_only_the_films_of_its_increment(spark, tmp_path):
+    current = CurrentListing(spark, str(tmp_path))
+    increments = [[(film, "A", 5.0, 1, 1.0, day(load), load, film) for film in range(50 // load**5)] for load in (1, 2)]
+    assert [current.apply(frame(spark, rows, schemas.BRONZE_LISTINGS)) for rows in increments] == [50, 1]
+    assert_rows(current.read().groupBy("first_date", "last_date").count(), [(day(1), day(1), 49), (day(1), day(2), 1)])
+
+
 def test_a_late_day_corrects_the_row_after_it_and_writes_nothing_else(spark, tmp_path):
     def load(batch, *rows):
         listings = [(1, "A", rating, 10, 1.0, day(number), batch, number) for number, rating in rows]

@@ -6,7 +6,8 @@ import pytest
 
 from marquee import catalog, views
 from marquee.operators.keys import look_up
-from marquee.plans import bronze, extract
+from marquee.plans import bronze, dimensions, extract
+from marquee.plans.lake import Lake
 from marquee.sources.dataset import Dataset
 
 QUERIES = catalog.queries()
@@ -80,3 +81,14 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(plan, data):
     movies, codes = data["bronze_movies"], data["language_codes"].toDF("original_language", "name")
     assert "BroadcastHashJoin" in plan(look_up(movies, codes, "original_language", "movie_id"))
     assert "Broadcast" not in plan(look_up(movies, codes, "original_language", "movie_id", broadcast_bytes=100))
+
+
+def test_films_with_known_codes_are_dropped_before_any_shuffle(plan, data, tmp_path):
+    lake, movies, ledger = Lake(data.spark, str(tmp_path)), data["bronze_movies"], data["movie_ledger"]
+    first = dimensions.NewCodes.find(lake, movies, ledger)
+    assert first.insert_countries(data["country_codes"]) and first.insert_languages(data["language_codes"])
+    unseen = dimensions.unseen_codes(lake, movies, ledger, ["dim_countries", "dim_languages"])
+    text = plan(unseen)
+    assert unseen.isEmpty() and set(re.findall(r"hashpartitioning\((\w+)", text)) == {"movie_id"}
+    steps = re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")

@@ -1,5 +1,6 @@
-"""Every query against its plain SQL in DuckDB, on the supplied tables, on odd rows and on no rows at all."""
+"""Every query against its plain SQL in DuckDB: on the supplied tables, on odd rows, and with tables left empty."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,8 +8,15 @@ import pytest
 from marquee import catalog
 from marquee.plain_sql import has_sql, sql_for
 from marquee.runtime.workspace import side_by_side
+from marquee.sources.dataset import INPUT_TABLES
+from tests import odd_tables
 from tests.support import assert_matches_sql
 
+
+def tables_of(name: str) -> list[str]:
+    return sorted(INPUT_TABLES.keys() & re.findall(r"\w+", sql_for(name))) if has_sql(name) else []
+
+
 QUERIES = catalog.queries()
 CASES = [
     (folder, name)
@@ -16,11 +24,14 @@ CASES = [
     for name in QUERIES
     if has_sql(name) or folder == "empty_dir"
 ]
+CASES += [(f"no_{table}", name) for name in QUERIES if len(tables := tables_of(name)) > 1 for table in tables]
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def checks(request, spark, tmp_path_factory):
     """Start the selected checks together: on tables this small, one query leaves most cores idle."""
+    odd = odd_tables.build()
+    gaps = {f"no_{table}": odd_tables.write(tmp_path_factory.mktemp("gap"), odd | {table: []}) for table in INPUT_TABLES}
 
     def check(name: str, data_dir: str) -> None:
         result = QUERIES[name](spark, data_dir)
@@ -34,7 +45,10 @@ def checks(request, spark):
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.originalname == "test_result"]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(on_own_thread, case[1], request.getfixturevalue(case[0])) for case in selected}
+    yield {
+        (folder, name): pool.submit(on_own_thread, name, gaps.get(folder) or request.getfixturevalue(folder))
+        for folder, name in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -4,12 +4,13 @@ import json
 
 import pytest
 
-from marquee import cli
+from marquee import cli, schemas
 from marquee.plans.lake import Lake
 from marquee.plans.refresh import STAGES, StageError, refresh
-from marquee.plans.services import LoggedService
+from marquee.plans.services import LiveService, LoggedService
 from marquee.sources.dataset import Dataset
-from tests.support import assert_rows, day, files_under
+from marquee.sources.fetch import NOT_REQUESTED
+from tests.support import assert_rows, day, files_under, frame
 
 TABLES = ("silver_snapshots", "silver_details", "ledger", "dim_countries", "dim_languages", "dim_genres")
 
@@ -35,7 +36,7 @@ def test_a_failed_stage_stops_the_run_and_a_restart_ends_like_an_undisturbed_run
     outcomes = [(stage, "completed", None) for stage in STAGES[:3]]
     outcomes.append(("bronze_details", "failed", "OSError: disk full"))
     assert_rows(lake.stage_log.read().select("stage", "outcome", "error"), outcomes)
-    assert not lake.silver_snapshots.versions()
+    assert not lake.silver_snapshots.folders()
 
     landed = files_under(f"{lake.root}/raw")
     for stage in STAGES:
@@ -55,6 +56,55 @@ def test_documents_of_an_abandoned_day_load_with_the_next(run, lake):
     assert 0 < loaded == lake.raw_details.read().count() - lake.rejected_details.read().count()
 
 
+def page_of(*films: int, **totals: int) -> str:
+    records = [{"id": film, "title": "A", "vote_average": film, "vote_count": 1, "popularity": 1} for film in films]
+    return json.dumps({"results": records, **totals})
+
+
+def logged(spark, listed: dict[int, tuple]) -> LoggedService:
+    """One feed that lists some films on each day, all of which have a document."""
+    pages = [(number, 1, day(number), 1, 200, page_of(*films)) for number, films in listed.items()]
+    documents = [(film, film, day(1), 200, json.dumps({"id": film, "runtime": 90})) for film in range(10)]
+    return LoggedService(frame(spark, pages, schemas.LISTING_PAGES), frame(spark, documents, schemas.DETAIL_RESPONSES))
+
+
+def test_documents_of_an_abandoned_backfill_load_with_a_later_day(spark, lake):
+    service, loading = logged(spark, {1: (1,), 2: (2,), 3: (1, 3)}), [*STAGES[:2], "bronze_details"]
+    for number, stages in ((2, loading), (1, STAGES[:2]), (3, loading)):
+        refresh(spark, lake.root, [day(number)], service, "", "", stages)
+    assert_rows(lake.bronze_movies.read().select("movie_id"), [(1,), (2,), (3,)])
+
+
+def test_runs_after_maintenance_read_and_extend_the_maintained_tables(spark, lake, tmp_path):
+    service, plain = logged(spark, {1: (1, 2, 2, 3), 2: (3, 4, 5)}), Lake(spark, str(tmp_path / "plain"))
+    refresh(spark, plain.root, [day(1), day(2)], service, "", "", STAGES[0:5:2])
+    refresh(spark, lake.root, [day(1)], service, "", "", STAGES[:6])
+    (tmp_path / "movie_1.json").write_text('{"id": 1, "runtime": 120}')
+    cli.main(["compact", lake.root])
+    cli.main(["edit", lake.root, "--details", str(tmp_path)])
+    refresh(spark, lake.root, [day(2)], service, "", "", STAGES[:6])
+    assert_rows(lake.silver_snapshots.read(), plain.silver_snapshots.read().collect())
+    assert_rows(Dataset(spark, lake.root)["bronze_listings"].select("movie_id"), zip([1, 2, 3, 3, 4, 5]))
+    assert_rows(lake.silver_details.read().select("movie_id", "runtime"), enumerate([120, 90, 90, 90, 90], start=1))
+
+
+@pytest.mark.parametrize("limit", [None, 4])
+def test_live_listings_are_fetched_to_their_end_or_refusal_and_a_cut_is_reported(spark, lake, tmp_path, limit):
+    lengths = {1: 7, 2: 7, 3: 4}
+    bodies = {(feed, n): page_of(n, total_results=last) for feed, last in lengths.items() for n in range(1, last + 1)}
+
+    def fetch_page(feed, page_no):
+        (tmp_path / f"asked-{feed}-{page_no}").touch(exist_ok=False)
+        return (429, None) if (feed, page_no) == (2, 2) else (200, bodies[feed, page_no])
+
+    service = LiveService(frame(spark, zip(lengths), "feed_id long"), fetch_page, fetch_page, limit, connections=2)
+    refresh(spark, lake.root, [day(1)], service, "", "", STAGES[:1])
+    assert_rows(lake.raw_listings.read().select("feed_id", "page_count"), [(1, limit or 7), (2, 1), (3, 4)])
+    problems = lake.listing_problems.read().select("feed_id", "stopped_page", "stopped_status")
+    assert_rows(problems, [(2, 2, 429), *([(1, 5, NOT_REQUESTED)] if limit else [])])
+    assert len(list(tmp_path.glob("asked-*"))) == (limit or 7) + 2 + 4
+
+
 def test_an_unknown_stage_is_refused(run, lake):
     with pytest.raises(ValueError, match="gold"):
         run(lake.root, stages=["gold"])
@@ -81,7 +131,8 @@ def test_a_live_day_from_the_command_line(spark, tmp_path, capsys):
     assert_rows(lake.dim_languages.read(), [(1, "na", "Naese")])
     assert_rows(lake.pending_films.read().select("movie_id"), [(2,), (3,)])
     cli.main(["profile", lake.root])
-    assert "missing:vote_average" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("missing:vote_average", "dim_genres", "dim_countries", "Naese", "Sin título"))
     cli.main(["query", "details_lag", "--data-dir", lake.root, "--output", str(tmp_path / "lag")])
     assert_rows(spark.read.parquet(str(tmp_path / "lag")), [(day(1), 3, 1, 0, 2, None, None)])
 

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.cleaning import SchemaError
-from marquee.runtime import workspace
+from marquee.runtime import filesystem, workspace
 from marquee.schemas import INT, STRING, struct
 from marquee.sources.csv_files import read_csv
 from marquee.sources.dataset import Dataset
 from marquee.sources.fetch import fetch_each, http_get
+from marquee.sources.markers import Markers
 from marquee.sources.raw_files import scan_detail_files, scan_listing_files, write_files
 from marquee.sources.tables import Table, merge_insert
-from marquee.sources.versioned import BatchTable, PartitionTable, VersionedTable
+from marquee.sources.versioned import BatchTable, KeyedTable, PartitionTable, VersionedTable
 from tests.support import assert_rows, files_under, frame
 
 PAIRS = struct(n=INT, part=STRING)
@@ -59,7 +60,7 @@ def test_an_unreadable_table_is_an_error_and_not_empty(spark, path):
 
 def test_only_optional_input_tables_may_be_missing(spark, path):
     data = Dataset(spark, path, optional=["listing_files"])
-    assert data.for_parsing("listing_files").count() == 0
+    assert data["listing_files"].count() == 0
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         data["bronze_movies"]
 
@@ -93,6 +94,51 @@ def test_versions_appear_whole_and_only_once(spark, path, kind, expected):
     assert_rows(table.read(version=0), first)
 
 
+@pytest.mark.parametrize("position", ["a", "m", "z"])
+def test_one_mistyped_file_anywhere_fails_the_type_check(spark, path, position):
+    rows = frame(spark, [(1, "a"), (2, "m"), (3, "z")], PAIRS)
+    growing, versioned = Table(spark, f"{path}/a", PAIRS, ["part"]), VersionedTable(spark, f"{path}/b", PAIRS, ["part"])
+    growing.append(rows)
+    versioned.publish(rows)
+    for table, folder in ((growing, growing.folder()), (versioned, *versioned.folders())):
+        frame(spark, [("text",)], "n string").write.mode("append").parquet(f"{folder}/part={position}")
+        with pytest.raises(SchemaError):
+            table.check_types()
+
+
+def test_the_latest_of_many_markers_is_found_in_three_short_listings(spark, path, monkeypatch):
+    markers, listed, names_in = Markers(spark, path), [], filesystem.names_in
+    assert markers.highest() is None
+    for number in (3, 99, 100, 250, 9_999, 10_000, 123_456):
+        markers.add(number, f"text {number}")
+    assert [markers.highest(limit) for limit in (2, 99, 249, 123_455)] == [None, 99, 100, 10_000]
+    monkeypatch.setattr(filesystem, "names_in", lambda *where: listed.append(where) or names_in(*where))
+    assert markers[markers.highest()] == "text 123456" and len(listed) == 3
+    with pytest.raises(FileExistsError):
+        markers.add(3)
+
+
+def test_many_batches_are_read_from_few_folders(spark, path):
+    added = BatchTable(spark, f"{path}/added", PAIRS, ["part"], rebalance=False, merge_after=2)
+    keyed = KeyedTable(spark, f"{path}/keyed", PAIRS, merge_after=2, key="part")
+    batches = [[(number, "abc"[number % 3])] * 2 for number in range(5)]
+    for rows in batches:
+        for table in (added, keyed):
+            table.publish(frame(spark, rows, PAIRS))
+    assert len(added.folders()) == len(keyed.folders()) == 2
+    assert_rows(added.read(), sum(batches, []))
+    assert_rows(added.read(version=2), sum(batches[:3], []))
+    assert_rows(keyed.read(), sum(batches[2:], []))
+    assert_rows(keyed.read_for(frame(spark, [("b",)], "part string"), version=3), batches[1])
+
+
+def test_files_of_zero_bytes_are_found_among_many(spark, tmp_path):
+    files = [(f"movie_{number}.json", "" if number % 7 < 2 else "{}") for number in range(40)]
+    for name, content in files:
+        (tmp_path / name).write_text(content)
+    assert_rows(scan_detail_files(spark, str(tmp_path)).drop("landed_at"), files)
+
+
 def test_latin1_lookup_with_crlf_and_extra_columns(spark, tmp_path):
     lookup = tmp_path / "codes.csv"
     lookup.write_bytes('extra,country_common,iso2\r\n1,"Île ""A"", Nord",NA\r\n2,, x \r\n'.encode("latin-1"))

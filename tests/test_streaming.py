@@ -45,7 +45,7 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(data, tmp_path, monkey
     create_file = filesystem.create_file
 
     def crash_before_publishing(spark, path, *content):
-        if f"/{victim}/version=00000001" in path:
+        if f"/{victim}/_published/0/0/1." in path:
             raise OSError("lost the machine")
         create_file(spark, path, *content)
 
@@ -110,3 +110,13 @@ def test_a_late_row_joins_two_runs(spark, tmp_path):
 
     assert_rows(deliver(1, 4, 8), [(1, day(1), day(4), 2, 4.0), (1, day(8), day(8), 1, 8.0)])
     assert_rows(deliver(5), [(1, day(1), day(8), 4, 8.0)])
+
+
+@pytest.mark.parametrize("kind, state", [(activity.ListingRuns, "runs"), (listings.VoteMilestones, "highs")])
+def test_a_batch_for_one_film_writes_only_that_film(spark, data, tmp_path, kind, state):
+    everyone = [(film, "A", 5.0, 10, 1.0, day(1), 1, film) for film in range(50)]
+    deliveries = [everyone, [(7, "A", 5.0, 200, 1.0, day(2), 2, 1)]]
+    job = kind(spark, str(tmp_path))
+    replay(job, [frame(spark, rows, data["bronze_listings"].schema) for rows in deliveries])
+    assert_rows(spark.read.parquet(getattr(job, state).folders()[-1]).select("movie_id"), [(7,)])
+    assert getattr(job, state).read().count() == 50
