@@ -2,18 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import broadcast_if_few, identity, stored_keys, text_digest, texts_of
 from marquee.llm.shingle_weights import count_shingles, weighted_vectors
-from marquee.llm.weighted_minhash import band_keys, common_weight
+from marquee.llm.weighted_minhash import band_keys, common_weight, spanning_links
 from marquee.operators.graph import connected_components
-from marquee.operators.keys import top_per_key
-from marquee.runtime.workspace import materialize, materialize_counted, materialize_measured
+from marquee.operators.keys import first_per_key
+from marquee.runtime.workspace import materialize, materialize_measured
 
-# Up to this many rows per key, Spark picks the top ones before it shuffles.
-_MOST_PIVOTS = 1000
+# A bucket is cut into blocks of about this many shingles, and a task compares two blocks at a time.
+BLOCK_SHINGLES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,14 @@ class Similarity:
     bands: int = 20
     rows: int = 4
 
+    @property
+    def lowest(self) -> float:
+        """The threshold, less an allowance for rounding."""
+        return self.threshold - 1e-9
+
     def reached_by(self, common: str, union: str) -> str:
-        """SQL for whether a ratio of weights meets the threshold, allowing for rounding."""
-        return f"{common} >= {self.threshold - 1e-9}D * ({union})"
+        """SQL for whether a ratio of weights meets the threshold."""
+        return f"{common} >= {self.lowest}D * ({union})"
 
 
 def _contenders(texts: DataFrame, members: DataFrame, private: DataFrame, similarity: Similarity) -> DataFrame:
@@ -52,76 +57,89 @@ def _bucketed(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node once per band, in the ``bucket`` of its samples. Its private shingles act as one feature."""
     features = F.expr("IF(private > 0, array_append(shingles, xxhash64(digest)), shingles)")
     weights = F.expr("IF(private > 0, array_append(weights, private), weights)")
-    buckets = F.explode(band_keys(features, weights, similarity.bands, similarity.rows))
-    return vectors.select("node", "shared", "private", buckets.alias("bucket"))
+    buckets = F.explode(band_keys(features, weights, similarity.bands, similarity.rows)).alias("bucket")
+    return vectors.select("node", "shared", "private", "total", F.size("shingles").alias("size"), buckets)
+
+
+def _stars(slots: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link each ``node`` to the ``pivot`` of each of its buckets that it is similar to; a pivot also to itself.
+
+    The pivot is the text of least ``oddity``, the share of its weight that is private. In a family of copies that
+    is the original, so the family is settled in about as many comparisons as it has members.
+    """
+    pivots = first_per_key(slots.withColumn("oddity", F.expr("private / total")), ["bucket"], ["oddity", "node"])
+    most_in_common = "least(p.shared, s.shared)"
+    pairs = (
+        pivots.alias("p")
+        .join(slots.alias("s"), "bucket")
+        .where("p.node <> s.node")
+        .where(similarity.reached_by(most_in_common, f"p.total + s.total - {most_in_common}"))
+        .selectExpr("s.node", "p.node AS pivot", "oddity")
+        .distinct()
+    )
+    sides = vectors.select("node", "shingles", "weights", "total")
+    compared = pairs.join(sides, "node").join(sides.toDF("pivot", "pivot_shingles", "pivot_weights", "other"), "pivot")
+    common = common_weight(*map(F.col, ("shingles", "weights", "pivot_shingles", "pivot_weights")))
+    similar = compared.withColumn("common", common).where(similarity.reached_by("common", "total + other - common"))
+    return similar.selectExpr("pivot", "oddity", "explode(array(node, pivot)) AS node").distinct()
 
 
 def _undecided(slots: DataFrame, similarity: Similarity) -> DataFrame:
-    """The slots in buckets with several components, marked whether they lie ``outside`` the largest.
+    """The slots in buckets with several labels, marked whether they lie ``outside`` the most common one.
 
-    A node is left out if even the lightest of its bucket would add too much weight of its own to the pair.
+    A node is left out if even the lightest of its bucket would add too much weight of its own to the pair. Each
+    row tells into how many ``blocks`` its bucket is to be cut, and into how many the outside part.
     """
-    parts = slots.groupBy("bucket", "component").agg(
-        F.expr("struct(count(*) AS size, min(private / (shared + private)) AS oddity) AS standing"),
-        F.expr("min(shared + private) AS lightest"),
-        F.expr("min(private) AS plainest"),
+    parts = slots.groupBy("bucket", "label").agg(
+        F.sum("size").alias("size"), F.min("total").alias("lightest"), F.min("private").alias("plainest")
     )
     mixed = parts.groupBy("bucket").agg(
-        F.expr("max(struct(standing, component)).component AS largest"),
+        F.expr("max(struct(size, label)).label AS most_common"),
         F.expr("min(lightest) AS lightest"),
         F.expr("min(plainest) AS plainest"),
-        F.expr("count(*) AS components"),
+        F.expr("count(*) AS labels"),
+        F.expr(f"sum(size) div {BLOCK_SHINGLES} + 1 AS blocks"),
+        F.expr(f"(sum(size) - max(size)) div {BLOCK_SHINGLES} + 1 AS outside_blocks"),
     )
     return (
-        slots.join(mixed.where("components > 1"), "bucket")
+        slots.join(mixed.where("labels > 1"), "bucket")
         .where(similarity.reached_by("shared", "private + greatest(lightest, shared + plainest)"))
-        .selectExpr("bucket", "node", "component", "shared", "private", "component <> largest AS outside")
+        .selectExpr("bucket", "node", "label", "blocks", "outside_blocks", "label <> most_common AS outside")
     )
 
 
-def _verified(pivots: DataFrame, slots: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (``node``, ``pivot``) of one bucket and different components that are similar enough."""
-    most_in_common = "least(p.shared, s.shared)"
-    pairs = (
-        pivots.alias("p")
-        .join(slots.alias("s"), "bucket")
-        .where("p.component <> s.component")
-        .where(similarity.reached_by(most_in_common, f"p.shared + p.private + s.shared + s.private - {most_in_common}"))
-        .selectExpr("s.node", "p.node AS pivot")
-        .distinct()
+def _bridges(undecided: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the outside nodes of each bucket with all its nodes, block by block, and tie the labels that meet."""
+    weighted = undecided.join(vectors.select("node", "shingles", "weights", "total"), "node")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        place = f"pmod(xxhash64(node), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
+        placed = rows.selectExpr("bucket", "label", "shingles", "weights", "total", *place)
+        # Both sides come from one frame, and Spark can tell their columns apart only once they are named anew.
+        return placed.toDF(*placed.columns).groupBy("bucket", "outside_block", "block")
+
+    outsiders = dealt(weighted.where("outside"), "outside_block", "block")
+    return outsiders.cogroup(dealt(weighted, "block", "outside_block")).applyInArrow(
+        lambda asking, others: spanning_links(asking, others, similarity.lowest), "group long, node long"
     )
-    sides = vectors.selectExpr("node", "shingles", "weights", "shared + private AS total")
-    compared = pairs.join(sides, "node").join(sides.toDF("pivot", "pivot_shingles", "pivot_weights", "other"), "pivot")
-    common = common_weight(*map(F.col, ("shingles", "weights", "pivot_shingles", "pivot_weights")))
-    similar = compared.withColumn("common", common).where(similarity.reached_by("common", "total + other - common"))
-    return similar.select("node", "pivot")
 
 
 def _components(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node`` that is linked to another: similar, and in a bucket with it.
+    """The ``component`` of each ``node``, as if all pairs in every bucket had been compared.
 
-    Each pass compares a few pivots per bucket with those of its nodes that are not yet in their component, and
-    retires them. The first pivot is the bucket's most typical text, which settles a family of copies in as many
-    comparisons as it has members. Later ones come from outside the largest component. Passes go on until every
-    bucket is down to one component, so the result is that of comparing all pairs in all buckets.
+    Stars come first, and give every node the most typical pivot that it is linked to as its label. Nodes with one
+    label are connected already. So only the buckets that still have several labels are gone through, and there
+    only the pairs with a node outside the most common label.
     """
-    slots = materialize(_bucketed(vectors, similarity)).withColumn("component", F.col("node"))
-    links = slots.selectExpr("node", "node AS pivot").limit(0)
-    components, per_bucket = slots.select("node", "component").limit(0), 1
-    while True:
-        slots, found = materialize_measured(_undecided(slots, similarity), outside=F.count_if("outside"))
-        if not found["outside"]:
-            return components
-        typical_first = [F.expr("private / (shared + private)"), "node"]
-        pivots = top_per_key(slots.where("outside"), ["bucket"], typical_first, per_bucket)
-        new_links, count = materialize_counted(_verified(pivots, slots, vectors, similarity))
-        if count:
-            links = links.union(new_links)
-            ends = links.selectExpr("pivot AS group", "explode(array(node, pivot)) AS node")
-            components = connected_components(ends)
-        waiting = slots.join(pivots.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("component")
-        slots = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        per_bucket = min(32 * per_bucket, _MOST_PIVOTS)
+    slots = materialize(_bucketed(vectors, similarity))
+    stars = materialize(_stars(slots, vectors, similarity))
+    nearest = first_per_key(stars, ["node"], ["oddity", "pivot"])
+    labels = vectors.select("node").join(nearest, "node", "left").selectExpr("node", "coalesce(pivot, node) AS label")
+    labels = materialize(labels)
+    bridges = _bridges(materialize(_undecided(slots.join(labels, "node"), similarity)), vectors, similarity)
+    ties = stars.join(labels, "node").selectExpr("pivot AS group", "label AS node").union(bridges)
+    merged = connected_components(materialize(ties.distinct())).withColumnRenamed("node", "label")
+    return labels.join(merged, "label", "left").selectExpr("node", "coalesce(component, label) AS component")
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,11 +153,12 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = _contenders(texts, members, private, similarity)
     vectors = weighted_vectors(nodes, frequencies, corpus["documents"], similarity.width, similarity.idf_power)
     nodes = nodes.select("node", "digest")
-    vectors = materialize(vectors.join(nodes, "node")).where(similarity.reached_by("shared", "shared + private"))
+    vectors = materialize(vectors.join(nodes, "node")).where(similarity.reached_by("shared", "total"))
     linked = nodes.join(_components(vectors, similarity), "node").select("digest", "component")
 
     copies = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    copies = copies.join(linked, "digest", "left").withColumn("own", F.expr("struct(isnull(first_id), first_id, digest)"))
+    copies = materialize(copies.join(linked, "digest", "left"))
+    copies = copies.withColumn("own", F.expr("struct(isnull(first_id), first_id, digest)"))
     classes = copies.where("component IS NOT NULL").groupBy("component")
     classes = classes.agg(F.min("own").alias("first"), F.sum("copies").alias("size"))
     alone = copies.where("component IS NULL").select("digest", "own", "copies")
@@ -172,7 +191,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that repeat the kept id and text, one stays, the same in every run.
     """
     rows = _classified(docs, similarity).groupBy(F.struct("doc_id", "digest").alias("doc"), "kept").count()
-    surplus, found = materialize_measured(rows.where("NOT kept OR count > 1"), rows=F.count("*"), kept=F.count_if("kept"))
+    surplus = rows.where("NOT kept OR count > 1")
+    surplus, found = materialize_measured(surplus, rows=F.count("*"), kept=F.count_if("kept"))
     listed = broadcast_if_few(surplus.select("doc"), found["rows"])
     single = docs.join(listed, identity(docs) == listed["doc"], "left_anti")
     if not found["kept"]:

@@ -40,7 +40,8 @@ def _pack(part: pa.RecordBatch, width: int, buckets: int) -> list:
     shingles, rows, _, sizes = _occurrences(part["text"], width)
     starts, documents = runs(shingles)
     shingles, rows = shingles[starts], rows[starts]
-    keys = ((shingles >> 32) * buckets >> 32).view(np.int64) << 32 | np.where(documents > 1, len(part) + documents, rows)
+    bucket = ((shingles >> 32) * buckets >> 32).view(np.int64)
+    keys = bucket << 32 | np.where(documents > 1, len(part) + documents, rows)
     order = np.argsort(keys)
     run_starts, lengths = runs(keys[order])
     first = order[run_starts]
@@ -92,10 +93,10 @@ def count_shingles(texts: DataFrame, width: int, text_bytes: int) -> tuple[DataF
 def weighted_vectors(
     texts: DataFrame, frequencies: DataFrame, documents: int, width: int, idf_power: float
 ) -> DataFrame:
-    """For rows of (``node``, ``text``): the shared ``shingles`` with their ``weights``, and two sums of weights.
+    """For rows of (``node``, ``text``): the shared ``shingles`` with their ``weights``, and sums of weights.
 
     A weight is tf * (1 + ln(documents / frequency)) ** idf_power. ``shared`` sums those of the listed shingles,
-    and ``private`` those of the shingles that no other document has. A text without words gives no row.
+    ``private`` those of the shingles that no other document has, and ``total`` both. A wordless text gives no row.
     """
 
     def counts(part: pa.RecordBatch) -> list:
@@ -117,4 +118,4 @@ def weighted_vectors(
         "entries.weight AS weights",
         "aggregate(entries.weight, 0D, (total, weight) -> total + weight) AS shared",
         f"private_repeats * pow(1 + ln({max(documents, 1)}), {idf_power}) AS private",
-    )
+    ).withColumn("total", F.expr("shared + private"))

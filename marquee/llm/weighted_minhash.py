@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,3 +72,29 @@ def common_weight(features: Column, weights: Column, other_features: Column, oth
         return pa.array(sums, pa.float64())
 
     return common(features, weights, other_features, other_weights)
+
+
+def spanning_links(asking: pa.Table, others: pa.Table, threshold: float) -> pa.Table:
+    """Merge the labels of similar sets from two blocks of (``label``, ``shingles``, ``weights``, ``total``).
+
+    Returns the labels, as ``node``, by the ``group`` that they end up in; those left alone are not listed. So the
+    result is never longer than the blocks, however many pairs are similar.
+    """
+    if not (len(asking) and len(others)):
+        return pa.table(dict.fromkeys(("group", "node"), np.zeros(0, np.int64)))
+    sets = pa.concat_tables([others, asking], promote_options="default")
+    features, feature = np.unique(pc.list_flatten(sets["shingles"]).to_numpy(), return_inverse=True)
+    weights, totals = pc.list_flatten(sets["weights"]).to_numpy(), sets["total"].to_numpy()
+    offsets = offsets_of(pc.list_value_length(sets["shingles"]).to_numpy())
+    labels, label = np.unique(sets["label"].to_numpy(), return_inverse=True)
+    groups, spread, compared = labels.copy(), np.zeros(len(features)), slice(offsets[len(others)])
+    for row in range(len(others), len(sets)):
+        own = slice(offsets[row], offsets[row + 1])
+        spread[feature[own]] = weights[own]
+        common = np.add.reduceat(np.minimum(spread[feature[compared]], weights[compared]), offsets[: len(others)])
+        spread[feature[own]] = 0
+        similar = np.flatnonzero(common >= threshold * (totals[row] + totals[: len(others)] - common))
+        if len(similar):
+            groups[np.isin(groups, groups[label[similar]])] = groups[label[row]]
+    merged = np.isin(groups, groups[groups != labels])
+    return pa.table({"group": groups[merged], "node": labels[merged]})

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marquee.llm import frames, queries, shingle_weights
+from marquee.llm import frames, near_duplicates, queries, shingle_weights
 from marquee.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from marquee.llm.weighted_minhash import consistent_samples
 from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, shingles_of, supplied_rows
@@ -66,6 +66,7 @@ def families():
 def test_classes_match_brute_force(spark, monkeypatch, idf_power, broadcast_rows):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(shingle_weights, "TEXT_BYTES_PER_BUCKET", 50_000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 5_000)
     found = duplicate_classes(documents(spark, families()), Similarity(idf_power=idf_power))
     assert_rows(found, all_pairs_classes(families(), idf_power))
 
