@@ -71,9 +71,14 @@ def _features(texts: pa.Array, vocabulary: HashIndex) -> tuple[np.ndarray, np.nd
 
 
 def _screened_terms(sample: DataFrame, labels: np.ndarray, per_category: int) -> np.ndarray:
-    """The hashes of the terms that go most significantly with a category, by the number of texts that use them."""
+    """The hashes of the terms that go most significantly with a category, by the number of texts that use them.
+
+    A term must also double the category's odds. Very common terms reach significance with no useful effect, and
+    would make up most of what is collected.
+    """
     known = ~np.isnan(labels)
-    centred = np.where(known, labels - np.nansum(labels, axis=0) / np.maximum(known.sum(axis=0), 1), 0)
+    rates = np.nansum(labels, axis=0) / np.maximum(known.sum(axis=0), 1)
+    centred = np.where(known, labels - rates, 0)
 
     def evidence(part: pa.RecordBatch) -> list:
         rows, hashes = _terms(Words.of(part["text"]))
@@ -86,10 +91,16 @@ def _screened_terms(sample: DataFrame, labels: np.ndarray, per_category: int) ->
 
     names = [f"excess_{number}" for number in range(labels.shape[1])]
     partial = map_slices(sample, evidence, ", ".join(["term long, texts long", *(f"{name} double" for name in names)]))
-    scores = [F.round(F.sum(name) / F.sqrt(F.sum("texts")), 6).alias(name) for name in names]
-    scored = materialize(partial.groupBy("term").agg(F.sum("texts").alias("texts"), *scores).where("texts > 1"))
-    best = [scored.where(f"{name} > 0").orderBy(F.desc(name), "term").limit(per_category) for name in names]
-    return np.unique(functools.reduce(DataFrame.union, best).select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    totals = partial.groupBy("term").agg(*[F.round(F.sum(name), 6).alias(name) for name in ("texts", *names)])
+    totals = materialize(totals.where("texts > 1"))
+    best = [
+        totals.where(f"{name} > texts * {2 * rate / (1 + rate) - rate}D")
+        .orderBy(F.expr(f"-{name} / sqrt(texts)"), "term")
+        .limit(per_category)
+        .select("term")
+        for name, rate in zip(names, rates)
+    ]
+    return np.unique(functools.reduce(DataFrame.union, best).toArrow()["term"].to_numpy().view(np.uint64))
 
 
 @dataclass(frozen=True)
