@@ -49,10 +49,10 @@ class PieceVocabulary:
     @functools.cached_property
     def trie(self) -> tuple[np.ndarray, np.ndarray]:
         """The state after each state and byte (0 is dead, 1 the root), and the piece that each state spells or -1."""
-        states = {b"": 1}
-        for piece in self._ordinary:
-            for length in range(1, len(self.spellings[piece]) + 1):
-                states.setdefault(self.spellings[piece][:length], len(states) + 1)
+        pieces = {self.spellings[piece] for piece in self._ordinary}
+        prefixes = {spelled[:length] for spelled in pieces for length in range(len(spelled))}
+        # States without a move come last, so that their rows are never touched and take no memory.
+        states = {spelled: state for state, spelled in enumerate([*sorted(prefixes), *sorted(pieces - prefixes)], 1)}
         moves = np.zeros((len(states) + 1, 256), np.min_scalar_type(len(states)))
         for spelled, state in states.items():
             if spelled:

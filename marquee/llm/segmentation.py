@@ -24,7 +24,9 @@ from marquee.llm.tasks import map_slices, share
 from marquee.llm.vocabularies import read_vocabulary
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
-_SLICE_BYTES = 2 << 20
+
+# A lattice takes about a hundred bytes for each byte of text.
+_SLICE_BYTES = 1 << 19
 
 
 def _log_complement(log_probability: float) -> float:

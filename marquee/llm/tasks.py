@@ -22,6 +22,10 @@ from marquee.runtime.workspace import shared_root
 
 SLICE_BYTES = 4 << 20
 
+# A batch is held several times outside the Java heap. This size is just under two slices.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 @functools.cache
 def _ship(context: SparkContext, root: str) -> None:
@@ -37,14 +41,19 @@ def _ship(context: SparkContext, root: str) -> None:
     context.addPyFile(path)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import marquee. Where it was itself imported from an archive, they have that already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import marquee, and keep the batches that they get small unless the caller has sized them.
+
+    Where marquee was itself imported from an archive, they have that already.
+    """
     _ship(spark.sparkContext, shared_root(spark))
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Send an object of bounded size to the executors. A worker keeps it, and what it caches, between tasks."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 
@@ -61,7 +70,7 @@ def map_slices(
     df: DataFrame, columns_of: Callable[[pa.RecordBatch], list], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """Turn each slice of a frame with a ``text`` column into rows; the function returns their columns in order."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     declared = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import owners, places
-from marquee.llm.tasks import ship_library
+from marquee.llm.tasks import prepare_workers
 from marquee.operators.keys import top_per_key
 
 _FIRST_DEPTH = 8
@@ -105,7 +105,7 @@ def top_inner_products(
     with zeros. A repeated candidate takes a rank each time; a repeated query is answered once. A score beyond
     64 bits is reported as the nearest long.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def usable(df: DataFrame, key: str) -> DataFrame:
         typed = df.selectExpr(f"CAST({key} AS BIGINT) AS {key}", "CAST(vector AS ARRAY<BIGINT>) AS vector")

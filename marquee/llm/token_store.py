@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from marquee.llm.arrays import binaries, bytes_of, lists, offsets_of
 from marquee.llm.frames import split_position, texts_of, with_running_total
-from marquee.llm.tasks import map_slices, share, ship_library
+from marquee.llm.tasks import map_slices, prepare_workers, share
 from marquee.llm.vocabularies import read_vocabulary
 from marquee.runtime.workspace import materialize
 
@@ -173,7 +173,7 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
     The checksum is over the ids as little-endian unsigned 32-bit integers. Starts follow the order in the files.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     file, part = (F.regexp_extract("_metadata.file_name", _FILE_NUMBERS, group).cast("long") for group in (1, 2))
     place = file.alias("file"), part.alias("file_part"), *split_position()
     stored = read_tokens(spark, folder).select("doc_id", *place, "ids")
