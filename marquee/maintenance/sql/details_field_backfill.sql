@@ -13,7 +13,7 @@ WITH answers AS (
         ON file_name = 'movie_' || movie_id || '.json'
 )
 SELECT movie_id, origin,
-       if((source -> '$.revenue') ~ '-?\d+(\.0)?', try_cast(source ->> '$.revenue' AS BIGINT), NULL) AS revenue,
+       if((source -> '$.revenue') ~ '^-?\d+(\.0)?$', try_cast(source ->> '$.revenue' AS BIGINT), NULL) AS revenue,
        if(json_type(source, '$.tagline') = 'VARCHAR', source ->> '$.tagline', NULL) AS tagline,
        if(revenue > 0 AND budget > 0, revenue / budget, NULL) AS return_ratio
 FROM chosen

@@ -1,7 +1,7 @@
 -- uses: refreshed_snapshots, refreshed_documents
 WITH details AS (
     SELECT movie_id,
-           if((document -> '$.runtime') ~ '-?\d+(\.0)?', try_cast(document ->> '$.runtime' AS INT), 0) AS runtime,
+           if((document -> '$.runtime') ~ '^-?\d+(\.0)?$', try_cast(document ->> '$.runtime' AS INT), 0) AS runtime,
            if(json_type(document, '$.original_language') = 'VARCHAR', document ->> '$.original_language', 'unknown')
                AS original_language,
            regexp_matches(if(json_type(document, '$.homepage') = 'VARCHAR', document ->> '$.homepage', ''),

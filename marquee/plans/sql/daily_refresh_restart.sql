@@ -18,7 +18,7 @@ WITH countries AS (
 ), genres AS (
     SELECT DISTINCT genre ->> '$.id' AS genre_id, genre ->> '$.name' AS genre_name
     FROM (SELECT run_date, unnest(json_extract(document, '$.genres[*]')) AS genre FROM refreshed_documents)
-    WHERE (genre -> '$.id') ~ '-?\d+(\.0)?' AND json_type(genre, '$.name') = 'VARCHAR'
+    WHERE (genre -> '$.id') ~ '^-?\d+(\.0)?$' AND json_type(genre, '$.name') = 'VARCHAR'
     QUALIFY rank() OVER (PARTITION BY genre_id ORDER BY run_date) = 1
 )
 SELECT 'silver_snapshots' AS table_name, count(*) AS row_count, count(DISTINCT movie_id) AS key_count

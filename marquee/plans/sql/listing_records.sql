@@ -2,7 +2,7 @@
 SELECT *, [name FOR name IN ['id', 'title', 'vote_average', 'vote_count', 'popularity']
            IF json_type(record) IS DISTINCT FROM 'OBJECT' OR NOT list_contains(json_keys(record), name)]
                AS missing_keys,
-       if((record -> '$.id') ~ '-?\d+(\.0)?', try_cast(record ->> '$.id' AS BIGINT), NULL) AS movie_id
+       if((record -> '$.id') ~ '^-?\d+(\.0)?$', try_cast(record ->> '$.id' AS BIGINT), NULL) AS movie_id
 FROM (
     SELECT file_id, run_date, unnest(records) AS record, generate_subscripts(records, 1) AS ingest_seq
     FROM parsed_listing_files

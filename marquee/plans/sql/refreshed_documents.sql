@@ -12,7 +12,7 @@ WITH RECURSIVE successes AS (
 ), offered AS (
     SELECT *, dense_rank() OVER (ORDER BY run_date) AS day_no, try_cast(document ->> '$.id' AS BIGINT) AS movie_id
     FROM fetched
-    WHERE (document -> '$.id') ~ '-?\d+(\.0)?'
+    WHERE (document -> '$.id') ~ '^-?\d+(\.0)?$'
 ), stored (day_no, ids) AS (
     SELECT 1, []::BIGINT[]
     UNION ALL

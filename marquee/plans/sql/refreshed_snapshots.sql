@@ -3,7 +3,7 @@
 SELECT movie_id, run_date,
        if(json_type(record, '$.title') = 'VARCHAR', record ->> '$.title', 'Sin título') AS title,
        coalesce(try_cast((record -> '$.vote_average')::VARCHAR AS DOUBLE), 0) AS vote_average,
-       if((record -> '$.vote_count') ~ '-?\d+(\.0)?', try_cast(record ->> '$.vote_count' AS INT), 0)
+       if((record -> '$.vote_count') ~ '^-?\d+(\.0)?$', try_cast(record ->> '$.vote_count' AS INT), 0)
            AS vote_count,
        coalesce(try_cast((record -> '$.popularity')::VARCHAR AS DOUBLE), 0) AS popularity
 FROM landed_records

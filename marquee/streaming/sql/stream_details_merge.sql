@@ -1,7 +1,7 @@
 SELECT movie_id, response_id, if(json_type(document, '$.title') = 'VARCHAR', document ->> '$.title', 'Sin título')
        AS title,
-       if((document -> '$.runtime') ~ '-?\d+(\.0)?', try_cast(document ->> '$.runtime' AS BIGINT), 0) AS runtime,
-       if((document -> '$.budget') ~ '-?\d+(\.0)?', try_cast(document ->> '$.budget' AS BIGINT), 0) AS budget,
+       if((document -> '$.runtime') ~ '^-?\d+(\.0)?$', try_cast(document ->> '$.runtime' AS BIGINT), 0) AS runtime,
+       if((document -> '$.budget') ~ '^-?\d+(\.0)?$', try_cast(document ->> '$.budget' AS BIGINT), 0) AS budget,
        if(json_type(document, '$.homepage') = 'VARCHAR' AND (document ->> '$.homepage') <> '',
           document ->> '$.homepage', 'unknown') AS homepage,
        regexp_matches(homepage, '(?is)netflix|tv.apple|primevideo|disneyplus|hbo|paramountplus|mubi|amazon')

@@ -79,9 +79,10 @@ def test_runs_after_maintenance_read_and_extend_the_maintained_tables(spark, lak
     service, plain = logged(spark, {1: (1, 2, 2, 3), 2: (3, 4, 5)}), Lake(spark, str(tmp_path / "plain"))
     refresh(spark, plain.root, [day(1), day(2)], service, "", "", STAGES[0:5:2])
     refresh(spark, lake.root, [day(1)], service, "", "", STAGES[:6])
-    (tmp_path / "movie_1.json").write_text('{"id": 1, "runtime": 120}')
+    (tmp_path / "edits").mkdir()
+    (tmp_path / "edits/movie_1.json").write_text('{"id": 1, "runtime": 120}')
     cli.main(["compact", lake.root])
-    cli.main(["edit", lake.root, "--details", str(tmp_path)])
+    cli.main(["edit", lake.root, "--details", str(tmp_path / "edits")])
     refresh(spark, lake.root, [day(2)], service, "", "", STAGES[:6])
     assert_rows(lake.silver_snapshots.read(), plain.silver_snapshots.read().collect())
     assert_rows(Dataset(spark, lake.root)["bronze_listings"].select("movie_id"), zip([1, 2, 3, 3, 4, 5]))
