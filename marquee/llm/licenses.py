@@ -86,7 +86,9 @@ class LicenseIndex:
         # A missing word spoils up to `gram` n-grams. A quarter of the fingerprints that should then be left will do.
         self._least_hits = counts * max(1 - gram * (1 - min_coverage), 0) / 4
 
-    def _alignments(self, template: int, words: np.ndarray, hits: np.ndarray, places: np.ndarray) -> Iterator[Alignment]:
+    def _alignments(
+        self, template: int, words: np.ndarray, hits: np.ndarray, places: np.ndarray
+    ) -> Iterator[Alignment]:
         """Align a template along each diagonal that has hits, the fullest first, using no word twice."""
         order = np.argsort(hits - places, kind="stable")
         hits, diagonals = hits[order], (hits - places)[order]

@@ -31,12 +31,13 @@ class Columns:
     def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, width: int) -> "Columns":
         """Arrange entries that come in any order."""
         order = np.argsort(columns.astype(np.int64) * height + rows)
-        return cls(rows[order].astype(np.intp), values[order], columns[order].searchsorted(np.arange(width + 1)), height)
+        offsets = columns[order].searchsorted(np.arange(width + 1))
+        return cls(rows[order].astype(np.intp), values[order], offsets, height)
 
     def with_column(self, values: np.ndarray) -> "Columns":
         """The matrix with one more, dense column."""
-        offsets = np.append(self.offsets, self.offsets[-1] + self.height)
-        return Columns(np.append(self.rows, np.arange(self.height)), np.append(self.values, values), offsets, self.height)
+        rows = np.append(self.rows, np.arange(self.height))
+        return Columns(rows, np.append(self.values, values), np.append(self.offsets, len(rows)), self.height)
 
     def correlations(self, residuals: np.ndarray) -> np.ndarray:
         """The inner product of each column with a vector."""

@@ -1,4 +1,4 @@
-"""The corpus operators, bound to a folder with the tables ``documents``, ``embeddings``, ``benchmark`` and ``labels``."""
+"""The corpus operators, bound to a folder with ``documents``, ``embeddings``, ``benchmark`` and ``labels``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -56,11 +56,12 @@ def test_offsets_are_exact_across_splits_and_gzip_members(spark, tmp_path):
 
 
 def test_written_pages_read_back_as_intact_records(spark, tmp_path):
-    rows = [(1, "http://a.example/é", "<p>é</p>\r\n\r\n"), (None, None, None), (3, "b\r\nc", "x" * 500_000), (3, "", "")]
+    rows = [(1, "http://a.example/é", "<p>é</p>\r\n\r\n"), (None, None, None), (3, "b\r\nc", "x" * 500_000)]
+    rows.append((3, "", ""))
     pages = frame(spark, rows, "page_id long, url string, html string").coalesce(1)
     text = warc.resource_record(F.col("page_id"), F.col("url"), F.col("html"), "2024-01-01T00:00:00Z")
-    position = F.monotonically_increasing_id()
-    warc.write_replicas(pages.withColumns({"record": text, "replica": F.lit("a"), "position": position}), f"{tmp_path}/w")
+    records = pages.withColumns({"record": text, "replica": F.lit("a"), "position": F.monotonically_increasing_id()})
+    warc.write_replicas(records, f"{tmp_path}/w")
 
     (file,) = tmp_path.glob("w/replica=a/part-*")
     rest, bodies = gzip.decompress(file.read_bytes()), []

@@ -35,7 +35,8 @@ def one_by_one(network: Network, symbols) -> float:
         group, member = divmod(symbol, network.shape.class_size)
         of_classes = state @ network["class"] + network["class_bias"]
         of_members = state @ network["member"][group] + network["member_bias"][group]
-        total += of_classes[group] - np.logaddexp.reduce(of_classes) + of_members[member] - np.logaddexp.reduce(of_members)
+        total += of_classes[group] - np.logaddexp.reduce(of_classes)
+        total += of_members[member] - np.logaddexp.reduce(of_members)
         previous = symbol
     return total
 
@@ -68,7 +69,8 @@ def test_training_learns_what_only_memory_can_predict():
     trainer = Trainer(Network.untrained(shape, np.bincount(symbols) + 0.1, seed=0), window=16, rate=0.05)
     for _ in range(8):
         trainer.learn(symbols)
-    echoed, broken = trainer.network.log_likelihoods(np.array([5, 1, 1, 1, 1, 5, 0, 5, 1, 1, 1, 1, 3, 0]), np.array([7, 7]))
+    probes = np.array([5, 1, 1, 1, 1, 5, END, 5, 1, 1, 1, 1, 3, END])
+    echoed, broken = trainer.network.log_likelihoods(probes, np.array([7, 7]))
     assert echoed > math.log(1 / 6) - 0.5 and broken < echoed - 3
 
 

@@ -7,7 +7,7 @@ import pytest
 from marquee.llm import queries
 from marquee.llm.license_texts import TEMPLATES, Template
 from marquee.llm.licenses import LicenseIndex, align, license_matches, winnow
-from tests.llm.corpus import documents, edited, odd_rows, prose, supplied_rows
+from tests.llm.corpus import documents, edited, odd_rows, prose, shingles_of, supplied_rows
 from tests.support import assert_rows
 
 MIT = TEMPLATES[0].text
@@ -89,5 +89,4 @@ def test_the_query_finds_every_notice(spark, supplied_dir):
     verbatim = {(key, name) for key, text in texts.items() for name, notice in notices.items() if notice in text}
     assert verbatim and verbatim <= {(row.doc_id, row.license) for row in found}
     for row in found:
-        spelled = (filter(str.isalnum, text.lower()) for text in (texts[row.doc_id][row.start : row.end], notices[row.license]))
-        assert len(set(map(tuple, spelled))) == 1
+        assert shingles_of(texts[row.doc_id][row.start : row.end]) == shingles_of(notices[row.license])

@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert docs.schema == source.schema
         assert_rows(docs, [(key, text, "en", None, None if text is None else len(text)) for key, text in rows])
     pieces = corpus_pipeline.encode_pieces(spark, docs, data_dir).where("rank = 1")
-    assert_rows(pieces.select("doc_id", decoded(spark, F.col("ids"))), [(key, text or "") for key, text in expected[-1]])
+    texts = pieces.select("doc_id", decoded(spark, F.col("ids")))
+    assert_rows(texts, [(key, text or "") for key, text in expected[-1]])
 
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):

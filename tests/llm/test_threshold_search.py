@@ -44,7 +44,7 @@ def test_shards_and_blocks_do_not_change_the_result(spark):
     expected = [
         (query, rank, other, -int(score))
         for query in range(0, 120, 10)
-        for ranked in [sorted((-score, other) for other, score in enumerate(vectors @ vectors[query]) if other != query)]
+        for ranked in [sorted((-score, row) for row, score in enumerate(vectors @ vectors[query]) if row != query)]
         for rank, (score, other) in enumerate(ranked[:3], 1)
     ]
     assert_rows(search(spark, rows[::10], rows, k=3, shard_rows=25, block_rows=5), expected)

@@ -22,7 +22,8 @@ from tests.llm.corpus import documents, odd_rows, supplied_rows
 from tests.support import assert_rows
 
 PIECES = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "a", "the", "'s", "'", "1", "é", "à"]
-TEXTS = st.lists(st.lists(st.sampled_from([*PIECES, "…", "🙂", "<|endoftext|>"]), max_size=12).map("".join), max_size=5)
+PIECES += ["…", "🙂", "<|endoftext|>"]
+TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), max_size=5)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,8 @@ def encoder(definition) -> TextEncoder:
 def manifest_of(stored):
     starts = accumulate((len(ids) for _, ids in stored), initial=0)
     return [
-        (key, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for (key, ids), start in zip(stored, starts)
+        (key, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        for (key, ids), start in zip(stored, starts)
     ]
 
 
@@ -109,5 +111,6 @@ def test_stripes_are_read_in_parallel_and_metadata_prunes(spark, tmp_path):
 
 
 def test_the_query_matches_the_tokenizer(spark, supplied_dir, ids_of):
-    stored = [(key, [*ids_of(text), 0]) for key, text in sorted(supplied_rows(supplied_dir, "documents", "doc_id", "text"))]
+    docs = sorted(supplied_rows(supplied_dir, "documents", "doc_id", "text"))
+    stored = [(key, [*ids_of(text), 0]) for key, text in docs]
     assert_rows(queries.stored_token_manifest(spark, supplied_dir), manifest_of(stored))
