@@ -187,7 +187,7 @@ def test_overlap_totals_count_each_set_once(spark, rng, narrow):
 
 def test_wide_sets_find_their_partners_with_work_in_proportion_to_their_number(spark, rng, monkeypatch):
     family, compared, scored = [set(rng.sample(range(40), 14)) for _ in range(1500)], [], similarity._scored
-    monkeypatch.setattr(similarity, "_scored", lambda pairs, sets: compared.append(pairs.count()) or scored(pairs, sets))
+    monkeypatch.setattr(similarity, "_scored", lambda rows, sets: compared.append(rows.count()) or scored(rows, sets))
     df = frame(spark, [(order, sorted(items)) for order, items in enumerate(family)], "id long, items array<long>")
     similarity.most_similar(df.where("id < 500"), 5, 0.5)
     found = similarity.most_similar(df, 5, 0.5).collect()

@@ -31,7 +31,7 @@ CASES += [(f"no_{table}", name) for name in QUERIES if len(tables := tables_of(n
 def checks(request, spark, tmp_path_factory):
     """Start the selected checks together: on tables this small, one query leaves most cores idle."""
     odd = odd_tables.build()
-    gaps = {f"no_{table}": odd_tables.write(tmp_path_factory.mktemp("gap"), odd | {table: []}) for table in INPUT_TABLES}
+    gaps = {f"no_{name}": odd_tables.write(tmp_path_factory.mktemp("gap"), odd | {name: []}) for name in INPUT_TABLES}
 
     def check(name: str, data_dir: str) -> None:
         result = QUERIES[name](spark, data_dir)

@@ -133,7 +133,8 @@ def test_a_live_day_from_the_command_line(spark, tmp_path, capsys):
     assert_rows(lake.pending_films.read().select("movie_id"), [(2,), (3,)])
     cli.main(["profile", lake.root])
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("missing:vote_average", "dim_genres", "dim_countries", "Naese", "Sin título"))
+    assert "missing:vote_average" in shown
+    assert all(text in shown for text in ("dim_genres", "dim_countries", "Naese", "Sin título"))
     cli.main(["query", "details_lag", "--data-dir", lake.root, "--output", str(tmp_path / "lag")])
     assert_rows(spark.read.parquet(str(tmp_path / "lag")), [(day(1), 3, 1, 0, 2, None, None)])
 

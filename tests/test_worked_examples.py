@@ -41,8 +41,8 @@ def test_survival_curve(run):
 
 def test_daily_top_films(run):
     rows = [listed(film, 1, popularity=3.0) for film in range(1, 12)]
-    rows += [listed(11, 4, popularity=9.0, title=None), listed(2, 4, popularity=math.nan), listed(12, 4, popularity=0.0)]
-    rows += [listed(2, 4, popularity=99.0, load=2), listed(1, 5), listed(2, 5)]
+    rows += [listed(11, 4, popularity=9.0, title=None), listed(2, 4, popularity=math.nan)]
+    rows += [listed(12, 4, popularity=0.0), listed(2, 4, popularity=99.0, load=2), listed(1, 5), listed(2, 5)]
     assert_rows(
         run("daily_top_films", bronze_listings=rows),
         [
@@ -66,7 +66,11 @@ def test_vote_anomalies(run):
     ]
     assert_rows(
         run("vote_anomalies", bronze_listings=rows),
-        [(1, day(4), "surge", 100, 3.0, 0.5), (1, day(5), "purge", -32, 3.0, None), (3, day(2), "purge", -10, -9.5, 0.5)],
+        [
+            (1, day(4), "surge", 100, 3.0, 0.5),
+            (1, day(5), "purge", -32, 3.0, None),
+            (3, day(2), "purge", -10, -9.5, 0.5),
+        ],
     )
 
 
@@ -89,7 +93,8 @@ def test_catalogue_cube(run):
         (2, None, None, *second),
         (3, None, None, *both),
     ]
-    expected = [(level + extra, code, *rest) for level, *rest in within_language for extra, code in ((0, "aa"), (4, None))]
+    expected = [(level, "aa", *rest) for level, *rest in within_language]
+    expected += [(level + 4, None, *rest) for level, *rest in within_language]
     assert_rows(run("catalogue_cube", bronze_movies=movies), expected)
 
 
