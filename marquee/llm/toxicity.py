@@ -26,6 +26,7 @@ CATEGORY_CUES = {
 
 _SHORT_TEXT_WORDS = 50
 _STEM_BYTES = (4, 5, 6)
+_LEAST_ODDS_RATIO = 4
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int = 30_000) -> DataFrame:
@@ -73,8 +74,8 @@ def _features(texts: pa.Array, vocabulary: HashIndex) -> tuple[np.ndarray, np.nd
 def _screened_terms(sample: DataFrame, labels: np.ndarray, per_category: int) -> np.ndarray:
     """The hashes of the terms that go most significantly with a category, by the number of texts that use them.
 
-    A term must also double the category's odds. Very common terms reach significance with no useful effect, and
-    would make up most of what is collected.
+    A term must also raise the category's odds severalfold. Very common terms, such as those that merely tell the
+    language, reach significance with little effect and would make up most of what is collected.
     """
     known = ~np.isnan(labels)
     rates = np.nansum(labels, axis=0) / np.maximum(known.sum(axis=0), 1)
@@ -94,18 +95,18 @@ def _screened_terms(sample: DataFrame, labels: np.ndarray, per_category: int) ->
     totals = partial.groupBy("term").agg(*[F.round(F.sum(name), 6).alias(name) for name in ("texts", *names)])
     totals = materialize(totals.where("texts > 1"))
     best = [
-        totals.where(f"{name} > texts * {2 * rate / (1 + rate) - rate}D")
+        totals.where(f"{name} > texts * {raised - rate}D")
         .orderBy(F.expr(f"-{name} / sqrt(texts)"), "term")
         .limit(per_category)
         .select("term")
-        for name, rate in zip(names, rates)
+        for name, rate, raised in zip(names, rates, _LEAST_ODDS_RATIO * rates / (1 + (_LEAST_ODDS_RATIO - 1) * rates))
     ]
     return np.unique(functools.reduce(DataFrame.union, best).toArrow()["term"].to_numpy().view(np.uint64))
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """One logistic model per category, over the densities of words and stems and the probabilities of the earlier categories.
+    """One logistic model per category, over word and stem densities and the earlier categories' probabilities.
 
     The weights of a link are those of the ``vocabulary``, then those of the earlier links, then its intercept.
     """
