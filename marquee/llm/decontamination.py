@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.frames import broadcast_if_few, identity, stored_keys, texts_of
 from marquee.operators.columns import with_column_once
-from marquee.runtime.workspace import materialize_counted, materialize_measured
+from marquee.runtime.workspace import materialize, materialize_counted, materialize_measured, setting
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -84,9 +84,7 @@ def _document_signatures(docs: DataFrame, partitions: list[_Partition]) -> DataF
     return sized.selectExpr("doc", "ceiling", "explode(shingles) AS minhash").where("minhash <= ceiling")
 
 
-def _contained(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError("the containment threshold must be above 0 and at most 1")
+def _search(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
     items, found = materialize_measured(_sized_items(benchmark, threshold, width), hashes=F.sum(F.size("hashes")))
     item_hashes, partitions = found["hashes"] or 0, _partitions(items)
     texts = texts_of(docs)
@@ -105,6 +103,14 @@ def _contained(docs: DataFrame, benchmark: DataFrame, threshold: float, width: i
     return contained.selectExpr("doc", "item_id", "shared_shingles", "size(hashes) AS item_shingles").distinct()
 
 
+def _contained(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError("the containment threshold must be above 0 and at most 1")
+    # Java's own lower-casing serves as well, and ICU's first builds tables for up to a minute on every executor.
+    with setting(docs.sparkSession, "spark.sql.icu.caseMappings.enabled", "false"):
+        return materialize(_search(docs, benchmark, threshold, width))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """Every document and item of (``item_id``, ``text``) of which it holds ``threshold`` of the shingles or more.
 
