@@ -7,6 +7,9 @@ the set (scaled MinHash). The share of an item's signature that lies in a docume
 The items are partitioned by size, in powers of two, and each partition gets its own ceiling: high for short
 items, of which few shingles can be spared, and low for long ones. It is the lowest at which every item's
 signature holds more hashes than a containing document may lack, so the search misses no pair.
+
+Wording that many items share, such as an instruction, is left out of their signatures as far as they can spare it.
+Otherwise each document with that wording would meet each of those items. It still counts when a pair is verified.
 """
 
 from dataclasses import dataclass
@@ -20,6 +23,9 @@ from marquee.runtime.workspace import materialize, materialize_counted, material
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# A shingle that more items than this have is stock wording.
+STOCK_ITEMS = 16
+
 
 @dataclass(frozen=True)
 class _Partition:
@@ -54,9 +60,22 @@ def _sized_items(benchmark: DataFrame, threshold: float, width: int) -> DataFram
     )
 
 
+def _with_telling_hashes(items: DataFrame) -> DataFrame:
+    """Add the ``telling`` hashes: all but those of stock wording, yet always more than a document may lack.
+
+    An item with too little wording of its own keeps the rarest of the rest.
+    """
+    postings = items.selectExpr("item", "explode(hashes) AS hash")
+    stock = stored_keys(postings.groupBy("hash").count().where(f"count > {STOCK_ITEMS}"))
+    commonest_first = F.expr("sort_array(collect_list(struct(count, hash)), false) AS stock")
+    listed = items.join(postings.join(stock, "hash").groupBy("item").agg(commonest_first), "item", "left")
+    spared = "filter(stock, shingle -> shingle.count > coalesce(get(stock, needed - 1).count, 0)).hash"
+    return listed.withColumn("telling", F.expr(f"coalesce(array_except(hashes, {spared}), hashes)")).drop("stock")
+
+
 def _partitions(items: DataFrame) -> list[_Partition]:
     """At most 31 partitions, the one with the highest ceiling first."""
-    ceiling = F.expr("max(hashes[size(hashes) - needed]) AS ceiling")
+    ceiling = F.expr("max(telling[size(hashes) - needed]) AS ceiling")
     found = items.groupBy("size_class").agg(ceiling, F.min("needed")).collect()
     return sorted((_Partition(*row) for row in found), key=lambda partition: -partition.ceiling)
 
@@ -69,7 +88,7 @@ def _first_ceiling(cases: list[tuple[Column, _Partition]]) -> Column:
 def _item_signatures(items: DataFrame, partitions: list[_Partition]) -> DataFrame:
     """One row per ``minhash`` of an ``item``, with the number of them that a containing document must ``match``."""
     ceiling = _first_ceiling([(F.col("size_class") == partition.size_class, partition) for partition in partitions])
-    signed = items.withColumn("signature", F.filter("hashes", lambda value: value <= ceiling))
+    signed = items.withColumn("signature", F.filter("telling", lambda value: value <= ceiling))
     matched = signed.selectExpr("item", "size(signature) - (size(hashes) - needed) AS match", "signature")
     return matched.selectExpr("item", "match", "explode(signature) AS minhash")
 
@@ -84,14 +103,20 @@ def _document_signatures(docs: DataFrame, partitions: list[_Partition]) -> DataF
     return sized.selectExpr("doc", "ceiling", "explode(shingles) AS minhash").where("minhash <= ceiling")
 
 
+def _collisions(texts: DataFrame, items: DataFrame, item_hashes: int, width: int) -> DataFrame:
+    """One row for each ``minhash`` that the signatures of a ``doc`` and an ``item`` share."""
+    items = materialize(_with_telling_hashes(items))
+    partitions = _partitions(items)
+    index = broadcast_if_few(_item_signatures(items, partitions), item_hashes)
+    return _document_signatures(_with_shingles(texts, width), partitions).join(index, "minhash")
+
+
 def _search(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
     items, found = materialize_measured(_sized_items(benchmark, threshold, width), hashes=F.sum(F.size("hashes")))
-    item_hashes, partitions = found["hashes"] or 0, _partitions(items)
-    texts = texts_of(docs)
+    item_hashes, texts = found["hashes"] or 0, texts_of(docs)
     texts = texts.select(identity(texts).alias("doc"), "text")
 
-    index = broadcast_if_few(_item_signatures(items, partitions), item_hashes)
-    collisions = _document_signatures(_with_shingles(texts, width), partitions).join(index, "minhash")
+    collisions = _collisions(texts, items, item_hashes, width)
     agreed = collisions.groupBy("doc", "item", "match").count().where("count >= match")
     candidates, pairs = materialize_counted(agreed.select("doc", "item"))
 

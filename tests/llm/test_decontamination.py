@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from marquee.llm import frames, queries
+from marquee.llm import decontamination, frames, queries
 from marquee.llm.decontamination import contaminated, drop_contaminated
 from marquee.runtime.workspace import setting
 from tests.llm.corpus import CLASHING, assert_matches_corpus_sql, documents, edited, odd_rows, prose, shingles_of
@@ -47,6 +47,24 @@ def test_it_matches_brute_force_with_and_without_broadcasts(spark, monkeypatch,
         assert_rows(contaminated(documents(spark, docs), frame(spark, items, ITEMS), percent / 100), expected)
 
 
+def test_wording_that_many_items_share_pairs_no_document_with_them_all(spark, monkeypatch):
+    met, collisions = [], decontamination._collisions
+    monkeypatch.setattr(decontamination, "_collisions", lambda *given: met.append(collisions(*given)) or met[-1])
+    instruction = prose(1, 40)
+    items = [(number, f"{instruction} {prose(100 + number, 20)}") for number in range(60)]
+    docs = [(number, f"{prose(200 + number, 50)} {instruction}") for number in range(60)] + [(60, items[7][1])]
+    assert_rows(contaminated(documents(spark, docs), frame(spark, items, ITEMS)), [(60, 7, 56, 56, 1.0)])
+    assert met[0].select("doc", "item").distinct().count() == 1
+
+
+def test_items_with_little_or_no_wording_of_their_own_are_still_found(spark):
+    instruction, topic = prose(1, 30), prose(2, 12)
+    texts = [f"{instruction} {prose(100 + own, own)}" for own in range(20)] + [f"{instruction} {topic}"] * 20
+    quotes = [instruction, topic, *texts[5:22:4], edited(texts[19], 40), edited(texts[19], 35, 45)]
+    docs, items = list(enumerate([*quotes, edited(texts[20], 36)])), list(enumerate(texts))
+    assert_rows(contaminated(documents(spark, docs), frame(spark, items, ITEMS)), all_pairs(docs, items))
+
+
 def test_odd_rows(spark):
     tail = " ".join(prose(104, 30_000).split()[-12:])
     items = [(1, None), (2, ""), (3, "?!"), (None, prose(100, 10)), (4, prose(101, 9)), (4, prose(101, 9))]
