@@ -24,6 +24,9 @@ from marquee.sources.tables import Table, check_stored_types, empty_frame
 # The folders that make up a version, within the table's own and oldest first, with how many writes each holds.
 Parts = dict[str, int]
 
+# Up to this many keys are handed to a scan as a filter.
+LISTED_KEYS = 100
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -76,14 +79,15 @@ class VersionedTable:
 
     def _write(self, df: DataFrame, version: int) -> tuple[str, int]:
         name = f"version={version:012d}_{uuid.uuid4().hex[:12]}"
-        rows = enforce_schema(df, self.schema)
-        if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        written = Observation()
+        rows, written = self._arranged(enforce_schema(df, self.schema)), Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**NO_SUCCESS_FILE)
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
         return name, written.get["rows"]
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to lie in the files."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by and self.rebalance else rows
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders, each with the ``version`` in its folder's name."""
         layout = struct(self.schema, version=STRING)
@@ -126,8 +130,17 @@ class KeyedTable(BatchTable):
     key: str = field(kw_only=True)
 
     def read_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of the keys in another frame. If that is stored and small, no other row is shuffled."""
-        return self._valid(self._scan(self.folders(version)).join(keys.select(self.key), self.key, "left_semi"))
+        """The rows of the keys in another, stored frame. If that is small, no other row is shuffled.
+
+        Files are ordered by key, so for a few keys the scan skips row groups and pages by their statistics.
+        """
+        scanned, keys = self._scan(self.folders(version)), keys.select(self.key)
+        if len(few := keys.take(LISTED_KEYS + 1)) <= LISTED_KEYS:
+            return self._valid(scanned.where(F.col(self.key).isin([key for (key,) in few])))
+        return self._valid(scanned.join(keys, self.key, "left_semi"))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows).sortWithinPartitions(*self.partition_by, self.key)
 
     def _valid(self, scanned: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("version")))

@@ -15,6 +15,7 @@ from marquee import schemas
 from marquee.operators.cleaning import SchemaError
 from marquee.runtime import filesystem, workspace
 from marquee.schemas import INT, STRING, struct
+from marquee.sources import versioned
 from marquee.sources.csv_files import read_csv
 from marquee.sources.dataset import Dataset
 from marquee.sources.fetch import fetch_each, http_get
@@ -132,6 +133,26 @@ def test_many_batches_are_read_from_few_folders(spark, path):
     assert_rows(keyed.read_for(frame(spark, [("b",)], "part string"), version=3), batches[1])
 
 
+@pytest.mark.parametrize("listed_keys", [versioned.LISTED_KEYS, 0])
+def test_keys_are_looked_up_alike_by_filter_and_by_join(spark, path, monkeypatch, listed_keys):
+    monkeypatch.setattr(versioned, "LISTED_KEYS", listed_keys)
+    table = KeyedTable(spark, path, PAIRS, key="n")
+    table.publish(frame(spark, [(1, "old"), (2, "kept"), (2, "kept"), (3, "other"), (None, "keyless")], PAIRS))
+    table.publish(frame(spark, [(1, "new")], PAIRS))
+    assert_rows(table.read_for(frame(spark, zip([1, 1, 2, 9, None]), "n int")), [(1, "new"), (2, "kept"), (2, "kept")])
+    assert_rows(table.read_for(frame(spark, [], "n int")), [])
+
+
+def test_looking_up_one_key_skips_most_of_the_stored_rows(spark, path):
+    table, size = KeyedTable(spark, path, PAIRS, key="n"), 300_000
+    table.publish(spark.range(0, size, 1, 1).selectExpr(f"id * 7919 % {size} AS n", "'a' AS part"))
+    found = table.read_for(frame(spark, [(123_456,)], "n int"))
+    with workspace.setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert_rows(found, [(123_456, "a")])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < size / 10
+
+
 def test_files_of_zero_bytes_are_found_among_many(spark, tmp_path):
     files = [(f"movie_{number}.json", "" if number % 7 < 2 else "{}") for number in range(40)]
     for name, content in files:
