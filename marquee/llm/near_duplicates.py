@@ -9,7 +9,7 @@ from marquee.llm.frames import broadcast_if_few, identity, stored_keys, text_dig
 from marquee.llm.shingle_weights import count_shingles, weighted_vectors
 from marquee.llm.weighted_minhash import band_keys, common_weight, spanning_links
 from marquee.operators.graph import connected_components
-from marquee.operators.keys import first_per_key
+from marquee.operators.keys import first_per_key, salted_join
 from marquee.runtime.workspace import materialize, materialize_measured
 
 # A bucket is cut into blocks of about this many shingles, and a task compares two blocks at a time.
@@ -61,16 +61,25 @@ def _bucketed(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     return vectors.select("node", "shared", "private", "total", F.size("shingles").alias("size"), buckets)
 
 
+def _pivots(slots: DataFrame) -> DataFrame:
+    """For each bucket of several nodes, the one of least ``oddity``, the share of its weight that is private.
+
+    They are stored, because adaptive execution cannot split a crowded bucket in a join with an aggregate.
+    """
+    plainest = F.expr("min(struct(private / total AS oddity, node, shared, total)) AS pivot")
+    buckets = slots.groupBy("bucket").agg(plainest, F.count("*").alias("nodes"))
+    return materialize(buckets.where("nodes > 1").select("bucket", "pivot.*"))
+
+
 def _stars(slots: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Link each ``node`` to the ``pivot`` of each of its buckets that it is similar to; a pivot also to itself.
 
-    The pivot is the text of least ``oddity``, the share of its weight that is private. In a family of copies that
-    is the original, so the family is settled in about as many comparisons as it has members.
+    In a family of copies the pivot is the original, so it is settled in about as many comparisons as it has members.
     """
-    pivots = first_per_key(slots.withColumn("oddity", F.expr("private / total")), ["bucket"], ["oddity", "node"])
     most_in_common = "least(p.shared, s.shared)"
     pairs = (
-        pivots.alias("p")
+        _pivots(slots)
+        .alias("p")
         .join(slots.alias("s"), "bucket")
         .where("p.node <> s.node")
         .where(similarity.reached_by(most_in_common, f"p.total + s.total - {most_in_common}"))
@@ -102,7 +111,7 @@ def _undecided(slots: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr(f"(sum(size) - max(size)) div {BLOCK_SHINGLES} + 1 AS outside_blocks"),
     )
     return (
-        slots.join(mixed.where("labels > 1"), "bucket")
+        slots.join(materialize(mixed.where("labels > 1")), "bucket")
         .where(similarity.reached_by("shared", "private + greatest(lightest, shared + plainest)"))
         .selectExpr("bucket", "node", "label", "blocks", "outside_blocks", "label <> most_common AS outside")
     )
@@ -136,10 +145,12 @@ def _components(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     nearest = first_per_key(stars, ["node"], ["oddity", "pivot"])
     labels = vectors.select("node").join(nearest, "node", "left").selectExpr("node", "coalesce(pivot, node) AS label")
     labels = materialize(labels)
-    bridges = _bridges(materialize(_undecided(slots.join(labels, "node"), similarity)), vectors, similarity)
+    undecided = materialize(_undecided(slots.join(labels, "node"), similarity))
+    bridges = _bridges(undecided, vectors, similarity)
     ties = stars.join(labels, "node").selectExpr("pivot AS group", "label AS node").union(bridges)
     merged = connected_components(materialize(ties.distinct())).withColumnRenamed("node", "label")
-    return labels.join(merged, "label", "left").selectExpr("node", "coalesce(component, label) AS component")
+    placed = salted_join(labels, merged, ["label"], "node", "left")
+    return placed.selectExpr("node", "coalesce(component, label) AS component")
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -159,10 +170,10 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     copies = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     copies = materialize(copies.join(linked, "digest", "left"))
     copies = copies.withColumn("own", F.expr("struct(isnull(first_id), first_id, digest)"))
-    classes = copies.where("component IS NOT NULL").groupBy("component")
-    classes = classes.agg(F.min("own").alias("first"), F.sum("copies").alias("size"))
+    related = copies.where("component IS NOT NULL")
+    classes = related.groupBy("component").agg(F.min("own").alias("first"), F.sum("copies").alias("size"))
     alone = copies.where("component IS NULL").select("digest", "own", "copies")
-    placed = copies.join(classes, "component").select("digest", "first", "size").union(alone)
+    placed = salted_join(related, classes, ["component"], "digest").select("digest", "first", "size").union(alone)
     return members.join(placed, "digest").selectExpr(
         "doc_id",
         "digest",
