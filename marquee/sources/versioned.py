@@ -60,8 +60,9 @@ class VersionedTable:
             return 0
         elif latest is not None and version < latest:
             raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
+        earlier = self._parts(latest)
         name, rows = self._write(df, version)
-        self.versions.add(version, json.dumps(self._combined(self._parts(latest), name, version)))
+        self.versions.add(version, json.dumps(self._combined(earlier, name, version)))
         return rows
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -75,7 +76,19 @@ class VersionedTable:
 
     def _parts(self, version: int | None) -> Parts:
         number = self.versions.highest(version)
-        return {} if number is None else json.loads(self.versions[number])
+        if number is not None:
+            return json.loads(self.versions[number])
+        if self._has_former_layout():
+            raise ValueError(f"{self.path} keeps its markers inside its version folders; rebuild it under a new path")
+        return {}
+
+    def _has_former_layout(self) -> bool:
+        """Whether versions were published with a marker in their own folder. Such a table must not pass for empty."""
+        return not filesystem.exists(self.spark, self.versions.folder) and any(
+            filesystem.exists(self.spark, f"{self.path}/{name}/_PUBLISHED")
+            for name in filesystem.names_in(self.spark, self.path)
+            if name.startswith("version=")
+        )
 
     def _write(self, df: DataFrame, version: int) -> tuple[str, int]:
         name = f"version={version:012d}_{uuid.uuid4().hex[:12]}"

@@ -119,6 +119,17 @@ def test_the_latest_of_many_markers_is_found_in_three_short_listings(spark, path
         markers.add(3)
 
 
+def test_a_table_in_the_former_layout_is_an_error_and_not_empty(spark, path):
+    table = BatchTable(spark, path, PAIRS)
+    Path(path, "version=00000000_a").mkdir(parents=True)
+    assert table.folders() == []
+    Path(path, "version=00000000_a", "_PUBLISHED").touch()
+    for use in (table.read, lambda: table.publish(frame(spark, [(1, "a")], PAIRS))):
+        with pytest.raises(ValueError, match="rebuild"):
+            use()
+    assert os.listdir(path) == ["version=00000000_a"]
+
+
 def test_many_batches_are_read_from_few_folders(spark, path):
     added = BatchTable(spark, f"{path}/added", PAIRS, ["part"], rebalance=False, merge_after=2)
     keyed = KeyedTable(spark, f"{path}/keyed", PAIRS, merge_after=2, key="part")
