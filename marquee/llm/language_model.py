@@ -6,24 +6,27 @@ other word shares one with words of like spelling, and takes the part of its pro
 count in the corpus gives it. So the model covers a vocabulary of any size, which stays a distributed table.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import bytes_of, lists, mix, offsets_of, with_trailing_space
 from marquee.llm.frames import texts_of
 from marquee.llm.gru import Network, Shape, Trainer
 from marquee.llm.tasks import map_slices, share, slices
+from marquee.runtime import filesystem
 from marquee.runtime.workspace import materialize, materialize_measured
 
 SMOOTHING = 0.1
+COMMON_WORDS = 1 << 18
 
 _END_WORD = ""
 _SLICE_BYTES = 8 << 20
@@ -154,7 +157,7 @@ class LanguageModel:
         shape: Shape = Shape(),
         window: int = 16,
         rate: float = 0.02,
-        common_words: int = 1 << 18,
+        common_words: int = COMMON_WORDS,
         seed: int = 0,
     ) -> "LanguageModel":
         """Count all words of the documents, and train the network on every token once.
@@ -178,6 +181,34 @@ class LanguageModel:
             network = _train_stage(texts.where(lot.between(first, end - 1)), alphabet, network, window, rate / 2**stage)
         return cls(vocabulary, found["tokens"] or 0, found["words"], _Scorer(network, alphabet, masses, common))
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder: the vocabulary as a table, and last the network, which marks it whole."""
+        scorer = self._scorer
+        described = {
+            "tokens": self.tokens,
+            "distinct": self.distinct,
+            "shape": asdict(scorer.network.shape),
+            "own_words": scorer.alphabet.own.to_pylist(),
+            "groups": scorer.alphabet.groups,
+            "masses": scorer.masses.tolist(),
+            "weights": scorer.network.flat.tolist(),
+        }
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        filesystem.publish_file(self.vocabulary.sparkSession, f"{folder}/network.json", json.dumps(described))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, common_words: int = COMMON_WORDS) -> "LanguageModel":
+        """A saved model. It scores as it did before, in this application or any other."""
+        saved = json.loads(filesystem.read_file(spark, f"{folder}/network.json"))
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        scorer = _Scorer(
+            Network(Shape(**saved["shape"]), np.array(saved["weights"], np.float32)),
+            Alphabet(pa.array(saved["own_words"]), saved["groups"]),
+            np.array(saved["masses"]),
+            _most_frequent(vocabulary, saved["tokens"], common_words),
+        )
+        return cls(vocabulary, saved["tokens"], saved["distinct"], scorer)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known`` of them, ``base_score`` and ``score``.
 

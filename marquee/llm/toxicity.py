@@ -1,6 +1,7 @@
 """Predict toxicity categories with a classifier chain (Read et al., 2009) of sparse linear models."""
 
 import functools
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from marquee.llm.frames import text_digest, texts_of
 from marquee.llm.tasks import map_slices, share, text_function
 from marquee.llm.words import HashIndex, Words
 from marquee.operators.keys import first_per_key
+from marquee.runtime import filesystem
 from marquee.runtime.workspace import materialize
 
 # English words that tell which kind of toxicity a text that is labelled toxic shows.
@@ -147,6 +149,22 @@ class ClassifierChain:
                 matrix = matrix.with_column(logistic.out_of_fold(matrix, targets, penalty, folds))
         return cls(tuple(categories), vocabulary, links)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the chain as a new JSON file, so that later batches are judged alike and need no labels."""
+        described = {
+            "categories": list(self.categories),
+            "terms": self.vocabulary.hashes.tolist(),
+            "links": [weights.tolist() for weights in self.links],
+        }
+        filesystem.publish_file(spark, path, json.dumps(described))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ClassifierChain":
+        """A saved chain."""
+        saved = json.loads(filesystem.read_file(spark, path))
+        vocabulary = HashIndex(np.array(saved["terms"], np.uint64))
+        return cls(tuple(saved["categories"]), vocabulary, [np.array(weights) for weights in saved["links"]])
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of each category (columns) for each text (rows)."""
         rows, term, value = _features(texts, self.vocabulary)

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marquee.llm import gru, queries
@@ -96,6 +97,16 @@ def test_counts_are_exact_for_common_rare_and_unseen_words(spark, training):
     assert_rows(model.score(documents(spark, [])), [])
 
 
+@pytest.mark.parametrize("training", [odd_rows(), []])
+def test_a_saved_model_scores_as_before_and_is_not_overwritten(spark, tmp_path, training):
+    docs, folder = documents(spark, [*odd_rows(), (10, prose(7, 50))]), str(tmp_path / "model")
+    model = LanguageModel.train(documents(spark, training), SMALL)
+    model.save(folder)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(folder)
+    assert_rows(LanguageModel.load(spark, folder, common_words=20).score(docs), model.score(docs).collect())
+
+
 def test_an_untrained_network_gives_back_the_word_counts(spark):
     docs = documents(spark, [(number, prose(number, 500)) for number in range(20)])
     for row in LanguageModel.train(docs, SMALL, rate=0).score(docs).collect():

@@ -45,6 +45,18 @@ def test_a_later_link_gains_from_an_earlier_one(spark):
     assert (predicted > 0.5).tolist() == [[True, True], [False, False]]
 
 
+def test_a_saved_chain_scores_as_before_and_is_not_overwritten(spark, tmp_path):
+    rows = [(f"{prose(n, 20)} {'rude' * (n < 30)}", int(n < 30), 0) for n in range(200)]
+    chain = ClassifierChain.fit(frame(spark, rows, "text string, insult int, threat int"), ["insult", "threat"])
+    docs, path = documents(spark, [*odd_rows(), (20, "how rude")]), str(tmp_path / "models/chain.json")
+    chain.save(spark, path)
+    with pytest.raises(FileExistsError):
+        chain.save(spark, path)
+    expected = chain.score(docs).collect()
+    assert [row.doc_id for row in expected if row.toxic] == [20]
+    assert_rows(ClassifierChain.load(spark, path).score(docs), expected)
+
+
 def test_the_sample_is_bounded_and_has_each_text_once(spark):
     docs = documents(spark, [(1, "a"), (2, "a"), (3, None), (4, "b"), (4, "b"), (5, "c"), (None, "d")])
     labels = frame(spark, [(1, 0), (2, 1), (3, 0), (4, 0), (4, 1), (5, None), (None, 1), (9, 1)], LABELS)
