@@ -50,8 +50,8 @@ def edit_store(lake: Lake, files: DataFrame) -> None:
 
     Unknown films are left to the bronze load, which takes all their members.
     """
-    lake.bronze_movies.publish(_edited(lake.bronze_movies.read(), files, "left"))
-    cleaned_before = lake.bronze_movies.read().join(lake.silver_details.read(), "movie_id", "left_semi")
+    lake.bronze_movies.publish(_edited(lake.bronze_movies.settled().read(), files, "left"))
+    cleaned_before = lake.bronze_movies.read().join(lake.silver_details.settled().read(), "movie_id", "left_semi")
     lake.silver_details.publish(clean_details(cleaned_before))
 
 

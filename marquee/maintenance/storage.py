@@ -28,7 +28,7 @@ def compact_listings(listings: DataFrame, path: str) -> VersionedTable:
 
 def compact_store(lake: Lake) -> DataFrame:
     """Compact a store's own history, so that later runs read and extend the result; return the report."""
-    before = lake.bronze_listings.read()
+    before = lake.bronze_listings.settled().read()
     lake.bronze_listings.publish(_without_copies(before))
     return compaction_report(before, lake.bronze_listings.read())
 

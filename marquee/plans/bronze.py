@@ -109,7 +109,7 @@ def load_listing_files(lake: Lake, files: DataFrame | str, run_date: dt.date | N
     if found["records"] and found["last"] > last_load:
         lake.listing_loads.add(found["last"])
     records = rows.where("ingest_seq IS NOT NULL").hint("rebalance", "run_date")
-    writes = [lambda: lake.bronze_listings.append_counted(records, found["records"])]
+    writes = [lambda: lake.bronze_listings.settled().append_counted(records, found["records"])]
     if found["rejected"]:
         writes.append(lambda: quarantine_listing_files(lake, rows))
     return side_by_side(lake.spark, *writes)[0]
@@ -163,7 +163,7 @@ def load_detail_files(lake: Lake, files: DataFrame | str, load_date: dt.date) ->
     """
     if isinstance(files, str):
         files = scan_detail_files(lake.spark, files)
-    stored = lake.bronze_movies.read()
+    stored = lake.bronze_movies.settled().read()
     parsed = parse_detail_files(new_detail_files(name_detail_files(files), stored))
     stored_ids = stored.selectExpr("movie_id AS stored_id").distinct()
     fresh = parsed.join(stored_ids, F.expr("movie_id <=> stored_id AND reason IS NULL"), "left_anti")

@@ -96,7 +96,7 @@ def unseen_codes(lake: Lake, movies: DataFrame, ledger: Source, dimensions: Coll
     ]
     uses = movies.selectExpr("movie_id", f"inline(concat({', '.join(entries)}))")
     stored = [
-        table.read().selectExpr(f"'{name}' AS dimension", f"string({_USES[name].key}) AS code")
+        table.settled().read().selectExpr(f"'{name}' AS dimension", f"string({_USES[name].key}) AS code")
         for name in dimensions
         if (table := getattr(lake, name)).exists()
     ]

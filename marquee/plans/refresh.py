@@ -78,7 +78,7 @@ class Day:
         return silver.build_snapshots(self.lake, self.lake.bronze_listings.read())
 
     def silver_details(self) -> int:
-        return silver.build_details(self.lake, self.lake.bronze_movies.read())
+        return silver.build_details(self.lake, self.lake.bronze_movies.settled().read())
 
     def dim_countries(self) -> int:
         return self._new_codes().insert_countries(self.country_codes)

@@ -71,7 +71,7 @@ def build_details(lake: Lake, movies: DataFrame, between_writes: Callable[[], No
     whereas the other order would keep them from the dimensions for good. ``between_writes`` is called at
     that point, for recovery drills.
     """
-    fresh = unseen(movies.where("movie_id IS NOT NULL"), lake.silver_details.read(), ["movie_id"])
+    fresh = unseen(movies.where("movie_id IS NOT NULL"), lake.silver_details.settled().read(), ["movie_id"])
     films, rows = materialize_counted(clean_details(fresh).hint("rebalance"))
     if rows:
         record_ids(lake, films)

@@ -36,6 +36,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in listed)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, within a folder, that match a glob pattern."""
+    storage, location = _resolve(spark, f"{folder}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in storage.globStatus(location) or [])
+    return ["/".join(names[-1 - pattern.count("/") :]) for names in found]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, making the folders that lead there. An existing target is an error."""
+    storage, location = _resolve(spark, target)
+    storage.mkdirs(location.getParent())
+    if storage.exists(location):
+        raise FileExistsError(target)
+    if not storage.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def temporary_folder(spark: SparkContext, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent``. That folder alone is removed when the application ends."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"
@@ -57,11 +74,9 @@ def create_file(spark: SparkSession | SparkContext, path: str, content: str | by
 
 def publish_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that appears whole or not at all."""
-    storage, location = _resolve(spark, path)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     create_file(spark, draft, text)
-    if storage.exists(location) or not storage.rename(_resolve(spark, draft)[1], location):
-        raise FileExistsError(path)
+    move(spark, draft, path)
 
 
 def read_file(spark: SparkSession, path: str) -> str:

@@ -1,8 +1,11 @@
 """Tables that only grow, kept as plain folders that any Spark reader can open."""
 
 import datetime as dt
+import re
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +18,9 @@ from marquee.operators.keys import unseen
 from marquee.runtime import filesystem
 from marquee.runtime.workspace import NO_SUCCESS_FILE, persisted
 
+# Spark names each file after its task and the id of the write that it belongs to.
+_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it disappear."""
@@ -76,6 +82,21 @@ class Table:
         reader = self.spark.read.format(self.format).schema(self.schema).options(mode="FAILFAST", **self.options)
         return (reader if days is None else reader.option("basePath", folder)).load(paths).select(*self.schema.names)
 
+    def settled(self) -> Self:
+        """The table, after completing an append whose application died while its files were being moved in.
+
+        A job calls this before it decides from the stored keys what to write. Otherwise it would pass over the
+        remaining rows of a key of which some are visible. Files are moved in only once all tasks have finished, so
+        one visible file proves the rest complete. An append without any is left for the job to repeat.
+        """
+        folder, partitions = self.folder(), "*=*/" * len(self.partition_by)
+        waiting = filesystem.matching(self.spark, folder, f"_temporary/*/task_*/{partitions}part-*")
+        for write_id in {_WRITE_ID.search(path)[1] for path in waiting}:
+            if filesystem.matching(self.spark, folder, f"{partitions}part-*-{write_id}*"):
+                for path in (path for path in waiting if write_id in path):
+                    filesystem.move(self.spark, f"{folder}/{path}", f"{folder}/{path.split('/', 3)[3]}")
+        return self
+
     def day_sizes(self) -> dict[dt.date, int]:
         """The bytes stored for each day, of a table that is partitioned by a day that is never null."""
         folder, prefix = self.folder(), f"{self.partition_by[0]}="
@@ -108,6 +129,8 @@ class Table:
     def _write(self, rows: DataFrame) -> int:
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.format(self.format).mode("append")
+        # Writes under one attempt number share a work folder, and each would commit what a dead one left there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.options(**self.options, **NO_SUCCESS_FILE).partitionBy(*self.partition_by).save(self.folder())
         return written.get["rows"]
 
@@ -117,7 +140,7 @@ class Table:
         Null equals null, so a replay adds nothing. Repeats within ``df`` all go in. If the key includes the day,
         naming the ``days`` of ``df`` spares reading the others.
         """
-        return self.append(unseen(enforce_schema(df, self.schema), self.read(days), keys))
+        return self.append(unseen(enforce_schema(df, self.schema), self.settled().read(days), keys))
 
 
 def merge_insert(df: DataFrame, path: str, keys: Sequence[str], schema: T.StructType | None = None) -> int:
