@@ -181,16 +181,17 @@ def load_detail_files(lake: Lake, files: DataFrame | str, load_date: dt.date) ->
 
 
 def load_landed_details(lake: Lake, load_date: dt.date) -> int:
-    """Load the landed documents of every day that has gained any since the last load; return the rows added.
+    """Load the documents of every day up to ``load_date`` that has gained any since its load; return the rows added.
 
     Documents are never fetched twice, so none may be passed over, in whatever order days are run or abandoned.
+    Those of a later day stay due, and load with that day or any after it.
     """
-    landed = {day.isoformat(): size for day, size in lake.raw_details.day_sizes().items()}
+    landed = {day.isoformat(): size for day, size in lake.raw_details.day_sizes().items() if day <= load_date}
     last = lake.detail_loads.highest()
     loaded = {} if last is None else json.loads(lake.detail_loads[last])
     due = [dt.date.fromisoformat(day) for day in landed if landed[day] != loaded.get(day)]
     if not due:
         return 0
     inserted = load_detail_files(lake, lake.raw_details.read(due), load_date)
-    lake.detail_loads.add(0 if last is None else last + 1, json.dumps(landed))
+    lake.detail_loads.add(0 if last is None else last + 1, json.dumps(loaded | landed))
     return inserted

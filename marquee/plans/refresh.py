@@ -6,9 +6,10 @@ already finished can simply be run again: only the bronze history grows, and sil
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,10 @@ from marquee.runtime.workspace import materialize, side_by_side
 log = logging.getLogger(__name__)
 
 # The stages of one layer write different tables and run together.
-LAYERS = (
-    ("extract_listings",),
-    ("extract_details",),
-    ("bronze_snapshots", "bronze_details"),
-    ("silver_snapshots", "silver_details"),
-    ("dim_countries", "dim_languages", "dim_genres"),
-)
-STAGES = tuple(stage for layer in LAYERS for stage in layer)
+RAW_LAYERS = (("extract_listings",), ("extract_details",))
+BRONZE_LAYERS = (("bronze_snapshots", "bronze_details"),)
+SILVER_LAYERS = (("silver_snapshots", "silver_details"), ("dim_countries", "dim_languages", "dim_genres"))
+STAGES = tuple(stage for layer in RAW_LAYERS + BRONZE_LAYERS + SILVER_LAYERS for stage in layer)
 
 
 class StageError(RuntimeError):
@@ -104,11 +101,14 @@ def refresh(
 
     Every outcome is recorded in the store's ``stage_log``, and a failure raises :class:`StageError`.
     ``before_stage`` is called with the day and the stage's name, and can stop the run by raising.
+
+    Fetching waits on the service and silver on the cluster, and neither writes what the other reads. So of several
+    days, each is fetched while the one before is taken to silver. It is loaded only once that has succeeded.
     """
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
-    lake = Lake(spark, root)
+    lake, failed_on = Lake(spark, root), []
 
     def run(day: Day, stage: str) -> None:
         try:
@@ -116,13 +116,20 @@ def refresh(
                 before_stage(day.run_date, stage)
             rows = getattr(day, stage)()
         except Exception as error:
+            failed_on.append(day.run_date)
             lake.log_stage(day.run_date, stage, error=f"{type(error).__name__}: {error}")
             raise StageError(f"{stage} failed for {day.run_date}") from error
         lake.log_stage(day.run_date, stage, rows)
         log.info("%s %s wrote %d rows", day.run_date, stage, rows)
 
-    for run_date in sorted(run_dates):
-        day = Day(lake, run_date, service, country_codes, language_codes)
-        for layer in LAYERS:
+    def run_layers(day: Day | None, layers: Sequence[Sequence[str]]) -> None:
+        for layer in layers:
+            if day is None or any(run_date < day.run_date for run_date in failed_on):
+                return
             side_by_side(spark, *[partial(run, day, stage) for stage in layer if stage in stages])
+
+    days = [Day(lake, run_date, service, country_codes, language_codes) for run_date in sorted(run_dates)]
+    for loaded, coming in pairwise([None, *days, None]):
+        side_by_side(spark, partial(run_layers, loaded, SILVER_LAYERS), partial(run_layers, coming, RAW_LAYERS))
+        run_layers(coming, BRONZE_LAYERS)
     return lake

@@ -1,6 +1,7 @@
 """The daily run as a whole, and the command line. The service answers here are made up for the tests."""
 
 import json
+from threading import Event
 
 import pytest
 
@@ -75,6 +76,25 @@ def test_documents_of_an_abandoned_backfill_load_with_a_later_day(spark, lake):
     assert_rows(lake.bronze_movies.read().select("movie_id"), [(1,), (2,), (3,)])
 
 
+def test_a_day_is_fetched_beside_the_silver_of_the_one_before_but_loaded_only_after_it(spark, lake):
+    service, fetching = logged(spark, {1: (1,), 2: (2,)}), Event()
+    stages = [*STAGES[:2], "bronze_details", "silver_details"]
+
+    def fail_during_the_next_fetch(run_date, stage):
+        if (run_date, stage) == (day(2), "extract_details"):
+            fetching.set()
+        if stage == "silver_details" and fetching.wait(60):
+            raise OSError("disk full")
+
+    with pytest.raises(StageError, match=f"silver_details failed for {day(1)}"):
+        refresh(spark, lake.root, [day(1), day(2)], service, "", "", stages, fail_during_the_next_fetch)
+    assert_rows(lake.raw_details.read().select("movie_id"), [(1,), (2,)])
+    assert_rows(lake.bronze_movies.read().select("movie_id"), [(1,)])
+    refresh(spark, lake.root, [day(1), day(2)], service, "", "", stages)
+    assert_rows(lake.bronze_movies.read().select("movie_id", "load_date"), [(1, day(1)), (2, day(2))])
+    assert_rows(lake.silver_details.read().select("movie_id"), [(1,), (2,)])
+
+
 def test_runs_after_maintenance_read_and_extend_the_maintained_tables(spark, lake, tmp_path):
     service, plain = logged(spark, {1: (1, 2, 2, 3), 2: (3, 4, 5)}), Lake(spark, str(tmp_path / "plain"))
     refresh(spark, plain.root, [day(1), day(2)], service, "", "", STAGES[0:5:2])
