@@ -39,6 +39,11 @@ class Columns:
         rows = np.append(self.rows, np.arange(self.height))
         return Columns(rows, np.append(self.values, values), np.append(self.offsets, len(rows)), self.height)
 
+    def with_columns(self, other: "Columns") -> "Columns":
+        """The matrix with the columns of another after its own."""
+        offsets = np.append(self.offsets, other.offsets[1:] + len(self.rows))
+        return Columns(np.append(self.rows, other.rows), np.append(self.values, other.values), offsets, self.height)
+
     def correlations(self, residuals: np.ndarray) -> np.ndarray:
         """The inner product of each column with a vector."""
         sums, filled = np.zeros(len(self.offsets) - 1), np.flatnonzero(np.diff(self.offsets))
@@ -53,8 +58,8 @@ class Columns:
 def fit(matrix: Columns, targets: np.ndarray, penalty: float) -> np.ndarray:
     """A weight for each column and, last, the intercept. Rows whose target is NaN are left out.
 
-    Each sweep takes a bounded Newton step for the weights in use, and for the few unused ones whose gradient
-    exceeds the penalty most. Most weights stay zero and cost nothing.
+    Each sweep takes a bounded Newton step for the weights in use, and for the unused ones whose gradient
+    exceeds the penalty most, so that the number in use can double. Most weights stay zero and cost nothing.
     """
     used = ~np.isnan(targets)
     targets = np.where(used, targets, 0)
@@ -79,7 +84,7 @@ def fit(matrix: Columns, targets: np.ndarray, penalty: float) -> np.ndarray:
         # Steps shorten, so that a weight cannot swing across its optimum for good.
         longest = _LONGEST_STEP * (1 - sweep / _SWEEPS)
         pull = np.abs(matrix.correlations(sigmoid(margins) * used - targets)) * (weights[:-1] == 0)
-        strongest = np.argsort(-pull, kind="stable")[:_NEW_PER_SWEEP]
+        strongest = np.argsort(-pull, kind="stable")[: max(_NEW_PER_SWEEP, np.count_nonzero(weights))]
         moved = 0.0
         for column in [*np.flatnonzero(weights[:-1]), *strongest[pull[strongest] > penalty]]:
             entries = slice(matrix.offsets[column], matrix.offsets[column + 1])

@@ -1,6 +1,5 @@
 """Predict toxicity categories with a classifier chain (Read et al., 2009) of sparse linear models."""
 
-import functools
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -73,11 +72,11 @@ def _features(texts: pa.Array, vocabulary: HashIndex) -> tuple[np.ndarray, np.nd
     return rows, pairs[starts] & 0xFFFFFFFF, np.sqrt(repeats / (1 + words.counts[rows] / _SHORT_TEXT_WORDS))
 
 
-def _screened_terms(sample: DataFrame, labels: np.ndarray, per_category: int) -> np.ndarray:
-    """The hashes of the terms that go most significantly with a category, by the number of texts that use them.
+def _screened_terms(sample: DataFrame, labels: np.ndarray) -> np.ndarray:
+    """The hashes of all terms that several texts use and that raise the odds of a category severalfold.
 
-    A term must also raise the category's odds severalfold. Very common terms, such as those that merely tell the
-    language, reach significance with little effect and would make up most of what is collected.
+    Very common terms, such as those that merely tell the language, reach significance with little effect and
+    would make up most of what is collected.
     """
     known = ~np.isnan(labels)
     rates = np.nansum(labels, axis=0) / np.maximum(known.sum(axis=0), 1)
@@ -95,15 +94,57 @@ def _screened_terms(sample: DataFrame, labels: np.ndarray, per_category: int) ->
     names = [f"excess_{number}" for number in range(labels.shape[1])]
     partial = map_slices(sample, evidence, ", ".join(["term long, texts long", *(f"{name} double" for name in names)]))
     totals = partial.groupBy("term").agg(*[F.round(F.sum(name), 6).alias(name) for name in ("texts", *names)])
-    totals = materialize(totals.where("texts > 1"))
-    best = [
-        totals.where(f"{name} > texts * {raised - rate}D")
-        .orderBy(F.expr(f"-{name} / sqrt(texts)"), "term")
-        .limit(per_category)
-        .select("term")
-        for name, rate, raised in zip(names, rates, _LEAST_ODDS_RATIO * rates / (1 + (_LEAST_ODDS_RATIO - 1) * rates))
-    ]
-    return np.unique(functools.reduce(DataFrame.union, best).toArrow()["term"].to_numpy().view(np.uint64))
+    raised = _LEAST_ODDS_RATIO * rates / (1 + (_LEAST_ODDS_RATIO - 1) * rates)
+    telling = " OR ".join(f"{name} > texts * {rise}D" for name, rise in zip(names, raised - rates))
+    screened = totals.where(f"texts > 1 AND ({telling})").select("term")
+    return np.sort(screened.toArrow()["term"].to_numpy().view(np.uint64))
+
+
+class _WorkingSet:
+    """The densities of all screened terms, stored by Spark. Only those that a fit has use for are collected.
+
+    Column j of ``matrix`` is the term numbered ``columns[j]``. Links' predictions are numbered on after the terms.
+    """
+
+    def __init__(self, examples: DataFrame, terms: np.ndarray, height: int):
+        vocabulary = share(examples.sparkSession, HashIndex(terms))
+
+        def entries(part: pa.RecordBatch) -> list:
+            rows, term, value = _features(part["text"], vocabulary.value)
+            return [part["example"].to_numpy()[rows], term, value.astype(np.float32)]
+
+        self._entries = materialize(map_slices(examples, entries, "example int, term int, value float"))
+        self.columns = np.zeros(0, np.int64)
+        self.matrix = logistic.Columns.of(self.columns, self.columns, np.zeros(0, np.float32), height, 0)
+
+    def fit(self, targets: np.ndarray, penalty: float, terms_per_pass: int) -> np.ndarray:
+        """Fit, and take in more terms, until the gradient of no left-out term exceeds the penalty."""
+        while True:
+            weights = logistic.fit(self.matrix, targets, penalty)
+            residuals = np.nan_to_num(logistic.sigmoid(self.matrix.margins(weights)) - targets)
+            if not residuals.any() or not len(wanted := self._wanted(residuals, penalty)):
+                return weights
+            self._collect(wanted[:terms_per_pass])
+
+    def add_predictions(self, number: int, probabilities: np.ndarray) -> None:
+        """Offer a link's probabilities to the later fits."""
+        self.columns, self.matrix = np.append(self.columns, number), self.matrix.with_column(probabilities)
+
+    def _joined(self, key: str, **columns: np.ndarray) -> DataFrame:
+        return self._entries.join(F.broadcast(self._entries.sparkSession.createDataFrame(pa.table(columns))), key)
+
+    def _wanted(self, residuals: np.ndarray, penalty: float) -> np.ndarray:
+        """The left-out terms whose gradient exceeds the penalty, the steepest first."""
+        joined = self._joined("example", example=np.arange(len(residuals)), residual=residuals)
+        pulls = joined.groupBy("term").agg(F.expr("round(abs(sum(residual * value)), 6) AS pull"))
+        steep = pulls.where(F.col("pull") > penalty).toArrow().sort_by([("pull", "descending"), ("term", "ascending")])
+        terms = steep["term"].to_numpy()
+        return terms[~np.isin(terms, self.columns)]
+
+    def _collect(self, terms: np.ndarray) -> None:
+        found = self._joined("term", term=terms, place=np.arange(len(terms))).select("example", "place", "value")
+        added = logistic.Columns.of(*map(np.asarray, found.toArrow().columns), self.matrix.height, len(terms))
+        self.columns, self.matrix = np.append(self.columns, terms), self.matrix.with_columns(added)
 
 
 @dataclass(frozen=True)
@@ -123,8 +164,9 @@ class ClassifierChain:
     ) -> "ClassifierChain":
         """Fit the links in order, on a bounded sample of texts with a label column for each category.
 
-        Spark screens the sample for the most telling ``terms`` per category, and only their densities are
-        collected. A link is trained on out-of-fold predictions of the earlier links, so that it learns to trust
+        Any screened term can get a weight. Spark compares all of them with a link's residuals, the densities of
+        the steepest are collected, ``terms`` at a time, and the link is fitted again until none is left that would
+        improve it. A link is trained on out-of-fold predictions of the earlier links, so that it learns to trust
         them no more than they deserve on new texts. A row with a null label sits out that link. A category
         without a positive example is never predicted.
         """
@@ -134,20 +176,18 @@ class ClassifierChain:
         labels = np.column_stack([column.to_numpy() for column in table.columns[2:]])
         numbers = sample.sparkSession.createDataFrame(pa.table({"row": table["row"], "example": np.arange(len(table))}))
         examples = stored.join(F.broadcast(numbers), "row").select("example", "text")
-        vocabulary = HashIndex(_screened_terms(examples, labels, terms))
-
-        def entries(part: pa.RecordBatch) -> list:
-            rows, term, value = _features(part["text"], vocabulary)
-            return [part["example"].to_numpy()[rows], term, value.astype(np.float32)]
-
-        found = map_slices(examples, entries, "example int, term int, value float").toArrow()
-        matrix = logistic.Columns.of(*map(np.asarray, found.columns), len(table), len(vocabulary.hashes))
-        links = []
+        screened = _screened_terms(examples, labels)
+        working, links = _WorkingSet(examples, screened, len(table)), []
         for number, targets in enumerate(labels.T):
-            links.append(logistic.fit(matrix, targets, penalty))
+            weights = working.fit(targets, penalty, terms)
+            links.append(np.zeros(len(screened) + number + 1))
+            links[-1][np.append(working.columns, -1)] = weights
             if number < len(categories) - 1:
-                matrix = matrix.with_column(logistic.out_of_fold(matrix, targets, penalty, folds))
-        return cls(tuple(categories), vocabulary, links)
+                predicted = logistic.out_of_fold(working.matrix, targets, penalty, folds)
+                working.add_predictions(len(screened) + number, predicted)
+        unused = np.flatnonzero(~np.any([weights[: len(screened)] for weights in links], axis=0))
+        vocabulary = HashIndex(np.delete(screened, unused))
+        return cls(tuple(categories), vocabulary, [np.delete(weights, unused) for weights in links])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the chain as a new JSON file, so that later batches are judged alike and need no labels."""

@@ -9,7 +9,7 @@ import pytest
 
 from marquee.llm import logistic, queries
 from marquee.llm.toxicity import ClassifierChain, fit_to_toxic_labels, labelled_sample
-from tests.llm.corpus import CLASHING, documents, odd_rows, prose
+from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose
 from tests.support import assert_rows, frame
 
 LABELS = "doc_id long, toxic int"
@@ -30,6 +30,12 @@ def test_the_fit_meets_the_conditions_for_an_optimum():
     assert slopes[used] == pytest.approx(-8 * np.sign(weights[:-1][used]), abs=1) and (abs(slopes[~used]) < 9).all()
 
 
+def test_a_fit_uses_as_many_weights_as_it_needs():
+    rows = np.arange(4000)
+    matrix = logistic.Columns.of(rows, rows // 2, np.ones(4000), 12_000, 2000)
+    assert (logistic.fit(matrix, (np.arange(12_000) < 4000).astype(float), 0.15)[:-1] > 0).all()
+
+
 def test_out_of_fold_predictions_cannot_memorise():
     matrix, targets = columns_of(np.eye(80)), (np.arange(80) // 4 % 2).astype(float)
     assert ((matrix.margins(logistic.fit(matrix, targets, 0.05)) > 0) == targets).all()
@@ -45,6 +51,18 @@ def test_a_later_link_gains_from_an_earlier_one(spark):
     assert (predicted > 0.5).tolist() == [[True, True], [False, False]]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_toxic_words(spark):
+    # The curses are made up for the test, and stand for a language that has no cue words.
+    curses, long = [f"{letter}uzhgrob" for letter in "cfghjpqvwx"], f"{prose(1, 6000)} yzwick"
+    toxic = [edited(long, n) for n in range(60)] + [f"{prose(100 + n, 30)} {curses[n % 10]}" for n in range(100)]
+    texts = [*toxic, *(prose(1000 + n, 30) for n in range(800))]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    chain = fit_to_toxic_labels(documents(spark, enumerate(texts)), labels)
+    unseen = [f"{prose(5000 + n, 30)} {curse}" for n, curse in enumerate([*curses, *[""] * 10])]
+    flagged = chain.predict(pa.array(unseen)).max(axis=1) > 0.5
+    assert (flagged[:10].sum(), flagged[10:].sum()) == (10, 0)
+
+
 def test_a_saved_chain_scores_as_before_and_is_not_overwritten(spark, tmp_path):
     rows = [(f"{prose(n, 20)} {'rude' * (n < 30)}", int(n < 30), 0) for n in range(200)]
     chain = ClassifierChain.fit(frame(spark, rows, "text string, insult int, threat int"), ["insult", "threat"])
