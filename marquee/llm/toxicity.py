@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import logistic
-from marquee.llm.arrays import lists, owners, runs
+from marquee.llm.arrays import lists, offsets_of, owners, places, runs
 from marquee.llm.frames import text_digest, texts_of
 from marquee.llm.tasks import map_slices, share, text_function
 from marquee.llm.words import HashIndex, Words
@@ -28,6 +28,8 @@ CATEGORY_CUES = {
 _SHORT_TEXT_WORDS = 50
 _STEM_BYTES = (4, 5, 6)
 _LEAST_ODDS_RATIO = 4
+_WINDOW_WORDS = 200
+_WINDOW_STEP = 50
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int = 30_000) -> DataFrame:
@@ -55,21 +57,33 @@ def with_cued_categories(
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and stem. Stems let one form of a word stand for those never labelled."""
-    rows = owners(words.counts)
+    """The place and the hash of every word and stem. Stems let one form of a word stand for those never labelled."""
     stemmed, stems = zip(*words.stems(_STEM_BYTES))
-    return np.append(rows, rows[np.concatenate(stemmed)]), np.concatenate([words.hashes, *stems])
+    return np.concatenate([np.arange(len(words.hashes)), *stemmed]), np.concatenate([words.hashes, *stems])
 
 
-def _features(texts: pa.Array, vocabulary: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and value of each entry: the root of the term's density, for which short texts are padded."""
-    words = Words.of(texts)
-    rows, hashes = _terms(words)
+def _features(
+    words: Words, vocabulary: HashIndex, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passage, term and value of each entry: the root of the term's density, for which short passages are padded."""
+    place, hashes = _terms(words)
     position, term = vocabulary.matches(hashes)
-    pairs = np.sort(rows[position] << 32 | term)
-    starts, repeats = runs(pairs)
-    rows = pairs[starts] >> 32
-    return rows, pairs[starts] & 0xFFFFFFFF, np.sqrt(repeats / (1 + words.counts[rows] / _SHORT_TEXT_WORDS))
+    uses = np.sort(place[position] << 32 | term)
+    first = uses.searchsorted(starts << 32)
+    held = uses.searchsorted((starts + lengths) << 32) - first
+    pairs = np.sort(owners(held) << 32 | uses[np.repeat(first, held) + places(held)] & 0xFFFFFFFF)
+    distinct, repeats = runs(pairs)
+    passage = pairs[distinct] >> 32
+    return passage, pairs[distinct] & 0xFFFFFFFF, np.sqrt(repeats / (1 + lengths[passage] / _SHORT_TEXT_WORDS))
+
+
+def _passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and lengths of all passages, and how many each text has: itself, and windows that cover it."""
+    spare = np.maximum(words.counts - _WINDOW_WORDS, 0)
+    counts = np.where(spare > 0, 2 + (spare + _WINDOW_STEP - 1) // _WINDOW_STEP, 1)
+    text, number = owners(counts), places(counts)
+    starts = words.offsets[text] + np.clip((number - 1) * _WINDOW_STEP, 0, spare[text])
+    return starts, np.where(number > 0, _WINDOW_WORDS, words.counts[text]), counts
 
 
 def _screened_terms(sample: DataFrame, labels: np.ndarray) -> np.ndarray:
@@ -83,9 +97,10 @@ def _screened_terms(sample: DataFrame, labels: np.ndarray) -> np.ndarray:
     centred = np.where(known, labels - rates, 0)
 
     def evidence(part: pa.RecordBatch) -> list:
-        rows, hashes = _terms(Words.of(part["text"]))
+        words = Words.of(part["text"])
+        place, hashes = _terms(words)
         hashes, term = np.unique(hashes, return_inverse=True)
-        pairs = np.sort(term << 32 | rows)
+        pairs = np.sort(term << 32 | owners(words.counts)[place])
         pairs = pairs[runs(pairs)[0]]
         starts, texts = runs(pairs >> 32)
         excess = np.add.reduceat(centred[part["example"].to_numpy()][pairs & 0xFFFFFFFF], starts)
@@ -110,7 +125,8 @@ class _WorkingSet:
         vocabulary = share(examples.sparkSession, HashIndex(terms))
 
         def entries(part: pa.RecordBatch) -> list:
-            rows, term, value = _features(part["text"], vocabulary.value)
+            words = Words.of(part["text"])
+            rows, term, value = _features(words, vocabulary.value, words.offsets[:-1], words.counts)
             return [part["example"].to_numpy()[rows], term, value.astype(np.float32)]
 
         self._entries = materialize(map_slices(examples, entries, "example int, term int, value float"))
@@ -206,14 +222,19 @@ class ClassifierChain:
         return cls(tuple(saved["categories"]), vocabulary, [np.array(weights) for weights in saved["links"]])
 
     def predict(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each category (columns) for each text (rows)."""
-        rows, term, value = _features(texts, self.vocabulary)
-        probabilities = np.zeros((len(texts), len(self.links)))
+        """The probability of each category (columns) for each text (rows): the highest among the text's passages.
+
+        Overlapping windows are scored beside the whole text, so that clean text around a toxic part cannot hide it.
+        """
+        words = Words.of(texts)
+        starts, lengths, counts = _passages(words)
+        rows, term, value = _features(words, self.vocabulary, starts, lengths)
+        probabilities = np.zeros((len(starts), len(self.links)))
         for number, weights in enumerate(self.links):
-            from_terms = np.bincount(rows, weights[term] * value, len(texts))
+            from_terms = np.bincount(rows, weights[term] * value, len(starts))
             from_links = probabilities[:, :number] @ weights[len(self.vocabulary.hashes) : -1]
             probabilities[:, number] = logistic.sigmoid(from_terms + from_links + weights[-1])
-        return probabilities
+        return np.maximum.reduceat(probabilities, offsets_of(counts)[:-1])
 
     def _probabilities(self, spark: SparkSession, text: Column) -> Column:
         chain, width = share(spark, self), len(self.links)

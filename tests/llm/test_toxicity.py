@@ -63,6 +63,15 @@ def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_toxic_words(spa
     assert (flagged[:10].sum(), flagged[10:].sum()) == (10, 0)
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    rows = [(f"{prose(n, 100)} {'grobnak ' * 3 * (n < 60)}", int(n < 60)) for n in range(400)]
+    chain = ClassifierChain.fit(frame(spark, rows, "text string, insult int"), ["insult"])
+    clean, passage = prose(900, 5003).split(), f"{prose(901, 20)} grobnak " * 5
+    texts = [" ".join([*clean[:place], passage, *clean[place:]]) for place in (0, 170, 2525, len(clean))]
+    flagged = chain.predict(pa.array([None, *texts, " ".join(clean), ""]))[:, 0] > 0.5
+    assert flagged.tolist() == [False, True, True, True, True, False, False]
+
+
 def test_a_saved_chain_scores_as_before_and_is_not_overwritten(spark, tmp_path):
     rows = [(f"{prose(n, 20)} {'rude' * (n < 30)}", int(n < 30), 0) for n in range(200)]
     chain = ClassifierChain.fit(frame(spark, rows, "text string, insult int, threat int"), ["insult", "threat"])
