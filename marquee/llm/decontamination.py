@@ -12,6 +12,7 @@ Wording that many items share, such as an instruction, is left out of their sign
 Otherwise each document with that wording would meet each of those items. It still counts when a pair is verified.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,22 +37,33 @@ class _Partition:
     fewest_needed: int
 
 
-def _with_shingles(df: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by the hashes of its ``shingles``. A text of fewer than ``width`` words has one, or none."""
-    worded = with_column_once(df, "words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+def _with_words(df: DataFrame) -> DataFrame:
+    return with_column_once(df, "words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).drop("text")
+
+
+def _shingles(width: int) -> Column:
+    """A hash of every ``width`` consecutive ``words``. It equals the hash of an array of those words."""
     window = ", ".join(f"words[start + {shift}]" for shift in range(width))
-    shingles = F.expr(
+    return F.expr(
         f"""CASE WHEN size(words) >= {width}
-                 THEN transform(sequence(0, size(words) - {width}), start -> xxhash64({window}))
-                 WHEN size(words) > 0 THEN array(xxhash64(words)) ELSE array() END"""
+                 THEN transform(sequence(0, size(words) - {width}), start -> xxhash64({window})) ELSE array() END"""
     )
-    return with_column_once(worded, "shingles", shingles).drop("text", "words")
+
+
+def _with_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Replace ``text`` by the hashes of its ``shingles`` of all the widths."""
+    return with_column_once(_with_words(docs), "shingles", F.concat(*map(_shingles, widths))).drop("words")
 
 
 def _sized_items(benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Each distinct item with its ascending shingle hashes, and how many of them a document has ``needed``."""
-    items = _with_shingles(benchmark.selectExpr("item_id", "CAST(text AS STRING) AS text").distinct(), width)
-    items = items.where("size(shingles) > 0").selectExpr("item_id", "sort_array(array_distinct(shingles)) AS hashes")
+    """Each distinct item with its ascending shingle hashes, their ``width``, and how many a document has ``needed``."""
+    items = _with_words(benchmark.selectExpr("item_id", "CAST(text AS STRING) AS text").distinct())
+    shingles = F.when(F.size("words") < width, F.array(F.xxhash64("words"))).otherwise(_shingles(width))
+    items = items.where("size(words) > 0").select(
+        "item_id",
+        F.sort_array(F.array_distinct(shingles)).alias("hashes"),
+        F.least(F.size("words"), F.lit(width)).alias("width"),
+    )
     return items.selectExpr(
         "monotonically_increasing_id() AS item",
         "*",
@@ -103,25 +115,28 @@ def _document_signatures(docs: DataFrame, partitions: list[_Partition]) -> DataF
     return sized.selectExpr("doc", "ceiling", "explode(shingles) AS minhash").where("minhash <= ceiling")
 
 
-def _collisions(texts: DataFrame, items: DataFrame, item_hashes: int, width: int) -> DataFrame:
+def _collisions(texts: DataFrame, items: DataFrame, item_hashes: int, widths: Sequence[int]) -> DataFrame:
     """One row for each ``minhash`` that the signatures of a ``doc`` and an ``item`` share."""
     items = materialize(_with_telling_hashes(items))
     partitions = _partitions(items)
     index = broadcast_if_few(_item_signatures(items, partitions), item_hashes)
-    return _document_signatures(_with_shingles(texts, width), partitions).join(index, "minhash")
+    return _document_signatures(_with_shingles(texts, widths), partitions).join(index, "minhash")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
-    items, found = materialize_measured(_sized_items(benchmark, threshold, width), hashes=F.sum(F.size("hashes")))
+    items, found = materialize_measured(
+        _sized_items(benchmark, threshold, width), hashes=F.sum(F.size("hashes")), widths=F.collect_set("width")
+    )
+    widths = sorted(found["widths"] or [width])
     item_hashes, texts = found["hashes"] or 0, texts_of(docs)
     texts = texts.select(identity(texts).alias("doc"), "text")
 
-    collisions = _collisions(texts, items, item_hashes, width)
+    collisions = _collisions(texts, items, item_hashes, widths)
     agreed = collisions.groupBy("doc", "item", "match").count().where("count >= match")
     candidates, pairs = materialize_counted(agreed.select("doc", "item"))
 
     suspects = texts.join(broadcast_if_few(candidates.select("doc"), pairs), "doc", "left_semi")
-    paired = _with_shingles(suspects, width).join(broadcast_if_few(candidates, pairs), "doc")
+    paired = _with_shingles(suspects, widths).join(broadcast_if_few(candidates, pairs), "doc")
     paired = paired.join(broadcast_if_few(items, item_hashes), "item")
     verified = with_column_once(paired, "shared_shingles", F.size(F.array_intersect("shingles", "hashes")))
     contained = verified.where("shared_shingles >= needed")
@@ -142,8 +157,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     Returns ``doc_id``, ``item_id``, the exact numbers of distinct ``shared_shingles`` and ``item_shingles``, and
     their ratio, the ``containment``. A shingle is ``width`` consecutive lower-cased runs of letters and digits.
 
-    Null and wordless texts match nothing. An item shorter than a shingle matches only a document of exactly its
-    words. Null ids are reported as they are, a repeated row counts once, and texts under one id are judged apart.
+    Null and wordless texts match nothing. An item of fewer words is one shorter shingle, and matches every
+    document that has those words in a row.
+    Null ids are reported as they are, a repeated row counts once, and texts under one id are judged apart.
     The index of the items is broadcast if it is small and joined by shuffle otherwise.
     """
     return _contained(docs, benchmark, threshold, width).selectExpr(

@@ -1,20 +1,30 @@
 """The containment search finds exactly the pairs that comparing all shingle sets does."""
 
 import random
+import shutil
 
 import pytest
 
 from marquee.llm import decontamination, frames, queries
 from marquee.llm.decontamination import contaminated, drop_contaminated
 from marquee.runtime.workspace import setting
-from tests.llm.corpus import CLASHING, assert_matches_corpus_sql, documents, edited, odd_rows, prose, shingles_of
+from tests.llm.corpus import (
+    CLASHING,
+    assert_matches_corpus_sql,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    shingles_of,
+    write_tables,
+)
 from tests.support import assert_rows, frame
 
 ITEMS = "item_id long, text string"
 
 
 def all_pairs(docs, items, percent=80):
-    held = [(key, set(shingles_of(text))) for key, text in docs]
+    held = [(key, {shingle for width in range(1, 6) for shingle in shingles_of(text, width)}) for key, text in docs]
     return {
         (doc_id, item_id, len(wanted & own), len(wanted), len(wanted & own) / len(wanted))
         for item_id, text in items
@@ -65,13 +75,24 @@ def test_items_with_little_or_no_wording_of_their_own_are_still_found(spark):
     assert_rows(contaminated(documents(spark, docs), frame(spark, items, ITEMS)), all_pairs(docs, items))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, tmp_path, tiny_dir):
+    items = [(size, " ".join(f"w{size}x{place}" for place in range(size))) for size in (1, 2, 3, 4, 5)]
+    docs = [(size, f"{prose(size, 40)} {text.upper()}, {prose(size + 10, 40)}") for size, text in items]
+    docs += [(6, "so w2x0 w2x1"), (7, "w2x1 w2x0 w3x0 w3x1 and w3x2 w1x00 w4x0 w4x1 w4x2 w5x0 w5x1 w5x2 w5x3")]
+    data_dir = write_tables(tmp_path, docs, benchmark=items)
+    shutil.copy(f"{tiny_dir}/embeddings.parquet", data_dir)
+    found = queries.benchmark_overlaps(spark, data_dir)
+    assert_rows(found, [(size, size, 1, 1, 1.0) for size, _ in items] + [(6, 2, 1, 1, 1.0)])
+    assert_matches_corpus_sql(found, "benchmark_overlaps", data_dir)
+
+
 def test_odd_rows(spark):
     tail = " ".join(prose(104, 30_000).split()[-12:])
     items = [(1, None), (2, ""), (3, "?!"), (None, prose(100, 10)), (4, prose(101, 9)), (4, prose(101, 9))]
     items += [(5, prose(103, 20).upper().replace(" ", ",\n")), (6, tail), (7, "two words"), (8, "z")]
     docs = [*odd_rows(), (20, "Two words."), (21, "these two words and more than these")]
     expected = all_pairs(docs, items)
-    assert {pair[:2] for pair in expected} == {(None, None), (5, 4), (6, 5), (2**62, 6), (20, 7)}
+    assert {pair[:2] for pair in expected} == {(None, None), (5, 4), (6, 5), (2**62, 6), (20, 7), (21, 7)}
     assert_rows(contaminated(documents(spark, docs), frame(spark, items, ITEMS)), expected)
     clean = [(*row, *CLASHING) for row in docs if not all_pairs([row], items)]
     assert_rows(drop_contaminated(documents(spark, docs), frame(spark, items, ITEMS)), clean)
