@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import subset_masks
 from marquee.operators.keys import salted_join, top_per_key
-from marquee.runtime.workspace import materialize
+from marquee.runtime.workspace import materialize, materialize_counted, task_count
 
 # An item with at most this many holders is rare, and its holders are paired directly.
 RARE = 32
@@ -21,6 +21,16 @@ _ORDERINGS = 48
 _NEIGHBOURS = 5
 
 
+def _dealt_by_set(pairs: DataFrame) -> DataFrame:
+    """The same pairs, partitioned by ``id`` over as many tasks as their number calls for.
+
+    Spark sizes a join's tasks by their input, which is far smaller than the pairs that they make. Grouping the pairs
+    in those tasks would hold them all in memory there.
+    """
+    stored, rows = materialize_counted(pairs)
+    return stored.repartition(task_count(pairs.sparkSession, rows), "id")
+
+
 def _by_rarity(sets: DataFrame, rare: int) -> DataFrame:
     """Each set's ``items`` from rarest to commonest, its ``size``, and how many are ``unique`` or ``rare``."""
     postings = sets.selectExpr("id", "explode(items) AS item")
@@ -47,8 +57,10 @@ def _through_subsets(sets: DataFrame, partners: int, threshold: float, narrow: i
     """
     # The hash skips nulls, so it depends only on the items that the mask keeps.
     kept = "".join(f", if(bit_get(mask, {bit}) = 1, get(common, {bit}), NULL)" for bit in range(narrow))
+    listed = sets.where(f"size - rare BETWEEN {threshold} * size AND {narrow}")
+    masks = listed.selectExpr("sum(shiftleft(1L, size - rare))").first()[0] or 0
     subsets = (
-        sets.where(f"size - rare BETWEEN {threshold} * size AND {narrow}")
+        listed.repartition(task_count(sets.sparkSession, masks), "id")
         .selectExpr("id", "size", "slice(items, rare + 1, size) AS common", f"int(ceil({threshold} * size)) AS needed")
         .withColumn("mask", F.explode(subset_masks("common")))
         .where("bit_count(mask) >= needed")
@@ -107,7 +119,8 @@ def _through_orderings(sets: DataFrame, threshold: float, narrow: int) -> DataFr
 def _scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each distinct pair in both directions, with its exact similarity."""
     return (
-        pairs.distinct()
+        _dealt_by_set(pairs)
+        .distinct()
         .join(sets.select("id", "items"), "id")
         .join(sets.selectExpr("id AS other_id", "items AS other_items"), "other_id")
         .withColumn("shared", F.expr("size(array_intersect(items, other_items))"))
@@ -135,8 +148,7 @@ def most_similar(
         .union(_scored(likely, ordered))
         .union(equal)
         .where(f"id <> other_id AND similarity >= {threshold}D")
-        .groupBy("id", "other_id")
-        .agg(F.max("similarity").alias("similarity"))
     )
-    best = top_per_key(candidates, ["id"], [F.desc("similarity"), "other_id"], partners)
+    pairs = _dealt_by_set(candidates).groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
+    best = top_per_key(pairs, ["id"], [F.desc("similarity"), "other_id"], partners)
     return best.select("id", "other_id", "place", "similarity")

@@ -4,6 +4,7 @@ What is written there outlives any executor. Lazy results keep reading it, so it
 """
 
 import functools
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,6 +21,9 @@ from marquee.runtime import filesystem
 # Writer options that leave out the _SUCCESS file, which nothing here reads.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# About the most rows of a few numbers that one task should sort or group in memory.
+TASK_ROWS = 1_000_000
+
 
 @functools.cache
 def _single_machine_root() -> str:
@@ -67,6 +71,12 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for ``TASK_ROWS`` each at most: a multiple of the cores, unless that leaves them nearly idle."""
+    cores, needed = spark.sparkContext.defaultParallelism, rows / TASK_ROWS
+    return max(1, min(cores * math.ceil(needed / cores), math.ceil(20 * needed)))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting inside the block. Other threads see it too, so it must affect speed only."""

@@ -17,6 +17,7 @@ from marquee.operators.cleaning import SchemaError, cast_columns, enforce_schema
 from marquee.operators.columns import with_cuts_below
 from marquee.operators.correlation import spearman
 from marquee.operators.linear import least_squares
+from marquee.runtime import workspace
 from marquee.schemas import INT, STRING, struct
 from tests import brute_force
 from tests.support import assert_rows, day, frame
@@ -220,3 +221,15 @@ def test_most_similar_misses_no_better_partner(spark, rng, rare, narrow):
     for row in similarity.most_similar(df, 3, 0.5, rare, narrow).collect():
         found[row.id].append(row[1:])
     brute_force.assert_best_partners(found, dict(enumerate(family)), partners=3)
+
+
+def test_similar_pairs_are_ranked_in_tasks_of_bounded_size(spark, rng, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 200)
+    family = [set(rng.sample(range(12), 5)) for _ in range(300)]
+    df = frame(spark, [(order, sorted(items)) for order, items in enumerate(family)], "id long, items array<long>")
+    found, per_task = defaultdict(list), Counter()
+    for row in similarity.most_similar(df, 5, 0.5).withColumn("task", F.spark_partition_id()).collect():
+        found[row.id].append(row[1:4])
+        per_task[row.task] += 1
+    brute_force.assert_best_partners(found, dict(enumerate(family)), partners=5)
+    assert max(per_task.values()) <= 200
