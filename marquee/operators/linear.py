@@ -7,10 +7,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.runtime.workspace import materialize, materialize_measured, persisted
+from marquee.runtime.workspace import materialize, materialize_measured, persisted, setting, task_count
 
 _MAX_PASSES = 1000
 
+# Each pass is stored, so Spark need not keep its shuffle files.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Standardised terms whose correlation matrix has an eigenvalue below this are linearly dependent.
 _DEPENDENT_BELOW = 1e-10
 
@@ -47,16 +50,24 @@ def least_squares(df: DataFrame, terms: Sequence[str], outcome: str) -> LeastSqu
     return LeastSquares(rows, [float(means[-1] - slopes @ centre), *slopes.tolist()], np.sqrt(variances).tolist())
 
 
-def _with_product(state: DataFrame, memberships: DataFrame, scale: float) -> DataFrame:
+def _join_in_blocks(members: DataFrame, unknowns: DataFrame, keys: Sequence[str], block_count: int) -> DataFrame:
+    """Join ``members``, partitioned by ``block``, with a copy of each unknown for each of its ``blocks``.
+
+    The members stay where they are, even those of an unknown that is in most groups. The hint rules out a
+    broadcast, which would take all unknowns through the driver.
+    """
+    copies = unknowns.withColumn("block", F.explode("blocks")).drop("blocks").repartitionById(block_count, "block")
+    return members.join(copies.hint("shuffle_hash"), ["block", *keys])
+
+
+def _with_product(state: DataFrame, memberships: DataFrame, block_count: int, scale: float) -> DataFrame:
     """Add ``q``, the system's matrix times ``p``: sum ``p`` per group, then those sums per unknown."""
-    group_sums = memberships.join(state.select("unknown", "p"), "unknown").select(
-        "unknown", F.sum("p").over(Window.partitionBy("group")).alias("shared")
+    group_sums = _join_in_blocks(memberships, state.select("unknown", "blocks", "p"), ["unknown"], block_count).select(
+        "unknown", F.sum("p").over(Window.partitionBy("block", "group")).alias("shared")
     )
-    carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "unknown"]
-    return (
-        state.unionByName(group_sums, allowMissingColumns=True)
-        .groupBy("unknown")
-        .agg(*carried, F.expr(f"max(diagonal * p) + {scale!r}D * coalesce(sum(shared), 0) AS q"))
+    totals = group_sums.groupBy("unknown").agg(F.sum("shared").alias("shared"))
+    return state.join(totals.hint("merge"), "unknown", "left").selectExpr(
+        *state.columns, f"diagonal * p + {scale!r}D * coalesce(shared, 0) AS q"
     )
 
 
@@ -69,12 +80,20 @@ def solve_membership_system(
     and the number of ``groups`` that it is in. ``members`` lists the ones of B as rows of ``group`` and ``keys``.
 
     The method is conjugate gradients with diagonal preconditioning. BᵀB, which would hold every pair within
-    a group, is never formed, and the vectors stay distributed: a pass returns five numbers.
+    a group, is never formed, and the vectors stay distributed: a pass returns five numbers. The groups are dealt
+    into blocks of bounded size once, and each pass sends a block only the entries of its own unknowns.
     """
-    numbered = materialize(equations.withColumn("unknown", F.monotonically_increasing_id()))
+    spark = members.sparkSession
+    numbered, size = materialize_measured(
+        equations.withColumn("unknown", F.monotonically_increasing_id()), members=F.sum("groups")
+    )
+    block_count = task_count(spark, size["members"] or 0)
+    placed = members.select(F.pmod(F.xxhash64("group"), F.lit(block_count)).cast("int").alias("block"), "group", *keys)
+    routes = placed.select(*keys, "block").distinct().groupBy(*keys).agg(F.collect_list("block").alias("blocks"))
+    routed = materialize(numbered.join(routes.hint("merge"), list(keys), "left"))
     pivot = f"(diagonal + {scale!r}D * groups)"
-    state = numbered.selectExpr(
-        "unknown", "diagonal", f"{pivot} AS pivot", "0D AS x", "target AS r", f"target / {pivot} AS p"
+    state = routed.selectExpr(
+        "unknown", "blocks", "diagonal", f"{pivot} AS pivot", "0D AS x", "target AS r", f"target / {pivot} AS p"
     )
     sums = {
         "rz": F.expr("sum(r * r / pivot)"),
@@ -83,17 +102,19 @@ def solve_membership_system(
         "pq": F.expr("sum(p * q)"),
         "residual": F.expr("coalesce(max(abs(r / pivot)), 0)"),
     }
-    by_group = members.join(numbered, list(keys)).select("group", "unknown").repartition("group")
-    with persisted(by_group.sortWithinPartitions("group")) as memberships:
+    by_block = _join_in_blocks(placed.repartitionById(block_count, "block"), routed, keys, block_count)
+    by_group = by_block.select("block", "group", "unknown").sortWithinPartitions("block", "group")
+    with persisted(by_group) as memberships, setting(spark, _SHUFFLE_CLEANUP, "true"):
         goal = None
         for _ in range(_MAX_PASSES):
-            state, found = materialize_measured(_with_product(state, memberships, scale), **sums)
+            state, found = materialize_measured(_with_product(state, memberships, block_count, scale), **sums)
             goal = tolerance * found["residual"] if goal is None else goal
             if found["residual"] <= goal:
-                return numbered.join(state.selectExpr("unknown", "x AS solution"), "unknown").drop("unknown")
+                solution = state.selectExpr("unknown", "x AS solution")
+                return numbered.join(solution.hint("merge"), "unknown").drop("unknown")
             alpha = found["rz"] / found["pq"]
             beta = max(1 + alpha * (alpha * found["qq"] - 2 * found["qz"]) / found["rz"], 0.0)
             r = f"(r - {alpha!r}D * q)"
             step = [f"x + {alpha!r}D * p AS x", f"{r} AS r", f"{r} / pivot + {beta!r}D * p AS p"]
-            state = state.selectExpr("unknown", "diagonal", "pivot", *step)
+            state = state.selectExpr("unknown", "blocks", "diagonal", "pivot", *step)
     raise ArithmeticError(f"no solution after {_MAX_PASSES} passes; the system may not be positive definite")

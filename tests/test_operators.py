@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from marquee.operators import graph, keys, overlap, profiling, quantiles, similarity
+from marquee.operators import graph, keys, linear, overlap, profiling, quantiles, similarity
 from marquee.operators.cleaning import SchemaError, cast_columns, enforce_schema
 from marquee.operators.columns import with_cuts_below
 from marquee.operators.correlation import spearman
@@ -166,6 +166,17 @@ def test_partners_and_page_rank_of_overlapping_groups(spark, rng):
     assert_rows(graph.page_rank(df), [(node, rank) for node, _, rank in expected])
 
 
+def test_page_rank_over_many_blocks_broadcasts_no_vector(spark, rng, monkeypatch, capsys):
+    groups = [[0, *rng.sample(range(1, 12), 2)] for _ in range(40)] + [list(range(5, 45)), [50], []]
+    measured = linear.materialize_measured
+    monkeypatch.setattr(linear, "materialize_measured", lambda df, **sums: df.explain() or measured(df, **sums))
+    monkeypatch.setattr(workspace, "TASK_ROWS", 20)
+    ranks = graph.page_rank(frame(spark, enumerate(groups), "group int, nodes array<long>"))
+    assert_rows(ranks, [(node, rank) for node, _, rank in brute_force.page_rank(groups)])
+    plans = capsys.readouterr().out
+    assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
+
+
 def test_least_squares_gives_no_estimates_that_the_data_do_not_fix(spark):
     rows = [(0.1 * n, 1 - 0.3 * n, 0.7, float(n % 3)) for n in range(9)]
     df = frame(spark, rows, "x double, mirror double, flat double, y double")
