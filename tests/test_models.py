@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from marquee import views
 from marquee.models import explanations, predictions, queries
+from marquee.operators import linear
+from marquee.runtime import workspace
 from marquee.sources.dataset import Dataset
 from tests.support import assert_rows, day, sql_rows
 
@@ -135,3 +137,29 @@ def test_rating_effects_equal_a_dense_ridge_regression(spark, data_dir):
         for level, films, effect in zip(levels, design.sum(axis=0), effects)
     ]
     assert_rows(queries.adjusted_rating_effects(spark, data_dir), expected, tolerance=1e-8)
+
+
+def test_rating_effects_of_levels_in_every_block_broadcast_no_vector(spark, monkeypatch, capsys):
+    films = spark.range(200).selectExpr(
+        "id AS movie_id",
+        "'en' AS original_language",
+        "array(named_struct('id', id % 2)) AS genres",
+        "array(named_struct('id', id % 2)) AS production_companies",
+    )
+    history = spark.range(200).selectExpr(
+        "id AS movie_id",
+        "DATE '2024-01-01' AS run_date",
+        "4D + 4 * (id % 2) AS vote_average",
+        "1 AS vote_count",
+        "1D AS popularity",
+    )
+    measured = linear.materialize_measured
+    monkeypatch.setattr(linear, "materialize_measured", lambda df, **sums: df.explain() or measured(df, **sums))
+    monkeypatch.setattr(workspace, "TASK_ROWS", 100)
+    # A genre and a company share 100 films that lie 2 from the mean, under a penalty of 10.
+    effect = 100 * 2 / (2 * 100 + 10)
+    halves = [("0", 100, 6 - effect), ("1", 100, 6 + effect)]
+    expected = [("language", "en", 200, 6.0), *[(factor, *half) for factor in ("genre", "company") for half in halves]]
+    assert_rows(explanations.rating_effects(history, films), expected)
+    plans = capsys.readouterr().out
+    assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
